@@ -32,9 +32,10 @@ def is_real_time(text: ColumnOrName) -> Column:
     return text.rlike(rf"\A{_DAY_FORM} {_CLOCK_FORM}\z") & text.try_cast("date").isNotNull()
 
 
-def utc_time(text: ColumnOrName) -> Column:
-    """The instant meant by a UTC text that has already passed :func:`is_real_time`."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+def utc_second(text: ColumnOrName) -> Column:
+    """The epoch second meant by a UTC text that has already passed :func:`is_real_time`."""
+    since_epoch = as_column(text).try_cast("timestamp_ntz") - F.expr("timestamp_ntz '1970-01-01'")
+    return since_epoch.cast("interval second").cast("bigint")
 
 
 def utc_date(time: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName
 from shoptrail.functions.text import PADDING, id_list, is_not_blank, normalized_keyword
-from shoptrail.functions.times import is_real_day, is_real_time, utc_time
+from shoptrail.functions.times import is_real_day, is_real_time, utc_second
 
 NO_ID = -1
 """What the log holds in the click columns of a row that is no click."""
@@ -80,9 +80,7 @@ def dated_actions(actions: DataFrame) -> DataFrame:
 
 def timed_actions(actions: DataFrame) -> DataFrame:
     """Keep rows with a real ``action_time``, and add it as the epoch ``second``."""
-    return actions.where(is_real_time("action_time")).withColumn(
-        "second", F.unix_seconds(utc_time("action_time"))
-    )
+    return actions.where(is_real_time("action_time")).withColumn("second", utc_second("action_time"))
 
 
 def session_actions(actions: DataFrame) -> DataFrame:

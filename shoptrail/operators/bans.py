@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import add_seconds, floor_time
-from shoptrail.operators.clicks import USER_COUNTER_KEYS, count_clicks, sum_clicks
+from shoptrail.operators.clicks import USER_COUNTER_KEYS, count_clicks
 
 DAILY_CLICK_LIMIT = 100
 """Clicks by one user on one ad within one event day that lead to a ban."""
@@ -47,16 +47,10 @@ def first_offences(counts: DataFrame, balances: DataFrame, threshold: int) -> Da
     found from unfiltered counts, for any number of intervals at once. The window holds one row per
     interval, however many clicks a bot fits into it.
     """
-    steps = sum_clicks(
-        counts.unionByName(balances, allowMissingColumns=True), *USER_COUNTER_KEYS, "checked_at"
-    )
-    so_far = (
-        Window.partitionBy(*USER_COUNTER_KEYS)
-        .orderBy(F.asc_nulls_first("checked_at"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    so_far = Window.partitionBy(*USER_COUNTER_KEYS).orderBy(F.asc_nulls_first("checked_at"))
     return (
-        steps.withColumn("counter", F.sum("click_count").over(so_far))
+        counts.unionByName(balances, allowMissingColumns=True)
+        .withColumn("counter", F.sum("click_count").over(so_far))
         .where(f"counter >= {int(threshold)} and checked_at is not null")
         .groupBy("user_id")
         .agg(F.expr("min(checked_at) as banned_at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import is_real_time, utc_time
+from shoptrail.functions.times import is_real_time, utc_second
 from shoptrail.operators.actions import dated_actions, is_payment
 from shoptrail.operators.bans import with_listed
 
@@ -58,10 +58,11 @@ def user_activity_profile(
     users: DataFrame, actions: DataFrame, clicks: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
     """One profile per account. Each source is reduced to a row per user before it is joined."""
+    second = F.when(is_real_time("action_time"), utc_second("action_time"))
     shop = actions.groupBy("user_id").agg(
         F.expr("count(*) as action_count"),
         F.expr("count(distinct session_id) as session_count"),
-        F.max(F.when(is_real_time("action_time"), utc_time("action_time"))).alias("last_action_at"),
+        F.timestamp_seconds(F.max(second)).alias("last_action_at"),
         F.count_if(is_payment()).alias("pay_count"),
     )
     places = (

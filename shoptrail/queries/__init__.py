@@ -25,11 +25,6 @@ class Query:
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
-    @property
-    def summary(self) -> str:
-        """The first line of the query's description."""
-        return inspect.getdoc(self.run).splitlines()[0]
-
 
 def all_queries() -> dict[str, Query]:
     """Every query by name: the public functions of this package's public modules."""

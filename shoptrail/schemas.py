@@ -62,7 +62,11 @@ def ddl(schema: Schema) -> str:
 
 def cast_to(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns by name, in its order and with its types."""
-    return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in schema.items()))
+    # A needless cast leaves an alias behind, which can keep Spark from reusing a shuffle across a union.
+    present = dict(rows.dtypes)
+    return rows.selectExpr(
+        *(name if present.get(name) == kind else f"cast({name} as {kind}) as {name}" for name, kind in schema.items())
+    )
 
 
 def bind_columns(rows: DataFrame, table: str) -> DataFrame:

@@ -29,15 +29,9 @@ class Blacklist:
 
     def add(self, users: DataFrame) -> None:
         """Add those of ``users`` who are no members yet. Doing so twice changes nothing."""
-        offered = empty_frame(self._spark, _SCHEMA).unionByName(users, allowMissingColumns=True)
+        offered = users.withColumns({name: F.lit(None) for name in _SCHEMA if name not in users.columns})
         newcomers = _one_row_per_user(cast_to(offered, _SCHEMA)).join(self._entries(), "user_id", "left_anti")
-        newcomers.persist()
-        try:
-            # Most batches ban nobody, and should not leave an empty file behind.
-            if newcomers.count():
-                newcomers.hint("rebalance").write.parquet(self.path, mode="append")
-        finally:
-            newcomers.unpersist()
+        storage.append_files(newcomers, self.path)
 
     def carry_over(self, users: DataFrame) -> None:
         """Add the users who were banned before this list was kept."""

@@ -7,6 +7,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -44,6 +45,25 @@ def write_once(rows: DataFrame, path: str) -> None:
         writer.parquet(path, mode="overwrite")
 
 
+def append_files(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a Parquet folder to which other jobs may be adding at the same time.
+
+    Spark's own append stages all writers in one subfolder, where they destroy each other's work, and
+    leaves an empty file behind when there are no rows. Here each call has a staging folder of its own.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    file_system, own_folder = _locate(spark, staging)
+    try:
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(staging)
+        finished = [name for name in list_names(spark, staging) if name.endswith(".parquet")]
+        for name in finished if observation.get["rows"] else []:
+            if not file_system.rename(_locate(spark, f"{staging}/{name}")[1], _locate(spark, f"{path}/{name}")[1]):
+                raise OSError(f"could not move {name} into {path}")
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.operators.bans import (
     CHECK_INTERVAL_SECONDS,
     DAILY_CLICK_LIMIT,
-    anti_join_blacklist,
     drop_after_ban,
     filter_click_threshold,
     first_offences,
@@ -94,9 +93,8 @@ class BlacklistCounters(ClickJob):
     def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
         counts = interval_counts(clicks, self.counter_keys, self.check_seconds).persist()
         try:
-            unlisted = anti_join_blacklist(counts, self.blacklist.members())
-            balances = self.counters.read(unlisted.select(*USER_COUNTER_KEYS), before=batch_id)
-            self.blacklist.add(first_offences(unlisted, balances, self.threshold))
+            balances = self.counters.read(counts.select(*USER_COUNTER_KEYS), before=batch_id)
+            self.blacklist.add(first_offences(counts, balances, self.threshold))
             counted = drop_after_ban(counts, self.blacklist.members()) if self.enforce else counts
             self.counters.write(counted, batch_id)
         finally:

@@ -71,11 +71,13 @@ class ClickTrend(ClickJob):
         spark: SparkSession,
         source: Endpoint,
         folder: str,
-        shape: TrendShape = TrendShape(),
+        window_seconds: int = TrendShape.window,
+        slide_seconds: int = TrendShape.slide,
+        bucket_seconds: int = TrendShape.bucket,
         show_rows: int = 0,
     ) -> None:
         super().__init__(spark, source, folder)
-        self.shape = shape
+        self.shape = TrendShape(window_seconds, slide_seconds, bucket_seconds)
         self.show_rows = show_rows
         pane_keys = {"day": "string", "pane_start": "timestamp", "bucket_start": "timestamp"}
         self.panes = CounterTable(spark, self.path("panes"), pane_keys)

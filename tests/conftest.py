@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -34,3 +36,19 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Start a check for each selected case of a parametrized test, and get the futures by case id.
+
+    Small Spark jobs mostly wait on scheduling, so running a few side by side saves most of the time.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(test, check) -> dict[str, Future]:
+        cases = [item.callspec for item in request.session.items if item.function is test]
+        return {case.id: pool.submit(check, **case.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
