@@ -60,9 +60,9 @@ def add_seconds(time: ColumnOrName, seconds: int | Column) -> Column:
 
 def format_epoch_millis(millis: ColumnOrName, pattern: str = TIME_FORMAT, zone: str = "UTC") -> Column:
     """Epoch milliseconds as text in the given zone."""
-    # date_format knows only the session's zone, whereas the CSV formatter takes one as an option.
-    options = {"timestampFormat": pattern, "timeZone": zone, "sep": "\x01"}
-    return F.to_csv(F.struct(F.timestamp_millis(millis)), options)
+    # date_format knows only the session's zone, whereas the JSON formatter takes one as an option.
+    time = F.struct(F.timestamp_millis(millis).alias("time"))
+    return F.get_json_object(F.to_json(time, {"timestampFormat": pattern, "timeZone": zone}), "$.time")
 
 
 def parse_epoch_millis(text: ColumnOrName, pattern: str = TIME_FORMAT, zone: str = "UTC") -> Column:

@@ -63,7 +63,11 @@ class KeyedTable(ABC):
         _, next_batch = self._batch_folders(before=batch_id)
         if next_batch != batch_id:
             raise ValueError(f"{self.path} expects batch {next_batch}, not {batch_id}")
-        self._store(self._prepare(changes, batch_id), self._folder(0, batch_id))
+        if storage.is_complete(self._spark, self._folder(0, batch_id)):
+            # A stream saves its state only when the batch is computed, so a repeat cannot simply be skipped.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self._store(self._prepare(changes, batch_id), self._folder(0, batch_id))
         level, finished = 0, batch_id + 1
         while finished % self._fan_in == 0:
             parts = [self._folder(level, index) for index in range(finished - self._fan_in, finished)]

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schemas import ACTIONS, AD_LOG, SCHEMAS
+from shoptrail.sources.streams import Endpoint
 
 START = datetime(2024, 3, 1, 10, 0, 0)
 START_MS = int((START - datetime(1970, 1, 1)).total_seconds()) * 1000
@@ -64,6 +65,11 @@ def frame(spark: SparkSession, rows: Sequence[Mapping], table: str = ACTIONS) ->
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def table_of(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
+    """Tuples as a DataFrame, with types inferred from the values."""
+    return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=columns))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write an input folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -79,6 +85,14 @@ class Inbox:
         folder.mkdir(parents=True)
         self.folder, self._table, self._delivered = folder, table, 0
 
+    @classmethod
+    def for_actions(cls, folder: Path) -> Inbox:
+        return cls(folder, ACTIONS)
+
+    def source(self) -> Endpoint:
+        """The inbox as a source that makes one batch of each delivery."""
+        return Endpoint.files(self.folder, maxFilesPerTrigger="1")
+
     def deliver(self, rows: Sequence[Mapping]) -> None:
         self._delivered += 1
         hidden = self.folder / f".{self._delivered}.parquet"

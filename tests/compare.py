@@ -33,6 +33,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str | Path, statement: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over an input folder."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -65,3 +71,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
         wanted = list(zip(expected.columns, map(str, expected.types)))
         assert found == wanted, f"columns {found} instead of {wanted}"
         assert_rows(result, expected.fetchall())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()

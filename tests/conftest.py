@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 
 from shoptrail.session import build_session
+from tests.builders import write_tables
+from tests.hostile import hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_folder(data_root) -> str:
+    """The sample tables at the middle scale."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_folder(tmp_path_factory) -> str:
+    """Small tables full of dirt, ties and boundary cases."""
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables())
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def any_folder(request) -> str:
+    """The sample tables, and then the hostile ones."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture(scope="module")
 def start_cases(request):
     """Start a check for each selected case of a parametrized test, and get the futures by case id.

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shoptrail.queries import all_queries
 from tests.builders import write_tables
-from tests.compare import assert_matches_sql, connect
-from tests.hostile import hostile_tables
+from tests.compare import assert_matches_sql, executed_plan, fetch
 
 QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, tmp_path_factory):
+def folders(sample_folder, hostile_folder, tmp_path_factory):
     return {
-        "sample": str(data_root / "sf0.01"),
-        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables()),
+        "sample": sample_folder,
+        "hostile": hostile_folder,
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
@@ -26,6 +27,7 @@ def outcomes(spark, folders, start_cases):
     def check(name, tables):
         query = QUERIES[name]
         result = query.run(spark, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", executed_plan(result))
         if query.sql:
             assert_matches_sql(result, query.sql, folders[tables])
         else:
@@ -41,6 +43,5 @@ def test_query_gives_the_stated_result(name, tables, outcomes, request):
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_hostile_tables_exercise_the_query(name, folders):
-    with connect(folders["hostile"]) as connection:
-        assert connection.sql(QUERIES[name].sql).fetchall()
+def test_hostile_tables_exercise_the_query(name, hostile_folder):
+    assert fetch(hostile_folder, QUERIES[name].sql)
