@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import adjacent_pairs
+from shoptrail.functions.text import is_not_blank
 from shoptrail.functions.times import day_start_second
-from shoptrail.operators.actions import filter_clicks, searched_keyword, session_actions
+from shoptrail.operators.actions import is_click, searched_keyword, session_actions
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.sequence import credit_latest
 from shoptrail.storage import materialize
@@ -19,27 +20,24 @@ def labelled_searches(actions: DataFrame, cutoff_day: str) -> DataFrame:
     ``past_count`` are those that were answered before the cutoff; ``new_count`` are those made since.
     """
     cutoff = day_start_second(cutoff_day)
-    placed = session_actions(actions)
     # With time reversed, the next click is the latest one. Moving it by a second excludes ties.
-    clicks = (
-        filter_clicks(placed)
-        .groupBy("session_id", "second")
-        .agg(F.expr("min(click_category_id) as category"))
-        .selectExpr("session_id", "1 - second as reversed", f"struct(category, second < {cutoff} as past) as click")
+    steps = (
+        session_actions(actions.where(is_click() | is_not_blank("search_keyword")))
+        .withColumn("keyword", searched_keyword())
+        .selectExpr(
+            "session_id",
+            "keyword",
+            "if(keyword is null, 1 - second, -second) as reversed",
+            f"if(keyword is null, struct(click_category_id as category, second < {cutoff} as past), null) as click",
+            "1 as searches",
+            f"int(second >= {cutoff}) as new_searches",
+        )
     )
-    searches = (
-        placed.withColumn("keyword", searched_keyword())
-        .where("keyword is not null")
-        .groupBy("session_id", "second", "keyword")
-        .agg(F.expr("count(*) as searches"))
-        .selectExpr("session_id", "-second as reversed", "keyword", f"second >= {cutoff} as new", "searches")
-    )
-    steps = searches.unionByName(clicks, allowMissingColumns=True)
     return (
-        credit_latest(steps, ["session_id"], "reversed", "click", "searches", by=["keyword", "new"])
+        credit_latest(steps, ["session_id"], "reversed", "click", ["searches", "new_searches"], by=["keyword"])
         .where("keyword is not null")
         .groupBy("keyword", "click.category")
-        .agg(F.expr("sum(if(click.past, searches, 0)) as past_count"), F.expr("sum(if(new, searches, 0)) as new_count"))
+        .agg(F.expr("sum(if(click.past, searches, 0)) as past_count"), F.expr("sum(new_searches) as new_count"))
     )
 
 
@@ -59,13 +57,14 @@ def predict_search_categories(actions: DataFrame, cutoff_day: str) -> DataFrame:
     """
     searches = materialize(labelled_searches(actions, cutoff_day), "labelled-searches")
     past = searches.where("past_count > 0")
-    evidence = past.select(_tokens(), "category", "past_count").groupBy("token", "category")
-    votes = with_share(evidence.agg(F.expr("sum(past_count) as seen")), ["token"], "seen", "share")
-    commonest = past.groupBy("category").agg(F.expr("sum(past_count) as seen")).orderBy(F.desc("seen"), "category").first()
+    seen = F.expr("sum(past_count) as seen")
+    evidence = past.select(_tokens(), "category", "past_count").groupBy("token", "category").agg(seen)
+    votes = with_share(evidence, ["token"], "seen", "share")
+    commonest = past.groupBy("category").agg(seen).orderBy(F.desc("seen"), "category").first()
 
     keywords = searches.where("new_count > 0").groupBy("keyword").agg(F.expr("sum(new_count) as search_count"))
-    keywords = keywords.withColumn("digest", F.expr("unhex(sha2(keyword, 256))"))
     # A digest stands in for the keyword, which would otherwise be shuffled once per token.
+    keywords = keywords.withColumn("digest", F.expr("unhex(sha2(keyword, 256))"))
     winners = (
         keywords.select("digest", _tokens())
         .join(votes, "token")

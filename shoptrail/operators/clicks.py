@@ -37,10 +37,11 @@ def parse_ad_clicks(records: DataFrame) -> DataFrame:
     """
     carried = [name for name in records.columns if name != "line"]
     fields = records.where(is_click_line()).selectExpr("*", "split(line, ' ', 6) as fields")
+    # No field of a click is null. Telling Spark so keeps joins from parsing each line again to check.
     clicks = fields.selectExpr(
         "*",
-        "timestamp_millis(try_cast(get(fields, 0) as bigint)) as event_time",
-        *(f"get(fields, {position}) as {name}" for position, name in enumerate(TEXT_FIELDS, 1)),
+        "timestamp_millis(coalesce(try_cast(get(fields, 0) as bigint), 0)) as event_time",
+        *(f"coalesce(get(fields, {position}), '') as {name}" for position, name in enumerate(TEXT_FIELDS, 1)),
     )
     return clicks.select(*carried, "event_time", utc_day("event_time").alias("day"), *TEXT_FIELDS)
 

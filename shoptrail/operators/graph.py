@@ -1,7 +1,7 @@
-"""Graph algorithms as rounds of joins and aggregations.
+"""Graph algorithms as repeated passes of joins and aggregations.
 
-Every round is written to shared scratch space, which keeps plans short and lets a lost executor cost
-no more than one round. Only a few convergence figures per round leave the cluster.
+Every pass is written to shared scratch space, which keeps plans short and lets a lost executor cost
+no more than one pass. Only a few convergence figures per pass leave the cluster.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.storage import materialize, materialize_measured
 
-_STEPS_PER_ROUND = 5
+_STEPS_PER_PASS = 5
 
 
 class NoConvergenceError(RuntimeError):
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one orderable type. The method is the alternating large-star and
     small-star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    It never adds edges, and even a long chain takes a number of rounds near the logarithm of its length.
+    It never adds edges, and even a long chain takes a number of passes near the logarithm of its length.
     """
     ends = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
     edges = materialize(ends.distinct(), "components")
@@ -105,8 +105,8 @@ def accumulate_flow(
         "fastest": F.expr(f"coalesce(min({rate}), 0)"),
         "growth": F.expr("coalesce(max(try_divide(arrived, total)), 0)"),
     }
-    for steps in range(_STEPS_PER_ROUND, max_steps + 1, _STEPS_PER_ROUND):
-        for _ in range(_STEPS_PER_ROUND):
+    for steps in range(_STEPS_PER_PASS, max_steps + 1, _STEPS_PER_PASS):
+        for _ in range(_STEPS_PER_PASS):
             state = moves.join(state, "node").groupBy(F.expr("target as node")).agg(*next_state)
         state, measured = materialize_measured(state, "flow", **measures)
         factor, error = _remainder(steps, **measured)
@@ -119,7 +119,7 @@ def _remainder(steps: int, slowest: float, fastest: float, growth: float) -> tup
     """The flow still to come, as a multiple of the last step, and the relative error of that estimate.
 
     Weights are not negative, so later steps shrink at rates between the extremes of the last one.
-    Where the flow pulses round a cycle those say nothing, but the remainder is never more than the
+    Where the flow pulses around a cycle those say nothing, but the remainder is never more than the
     last step's share of the total, times the number of terms summed.
     """
     estimates = [(0.0, (steps + 1) * growth)]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR
+from shoptrail.storage import materialize
 
 
 def slice_number(time: str, width: int) -> Column:
@@ -46,7 +47,7 @@ def with_neighbours(
         raise ValueError("lookups must name rows at non-zero offsets")
     ahead, behind = max(0, *offsets), -min(0, *offsets)
     slice_names = [f"_slice_{depth}" for depth in range(len(slices))]
-    result_columns = [*rows.columns, *lookups]
+    result_columns = [f"{name} as {name}" for name in (*rows.columns, *lookups)]
 
     def looked_up(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(source, offset).over(window) for name, (source, offset) in lookups.items()}
@@ -65,7 +66,8 @@ def with_neighbours(
         remaining = marked.where("not _interior").withColumn("_open", F.expr("_open and not _settled"))
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     answered.append(remaining.withColumns(looked_up(whole_key)).where("_open"))
-    return reduce(DataFrame.union, (part.select(*result_columns) for part in answered))
+    # Fresh aliases keep the plans below the union alike, so that its parts share one scan and shuffle.
+    return reduce(DataFrame.union, (part.selectExpr(*result_columns) for part in answered))
 
 
 def _slices_in_reach(time: str, first_offset: int, last_offset: int, width: int) -> Column:
@@ -136,32 +138,40 @@ def asof_join(
 
 
 def credit_latest(
-    rows: DataFrame, keys: Sequence[str], time: str, label: str, amount: str, by: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], time: str, label: str, amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Credit each row's ``amount`` to its key's latest non-null ``label`` at or before its time, however old.
+    """Sum ``amounts`` per ``by`` and ``label``, a row without a label taking its key's latest, however old.
 
-    The result holds partial sums, ``by, label, amount``, for the caller to add up; amounts before a
-    key's first label are left out. A key may have only one label per ``time`` (in seconds). Amounts
-    without a label in their own slice are summed, and then look back over one row per earlier slice.
+    Labels count from their own ``time`` (in seconds) on, and among those of one time the smallest wins.
+    Amounts before a key's first label are left out. Rows that find no label in their own slice are summed
+    first, and then look back over one row per earlier slice.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, F.desc_nulls_last(label))
+    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    totals = [F.sum(amount).alias(amount) for amount in amounts]
     parts = (
-        rows.withColumn("_slice", slice_number(time, HOUR))
-        .withColumn("_label", F.last(label, ignorenulls=True).over(in_slice))
+        rows.groupBy(*keys, time, label, *by)
+        .agg(*totals)
+        .withColumn("_slice", slice_number(time, HOUR))
+        .withColumns({"_label": F.last(label, True).over(in_slice), "_place": F.row_number().over(in_slice)})
         .groupBy(*keys, "_slice", *by, "_label")
-        .agg(F.sum(amount).alias(amount), F.max(time).alias("_until"))
+        .agg(*totals, F.expr("max(_place) as _place"))
     )
+    parts = materialize(parts, "credits")
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         parts.groupBy(*keys, "_slice")
-        .agg(F.expr("max_by(_label, _until) as _closing"))
-        .select(*keys, "_slice", F.last("_closing", ignorenulls=True).over(earlier_slices).alias("_opening"))
+        .agg(F.expr("max_by(_label, _place) as _closing"))
+        .select(*keys, "_slice", F.last("_closing", True).over(earlier_slices).alias("_opening"))
         .where("_opening is not null")
     )
+    orphans = parts.where("_label is null").join(inherited, [*keys, "_slice"])
     return (
-        parts.join(inherited, [*keys, "_slice"], "left")
-        .select(*by, F.coalesce("_label", "_opening").alias(label), amount)
-        .where(f"{label} is not null")
+        parts.where("_label is not null")
+        .selectExpr(*by, f"_label as {label}", *amounts)
+        .union(orphans.select(*by, "_opening", *amounts))
+        .groupBy(*by, label)
+        .agg(*totals)
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, MINUTE, floor_time
@@ -11,6 +11,9 @@ from shoptrail.operators.clicks import count_clicks, daily_area_ad_clicks
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequence import asof_join, with_trailing_sum
 
+AD_LANDING_PAGE = 8
+"""The page to which ads lead."""
+
 
 def top_ads_per_area(counts: DataFrame, n: int = 3) -> DataFrame:
     """Each day's and area's ``n`` most-clicked ads, from click counts at that grain or a finer one."""
@@ -90,3 +93,39 @@ def ad_click_spikes(
         .where(F.col("click_count") >= min_clicks)
         .where(F.col("click_count") * history_minutes >= F.col("previous_hour_clicks") * factor)
     )
+
+
+def ad_landing_rate(
+    clicks: DataFrame, actions: DataFrame, landing_page: int = AD_LANDING_PAGE, within_seconds: int = MINUTE
+) -> DataFrame:
+    """Per ad, the share of clicks after which the same user was on the landing page within the time limit.
+
+    Clicks that never land are paid for in vain: they come from bots, or the ad's link is broken. Times are
+    compared in whole seconds, which is all that the action log has.
+    """
+    moments = count_clicks(clicks, "user_id", "ad_id", F.expr("unix_seconds(event_time) as second"))
+    landings = timed_actions(actions.where(F.col("page_id") == landing_page))
+    landings = landings.selectExpr("string(user_id) as user_id", "second").distinct()
+    return (
+        asof_join(moments, landings, ["user_id"], "second", within_seconds, forward=True)
+        .groupBy("ad_id")
+        .agg(
+            F.expr("sum(click_count) as click_count"),
+            F.expr("sum(if(match is null, 0, click_count)) as landed_clicks"),
+        )
+        .selectExpr("*", "landed_clicks / click_count as landing_rate")
+    )
+
+
+def click_lateness_profile(clicks: DataFrame) -> DataFrame:
+    """How many clicks arrive ``within_seconds`` of their event, in doubling steps, and the share still out.
+
+    It tells what a given watermark or closing time for a day would lose.
+    """
+    delay = "greatest(unix_millis(arrived_at) - unix_millis(event_time), 1000)"
+    whole_seconds = f"({delay} + 999) div 1000"
+    step = F.expr(f"shiftleft(1L, length(bin(2 * ({whole_seconds}) - 1)) - 1) as within_seconds")
+    # There are fewer steps than a long has bits, so one window can hold them all.
+    so_far = F.sum("click_count").over(Window.orderBy("within_seconds"))
+    total = F.sum("click_count").over(Window.partitionBy())
+    return count_clicks(clicks, step).withColumn("later_share", (total - so_far) / total)

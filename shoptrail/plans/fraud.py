@@ -60,18 +60,22 @@ def blacklist_audit(
     offending, measured = materialize_measured(
         anti_join_blacklist(offending, blacklist), "offences", most=F.expr("coalesce(max(needed), 1)")
     )
-    first_clicks = top_n_per_group(
-        clicks.join(offending, list(USER_COUNTER_KEYS)), USER_COUNTER_KEYS, _ARRIVAL_ORDER, measured["most"]
-    )
+    # Spark splits a hot join key only if the next step cannot reuse the join's partitioning. So the first
+    # join goes by a struct of the keys, and the count after the second goes by the user within the proof.
+    counter = F.struct(*USER_COUNTER_KEYS)
+    offending = offending.withColumn("counter", counter).drop(*USER_COUNTER_KEYS)
+    counted = clicks.withColumn("counter", counter).join(offending, "counter")
+    proof = F.struct(*_ARRIVAL_ORDER, *USER_COUNTER_KEYS, "opening_balance")
     deciding = (
-        first_clicks.where("rank_no = needed")
+        top_n_per_group(counted, USER_COUNTER_KEYS, _ARRIVAL_ORDER, measured["most"])
+        .where("rank_no = needed")
         .groupBy("user_id")
-        .agg(F.min(F.struct(*_ARRIVAL_ORDER, "day", "ad_id", "opening_balance")).alias("proof"))
+        .agg(F.min(proof).alias("proof"))
     )
-    evidence = [f"proof.{name}" for name in ("record_id", "arrived_at", "day", "ad_id", "opening_balance")]
+    evidence = ("user_id", "record_id", "arrived_at", "day", "ad_id", "opening_balance")
     return (
-        clicks.join(deciding, "user_id")
-        .groupBy("user_id", *evidence)
+        clicks.join(materialize(deciding, "deciding-clicks"), "user_id")
+        .groupBy(*(f"proof.{name}" for name in evidence))
         .agg(F.expr("count_if((arrived_at, record_id) > (proof.arrived_at, proof.record_id)) as later_clicks"))
     )
 

@@ -11,6 +11,7 @@ from shoptrail.operators.actions import ORDER, PAY, explode_id_list, is_order, i
 from shoptrail.operators.baskets import frequent_pairs, frequent_sets, order_baskets
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.sequence import asof_join
+from shoptrail.storage import materialize
 
 
 def purchase_product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def order_payment_matching(actions: DataFrame, within_seconds: int = DAY) -> Dat
     )
     return (
         orders.withColumn("basket", digest)
-        .join(matches, ["user_id", "second", "basket"], "left")
+        .join(materialize(matches, "paid-orders"), ["user_id", "second", "basket"], "left")
         .selectExpr(
             "user_id",
             "session_id",

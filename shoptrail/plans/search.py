@@ -28,16 +28,10 @@ def search_click_through(actions: DataFrame) -> DataFrame:
     A click in the very second of a search follows it. Among searches of one second, the keyword that
     sorts first gets the clicks.
     """
-    steps = session_actions(actions.where(is_click() | is_not_blank("search_keyword")))
-    steps = steps.select("session_id", "second", searched_keyword().alias("keyword"))
-    seconds = steps.groupBy("session_id", "second").agg(
-        F.expr("min(keyword) as keyword"), F.expr("count_if(keyword is null) as click_count")
-    )
-    credited = credit_latest(seconds, ["session_id"], "second", "keyword", "click_count")
-    searches = steps.where("keyword is not null").selectExpr("keyword", "1L as search_count")
-    return (
-        searches.unionByName(credited, allowMissingColumns=True)
-        .groupBy("keyword")
-        .agg(F.expr("sum(search_count) as search_count"), F.expr("coalesce(sum(click_count), 0) as click_count"))
-        .selectExpr("*", "click_count / search_count as clicks_per_search")
+    steps = (
+        session_actions(actions.where(is_click() | is_not_blank("search_keyword")))
+        .select("session_id", "second", searched_keyword().alias("keyword"))
+        .selectExpr("*", "int(keyword is not null) as search_count", "int(keyword is null) as click_count")
     )
+    credited = credit_latest(steps, ["session_id"], "second", "keyword", ["search_count", "click_count"])
+    return credited.selectExpr("*", "click_count / search_count as clicks_per_search")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import MINUTE
 from shoptrail.operators.actions import CLICK, ORDER, PAY, SEARCH, classify_action, session_actions
 from shoptrail.operators.sequence import gap_cells, runs_from_cells, with_trailing_sum
+from shoptrail.storage import materialize
 
 _COUNTED_KINDS = (SEARCH, CLICK, ORDER, PAY)
 
@@ -57,6 +58,12 @@ def robot_sessions(actions: DataFrame, min_actions: int = 30, span_seconds: int
     )
 
 
+def without_robots(actions: DataFrame, min_actions: int = 30, span_seconds: int = MINUTE) -> DataFrame:
+    """The actions outside :func:`robot_sessions`, as input for any report that should reflect people."""
+    robots = materialize(robot_sessions(actions, min_actions, span_seconds).select("session_id"), "robots")
+    return actions.join(robots, "session_id", "left_anti").select(actions.columns)
+
+
 def visits_by_inactivity(actions: DataFrame, pause_seconds: int = 30 * MINUTE) -> DataFrame:
     """Split each session into numbered visits at every pause of more than ``pause_seconds``."""
     cells = gap_cells(session_actions(actions), ["session_id"], "second", pause_seconds)

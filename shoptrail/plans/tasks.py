@@ -15,7 +15,6 @@ from shoptrail.functions.text import composite_key, null_if_blank
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sessions import (
     NEXT_STOP,
-    SESSION_ORDER,
     join_hop_denominators,
     moves_of_stops,
     page_hop_counts,
@@ -104,6 +103,25 @@ def top_categories_per_task(actions: DataFrame, tasks: DataFrame, n: int = 10) -
     return ranked.select("task_no", "rank_no", "category_id", *STAGE_COUNTS)
 
 
+def _moves_by_date(actions: DataFrame) -> DataFrame:
+    """The ``repeats`` per ``date, from_page, to_page``, where a move to another date has no ``to_page``.
+
+    Stops on either side of a change of date keep rows of their own, told apart by the struct ``border``.
+    """
+    lookups = {**NEXT_STOP, "next_date": ("date", 1), "last_date": ("date", -1), "last_page": ("page_id", -1)}
+    leaves_date = "next_page is not null and next_date is distinct from date"
+    enters_date = "last_page is not null and last_date is distinct from date"
+    border = f"struct(session_id, second, {leaves_date} as leaves_date)"
+    stops = with_session_neighbours(session_stops(actions, ["date"]), lookups, ["date"]).withColumns(
+        {
+            "border": F.expr(f"if({leaves_date} or {enters_date}, {border}, null)"),
+            "next_page": F.expr(f"if({leaves_date}, null, next_page)"),
+        }
+    )
+    moves = moves_of_stops(stops, ["date", "border"])
+    return moves.groupBy("date", "border", "from_page", "to_page").agg(F.expr("sum(repeats) as repeats"))
+
+
 def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Single-hop conversion along each task's own flow, over the rows within its own dates.
 
@@ -121,17 +139,11 @@ def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     coverage = task_dates(tasks.join(wanted, "task_no", "left_semi"), daily_views.select("date").distinct())
     coverage = materialize(coverage, "task-dates")
 
-    lookups = {**NEXT_STOP, "next_date": ("date", 1), "last_date": ("date", -1), "last_page": ("page_id", -1)}
-    stops = with_session_neighbours(session_stops(actions, ["date"]), lookups, ["date"]).selectExpr(
-        "*",
-        "next_page is not null and next_date is distinct from date as leaves_date",
-        "last_page is not null and last_date is distinct from date as enters_date",
-    )
-    staying = stops.withColumn("next_page", F.expr("if(leaves_date, null, next_page)"))
-    daily_hops = page_hop_counts(moves_of_stops(staying, ["date"]), by=["date"])
+    moves = materialize(_moves_by_date(actions), "daily-moves")
+    daily_hops = page_hop_counts(moves.where("to_page is not null"), by=["date"])
     same_date_hops = _per_task(daily_hops, coverage).select("task_no", "from_page", "to_page", "hop_count")
 
-    borders = stops.where("leaves_date or enters_date").select("session_id", *SESSION_ORDER, "date", "leaves_date")
+    borders = moves.where("border is not null").selectExpr("border.*", "from_page as page_id", "date").distinct()
     border_hops = (
         with_session_neighbours(
             _per_task(borders, coverage), {"to_page": ("page_id", 1)}, ["date"], ["task_no", "session_id"]

@@ -156,7 +156,8 @@ def session_page_hops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SESSION_PAGE_HOPS_SQL = f"""
-SELECT session_id, from_page, to_page, count(*) AS hop_count FROM {sql.moves()} WHERE to_page IS NOT NULL GROUP BY ALL"""
+SELECT session_id, from_page, to_page, count(*) AS hop_count
+FROM {sql.moves()} WHERE to_page IS NOT NULL GROUP BY ALL"""
 
 
 def filter_flow_hops(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,37 @@ FROM (
 QUALIFY click_count >= 10 AND click_count * 60 >= 5 * previous_hour_clicks"""
 
 
+def ad_landing_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each ad's clicks that reach the landing page within a minute."""
+    return ads.ad_landing_rate(read_ad_clicks(spark, folder), read_actions(spark, folder))
+
+
+AD_LANDING_RATE_SQL = f"""
+SELECT ad_id, count(*) AS click_count, count(*) FILTER (landed) AS landed_clicks,
+    landed_clicks / click_count AS landing_rate
+FROM (
+    SELECT ad_id, EXISTS (
+        SELECT 1 FROM {sql.ACTIONS} AS actions
+        WHERE page_id = 8 AND actions.user_id::VARCHAR = clicks.user_id
+            AND date_diff('second', event_time, ts) BETWEEN 0 AND 60) AS landed
+    FROM {sql.CLICKS} AS clicks)
+GROUP BY ad_id"""
+
+
+def click_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late clicks arrive, and so what share of them a watermark of any length would lose."""
+    return ads.click_lateness_profile(read_ad_clicks(spark, folder))
+
+
+CLICK_LATENESS_PROFILE_SQL = f"""
+SELECT within_seconds, count(*) AS click_count,
+    1 - sum(count(*)) OVER (ORDER BY within_seconds) / sum(count(*)) OVER () AS later_share
+FROM (
+    SELECT list_min([1::BIGINT << n FOR n IN range(40) IF 1000::BIGINT << n >= delay_ms]) AS within_seconds
+    FROM (SELECT epoch_us(arrived_at) // 1000 - epoch_ms(event_time) AS delay_ms FROM {sql.CLICKS}))
+GROUP BY within_seconds"""
+
+
 def billable_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad's daily clicks without any click of a banned user, even from before the ban."""
     return fraud.billable_ad_clicks(read_ad_clicks(spark, folder), read_blacklist(spark, folder))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans import categories, orders, products
+from shoptrail.plans import categories, orders, products, sessions
 from shoptrail.queries import _sql as sql
+from shoptrail.queries._defaults import END_DATE, START_DATE
+from shoptrail.queries.navigation import ROBOT_SESSIONS_SQL
 from shoptrail.schemas import CITIES, PRODUCTS, USERS
 from shoptrail.sources.tables import read_actions, read_table
 
@@ -21,6 +23,20 @@ SELECT category_id, {sql.STAGE_COUNTS}, count(DISTINCT user_id) FILTER (kind = '
 FROM {sql.mentions("category")} GROUP BY category_id"""
 
 
+def top_categories_without_robots(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading categories once the sessions that act faster than a person can are left out."""
+    return categories.top_categories(sessions.without_robots(read_actions(spark, folder)), START_DATE, END_DATE)
+
+
+TOP_CATEGORIES_WITHOUT_ROBOTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {sql.CATEGORY_ORDER})::INT AS rank_no, *
+FROM (
+    SELECT category_id, {sql.STAGE_COUNTS}
+    FROM {sql.mentions("category")} ANTI JOIN ({ROBOT_SESSIONS_SQL}) USING (session_id)
+    WHERE {sql.IN_DATES} GROUP BY category_id)
+QUALIFY rank_no <= 10"""
+
+
 def category_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten leading categories, and where they stood the day before."""
     return categories.category_rank_movers(read_actions(spark, folder))

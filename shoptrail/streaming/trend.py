@@ -40,8 +40,12 @@ class TrendShape:
         return F.window("pane_start", f"{self.window} seconds", f"{self.slide} seconds")["end"].alias("window_end")
 
     def charts(self, panes: DataFrame) -> DataFrame:
-        """Clicks per ``window_end`` and ``bucket_start``. It is counts, not clicks, that are copied per window."""
-        return sum_clicks(panes.select(self.window_end(), "bucket_start", "click_count"), *_POINT)
+        """Clicks per ``window_end`` and ``bucket_start``, each chart within one partition.
+
+        It is the panes' counts, not the clicks, that are copied for every window that holds them.
+        """
+        spread = panes.select(self.window_end(), "bucket_start", "click_count")
+        return sum_clicks(spread.repartition("window_end"), *_POINT)
 
     def panes_sharing_a_window(self, panes: DataFrame) -> DataFrame:
         """The ``pane_start`` of every pane that lies in a window with one of ``panes``."""

@@ -47,6 +47,8 @@ _BAD_LINES = [
     "12345678901234 north alby 1 1",
 ]
 _ODD_CLICKS = ["0 north alby 1 1", "0042 north alby 1 1", "42 north alby 1 1 x", "42 north alby 1 1\n", "42 a\rb c d e"]
+_ODD_KEYS = ["probe", "2024-03-01__1", "2024-03-01_1_", "2024-03-01_a__1", "2024-03-01_a___1", "24-3-1_1_1_1"]
+_CITIES = [(1, "alby", "north"), (2, "new_town", "north"), (3, "alby", "south"), (4, "far", None), (5, None, "south")]
 
 
 def _id_list(chance: random.Random) -> str | None:
@@ -127,7 +129,7 @@ def _tasks() -> list[dict]:
 def _carryover() -> list[dict]:
     user_keys = {"2024-03-01_a_b_bot_3": 70, "2024-03-01_1_1": 99, "2024-03-01_2_2": 500, "2024-03-01_1_bot_1": -20}
     place_keys = {"2024-03-01_north_new_town_1": 4, "2024-03-01_north_alby_1": 2, "2024-99-99_x_y_z": 0}
-    junk = dict.fromkeys(["probe", "2024-03-01__1", "2024-03-01_1_", "2024-03-01_a__1", "2024-03-01_a___1", "24-3-1_1_1_1"], 1)
+    junk = dict.fromkeys(_ODD_KEYS, 1)
     stores = {"date:ads:user:click": user_keys | junk, "date:area:city:ads": place_keys | junk, "other": user_keys}
     return [
         {"counter_key": key, "store_name": store, "balance": balance}
@@ -140,7 +142,6 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     chance = random.Random(seed)
     people = zip([None, -1, 0, 9, 10, 35, 124], ["F", "f", None, "unknown", "", "M ", "F"], [None, "", *"abca", " a"])
-    cities = [(1, "alby", "north"), (2, "new_town", "north"), (3, "alby", "south"), (4, "far", None), (5, None, "south")]
     return {
         ACTIONS: _actions(chance),
         AD_LOG: _ad_log(chance),
@@ -148,8 +149,10 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"user_id": user, "age": age, "gender": gender, "professional": job}
             for user, (age, gender, job) in zip([1, 2, 3, 4, 5, 7, 50], people)
         ],
-        PRODUCTS: [{"product_id": number, "product_name": f"p{number}" if number % 3 else None} for number in range(-1, 11)],
-        CITIES: [dict(zip(("city_id", "city_name", "area"), city)) for city in cities],
+        PRODUCTS: [
+            {"product_id": number, "product_name": f"p{number}" if number % 3 else None} for number in range(-1, 11)
+        ],
+        CITIES: [dict(zip(("city_id", "city_name", "area"), city)) for city in _CITIES],
         TASKS: _tasks(),
         BLACKLIST: [{"user_id": user} for user in ("4", "007", " 2", "3", "gone")],
         CARRYOVER: _carryover(),

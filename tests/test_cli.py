@@ -12,6 +12,7 @@ from shoptrail.cli.streams import JOBS
 from shoptrail.sinks.blacklist import Blacklist
 
 CONDITIONS = '{"startDate": "2024-02-07", "targetPageFlow": "1,2,3"}'
+CURATED_TABLES = ("actions", "sessions", "purchase-lines", "ad-audiences", "counters")
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_a_query_is_shown_or_stored(run, spark, tmp_path, hostile_folder):
 @pytest.mark.parametrize(
     "command",
     [
-        *(("curate", table, "--output") for table in ("actions", "sessions", "purchase-lines", "ad-audiences", "counters")),
+        *(("curate", table, "--output") for table in CURATED_TABLES),
         ("run-tasks", "--output"),
         ("merge-daily-counts", "--delivery", "monday", "--output"),
         ("publish", "--files"),

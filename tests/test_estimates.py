@@ -47,7 +47,8 @@ def test_area_reach(spark, sample_folder):
     found = streams.stream_approx_area_reach(spark, sample_folder).collect()
     exact = fetch(
         sample_folder,
-        f"SELECT date_trunc('hour', event_time), area, count(*), count(DISTINCT user_id) FROM {sql.CLICKS} GROUP BY ALL",
+        f"""SELECT date_trunc('hour', event_time), area, count(*), count(DISTINCT user_id)
+        FROM {sql.CLICKS} GROUP BY ALL""",
     )
     assert_close_counts({row[:3]: row[3] for row in found}, {row[:3]: row[3] for row in exact})
 

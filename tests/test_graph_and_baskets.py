@@ -38,7 +38,7 @@ def totals(spark, edges, inflow, **limits) -> dict:
     return dict(found.collect())
 
 
-def test_flow_that_pulses_round_a_cycle(spark):
+def test_flow_that_pulses_around_a_cycle(spark):
     edges = [(1, 2, 0.5), (2, 3, 0.5), (3, 1, 0.5), (4, 1, 1.0)]
     found = totals(spark, edges, {1: 7.0, 2: 0.0, 3: 0.0, 4: 0.0})
     assert found == pytest.approx({1: 8, 2: 4, 3: 2, 4: 0}, rel=1e-3)
@@ -71,7 +71,8 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets):
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     found = frequent_pairs(table_of(spark, [(basket,) for basket in baskets], ("items",)), min_baskets)
     assert found.basket_count == len(baskets)
-    assert_rows(found.rows, [(a, b, count, items[a], items[b]) for (a, b), count in pairs.items() if count >= min_baskets])
+    expected = [(a, b, count, items[a], items[b]) for (a, b), count in pairs.items() if count >= min_baskets]
+    assert_rows(found.rows, expected)
 
 
 def test_a_giant_basket_counts_without_its_billions_of_pairs(spark):

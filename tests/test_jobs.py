@@ -64,7 +64,14 @@ def test_blank_and_missing_conditions_are_open():
 
 @pytest.mark.parametrize(
     "conditions",
-    ["", "[]", "{}", '{"targetPageFlow": "1, 2"}', '{"targetPageFlow": 1}', '{"targetPageFlow": "1", "endDate": "May"}'],
+    [
+        "",
+        "[]",
+        "{}",
+        '{"targetPageFlow": "1, 2"}',
+        '{"targetPageFlow": 1}',
+        '{"targetPageFlow": "1", "endDate": "May"}',
+    ],
 )
 def test_invalid_conditions_stop_a_run_before_it_writes(spark, tmp_path, database, conditions):
     with pytest.raises(InvalidConditionsError):

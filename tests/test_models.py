@@ -119,7 +119,8 @@ def test_fraud_scores_without_any_listed_user(spark, hostile_folder):
 
 def test_recommendations(spark, folder, large_folder):
     past, future = defaultdict(set), defaultdict(set)
-    for user, product, is_past in fetch(folder, f"SELECT user_id, click_product_id, ts < {CUTOFF} FROM {PRODUCT_CLICKS}"):
+    clicks = fetch(folder, f"SELECT user_id, click_product_id, ts < {CUTOFF} FROM {PRODUCT_CLICKS}")
+    for user, product, is_past in clicks:
         (past if is_past else future)[user].add(product)
     audience = Counter(product for products in past.values() for product in products)
 
@@ -163,7 +164,8 @@ def test_interest_clusters(spark, folder, large_folder):
     found = sorted(estimates.user_interest_clusters(spark, folder).collect())
     assert [row[:2] for row in found] == list(counts.sum(axis=1).items())
     labels = np.array([row.cluster_no for row in found])
-    distances = {label: np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in set(labels)}
+    means = {label: profiles[labels == label].mean(axis=0) for label in set(labels)}
+    distances = {label: np.linalg.norm(profiles - mean, axis=1) for label, mean in means.items()}
     own = np.array([distances[label][user] for user, label in enumerate(labels)])
     assert [row.distance for row in found] == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= np.min(list(distances.values()), axis=0) + 1e-12) >= 0.95
@@ -191,8 +193,10 @@ def test_search_category_model(spark, folder, large_folder):
 
 def test_search_model_reads_unseen_keywords_and_learns_only_from_the_past(spark):
     def search_and_click(session, day, keyword, category):
-        second = day * 86400
-        return [action(session, second, search_keyword=keyword), action(session, second + 1, click_category_id=category)]
+        return [
+            action(session, day * 86400, search_keyword=keyword),
+            action(session, day * 86400 + 1, click_category_id=category),
+        ]
 
     rows = [
         *search_and_click("a", 0, "red kettle", 1),

@@ -55,7 +55,8 @@ def test_trailing_sum(spark, span):
         for own in by_key(rows)
         for key, time, value in own
     ]
-    assert_rows(sequence.with_trailing_sum(table_of(spark, rows, COLUMNS), ["key"], "time", "value", span, "sum"), expected)
+    found = sequence.with_trailing_sum(table_of(spark, rows, COLUMNS), ["key"], "time", "value", span, "sum")
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -67,13 +68,12 @@ def test_asof_join(spark, tolerance, forward):
     sign = 1 if forward else -1
     expected = []
     for key, time in probes:
-        near = [(when, value) for owner, when, value in events if owner == key and 0 <= sign * (when - time) <= tolerance]
+        own = [(when, value) for owner, when, value in events if owner == key]
+        near = [(when, value) for when, value in own if 0 <= sign * (when - time) <= tolerance]
         nearest = min(near, key=lambda event: abs(event[0] - time), default=None)
         expected.append((key, time, nearest, sum(value for _, value in near)))
-    found = sequence.asof_join(
-        table_of(spark, probes, COLUMNS[:2]), table_of(spark, events, COLUMNS), ["key"], "time", tolerance, forward, "value"
-    )
-    assert_rows(found, expected)
+    sides = table_of(spark, probes, COLUMNS[:2]), table_of(spark, events, COLUMNS)
+    assert_rows(sequence.asof_join(*sides, ["key"], "time", tolerance, forward, total="value"), expected)
 
 
 def test_credit_latest_reaches_back_over_any_number_of_slices(spark):
@@ -85,8 +85,8 @@ def test_credit_latest_reaches_back_over_any_number_of_slices(spark):
             latest = latest if label is None else label
             expected[latest] += value
     del expected[None]
-    credited = sequence.credit_latest(table_of(spark, rows, (*COLUMNS, "label")), ["key"], "time", "label", "value")
-    assert_rows(credited.groupBy("label").sum("value"), expected.items())
+    credited = sequence.credit_latest(table_of(spark, rows, (*COLUMNS, "label")), ["key"], "time", "label", ["value"])
+    assert_rows(credited, expected.items())
 
 
 @pytest.mark.parametrize("gap", [0, 60, 3600])
@@ -111,7 +111,8 @@ def test_positions_run_through_the_bands(spark):
         for own in by_key(rows)
         for position, row in enumerate(sorted(own, key=lambda row: (-row[2], row[1])), 1)
     ]
-    assert_rows(sequence.with_position(table_of(spark, rows, COLUMNS), ["key"], -F.col("value"), ["time"], "no"), expected)
+    found = sequence.with_position(table_of(spark, rows, COLUMNS), ["key"], -F.col("value"), ["time"], "position")
+    assert_rows(found, expected)
 
 
 def test_truncated_mean_is_exact_beyond_the_range_of_a_long(spark):
