@@ -36,6 +36,11 @@ def normalized_keyword(text: ColumnOrName) -> Column:
     return F.translate(F.btrim(text, F.lit(PADDING)), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def digest(text: ColumnOrName) -> Column:
+    """32 bytes that identify a text of any length."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def composite_key(parts: Sequence[ColumnOrName], separator: str = "_") -> Column:
     """Join values into one text key, for stores and displays that have no room for key columns."""
     return F.concat_ws(separator, *parts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import action_kind, session_actions
@@ -43,7 +43,7 @@ def unusual_session_scores(actions: DataFrame) -> DataFrame:
     habits = materialize(_session_habits(actions), "session-habits")
     situation = Window.partitionBy("aspect", "context")
 
-    def expected(value: str):
+    def expected(value: str) -> Column:
         return F.sum(F.expr(f"chance * {value}")).over(situation)
 
     ordinary = (
@@ -63,7 +63,7 @@ def unusual_session_scores(actions: DataFrame) -> DataFrame:
         for aspect in _ASPECTS
     )
     return (
-        habits.join(ordinary, ["aspect", "context", "choice"])
+        habits.join(materialize(ordinary, "ordinary-habits"), ["aspect", "context", "choice"])
         .groupBy("session_id")
         .agg(F.expr("sum(if(aspect = 'action', times, 0)) as action_count"), *deviations)
         .withColumn("score", F.sqrt(sum(F.pow(f"{aspect}_deviation", 2) for aspect in _ASPECTS)))

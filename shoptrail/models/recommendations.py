@@ -89,11 +89,13 @@ def similar_products(actions: DataFrame, n: int = 5, min_sessions: int = 5, reac
     )
     popular = [row.product_id for row in top_k(products, [F.desc("sessions"), "product_id"], n + 1).collect()]
     fillers = products.select("product_id", F.explode(F.lit(popular).cast("array<bigint>")), F.lit(0.0))
-    scored = (
-        met.union(fillers)
+    order = [F.desc("score"), "similar_id"]
+    shortlist = (
+        top_n_per_group(met, ["product_id"], order, n)
+        .drop("rank_no")
+        .union(fillers)
         .where("product_id != similar_id")
         .groupBy("product_id", "similar_id")
         .agg(F.expr("max(score) as score"))
     )
-    best = top_n_per_group(scored, ["product_id"], [F.desc("score"), "similar_id"], n)
-    return best.select("product_id", "rank_no", "similar_id", "score")
+    return top_n_per_group(shortlist, ["product_id"], order, n).select("product_id", "rank_no", "similar_id", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import adjacent_pairs
-from shoptrail.functions.text import is_not_blank
+from shoptrail.functions.text import digest, is_not_blank
 from shoptrail.functions.times import day_start_second
 from shoptrail.operators.actions import is_click, searched_keyword, session_actions
 from shoptrail.operators.aggregates import with_share
@@ -64,7 +64,7 @@ def predict_search_categories(actions: DataFrame, cutoff_day: str) -> DataFrame:
 
     keywords = searches.where("new_count > 0").groupBy("keyword").agg(F.expr("sum(new_count) as search_count"))
     # A digest stands in for the keyword, which would otherwise be shuffled once per token.
-    keywords = keywords.withColumn("digest", F.expr("unhex(sha2(keyword, 256))"))
+    keywords = keywords.withColumn("digest", digest("keyword"))
     winners = (
         keywords.select("digest", _tokens())
         .join(votes, "token")

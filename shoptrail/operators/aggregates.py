@@ -1,10 +1,10 @@
-"""Aggregation helpers for weighted rows."""
+"""Aggregation helpers for weighted rows and hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,18 @@ def truncated_mean(rows: DataFrame, keys: Sequence[str], value: str, weight: str
     )
 
 
-def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's share of its key's total ``value``.
+def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)``, for a summary that is to be joined to rows with hot keys.
 
-    The totals are aggregated and joined back. Unlike a window, the join can split a hot key.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain summary
+    is already partitioned by its keys and so would not be shuffled; grouping by their hash as well ends that.
     """
-    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    return rows.groupBy(*keys, F.hash(*keys).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
+def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's share of its key's total ``value``. Unlike a window, this can split a hot key."""
+    totals = summarize(rows, keys, F.sum(value).alias("_total"))
     return rows.join(totals, list(keys)).select(*rows.columns, F.try_divide(value, "_total").alias(name))
 
 

@@ -58,12 +58,6 @@ def first_offences(counts: DataFrame, balances: DataFrame, threshold: int) -> Da
 
 
 def drop_after_ban(counts: DataFrame, bans: DataFrame) -> DataFrame:
-    """Drop the :func:`interval_counts` after their user's ``banned_at``; all of them where that is null.
-
-    ``bans`` has one row per user.
-    """
-    return (
-        counts.join(bans.selectExpr("user_id", "banned_at", "true as banned"), "user_id", "left")
-        .where("banned is null or checked_at <= banned_at")
-        .select(*counts.columns)
-    )
+    """Drop the :func:`interval_counts` after a ``banned_at`` of their user; all of them where that is null."""
+    applies = F.expr("user_id = banned_user and (banned_at is null or checked_at > banned_at)")
+    return counts.join(bans.selectExpr("user_id as banned_user", "banned_at"), applies, "left_anti")

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.aggregates import summarize
 from shoptrail.storage import materialize, materialize_measured
 
 _STEPS_PER_PASS = 5
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.expr("min(low) as lowest"))
+    return summarize(edges, ["high"], F.expr("min(low) as lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

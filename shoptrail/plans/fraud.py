@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import HOUR, MINUTE, floor_time
+from shoptrail.operators.aggregates import summarize
 from shoptrail.operators.bans import DAILY_CLICK_LIMIT, anti_join_blacklist, filter_click_threshold, with_listed
 from shoptrail.operators.clicks import USER_COUNTER_KEYS, count_clicks, daily_user_ad_clicks
 from shoptrail.operators.graph import connected_components
@@ -131,12 +132,9 @@ def click_fraud_rings(clicks: DataFrame, blacklist: DataFrame, min_clicks: int =
     raid = ["ad_id", "hour"]
     hourly = count_clicks(clicks, "ad_id", floor_time("event_time", HOUR).alias("hour"), "user_id")
     raiders = materialize(hourly.where(F.col("click_count") >= min_clicks), "raiders")
-    leaders = raiders.groupBy(*raid).agg(F.expr("min(user_id) as leader"))
+    leaders = summarize(raiders, raid, F.expr("min(user_id) as leader"))
     members = connected_components(raiders.join(leaders, raid).select("user_id", "leader"))
     members = members.toDF("user_id", "ring_id")
-    rings = (
-        with_listed(members, blacklist)
-        .groupBy("ring_id")
-        .agg(F.expr("count(*) as ring_size"), F.expr("count_if(listed) as listed_members"))
-    )
+    figures = (F.expr("count(*) as ring_size"), F.expr("count_if(listed) as listed_members"))
+    rings = summarize(with_listed(members, blacklist), ["ring_id"], *figures)
     return members.join(rings, "ring_id").select("user_id", "ring_id", "ring_size", "listed_members")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.actions import filter_date_range, session_actions
 from shoptrail.operators.aggregates import truncated_mean
@@ -66,7 +68,8 @@ def ordered_page_funnel(actions: DataFrame, flow: Sequence[int] = PURCHASE_FLOW)
 
     Each hour of a session is reduced on its own to a small table: for every number of steps that the
     session may have done before that hour, the number done after it. Chaining the tables of its hours
-    gives the session's progress without bringing its actions together.
+    gives the session's progress without bringing its actions together: one list holds at most a stop per
+    second and flow page, the other a table per hour of the period.
     """
     if not flow:
         raise ValueError("the flow needs at least one page")
@@ -130,7 +133,7 @@ def landing_and_exit_pages(actions: DataFrame) -> DataFrame:
 
 
 def session_paths(actions: DataFrame, length: int = 4) -> DataFrame:
-    """Every ``length`` consecutive actions of a session as a ``page_path`` such as ``1-2-2-3``.
+    """Every ``length`` consecutive actions of a session, with their pages as ``step_1``, ``step_2`` and so on.
 
     A row stands for ``repeats`` occurrences.
     """
@@ -138,30 +141,35 @@ def session_paths(actions: DataFrame, length: int = 4) -> DataFrame:
         raise ValueError("a path has at least two pages")
     ahead = range(1, length)
     lookups = {f"{column}_{offset}": (column, offset) for offset in ahead for column in ("page_id", "repeats")}
-    following = ", ".join(
-        f"array_repeat(page_id_{offset}, int(least(coalesce(repeats_{offset}, 0), {length})))"
-        for offset in ahead
-    )
-    # A path starts with the last `own` actions of a stop. All earlier starts stay on the stop's page.
+    # A path starts with the last `own` actions of a stop and goes on through the stops ahead. All earlier
+    # starts stay on the stop's page. Each step lies in the first stop by whose end there were enough actions.
+    pages = ["page_id", *(f"page_id_{offset}" for offset in ahead)]
+    actions_so_far = list(accumulate((f" + repeats_{offset}" for offset in ahead), initial="own"))
+
+    def page_at(step: int) -> str:
+        choices = " ".join(f"when {count} >= {step} then {page}" for count, page in zip(actions_so_far, pages))
+        return f"case {choices} end as step_{step}"
+
     return (
         with_session_neighbours(session_stops(actions), lookups)
-        .selectExpr("*", f"explode(sequence(1, int(least(repeats, {length})))) as own")
-        .where(f"own + {' + '.join(f'coalesce(repeats_{offset}, 0)' for offset in ahead)} >= {length}")
+        .selectExpr("*", f"explode(sequence(1L, least(repeats, {length}))) as own")
         .selectExpr(
             "session_id",
-            f"array_join(cast(slice(concat(array_repeat(page_id, own), {following}), 1, {length})"
-            " as array<string>), '-') as page_path",
+            *map(page_at, range(1, length + 1)),
             f"if(own = {length}, repeats - {length} + 1, 1) as repeats",
         )
+        .where(f"step_{length} is not null")
     )
 
 
 def top_page_paths(actions: DataFrame, length: int = 4, n: int = 100) -> DataFrame:
-    """The ``n`` paths that the most sessions travel; ties go by occurrences, then by text."""
+    """The ``n`` paths, such as ``1-2-2-3``, that the most sessions travel; ties go by occurrences, then by text."""
+    steps = [f"step_{step}" for step in range(1, length + 1)]
     counts = (
         session_paths(actions, length)
-        .groupBy("page_path")
+        .groupBy(*steps)
         .agg(F.expr("count(distinct session_id) as session_count"), F.expr("sum(repeats) as occurrence_count"))
+        .withColumn("page_path", composite_key(steps, "-"))
     )
     ranked = top_k(counts, [F.desc("session_count"), F.desc("occurrence_count"), "page_path"], n)
     return ranked.select("page_path", "rank_no", "session_count", "occurrence_count")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import id_list
+from shoptrail.functions.text import digest, id_list
 from shoptrail.functions.times import DAY
 from shoptrail.operators.actions import ORDER, PAY, explode_id_list, is_order, is_payment, timed_actions
+from shoptrail.operators.aggregates import summarize
 from shoptrail.operators.baskets import frequent_pairs, frequent_sets, order_baskets
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.sequence import asof_join
-from shoptrail.storage import materialize
 
 
 def purchase_product_lines(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,33 +34,22 @@ def purchase_product_lines(actions: DataFrame, products: DataFrame) -> DataFrame
 def order_payment_matching(actions: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """Each order with its user's earliest payment, within the time limit, for any of its products."""
     timed = timed_actions(actions)
-    orders = timed.where(is_order())
-    order_key = ["user_id", "second", "order_product_ids"]
-    ordered = orders.select(*order_key).distinct()
-    ordered = ordered.withColumn("product", F.explode(F.array_distinct(id_list("order_product_ids"))))
-    paid = timed.where(is_payment()).select(
-        "user_id", "second", F.explode(id_list("pay_product_ids")).alias("product")
+    # A digest stands in for the product list, which would otherwise be shuffled once per entry.
+    orders = timed.where(is_order()).withColumn("basket", digest("order_product_ids"))
+    order_key = ["user_id", "second", "basket"]
+    ordered = orders.select(*order_key, F.explode(id_list("order_product_ids")).alias("product"))
+    paid = timed.where(is_payment()).select("user_id", "second", F.explode(id_list("pay_product_ids")).alias("product"))
+    matches = asof_join(
+        ordered.distinct(), paid.distinct(), ["user_id", "product"], "second", within_seconds, forward=True
     )
-    # A digest stands in for the list, which would otherwise be shuffled once per entry.
-    digest = F.expr("unhex(sha2(order_product_ids, 256))")
-    ordered = ordered.withColumn("basket", digest).drop("order_product_ids")
-    matches = (
-        asof_join(ordered, paid.distinct(), ["user_id", "product"], "second", within_seconds, forward=True)
-        .where("match is not null")
-        .groupBy("user_id", "second", "basket")
-        .agg(F.expr("min(match.second) as paid_second"))
-    )
-    return (
-        orders.withColumn("basket", digest)
-        .join(materialize(matches, "paid-orders"), ["user_id", "second", "basket"], "left")
-        .selectExpr(
-            "user_id",
-            "session_id",
-            "order_product_ids",
-            "timestamp_seconds(second) as ordered_at",
-            "timestamp_seconds(paid_second) as paid_at",
-            "paid_second - second as seconds_to_pay",
-        )
+    earliest = summarize(matches.where("match is not null"), order_key, F.expr("min(match.second) as paid_second"))
+    return orders.join(earliest, order_key, "left").selectExpr(
+        "user_id",
+        "session_id",
+        "order_product_ids",
+        "timestamp_seconds(second) as ordered_at",
+        "timestamp_seconds(paid_second) as paid_at",
+        "paid_second - second as seconds_to_pay",
     )
 
 
@@ -81,7 +70,7 @@ def product_families(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Group products that are ordered together, directly or through others; the first names the family."""
     pairs = frequent_pairs(order_baskets(actions, "order_product_ids"), min_baskets)
     members = connected_components(pairs.rows.select("item_a", "item_b"))
-    sizes = members.groupBy("component").agg(F.expr("count(*) as family_size"))
+    sizes = summarize(members, ["component"], F.expr("count(*) as family_size"))
     return members.join(sizes, "component").selectExpr(
         "node as product_ref", "component as family_id", "family_size"
     )

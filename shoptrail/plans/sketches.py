@@ -16,6 +16,12 @@ from shoptrail.storage import materialize_measured
 # Base-2 logarithm of the size of the distinct-count sketches: a standard error of about 1.1%.
 _SKETCH_BITS = 13
 _CATEGORIES_PER_BLOCK = 16
+_MERGE_LANES = 256
+
+
+def _merge_lane() -> Column:
+    """A grouping key for merging sketches in two steps, so that no task has to take one from every input split."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
 def audience_sketch() -> Column:
@@ -61,8 +67,12 @@ def approx_hot_products(actions: DataFrame, share: float = 0.001) -> DataFrame:
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     return (
         filter_product_clicks(actions)
-        .selectExpr(f"approx_top_k(click_product_id, {reported}, {tracked}) as top", "count(*) as total_clicks")
-        .selectExpr("inline(top) as (product_id, approx_clicks)", "total_clicks")
+        .groupBy(_merge_lane())
+        .agg(F.expr(f"approx_top_k_accumulate(click_product_id, {tracked}) as sketch"), F.expr("count(*) as clicks"))
+        # Without a key, no clicks would still make one group, and combining no sketches is an error.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.expr("sum(clicks) as total_clicks"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) as (product_id, approx_clicks)", "total_clicks")
         .where(F.col("approx_clicks") > F.col("total_clicks") * (0.75 * share))
     )
 
@@ -75,8 +85,10 @@ def approx_category_overlap(actions: DataFrame) -> DataFrame:
     """
     audiences = (
         filter_clicks(actions)
-        .groupBy(F.expr("click_category_id as category"))
+        .groupBy(F.expr("click_category_id as category"), _merge_lane())
         .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("audience"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("audience", _SKETCH_BITS).alias("audience"))
     )
     audiences, measured = materialize_measured(audiences, "audiences", categories=F.count("*"))
     blocks = max(1, math.ceil(measured["categories"] / _CATEGORIES_PER_BLOCK))

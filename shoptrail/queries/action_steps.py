@@ -13,7 +13,7 @@ from shoptrail.queries import _sql as sql
 from shoptrail.queries._defaults import END_DATE, START_DATE, TASK_ID
 from shoptrail.schemas import ACTIONS, SCHEMAS, TASKS
 from shoptrail.sinks import reports
-from shoptrail.sources.conditions import PAGE_FLOW_FIELD
+from shoptrail.sources.conditions import START_DATE_FIELD
 from shoptrail.sources.tables import read_actions, read_table
 
 _ACTION_COLUMNS = ", ".join(SCHEMAS[ACTIONS])
@@ -210,21 +210,30 @@ FROM {sql.moves()} WHERE dwell_ms IS NOT NULL GROUP BY ALL"""
 
 
 def json_field(spark: SparkSession, folder: str) -> DataFrame:
-    """The page flow of each readable request, as written."""
+    """The start date in each readable request's JSON, and how many actions are filed under it."""
     readable = read_table(spark, folder, TASKS).where(jsontext.is_json_object("params"))
-    return readable.select("task_no", jsontext.json_field("params", PAGE_FLOW_FIELD).alias("flow"))
+    starts = readable.select("task_no", jsontext.json_field("params", START_DATE_FIELD).alias("date"))
+    filed = read_actions(spark, folder).groupBy("date").count()
+    return starts.join(filed, "date", "left").selectExpr("task_no", "date", "coalesce(count, 0) as action_count")
 
 
 JSON_FIELD_SQL = """
-SELECT task_no, try_cast(params AS JSON) ->> 'targetPageFlow' AS flow
-FROM task_conditions WHERE json_type(try_cast(params AS JSON)) = 'OBJECT'"""
+SELECT task_no, date, count(page_id) AS action_count
+FROM (
+    SELECT task_no, try_cast(params AS JSON) ->> 'startDate' AS date
+    FROM task_conditions WHERE json_type(try_cast(params AS JSON)) = 'OBJECT')
+LEFT JOIN user_visit_action USING (date) GROUP BY ALL"""
 
 
 def adjacent_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The neighbouring entries of each requested page flow, valid page ids or not."""
-    return json_field(spark, folder).select("task_no", F.inline(arrays.adjacent_pairs(F.split("flow", ","))))
+    """How often each two categories are listed one directly after the other in an order list."""
+    pairs = read_actions(spark, folder).select(F.inline(arrays.adjacent_pairs(text.id_list("order_category_ids"))))
+    return pairs.groupBy("earlier", "later").agg(F.count("*").alias("pair_count"))
 
 
 ADJACENT_PAIRS_SQL = f"""
-SELECT task_no, unnest(pages[:-2]) AS earlier, unnest(pages[2:]) AS later
-FROM (SELECT task_no, string_split(flow, ',') AS pages FROM ({JSON_FIELD_SQL}))"""
+SELECT earlier, later, count(*) AS pair_count
+FROM (
+    SELECT unnest(ids[:-2]) AS earlier, unnest(ids[2:]) AS later
+    FROM (SELECT {sql.entries("order_category_ids")} AS ids FROM user_visit_action))
+GROUP BY ALL"""

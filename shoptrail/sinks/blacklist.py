@@ -23,25 +23,26 @@ class Blacklist:
         self._spark = spark
         self.path = path
 
+    def entries(self) -> DataFrame:
+        """The stored rows, among which different writers may have named one user. Enough for an anti join."""
+        if not storage.exists(self._spark, self.path):
+            return empty_frame(self._spark, _SCHEMA)
+        return self._spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
+
     def members(self) -> DataFrame:
         """One row per member: ``user_id``, ``banned_at`` and whether they were ``carried_over``."""
-        return _one_row_per_user(self._entries())
+        return _one_row_per_user(self.entries())
 
     def add(self, users: DataFrame) -> None:
         """Add those of ``users`` who are no members yet. Doing so twice changes nothing."""
         offered = users.withColumns({name: F.lit(None) for name in _SCHEMA if name not in users.columns})
-        newcomers = _one_row_per_user(cast_to(offered, _SCHEMA)).join(self._entries(), "user_id", "left_anti")
+        newcomers = _one_row_per_user(cast_to(offered, _SCHEMA)).join(self.entries(), "user_id", "left_anti")
         storage.append_files(newcomers, self.path)
 
     def carry_over(self, users: DataFrame) -> None:
         """Add the users who were banned before this list was kept."""
         self.add(users.selectExpr("user_id", "true as carried_over"))
 
-    def _entries(self) -> DataFrame:
-        if not storage.exists(self._spark, self.path):
-            return empty_frame(self._spark, _SCHEMA)
-        return self._spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
-
 
 def _one_row_per_user(entries: DataFrame) -> DataFrame:
     """Merge the entries that different writers made for one user, keeping the strictest ban."""

@@ -95,13 +95,13 @@ class BlacklistCounters(ClickJob):
         try:
             balances = self.counters.read(counts.select(*USER_COUNTER_KEYS), before=batch_id)
             self.blacklist.add(first_offences(counts, balances, self.threshold))
-            counted = drop_after_ban(counts, self.blacklist.members()) if self.enforce else counts
+            counted = drop_after_ban(counts, self.blacklist.entries()) if self.enforce else counts
             self.counters.write(counted, batch_id)
         finally:
             counts.unpersist()
 
     def result(self) -> DataFrame:
-        return with_listed(self.counters.read(), self.blacklist.members())
+        return with_listed(self.counters.read(), self.blacklist.entries())
 
 
 class TopAdsAfterBans(BlacklistCounters):

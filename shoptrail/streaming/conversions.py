@@ -60,8 +60,9 @@ class ClickConversions(ClickJob):
         self.clicks.write(events.where("order_count is null"), batch_id)
 
         before_new_orders = _user_days(self.orders.changes(batch_id), -self.within_ms, 0)
-        clicks = self.clicks.changes(batch_id).union(self.clicks.read(before_new_orders, before=batch_id))
-        orders = self.orders.read(_user_days(clicks, 0, self.within_ms), before=batch_id + 1).drop("day")
+        affected = self.clicks.changes(batch_id).union(self.clicks.read(before_new_orders, before=batch_id))
+        orders = self.orders.read(_user_days(affected, 0, self.within_ms), before=batch_id + 1).drop("day")
+        clicks = affected.join(_user_days(orders, -self.within_ms, 0), list(_USER_DAY), "left_semi")
 
         moment = ["user_id", "millis"]
         followed = asof_join(
@@ -85,4 +86,4 @@ class ClickConversions(ClickJob):
 def _user_days(events: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Each event's user with every day that overlaps the given offsets from its time."""
     first, last = (utc_date(F.expr(f"timestamp_millis(millis + {offset})")) for offset in (from_ms, to_ms))
-    return events.select(F.explode(F.sequence(first, last).cast("array<string>")).alias("day"), "user_id")
+    return events.select(F.explode(F.sequence(first, last).cast("array<string>")).alias("day"), "user_id").distinct()

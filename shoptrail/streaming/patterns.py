@@ -55,6 +55,6 @@ def stream_dynamic_filter(clicks: DataFrame, blacklist: Blacklist, handle: Batch
     """Hand on each batch without the users who are on the blacklist at that moment."""
 
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(anti_join_blacklist(batch, blacklist.members()), batch_id)
+        handle(anti_join_blacklist(batch, blacklist.entries()), batch_id)
 
     return clicks.writeStream.foreachBatch(filter_batch)

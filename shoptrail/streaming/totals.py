@@ -144,7 +144,7 @@ class AdAudience(ClickJob):
         return {"totals": clicks.select("user_id", "ad_id").writeStream.foreachBatch(self.handle_batch)}
 
     def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        allowed = anti_join_blacklist(count_clicks(clicks, "user_id", "ad_id"), self.blacklist.members())
+        allowed = anti_join_blacklist(count_clicks(clicks, "user_id", "ad_id"), self.blacklist.entries())
         described = allowed.join(self.accounts, "user_id", "left").fillna("unknown", ["gender", "professional"])
         self.totals.write(described, batch_id)
 
