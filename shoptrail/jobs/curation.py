@@ -32,7 +32,8 @@ def store_sessions(actions: DataFrame, output: str) -> DataFrame:
 
 def store_ad_audiences(clicks: DataFrame, output: str) -> DataFrame:
     """Write and return ``ad_audiences``: per day and ad, a sketch from which any period's reach follows."""
-    return replace_table(daily_ad_audiences(clicks), f"{output}/ad_audiences", partition_by="day")
+    audiences = daily_ad_audiences(clicks).hint("rebalance", "day")
+    return replace_table(audiences, f"{output}/ad_audiences", partition_by="day")
 
 
 def import_counters(carryover: DataFrame, output: str) -> DataFrame:

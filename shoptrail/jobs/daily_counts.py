@@ -41,7 +41,7 @@ class DailyCategoryCounts:
             .groupBy("day", "category_id")
             .agg(*(F.sum(name).alias(name) for name in STAGE_COUNTS))
         )
-        replace_partitions(totals, self.path, "day")
+        replace_partitions(totals.hint("rebalance", "day"), self.path, "day")
 
     def read(self) -> DataFrame:
         """The stored table."""

@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from shoptrail.operators.aggregates import summarize
 from shoptrail.storage import materialize, materialize_measured
 
-_STEPS_PER_PASS = 5
-
-
-class NoConvergenceError(RuntimeError):
-    """An iteration used up its steps before it reached the accuracy that was asked for."""
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with its ``component``: the smallest node that it is connected to.
@@ -77,54 +71,3 @@ def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
         if measured["top"] != depth:
             break
     return reached
-
-
-def accumulate_flow(
-    edges: DataFrame, inflow: DataFrame, tolerance: float, max_steps: int = 5000
-) -> DataFrame:
-    """Solve ``total[target] = amount[target] + sum(weight * total[source])`` for every node.
-
-    ``edges`` is ``source, target, weight`` and ``inflow`` is ``node, amount`` with a row for every
-    node. Nothing may be negative, and flow must leak out of every cycle. Each node's ``total`` is within
-    the relative ``tolerance`` of the exact solution, and exactly 0 where no flow arrives.
-
-    The inflow is pushed along the edges step by step. Long before it has drained away, it shrinks at
-    nearly the same rate everywhere, and what remains is then added as a geometric series.
-    """
-    # A weightless edge from each node to itself carries its total along, so a step is a single join.
-    stays = inflow.selectExpr("node", "node as target", "0d as weight", "true as stays")
-    moves = materialize(stays.union(edges.selectExpr("source", "target", "weight", "false")), "flow")
-    state = inflow.selectExpr("node", "double(amount) as arrived", "double(amount) as total")
-    next_state = [
-        F.expr("sum(weight * arrived) as arrived"),
-        F.expr("sum(if(stays, total, weight * arrived)) as total"),
-        F.expr("sum(if(stays, arrived, 0)) as arrived_before"),
-    ]
-    rate = "if(arrived > 0 and arrived_before = 0, double('infinity'), try_divide(arrived, arrived_before))"
-    measures = {
-        "slowest": F.expr(f"coalesce(max({rate}), 0)"),
-        "fastest": F.expr(f"coalesce(min({rate}), 0)"),
-        "growth": F.expr("coalesce(max(try_divide(arrived, total)), 0)"),
-    }
-    for steps in range(_STEPS_PER_PASS, max_steps + 1, _STEPS_PER_PASS):
-        for _ in range(_STEPS_PER_PASS):
-            state = moves.join(state, "node").groupBy(F.expr("target as node")).agg(*next_state)
-        state, measured = materialize_measured(state, "flow", **measures)
-        factor, error = _remainder(steps, **measured)
-        if error <= tolerance:
-            return state.select("node", (F.col("total") + F.col("arrived") * factor).alias("total"))
-    raise NoConvergenceError(f"the flow has not settled after {max_steps} steps")
-
-
-def _remainder(steps: int, slowest: float, fastest: float, growth: float) -> tuple[float, float]:
-    """The flow still to come, as a multiple of the last step, and the relative error of that estimate.
-
-    Weights are not negative, so later steps shrink at rates between the extremes of the last one.
-    Where the flow pulses around a cycle those say nothing, but the remainder is never more than the
-    last step's share of the total, times the number of terms summed.
-    """
-    estimates = [(0.0, (steps + 1) * growth)]
-    if slowest < 1:
-        least, most = fastest / (1 - fastest), slowest / (1 - slowest)
-        estimates.append(((least + most) / 2, growth * (most - least) / 2))
-    return min(estimates, key=lambda estimate: estimate[1])

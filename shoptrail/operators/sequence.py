@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import HOUR
 from shoptrail.storage import materialize
 
+# In units of the time column. Narrower slices would only send more rows across their borders.
+_MIN_SLICE_WIDTH = 3600
+
 
 def slice_number(time: str, width: int) -> Column:
     """The number of the slice of ``width`` units in which an integer time lies."""
@@ -70,11 +73,9 @@ def with_neighbours(
     return reduce(DataFrame.union, (part.selectExpr(*result_columns) for part in answered))
 
 
-def _slices_in_reach(time: str, first_offset: int, last_offset: int, width: int) -> Column:
-    """One row for each slice that overlaps the times from ``first_offset`` to ``last_offset`` after a row."""
-    first = slice_number(f"({time} + {first_offset})", width)
-    last = slice_number(f"({time} + {last_offset})", width)
-    return F.explode(F.sequence(first, last))
+def _slices_in_reach(time: str, reach: int, width: int) -> Column:
+    """One row for each slice that overlaps the times from a row's own to ``reach`` after it."""
+    return F.explode(F.sequence(slice_number(time, width), slice_number(f"({time} + {reach})", width)))
 
 
 def with_trailing_sum(
@@ -85,8 +86,8 @@ def with_trailing_sum(
     ``rows`` should hold one row per key and ``time`` (in seconds), which bounds every slice. Rows
     near the end of a slice are copied into the next one, so a single shuffle is enough.
     """
-    width = max(HOUR, 8 * span)
-    spread = rows.withColumn("_slice", _slices_in_reach(time, 0, span - 1, width))
+    width = max(_MIN_SLICE_WIDTH, 8 * span)
+    spread = rows.withColumn("_slice", _slices_in_reach(time, span - 1, width))
     window = Window.partitionBy(*keys, "_slice").orderBy(time)
     # The difference of two growing frames takes linear time; a sliding frame is summed anew per row.
     so_far = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, 0))
@@ -114,11 +115,11 @@ def asof_join(
     ``events`` must have one row per key and time. Probes should be aggregated likewise, so that the
     size of a slice is bounded by its width.
     """
-    width = max(HOUR, tolerance)
+    width = max(_MIN_SLICE_WIDTH, tolerance)
     position = F.expr(f"-{time}" if forward else time)
     payload = F.struct(*(name for name in events.columns if name not in keys))
     offered = events.select(*keys, position.alias("_position"), payload.alias("_event"))
-    offered = offered.withColumn("_slice", _slices_in_reach("_position", 0, tolerance, width))
+    offered = offered.withColumn("_slice", _slices_in_reach("_position", tolerance, width))
     asking = probes.withColumn("_position", position).withColumn("_slice", slice_number("_position", width))
 
     window = Window.partitionBy(*keys, "_slice").orderBy("_position")

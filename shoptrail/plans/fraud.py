@@ -21,6 +21,7 @@ from shoptrail.storage import materialize, materialize_measured
 SWEPT_THRESHOLDS = (5, 10, 20, 50, 100, 200, 500)
 
 _ARRIVAL_ORDER = ("arrived_at", "record_id")
+# Near the square root of a very large log's length, which balances a slice against the number of slices.
 _RECORDS_PER_SLICE = 1_000_000
 
 

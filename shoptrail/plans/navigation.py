@@ -12,7 +12,8 @@ from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.actions import filter_date_range, session_actions
 from shoptrail.operators.aggregates import truncated_mean
-from shoptrail.operators.graph import accumulate_flow, shortest_routes
+from shoptrail.operators.flow import accumulate_flow
+from shoptrail.operators.graph import shortest_routes
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.sequence import slice_number
 from shoptrail.operators.sessions import (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.actions import filter_product_clicks, stage_mentions
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.clicks import count_clicks, sum_clicks
-from shoptrail.operators.graph import accumulate_flow
+from shoptrail.operators.flow import accumulate_flow
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sessions import session_stops, with_session_neighbours
 from shoptrail.plans.categories import STAGE_COUNTS, paying_users, stage_counts

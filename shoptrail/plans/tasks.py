@@ -1,6 +1,6 @@
 """Many requested report runs at once.
 
-The action log is read once and summarized per date, whatever the number of tasks. Only these
+The action log is summarized per date, at a cost that does not depend on the number of tasks. Only these
 summaries are repeated for the tasks that cover them.
 """
 

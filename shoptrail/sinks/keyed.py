@@ -96,6 +96,7 @@ class KeyedTable(ABC):
         """The rows after a batch whose columns ``by``, by default all keys, occur in its changes."""
         changes = self.changes(batch_id)
         if batch_id == 0 and not storage.is_complete(self._spark, self._seed_folder()):
+            # The changes are the whole table, which spares a large first batch the join.
             return changes
         return self.read(changes.select(*(by or self.keys)), before=batch_id + 1)
 

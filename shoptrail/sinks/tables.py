@@ -20,24 +20,20 @@ def sink_table_overwrite(rows: DataFrame, database: str, table: str) -> None:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored."""
-    _write_parquet(rows, path, partition_by, overwrite="static")
+    """Write a Parquet table in place of an earlier one, and return it as stored.
+
+    Nothing is shuffled, so each task writes a file per partition that it meets. That suits logs, whose files
+    each span few days. Rebalance rows that are mixed by their partition column first.
+    """
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return read_back(rows, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions of a Parquet table for which ``rows`` has data, and leave the others."""
-    _write_parquet(rows, path, partition_by, overwrite="dynamic")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path``, with the column order and types of the ``rows`` written to it."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
-def _write_parquet(rows: DataFrame, path: str, partition_by: str | None, overwrite: str) -> None:
-    if partition_by:
-        # Rebalancing gives a small partition one file, and spreads a hot one over many tasks.
-        rows = rows.hint("rebalance", partition_by)
-    writer = rows.write.option("partitionOverwriteMode", overwrite)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -45,6 +45,12 @@ def write_once(rows: DataFrame, path: str) -> None:
         writer.parquet(path, mode="overwrite")
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def append_files(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a Parquet folder to which other jobs may be adding at the same time.
 
@@ -56,10 +62,10 @@ def append_files(rows: DataFrame, path: str) -> None:
     file_system, own_folder = _locate(spark, staging)
     try:
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(staging)
-        finished = [name for name in list_names(spark, staging) if name.endswith(".parquet")]
-        for name in finished if observation.get["rows"] else []:
-            if not file_system.rename(_locate(spark, f"{staging}/{name}")[1], _locate(spark, f"{path}/{name}")[1]):
-                raise OSError(f"could not move {name} into {path}")
+        if observation.get["rows"]:
+            for name in list_names(spark, staging):
+                if name.endswith(".parquet"):
+                    _move(spark, f"{staging}/{name}", f"{path}/{name}")
     finally:
         file_system.delete(own_folder, True)
 

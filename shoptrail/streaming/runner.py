@@ -102,7 +102,10 @@ class StreamJob(ABC):
 
 
 class ClickJob(StreamJob):
-    """A job on the ad log. Records that are no clicks go to a quarantine and never stop it."""
+    """A job on the ad log. Records that are no clicks go to a quarantine and never stop it.
+
+    The quarantine is a stream of its own on the same source, which leaves the job free to hold state.
+    """
 
     @abstractmethod
     def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:

@@ -100,6 +100,7 @@ class ClickTrend(ClickJob):
         """The whole chart of every window to which a batch added clicks."""
         added = self.panes.changes(batch_id)
         if batch_id == 0:
+            # There are no earlier panes to look up, which spares a large first batch two joins.
             return self.shape.charts(added)
         nearby = self.panes.read(_with_day(self.shape.panes_sharing_a_window(added)), before=batch_id + 1)
         changed = added.select(self.shape.window_end()).distinct()

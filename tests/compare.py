@@ -73,6 +73,23 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
         assert_rows(result, expected.fetchall())
 
 
+def window_spill(result: DataFrame) -> int:
+    """Compute a result, and return the bytes that its window operators spilled."""
+
+    def spilled_below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return spilled_below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return spilled_below(node.plan())
+        own = node.metrics().apply("spillSize").value() if kind == "WindowExec" else 0
+        children = node.children()
+        return own + sum(spilled_below(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return spilled_below(result._jdf.queryExecution().executedPlan())
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from shoptrail.operators import graph
+from shoptrail.operators import flow, graph
 from shoptrail.operators.baskets import frequent_pairs, frequent_sets
 from tests.builders import table_of
 from tests.compare import assert_rows
@@ -29,7 +29,7 @@ def test_routes_follow_links_one_way_and_prefer_the_smallest_predecessor(spark):
 
 
 def totals(spark, edges, inflow, **limits) -> dict:
-    found = graph.accumulate_flow(
+    found = flow.accumulate_flow(
         table_of(spark, edges, ("source", "target", "weight")),
         table_of(spark, list(inflow.items()), ("node", "amount")),
         1e-3,
@@ -49,11 +49,17 @@ def test_flow_that_hardly_leaks_needs_few_steps(spark):
     assert totals(spark, [(1, 1, 0.999999)], {1: 1.0}, max_steps=10) == pytest.approx({1: 1e6}, rel=1e-3)
 
 
+def test_an_endless_loop_beside_a_quick_one_is_solved_by_longer_steps(spark):
+    edges = [(1, 2, 1.0), (2, 1, 0.999), (3, 3, 0.5)]
+    found = totals(spark, edges, {1: 1.0, 2: 0.0, 3: 1.0}, patience=5, max_steps=100)
+    assert found == pytest.approx({1: 1000, 2: 1000, 3: 2}, rel=1e-3)
+
+
 def test_a_trickle_at_the_end_of_a_chain_is_as_accurate_as_the_rest(spark):
     edges = [(node, node + 1, 0.01) for node in range(12)]
     inflow = {node: float(node == 0) for node in range(13)}
     assert totals(spark, edges, inflow) == pytest.approx({node: 0.01**node for node in inflow}, rel=1e-3, abs=0)
-    with pytest.raises(graph.NoConvergenceError):
+    with pytest.raises(flow.NoConvergenceError):
         totals(spark, edges, inflow, max_steps=10)
 
 

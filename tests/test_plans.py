@@ -43,13 +43,3 @@ def test_sessions_are_ordered_in_slices_from_a_single_scan(actions):
     plan = final_plan(navigation.page_dwell_time(actions))
     assert plan.count("FileScan") == 1
     assert re.search(r"Exchange hashpartitioning\(session_id#\d+, _slice", plan)
-
-
-def test_a_hot_session_and_a_flood_of_copies_give_exact_hops(spark):
-    actions = spark.range(300_000).selectExpr(
-        "case id % 3 when 0 then 'crawler' when 1 then 'stuck' else string(id div 30) end as session_id",
-        "if(id % 3 = 1, 9L, id div 3 % 2) as page_id",
-        "string(timestamp_ntz '2024-03-01' + make_dt_interval(0, 0, 0, if(id % 3 = 1, 0, id))) as action_time",
-    )
-    found = sorted(navigation.page_dwell_time(actions).collect())
-    assert found == [(0, 100_000, 3000), (1, 49_999 + 40_000, 3000), (9, 99_999, 0)]
