@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MINUTE, floor_time
@@ -54,6 +57,13 @@ def fraud_scores(clicks: DataFrame, blacklist: DataFrame, folds: int = 3) -> Dat
     seen their own label. The deal goes by the time of a user's first click: ids play no part at all.
     """
     users = with_listed(click_behaviour(clicks), blacklist)
-    users = materialize(users.withColumn("fold", F.expr(f"pmod(hash(first_minute, click_count), {folds})")), "clickers")
-    chances = [fit_chance(users.where(f"fold != {fold}"), _FEATURES, "listed") for fold in range(folds)]
+    dealt = users.withColumn("fold", F.expr(f"pmod(hash(first_minute, click_count), {folds})"))
+    users = materialize(dealt, "clickers")
+    with_job_settings = inheritable_thread_target(users.sparkSession)
+    with ThreadPoolExecutor(folds) as pool:
+        fits = [
+            pool.submit(with_job_settings(fit_chance), users.where(f"fold != {fold}"), _FEATURES, "listed")
+            for fold in range(folds)
+        ]
+    chances = [fit.result() for fit in fits]
     return users.select("user_id", "click_count", "listed", F.get(F.array(*chances), "fold").alias("score"))

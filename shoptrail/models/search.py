@@ -59,7 +59,7 @@ def predict_search_categories(actions: DataFrame, cutoff_day: str) -> DataFrame:
     past = searches.where("past_count > 0")
     seen = F.expr("sum(past_count) as seen")
     evidence = past.select(_tokens(), "category", "past_count").groupBy("token", "category").agg(seen)
-    votes = with_share(evidence, ["token"], "seen", "share")
+    votes = materialize(with_share(evidence, ["token"], "seen", "share"), "token-votes")
     commonest = past.groupBy("category").agg(seen).orderBy(F.desc("seen"), "category").first()
 
     keywords = searches.where("new_count > 0").groupBy("keyword").agg(F.expr("sum(new_count) as search_count"))

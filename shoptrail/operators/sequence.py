@@ -188,12 +188,12 @@ def gap_cells(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> Data
 
 
 def runs_from_cells(cells: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Join :func:`gap_cells` into runs that end at every pause of more than ``gap``.
+    """Join :func:`gap_cells`, or pieces of runs, into runs that end at every pause of more than ``gap``.
 
     One row per key and ``run_no`` from 1. The window sees one row per cell, so its size follows the
     length of the period and not the number of rows.
     """
-    window = Window.partitionBy(*keys).orderBy("cell")
+    window = Window.partitionBy(*keys).orderBy("first_time")
     pause = F.col("first_time") - F.lag("last_time").over(window)
     opened = cells.withColumn("opens_run", F.coalesce(pause > gap, F.lit(True)))
     run_no = F.count_if("opens_run").over(window.rowsBetween(Window.unboundedPreceding, 0))

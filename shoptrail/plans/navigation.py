@@ -22,7 +22,6 @@ from shoptrail.operators.sessions import (
     join_hop_denominators,
     page_hop_counts,
     page_view_counts,
-    session_dwell_gaps,
     session_moves,
     session_page_hops,
     session_stops,
@@ -43,14 +42,23 @@ def page_conversion(
     actions that end a session or have no place in one.
     """
     actions = filter_date_range(actions, start, end)
-    hop_counts = page_hop_counts(filter_flow_hops(session_page_hops(actions), flow))
+    return conversion_from_moves(session_moves(actions), actions, flow)
+
+
+def conversion_from_moves(moves: DataFrame, actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """:func:`page_conversion` for actions whose ``session_moves`` are already at hand."""
+    hop_counts = page_hop_counts(filter_flow_hops(moves, flow))
     return join_hop_denominators(hop_counts, page_view_counts(filter_flow_pages(actions, flow)))
 
 
 def page_dwell_time(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per page, the mean of the milliseconds until the session's next action, rounded down."""
-    gaps = session_dwell_gaps(filter_date_range(actions, start, end))
-    return truncated_mean(gaps, ["page_id"], "dwell_ms", "repeats").withColumnRenamed("mean", "avg_dwell_ms")
+    return dwell_time_from_moves(session_moves(filter_date_range(actions, start, end)))
+
+
+def dwell_time_from_moves(moves: DataFrame) -> DataFrame:
+    """:func:`page_dwell_time` for actions whose ``session_moves`` are already at hand."""
+    return truncated_mean(moves, ["from_page"], "dwell_ms", "repeats").toDF("page_id", "sample_count", "avg_dwell_ms")
 
 
 def page_transition_matrix(actions: DataFrame) -> DataFrame:

@@ -74,17 +74,19 @@ def action_quality_report(
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column, the table's rows, the column's nulls and its exact distinct values, from one scan."""
-    as_text = table.select([F.col(name).cast("string") for name in table.columns])
-    values = as_text.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
-    # One weightless row per column keeps the columns of an empty table in the profile.
-    names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)), F.lit(None), F.lit(0))
-    return (
-        values.union(names)
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(count) as row_count"),
-            F.expr("sum(if(value is null, count, 0)) as null_count"),
+    """Per column, the table's rows, the column's nulls and its exact distinct values.
+
+    Each column is read and counted on its own, which in a columnar table adds up to one scan.
+    """
+    profiles = (
+        table.groupBy(F.col(name).alias("value"))
+        .count()
+        .select(
+            F.lit(name).alias("column_name"),
+            F.expr("coalesce(sum(count), 0) as row_count"),
+            F.expr("coalesce(sum(count) filter (where value is null), 0) as null_count"),
             F.expr("count(value) as distinct_count"),
         )
+        for name in table.columns
     )
+    return reduce(DataFrame.union, profiles)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -93,6 +95,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return the stored table.
 

@@ -18,6 +18,7 @@ from shoptrail.operators.clicks import PLACE_COUNTER_KEYS, USER_COUNTER_KEYS
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sinks.keyed import CounterTable, text_keys
 from shoptrail.sources.streams import Endpoint
+from shoptrail.storage import cached
 from shoptrail.streaming.patterns import stream_sliding_window
 from shoptrail.streaming.rankings import AreaRankings
 from shoptrail.streaming.runner import ClickJob
@@ -91,14 +92,11 @@ class BlacklistCounters(ClickJob):
         return {"counters": needed.writeStream.foreachBatch(self.handle_batch)}
 
     def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        counts = interval_counts(clicks, self.counter_keys, self.check_seconds).persist()
-        try:
+        with cached(interval_counts(clicks, self.counter_keys, self.check_seconds)) as counts:
             balances = self.counters.read(counts.select(*USER_COUNTER_KEYS), before=batch_id)
             self.blacklist.add(first_offences(counts, balances, self.threshold))
             counted = drop_after_ban(counts, self.blacklist.entries()) if self.enforce else counts
             self.counters.write(counted, batch_id)
-        finally:
-            counts.unpersist()
 
     def result(self) -> DataFrame:
         return with_listed(self.counters.read(), self.blacklist.entries())

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail.functions.times import DAY
+from shoptrail.operators.clicks import USER_COUNTER_KEYS
 from shoptrail.operators.sequence import gap_cells, runs_from_cells
-from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, UpsertTable, text_keys
+from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint
 from shoptrail.streaming.runner import ClickJob
 
-_CLICKER = ("user_id", "ad_id")
+_DAY_MS = DAY * 1000
 
 
 class ClickBursts(ClickJob):
     """Keeps the bursts of at least ``min_clicks`` clicks without a pause of more than ``gap_seconds``.
 
     Spark's session windows need a watermark, and drop what comes later. Here a click is never too late:
-    clicks are kept as mergeable summaries, and each batch derives anew the bursts of the users and ads
-    that it touched.
+    clicks are kept as mergeable summaries, from which each batch derives anew the runs of the days, ads and
+    users that it touched. Runs are stored by day, so a batch reads no other days. The few that go on past
+    midnight are joined when the result is read.
     """
 
     def __init__(
@@ -28,39 +30,34 @@ class ClickBursts(ClickJob):
         super().__init__(spark, source, folder)
         self.gap_ms = gap_seconds * 1000
         self.min_clicks = min_clicks
-        self.cells = CounterTable(
-            spark,
-            self.path("cells"),
-            {**text_keys(*_CLICKER), "cell": "bigint"},
-            dict.fromkeys(("first_time", "last_time", "row_count"), "bigint"),
-            combine={"first_time": "min", "last_time": "max"},
-        )
-        self.bursts = UpsertTable(
-            spark,
-            self.path("bursts"),
-            {**text_keys(*_CLICKER), "started_at": "timestamp"},
-            {"ended_at": "timestamp", **CLICK_COUNT},
-        )
+        owner = text_keys(*USER_COUNTER_KEYS)
+        start, extent = {"first_time": "bigint"}, {"last_time": "bigint", "row_count": "bigint"}
+        bounds = {"first_time": "min", "last_time": "max"}
+        self.cells = CounterTable(spark, self.path("cells"), owner | {"cell": "bigint"}, start | extent, bounds)
+        self.runs = UpsertTable(spark, self.path("runs"), owner | start, extent)
 
     def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = clicks.selectExpr(*_CLICKER, "unix_millis(event_time) as millis")
-        return {"bursts": timed.writeStream.foreachBatch(self.handle_batch)}
+        timed = clicks.selectExpr(*USER_COUNTER_KEYS, "unix_millis(event_time) as millis")
+        return {"runs": timed.writeStream.foreachBatch(self.handle_batch)}
 
     def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        self.cells.write(gap_cells(clicks, _CLICKER, "millis", self.gap_ms), batch_id)
-        bursts = (
-            runs_from_cells(self.cells.touched(batch_id, _CLICKER), _CLICKER, self.gap_ms)
-            .where(F.col("row_count") >= self.min_clicks)
+        self.cells.write(gap_cells(clicks, USER_COUNTER_KEYS, "millis", self.gap_ms), batch_id)
+        near_midnight = f"least(first_time % {_DAY_MS}, {_DAY_MS} - last_time % {_DAY_MS}) <= {self.gap_ms}"
+        runs = runs_from_cells(self.cells.touched(batch_id, USER_COUNTER_KEYS), USER_COUNTER_KEYS, self.gap_ms)
+        runs = runs.where(f"row_count >= {self.min_clicks} or {near_midnight}")
+        # A stored run whose start has moved, or that was joined to an earlier one, is overwritten with nulls.
+        stored = self.runs.read(self.cells.changes(batch_id).select(*USER_COUNTER_KEYS), before=batch_id)
+        self.runs.write(runs.join(stored.select(*self.runs.keys), self.runs.keys, "full"), batch_id)
+
+    def result(self) -> DataFrame:
+        return (
+            runs_from_cells(self.runs.read().where("row_count is not null"), ["user_id", "ad_id"], self.gap_ms)
+            .where(f"row_count >= {self.min_clicks}")
             .selectExpr(
-                *_CLICKER,
+                "user_id",
+                "ad_id",
                 "timestamp_millis(first_time) as started_at",
                 "timestamp_millis(last_time) as ended_at",
                 "row_count as click_count",
             )
         )
-        # A stored burst whose start has moved, or that was joined to an earlier one, is overwritten with nulls.
-        stored = self.bursts.read(self.cells.changes(batch_id).select(*_CLICKER), before=batch_id)
-        self.bursts.write(bursts.join(stored.select(*self.bursts.keys), self.bursts.keys, "full"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.bursts.current().where("click_count is not null")

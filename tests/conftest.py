@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "2g",
+        # Thousands of tiny queries gain nothing from the optimizing compiler or a large young generation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -172,6 +172,13 @@ def test_a_late_click_joins_two_bursts(spark, tmp_path, inbox):
     assert_rows(job.catch_up(), [("1", "1", at(0), at(62), 5)])
 
 
+def test_a_burst_may_be_too_short_on_either_side_of_midnight(spark, tmp_path, inbox):
+    for second in (MIDNIGHT - 30, MIDNIGHT):
+        inbox.deliver(records([(second, line(second))]))
+    job = ClickBursts(spark, inbox.source(), tmp_path / "job", min_clicks=2)
+    assert_rows(job.catch_up(), [("1", "1", at(MIDNIGHT - 30), at(MIDNIGHT), 2)])
+
+
 def test_a_late_action_undoes_the_hop_it_falls_into(spark, tmp_path):
     inbox = Inbox.for_actions(tmp_path / "actions")
     job = PageConversion(spark, inbox.source(), tmp_path / "job", flow=[1, 2])
