@@ -16,7 +16,7 @@ from shoptrail.storage import materialize
 _RESULT = {"user_id": "bigint", "click_count": "bigint", "cluster_no": "int", "distance": "double"}
 _MAX_ITERATIONS = 30
 # Profiles and cluster centres are dense vectors with an entry per category.
-_MAX_CATEGORIES = 100_000
+_MAX_CATEGORIES = 10_000
 
 
 def interest_clusters(actions: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:

@@ -15,6 +15,18 @@ from shoptrail.plans.navigation import PURCHASE_FLOW
 from shoptrail.storage import materialize
 
 
+def _opening_features(flow: Sequence[int]) -> dict[str, str]:
+    """SQL aggregates over the opening actions of a session, by name."""
+    last_order, last_payment = (f"max(if(action_kind = '{kind}', second - start, -1))" for kind in (ORDER, PAY))
+    return {
+        "activity": "ln(count(*))",
+        "last_active": "max(second - start)",
+        "has_unpaid_order": f"{last_order} > {last_payment}",
+        **{f"{kind}_activity": f"log1p(count_if(action_kind = '{kind}'))" for kind in (SEARCH, CLICK, ORDER, PAY)},
+        **{f"saw_step_{step}": f"bool_or(page_id = {int(page)})" for step, page in enumerate(flow, 1)},
+    }
+
+
 def session_payment_scores(
     actions: DataFrame, cutoff_day: str, opening_seconds: int = 2 * MINUTE, flow: Sequence[int] = PURCHASE_FLOW
 ) -> DataFrame:
@@ -25,14 +37,15 @@ def session_payment_scores(
     """
     cutoff = day_start_second(cutoff_day)
     placed = session_actions(actions)
-    paid_at = F.when(is_payment(), F.col("second"))
-    sessions = placed.withColumn("paid_at", paid_at).groupBy("session_id").agg(
-        F.expr("min(second) as start"),
-        F.expr(f"coalesce(max(paid_at) > min(second) + {opening_seconds}, false) as paid"),
-        F.expr(
-            f"coalesce(max(if(second < {cutoff}, paid_at, null)) > min(second) + {opening_seconds}, false)"
-            " as paid_before_cutoff"
-        ),
+    opening_end = f"min(second) + {opening_seconds}"
+    sessions = (
+        placed.withColumn("paid_at", F.when(is_payment(), F.col("second")))
+        .groupBy("session_id")
+        .agg(
+            F.expr("min(second) as start"),
+            F.expr(f"(max(paid_at) > {opening_end}) is true as paid"),
+            F.expr(f"(max(paid_at) filter (where second < {cutoff}) > {opening_end}) is true as paid_before_cutoff"),
+        )
     )
 
     # Joining on a slice of time as well keeps the later rows of a long session away from its start.
@@ -44,14 +57,7 @@ def session_payment_scores(
         .join(sessions.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))), ["session_id", "slice"])
         .where(f"second <= start + {opening_seconds} and (start >= {cutoff} or second < {cutoff})")
     )
-    last_of = "max(if(action_kind = '{}', second - start, -1))".format
-    features = {
-        "activity": "ln(count(*))",
-        "last_active": f"max(second - start) / {width}",
-        "has_unpaid_order": f"{last_of(ORDER)} > {last_of(PAY)}",
-        **{f"{kind}_activity": f"log1p(count_if(action_kind = '{kind}'))" for kind in (SEARCH, CLICK, ORDER, PAY)},
-        **{f"saw_step_{step}": f"bool_or(page_id = {int(page)})" for step, page in enumerate(flow, 1)},
-    }
+    features = _opening_features(flow)
     examples = opening.groupBy("session_id", "start", "paid", "paid_before_cutoff").agg(
         *(F.expr(f"{formula} as {name}") for name, formula in features.items())
     )

@@ -37,17 +37,39 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int = 2) -> Mined:
     """Every pair of items that shares at least ``min_baskets`` baskets, exactly.
 
     The rows are ``item_a < item_b`` with ``pair_baskets``, ``baskets_a`` and ``baskets_b``.
+    """
+    merged = _merge_copies(baskets)
+    return Mined(_frequent_pairs(merged.rows, min_baskets), merged.basket_count)
+
+
+def item_links(baskets: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Pairs of items that connect the same groups as :func:`frequent_pairs` does, but are fewer.
 
-    Baskets are not simply expanded into all their pairs. Equal baskets are merged, items too rare to
-    qualify are left out, and every item sits out its largest basket. A qualifying pair shares a smaller
-    basket too, so it is still found, and the one basket that it may have missed is then looked up. A
-    giant basket therefore yields no pairs of its own; this is the prefix filter of set-similarity joins.
+    A basket with enough copies links all its items by itself, so each of them is paired with the first only.
     """
-    merged = baskets.groupBy("items").agg(F.expr("count(*) as copies"))
+    merged = _merge_copies(baskets).rows
+    stars = merged.where(f"copies >= {min_baskets}").selectExpr("items[0] as first_item", "items")
+    pairs = _frequent_pairs(merged.where(f"copies < {min_baskets}"), min_baskets)
+    return pairs.select("item_a", "item_b").union(stars.selectExpr("first_item", "explode(items)"))
+
+
+def _merge_copies(baskets: DataFrame) -> Mined:
+    """The distinct baskets with their ``copies`` and, as ``basket``, an identity that sorts by size."""
     identity = "named_struct('size', size(items), 'id', monotonically_increasing_id()) as basket"
-    merged, measured = materialize_measured(
-        merged.selectExpr("*", identity), "baskets", total=F.expr("coalesce(sum(copies), 0)")
-    )
+    merged = baskets.groupBy("items").agg(F.expr("count(*) as copies")).selectExpr("*", identity)
+    # Storing the table also fixes the ids, which a second computation could deal out differently.
+    merged, measured = materialize_measured(merged, "baskets", total=F.expr("coalesce(sum(copies), 0)"))
+    return Mined(merged, measured["total"])
+
+
+def _frequent_pairs(merged: DataFrame, min_baskets: int) -> DataFrame:
+    """Count pairs without expanding every basket into all of its own.
+
+    Items too rare to qualify are left out, and every item sits out its largest basket. A qualifying pair
+    shares a smaller basket too, so it is still found, and the one basket that it may have missed is then
+    looked up. A giant basket therefore yields no pairs of its own; this is the prefix filter of
+    set-similarity joins.
+    """
     members = merged.selectExpr("basket", "copies", "explode(items) as item")
     items = members.groupBy("item").agg(F.expr("sum(copies) as baskets"), F.expr("max(basket) as largest"))
     items = materialize(items.where(f"baskets >= {min_baskets}"), "items")
@@ -74,7 +96,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int = 2) -> Mined:
     pairs = candidates.join(missed, ["basket_id", "item"], "left").selectExpr(
         "item_a", "item_b", "seen + coalesce(missed, 0) as pair_baskets", "baskets_a", "baskets_b"
     )
-    return Mined(pairs.where(f"pair_baskets >= {min_baskets}"), measured["total"])
+    return pairs.where(f"pair_baskets >= {min_baskets}")
 
 
 def _count_pairs(baskets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shoptrail.functions.text import digest, id_list
 from shoptrail.functions.times import DAY
 from shoptrail.operators.actions import ORDER, PAY, explode_id_list, is_order, is_payment, timed_actions
 from shoptrail.operators.aggregates import summarize
-from shoptrail.operators.baskets import frequent_pairs, frequent_sets, order_baskets
+from shoptrail.operators.baskets import frequent_pairs, frequent_sets, item_links, order_baskets
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.sequence import asof_join
 
@@ -68,8 +68,7 @@ def products_ordered_together(actions: DataFrame, min_baskets: int = 2) -> DataF
 
 def product_families(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Group products that are ordered together, directly or through others; the first names the family."""
-    pairs = frequent_pairs(order_baskets(actions, "order_product_ids"), min_baskets)
-    members = connected_components(pairs.rows.select("item_a", "item_b"))
+    members = connected_components(item_links(order_baskets(actions, "order_product_ids"), min_baskets))
     sizes = summarize(members, ["component"], F.expr("count(*) as family_size"))
     return members.join(sizes, "component").selectExpr(
         "node as product_ref", "component as family_id", "family_size"

@@ -30,7 +30,7 @@ FORECAST_DAY = "2024-03-17"
 
 
 def scratch_database(spark: SparkSession) -> str:
-    """The name of a new, empty catalog database in scratch space."""
+    """The name of a new, empty catalog database in scratch space. A lasting catalog keeps the name afterwards."""
     name = f"shoptrail_{uuid.uuid4().hex}"
     create_database(spark, name, scratch_folder(spark, "warehouse"))
     return name

@@ -155,7 +155,7 @@ def _count_table(spark: SparkSession, keys: dict[str, str]) -> UpsertTable:
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.source_click_stream(spark, Endpoint.table(folder, AD_LOG))
+    return streams.source_click_stream(spark, streams.retained_table(spark, folder, AD_LOG))
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -178,7 +178,7 @@ SOURCE_CLICK_STREAM_SQL = f"SELECT record_id, arrived_at, line FROM {sql.RECORDS
 
 def stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """The action log, consumed as a checkpointed stream and archived."""
-    return _archive(spark, streams.source_action_stream(spark, Endpoint.table(folder, ACTIONS)))
+    return _archive(spark, streams.source_action_stream(spark, streams.retained_table(spark, folder, ACTIONS)))
 
 
 STREAM_RUN_SQL = "SELECT * FROM user_visit_action"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.queries import _sql as sql
 from shoptrail.queries._defaults import scratch_blacklist
 from shoptrail.schemas import ACTIONS, AD_LOG, CARRYOVER, USERS
-from shoptrail.sources.streams import Endpoint
+from shoptrail.sources.streams import retained_table
 from shoptrail.sources.tables import read_table
 from shoptrail.storage import scratch_folder
 from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, totals, trend
@@ -15,7 +15,8 @@ from shoptrail.streaming.runner import StreamJob
 
 
 def _replay(job: type[StreamJob], spark: SparkSession, folder: str, table: str = AD_LOG, **settings) -> DataFrame:
-    return job(spark, Endpoint.table(folder, table), scratch_folder(spark, "stream"), **settings).catch_up()
+    source = retained_table(spark, folder, table)
+    return job(spark, source, scratch_folder(spark, "stream"), **settings).catch_up()
 
 
 def stream_ingest_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +200,7 @@ FROM {sql.runs(sql.CLICKS, "user_id, ad_id", "event_time", 30)} WHERE row_count
 
 def stream_click_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Match the click stream with the action stream: which clicks lead to an order within half an hour."""
-    return _replay(conversions.ClickConversions, spark, folder, action_source=Endpoint.table(folder, ACTIONS))
+    return _replay(conversions.ClickConversions, spark, folder, action_source=retained_table(spark, folder, ACTIONS))
 
 
 STREAM_CLICK_CONVERSIONS_SQL = f"""

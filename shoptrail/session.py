@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     # Results do not depend on the session's zone; it only decides how timestamps are displayed.
     "spark.sql.session.timeZone": "UTC",
@@ -36,7 +38,16 @@ def build_session(
         builder = builder.master(master)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # A stateful stream opens a store per partition, and the default of 200 is too many for one machine.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -54,4 +65,4 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured width of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -11,6 +11,7 @@ folders that one covers. A table belongs to one stream checkpoint, whose batch i
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from shoptrail import storage
 from shoptrail.schemas import Schema, cast_to, ddl, empty_frame
 
+logger = logging.getLogger(__name__)
+
 CLICK_COUNT: Schema = {"click_count": "bigint"}
 _FAN_IN = 16
 _LEVEL = "level-"
@@ -64,6 +67,7 @@ class KeyedTable(ABC):
         if next_batch != batch_id:
             raise ValueError(f"{self.path} expects batch {next_batch}, not {batch_id}")
         if storage.is_complete(self._spark, self._folder(0, batch_id)):
+            logger.warning("%s has had batch %d before, and keeps what it stored then", self.path, batch_id)
             # A stream saves its state only when the batch is computed, so a repeat cannot simply be skipped.
             changes.write.format("noop").mode("append").save()
         else:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schemas import ACTIONS, AD_LOG, SCHEMAS, bind_columns, ddl
-from shoptrail.sources.tables import table_path
+from shoptrail.sources.tables import read_table, table_path
 
 KAFKA, TEXT, PARQUET = "kafka", "text", "parquet"
 
@@ -35,13 +35,17 @@ class Endpoint:
         """A folder in which files arrive. ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` size the batches."""
         return cls(format, {"path": str(folder), **options})
 
-    @classmethod
-    def table(cls, folder: str, table: str, **options: str) -> Endpoint:
-        """A retained table of an input folder, to be replayed."""
-        # A file stream refuses the path of a single file, but accepts a pattern that matches just that.
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(folder, table))
-        parent, _, name = literal.rpartition("/")
-        return cls.files(f"{parent}/{{{name}}}", **options)
+
+def retained_table(spark: SparkSession, folder: str, table: str, **options: str) -> Endpoint:
+    """A table of an input folder as a source to be replayed.
+
+    The table and its columns are checked here, because a stream would take their absence for a lack of data.
+    """
+    read_table(spark, folder, table)
+    # A file stream refuses the path of a single file, but accepts a pattern that matches just that.
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(folder, table))
+    parent, _, name = literal.rpartition("/")
+    return Endpoint.files(f"{parent}/{{{name}}}", **options)
 
 
 def source_click_stream(spark: SparkSession, source: Endpoint) -> DataFrame:

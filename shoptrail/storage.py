@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -73,11 +75,10 @@ def append_files(rows: DataFrame, path: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 

@@ -55,6 +55,7 @@ class ClickBlacklist(ClickJob):
         self.blacklist.add(filter_click_threshold(counters, self.threshold))
 
     def result(self) -> DataFrame:
+        """Every member's ``user_id``, and ``newly_listed`` unless they were carried over."""
         return self.blacklist.members().selectExpr("user_id", "not carried_over as newly_listed")
 
 
@@ -99,6 +100,7 @@ class BlacklistCounters(ClickJob):
             self.counters.write(counted, batch_id)
 
     def result(self) -> DataFrame:
+        """The ``click_count`` per ``day, ad_id, user_id``, and whether the user is ``listed`` by now."""
         return with_listed(self.counters.read(), self.blacklist.entries())
 
 
@@ -130,4 +132,5 @@ class TopAdsAfterBans(BlacklistCounters):
         self.rankings.refresh(self.totals, batch_id)
 
     def result(self) -> DataFrame:
+        """Per ``day`` and ``area``, each leading ``ad_id`` with its ``rank_no`` and ``click_count``."""
         return self.rankings.as_rows()

@@ -50,6 +50,7 @@ class ClickBursts(ClickJob):
         self.runs.write(runs.join(stored.select(*self.runs.keys), self.runs.keys, "full"), batch_id)
 
     def result(self) -> DataFrame:
+        """One row per burst, ended or not: ``user_id, ad_id, started_at, ended_at, click_count``."""
         return (
             runs_from_cells(self.runs.read().where("row_count is not null"), ["user_id", "ad_id"], self.gap_ms)
             .where(f"row_count >= {self.min_clicks}")

@@ -58,7 +58,10 @@ class ClickConversions(ClickJob):
     def handle_batch(self, events: DataFrame, batch_id: int) -> None:
         self.orders.write(events.where("order_count is not null"), batch_id)
         self.clicks.write(events.where("order_count is null"), batch_id)
+        self.conversions.write(self._changed_conversions(batch_id), batch_id)
 
+    def _changed_conversions(self, batch_id: int) -> DataFrame:
+        """Match a batch's clicks, and the earlier clicks that its orders may follow, with all orders so far."""
         before_new_orders = _user_days(self.orders.changes(batch_id), -self.within_ms, 0)
         affected = self.clicks.changes(batch_id).union(self.clicks.read(before_new_orders, before=batch_id))
         orders = self.orders.read(_user_days(affected, 0, self.within_ms), before=batch_id + 1).drop("day")
@@ -74,12 +77,12 @@ class ClickConversions(ClickJob):
             forward=True,
             total="order_count",
         )
-        conversions = clicks.join(followed.where("match is not null"), moment).selectExpr(
+        return clicks.join(followed.where("match is not null"), moment).selectExpr(
             "*", "timestamp_millis(millis) as clicked_at", "timestamp_millis(match.millis) as first_order_at"
         )
-        self.conversions.write(conversions, batch_id)
 
     def result(self) -> DataFrame:
+        """Each click that an order followed, with its ``order_count`` and ``first_order_at``."""
         return self.conversions.current()
 
 

@@ -24,6 +24,7 @@ class ClickIngest(ClickJob):
         return {"clicks": self._append_to("clicks", clicks).partitionBy("day")}
 
     def result(self) -> DataFrame:
+        """The stored clicks, each with its record's id and arrival time."""
         return self._appended("clicks", CLICK_SCHEMA)
 
 
@@ -41,6 +42,7 @@ class LatestClicks(ClickJob):
         return {"latest_clicks": clicks.writeStream.foreachBatch(self.latest.write)}
 
     def result(self) -> DataFrame:
+        """Per ``user_id``, the record, times, place and ad of their last click."""
         return self.latest.current()
 
 
@@ -86,4 +88,5 @@ class FeedHealth(StreamJob):
         self.health.write(figures, batch_id)
 
     def result(self) -> DataFrame:
+        """Per ``batch_start``, the counts of records, clicks, rejects and late clicks, and the longest delay."""
         return self.health.read()

@@ -70,8 +70,7 @@ class PageConversion(StreamJob):
         self.hours.write(added.withColumns({"first_stop": stop, "last_stop": stop}), batch_id)
         self.hops.write(self._hop_changes(added, batch_id), batch_id)
         self.views.write(page_view_counts(filter_flow_pages(actions, self.flow)), batch_id)
-        so_far = batch_id + 1
-        self.rates.write(join_hop_denominators(self.hops.read(before=so_far), self.views.read(before=so_far)), batch_id)
+        self.rates.write(join_hop_denominators(self.hops.read(), self.views.read()), batch_id)
 
     def _hop_changes(self, added: DataFrame, batch_id: int) -> DataFrame:
         columns = ["session_id", *SESSION_ORDER, "repeats"]
@@ -82,13 +81,13 @@ class PageConversion(StreamJob):
             .selectExpr("session_id", "inline(array_distinct(array(first_stop, last_stop)))", "1L as repeats")
         )
         known = self.stops.read(touched, before=batch_id).select(*columns).union(other_hours)
-        both_counts = (
-            known.selectExpr("*", "explode(array(-1, 1)) as sign", "false as is_new")
-            .union(added.selectExpr(*columns, "1", "true"))
-        )
+        # The count before the batch has the sign -1, and the count after it +1.
+        known_twice = known.selectExpr("*", "explode(array(-1, 1)) as sign", "false as is_new")
+        both_counts = known_twice.union(added.selectExpr(*columns, "1 as sign", "true as is_new"))
         in_order = with_session_neighbours(both_counts, NEXT_STOP, ["is_new"], ["session_id", "sign"])
         hops = filter_flow_hops(moves_of_stops(in_order, ["sign"]), self.flow)
         return hops.selectExpr(*_HOP, "sign * repeats as hop_count")
 
     def result(self) -> DataFrame:
+        """Each hop of the flow that occurs, with its ``hop_count``, ``view_count`` and ``conversion_rate``."""
         return self.rates.current().where("hop_count > 0")

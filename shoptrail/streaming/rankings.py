@@ -62,6 +62,7 @@ class TopAdsPerArea(ClickJob):
         self.rankings.refresh(self.totals, batch_id)
 
     def result(self) -> DataFrame:
+        """Per ``day`` and ``area``, ``top_ads_json`` such as ``[{"12":41},{"5":30}]``."""
         return self.rankings.as_json()
 
 
@@ -85,4 +86,5 @@ class TopCategories(StreamJob):
         self.ranking.write(rank_categories(counts, self.n), batch_id)
 
     def result(self) -> DataFrame:
+        """Per ``rank_no``, the category with its clicks, orders and payments."""
         return self.ranking.current()

@@ -51,6 +51,7 @@ class StreamJob(ABC):
     """A job that keeps its checkpoints and tables together in one ``folder``.
 
     A job started on the folder of an earlier run resumes there, and neither loses nor repeats a record.
+    What is stored depends on the job's settings, so other settings need another folder.
     """
 
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str) -> None:

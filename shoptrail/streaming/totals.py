@@ -33,6 +33,7 @@ class AdClickTotals(ClickJob):
         return {"totals": stream_batch_count(clicks, self.totals)}
 
     def result(self) -> DataFrame:
+        """The ``click_count`` per ``day, area, city, ad_id``."""
         return self.totals.read()
 
 
@@ -56,6 +57,7 @@ class MergedCounters(ClickJob):
         return {"counters": increments.writeStream.foreachBatch(self.counters.write)}
 
     def result(self) -> DataFrame:
+        """Per ``counter_key``, touched or not: ``opening_balance``, ``added_clicks`` and their sum, ``balance``."""
         return self.counters.read().selectExpr("*", "opening_balance + added_clicks as balance")
 
 
@@ -85,6 +87,7 @@ class TotalsWithCutoff(ClickJob):
         return self._appended("late_clicks", CLICK_SCHEMA)
 
     def result(self) -> DataFrame:
+        """The ``on_time_clicks`` and ``late_clicks`` per ``day, area, ad_id``."""
         on_time = self.totals.read().selectExpr(*self._KEYS, "click_count as on_time", "0L as late")
         return (
             on_time.union(self.late_clicks().selectExpr(*self._KEYS, "0L", "1L"))
@@ -122,6 +125,7 @@ class DistinctClickTotals(ClickJob):
         return {"totals": increments.writeStream.outputMode("update").foreachBatch(self.totals.write)}
 
     def result(self) -> DataFrame:
+        """The ``click_count`` per ``day, ad_id``."""
         return self.totals.read()
 
 
@@ -149,6 +153,7 @@ class AdAudience(ClickJob):
         self.totals.write(described, batch_id)
 
     def result(self) -> DataFrame:
+        """The ``click_count`` per ``ad_id, gender, professional``; a missing value or account is ``unknown``."""
         return self.totals.read()
 
 
@@ -167,4 +172,5 @@ class AreaReach(ClickJob):
         return {"reach": reach.writeStream.outputMode("update").foreachBatch(self.reach.write)}
 
     def result(self) -> DataFrame:
+        """The exact ``click_count`` and the ``approx_users`` per ``hour_start, area``."""
         return self.reach.current()

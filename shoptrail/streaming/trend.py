@@ -107,6 +107,7 @@ class ClickTrend(ClickJob):
         return self.shape.charts(nearby).join(changed, "window_end", "left_semi")
 
     def result(self) -> DataFrame:
+        """All charts together, a row per ``window_end`` and ``bucket_start`` with a click."""
         return self.charts.current()
 
 

@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from shoptrail.operators import flow, graph
-from shoptrail.operators.baskets import frequent_pairs, frequent_sets
+from shoptrail.operators.baskets import frequent_pairs, frequent_sets, item_links
 from tests.builders import table_of
 from tests.compare import assert_rows
 
@@ -88,6 +88,13 @@ def test_a_giant_basket_counts_without_its_billions_of_pairs(spark):
     assert_rows(found.rows, [("1", "2", 2, 3, 3)])
 
 
+def test_a_repeated_giant_basket_is_linked_without_its_pairs(spark):
+    catalogue = sorted(map(str, range(50_000)))
+    baskets = [catalogue, catalogue, ["7", "x"], ["7", "x", "y"]]
+    links = item_links(table_of(spark, [(basket,) for basket in baskets], ("items",)))
+    assert_rows(links, [("7", "x"), *(("0", item) for item in catalogue)])
+
+
 def test_a_set_exactly_at_the_share_is_frequent(spark):
     baskets = [["a", "b", "c"]] * 7 + [["a", "d"]] * 6 + [["e"]] * 87
     found = frequent_sets(table_of(spark, [(basket,) for basket in baskets], ("items",)), 0.07, 5)

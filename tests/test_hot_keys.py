@@ -1,13 +1,14 @@
-"""A crawler and a flood of copies, each a third of all rows, must not end up in one window."""
+"""A crawler and a flood of copies, each a third of all rows, must not end up in one window or task."""
 
 from __future__ import annotations
 
 import pytest
 
+from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.plans import ads, fraud, navigation, orders, sessions, sketches
 from shoptrail.session import default_settings
-from tests.compare import window_spill
+from tests.compare import executed_plan, window_spill
 
 ROWS = 150_000
 LARGEST_WINDOW = 10_000
@@ -68,6 +69,19 @@ def test_no_window_holds_a_hot_key(name, actions, clicks):
     assert result.collect()
 
 
+def test_joining_a_summary_back_splits_the_hot_key(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 100 = 0, id, 0) as key", "id as value")
+    with default_settings(spark, as_if_large):
+        total = with_share(rows, ["key"], "value", "share").selectExpr("sum(share)")
+        assert total.collect()[0][0] == pytest.approx(ROWS / 100)
+    assert "skew=true" in executed_plan(total)
+
+
 def test_hot_keys_are_counted_exactly(actions):
     found = sorted(navigation.page_dwell_time(actions).collect())
     assert found == [(0, 50_000, 60_000), (1, 24_999 + 20_000, 60_000), (9, 49_999, 0)]

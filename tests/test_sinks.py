@@ -107,6 +107,14 @@ def test_a_half_written_database_report_is_completed(spark):
     assert_rows(stored, [("run", 1), ("run", 2)])
 
 
+def test_a_report_fits_itself_to_an_existing_database_table(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    earlier = table_of(spark, [(1, "earlier")], ("pageId", "taskId"))
+    earlier.write.jdbc(url, "report", properties={"createTableColumnTypes": "taskId VARCHAR(64)"})
+    JdbcReports(url).append("report", table_of(spark, [(1, 2)], ("rank_no", "page_id")), ["page_id"], "run")
+    assert_rows(spark.read.jdbc(url, "report"), [(1, "earlier"), (2, "run")])
+
+
 def test_a_fresh_task_id_is_shared_by_all_rows_of_one_run_only(spark):
     runs = [with_task_id(spark.range(0, 100, numPartitions=4)) for _ in range(2)]
     assert runs[0].union(runs[1]).select("task_id").distinct().count() == 2

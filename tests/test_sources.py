@@ -6,6 +6,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoptrail import storage
 from shoptrail.operators.actions import classify_action
@@ -14,7 +15,7 @@ from shoptrail.plans.quality import action_quality_report
 from shoptrail.schemas import AD_LOG, CITIES, PRODUCTS, SCHEMAS, USERS
 from shoptrail.session import default_settings
 from shoptrail.sources.generate import Shop, generate_actions, generate_ad_clicks, generate_dimensions
-from shoptrail.sources.streams import Endpoint, kafka_records
+from shoptrail.sources.streams import Endpoint, kafka_records, retained_table
 from shoptrail.sources.tables import table_path
 from shoptrail.streaming.ingest import ClickIngest
 from tests.builders import frame, line, records
@@ -38,11 +39,16 @@ def test_kafka_messages_get_ids_that_differ_across_partitions(spark):
 def test_a_table_that_is_a_folder_of_files_can_be_replayed(spark, tmp_path):
     log = frame(spark, records([(second, line(second * 86400)) for second in range(6)]), AD_LOG)
     log.repartition(3).write.parquet(table_path(tmp_path / "my tables", AD_LOG))
-    stored = ClickIngest(spark, Endpoint.table(tmp_path / "my tables", AD_LOG), tmp_path / "job").catch_up()
+    stored = ClickIngest(spark, retained_table(spark, tmp_path / "my tables", AD_LOG), tmp_path / "job").catch_up()
     assert_rows(stored, parse_ad_clicks(log))
     assert len(list((tmp_path / "job/clicks").glob("day=*"))) == 6
 
 
+def test_replaying_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        retained_table(spark, tmp_path, AD_LOG)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3), "test")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

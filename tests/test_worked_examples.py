@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from shoptrail.plans import categories, navigation
@@ -93,11 +95,21 @@ def test_a_flow_may_repeat_pages(spark):
     assert_rows(navigation.page_conversion(actions, flow), [(2, 2, 1, 3, 1 / 3), (2, 3, 2, 3, 2 / 3)])
 
 
+@pytest.mark.parametrize("length", [2, 3, 5])
+def test_paths_run_through_repeated_rows_and_across_hours(spark, length):
+    pages = [1, 1, 1, 1, 2, 3, 3, 1, 1]
+    seconds = [0, 0, 0, 0, 4000, 8000, 8000, 12000, 12001]
+    actions = frame(spark, [action("s", second, page) for second, page in zip(seconds, pages)])
+    paths = Counter("-".join(map(str, pages[start : start + length])) for start in range(len(pages) - length + 1))
+    assert_rows(navigation.top_page_paths(actions, length).select("page_path", "occurrence_count"), paths.items())
+
+
 def test_blacklist_grows_batch_by_batch(spark, tmp_path, inbox, blacklist):
     for number, banned in enumerate([[], ["1"], ["1", "2"]]):
         inbox.deliver(batch_records(number))
         job = ClickBlacklist(spark, inbox.source(), tmp_path / "job", blacklist, threshold=3)
         assert_rows(job.catch_up(), [(user, True) for user in banned])
+    assert list((tmp_path / "job/checkpoints").rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_blacklist_can_give_up_on_very_late_clicks(spark, tmp_path, inbox, blacklist):
