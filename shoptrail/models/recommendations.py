@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import day_start_second
-from shoptrail.operators.actions import NO_ID, filter_product_clicks, timed_actions
+from shoptrail.operators.actions import NO_ID, filter_product_clicks, session_actions, timed_actions
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.ranking import top_k, top_n_per_group
 from shoptrail.operators.sequence import with_position
-from shoptrail.operators.sessions import session_stops, with_session_neighbours
+from shoptrail.operators.sessions import ordered_stops
 from shoptrail.storage import materialize
 
 _WHOLE_SHOP = NO_ID
@@ -68,14 +68,13 @@ def similar_products(actions: DataFrame, n: int = 5, min_sessions: int = 5, reac
     number of sessions in which they meet, over the geometric mean of their own sessions; a crawler thus
     counts once. A product that meets too few others is filled up with the most popular ones, at score 0.
     """
-    stops = session_stops(filter_product_clicks(actions), ["click_product_id"])
-    stops = stops.withColumnRenamed("click_product_id", "product_id")
-    products = stops.groupBy("product_id").agg(F.expr("count(distinct session_id) as sessions"))
+    clicks = filter_product_clicks(actions).withColumnRenamed("click_product_id", "product_id")
+    products = session_actions(clicks).groupBy("product_id").agg(F.expr("count(distinct session_id) as sessions"))
     products = materialize(products.where(F.col("sessions") >= min_sessions), "known-products")
 
     lookups = {f"later_{offset}": ("product_id", offset) for offset in range(1, reach + 1)}
     met = (
-        with_session_neighbours(stops, lookups, ["product_id"])
+        ordered_stops(clicks, lookups, ["product_id"])
         .select("session_id", "product_id", F.explode(F.array(*lookups)).alias("other"))
         .where("other != product_id")
         .groupBy(F.expr("least(product_id, other) as low"), F.expr("greatest(product_id, other) as high"))

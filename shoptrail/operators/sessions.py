@@ -1,8 +1,8 @@
 """The order of actions within a session, and the hops and pauses between them.
 
-A session is ordered by time, then by page. Rows that agree in both are interchangeable, so they are
-first collapsed into one *stop* with a number of ``repeats``. An hour of one session then holds at most
-one row per second and page, however often a crawler or a faulty logger repeats itself.
+A session is ordered by time, then by page. Rows that agree in both are interchangeable, so they may be
+collapsed into one *stop* with a number of ``repeats``. An hour of one session then holds at most one row
+per second and page, however often a crawler or a faulty logger repeats itself.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.actions import session_actions
-from shoptrail.operators.sequence import slice_number, with_neighbours
+from shoptrail.operators.sequence import slice_number, split_hot_keys, with_neighbours
 
 SESSION_ORDER = ("second", "page_id")
 NEXT_STOP = {"next_page": ("page_id", 1), "next_second": ("second", 1)}
@@ -40,6 +40,22 @@ def with_session_neighbours(
     return with_neighbours(stops, keys, [*SESSION_ORDER, *details], [slice_number("second", HOUR)], lookups)
 
 
+def ordered_stops(
+    actions: DataFrame, lookups: Mapping[str, tuple[str, int]], details: Sequence[str] = ()
+) -> DataFrame:
+    """The stops of all sessions with values of nearby stops; see :func:`with_session_neighbours`.
+
+    Collapsing and slicing cost a second shuffle, so only hot sessions go through them. The others go straight
+    into a plain window, each action a stop of its own.
+    """
+    ordinary, hot = split_hot_keys(actions, "session_id")
+    order = [*SESSION_ORDER, *details]
+    singles = session_actions(ordinary).selectExpr("session_id", *order, "1L as repeats")
+    return with_neighbours(singles, ["session_id"], order, [], lookups).union(
+        with_session_neighbours(session_stops(hot, details), lookups, details)
+    )
+
+
 def moves_of_stops(stops: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Expand stops that carry the ``NEXT_STOP`` lookups to ``from_page, to_page, dwell_ms, repeats``.
 
@@ -54,7 +70,7 @@ def moves_of_stops(stops: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 
 def session_moves(actions: DataFrame) -> DataFrame:
     """Where each action leads, with its ``session_id``; see :func:`moves_of_stops`."""
-    return moves_of_stops(with_session_neighbours(session_stops(actions), NEXT_STOP), ["session_id"])
+    return moves_of_stops(ordered_stops(actions, NEXT_STOP), ["session_id"])
 
 
 def session_page_hops(actions: DataFrame) -> DataFrame:

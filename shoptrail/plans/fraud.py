@@ -14,15 +14,14 @@ from shoptrail.operators.bans import DAILY_CLICK_LIMIT, anti_join_blacklist, fil
 from shoptrail.operators.clicks import USER_COUNTER_KEYS, count_clicks, daily_user_ad_clicks
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequence import slice_number, with_neighbours
+from shoptrail.operators.sequence import slice_number, split_hot_keys, with_neighbours
 from shoptrail.plans.counters import USER_STORE, store_balances
 from shoptrail.storage import materialize, materialize_measured
 
 SWEPT_THRESHOLDS = (5, 10, 20, 50, 100, 200, 500)
 
 _ARRIVAL_ORDER = ("arrived_at", "record_id")
-# Near the square root of a very large log's length, which balances a slice against the number of slices.
-_RECORDS_PER_SLICE = 1_000_000
+_RECORDS_PER_SLICE = (2**24, 2**12)
 
 
 def billable_ad_clicks(clicks: DataFrame, blacklist: DataFrame, threshold: int = DAILY_CLICK_LIMIT) -> DataFrame:
@@ -107,12 +106,14 @@ def area_hopping_users(clicks: DataFrame, blacklist: DataFrame, within_seconds:
     # The finer slices cut through a flood of copies of one line, which all share their millisecond.
     slices = [
         slice_number("millis", 10 * MINUTE * 1000),
-        F.struct("millis", slice_number("record_id", _RECORDS_PER_SLICE)),
+        *(F.struct("millis", slice_number("record_id", width)) for width in _RECORDS_PER_SLICE),
     ]
-    lookups = {"previous_area": ("area", -1), "previous_millis": ("millis", -1)}
+    order, lookups = ["millis", "record_id"], {"previous_area": ("area", -1), "previous_millis": ("millis", -1)}
     jumped = f"area != previous_area and millis - previous_millis <= {int(within_seconds) * 1000}"
+    ordinary, hot = split_hot_keys(trail, "user_id")
     users = (
-        with_neighbours(trail, ["user_id"], ["millis", "record_id"], slices, lookups)
+        with_neighbours(ordinary, ["user_id"], order, [], lookups)
+        .union(with_neighbours(hot, ["user_id"], order, slices, lookups))
         .groupBy("user_id")
         .agg(
             F.expr(f"count_if({jumped}) as jump_count"),

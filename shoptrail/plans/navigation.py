@@ -20,12 +20,12 @@ from shoptrail.operators.sessions import (
     filter_flow_hops,
     filter_flow_pages,
     join_hop_denominators,
+    ordered_stops,
     page_hop_counts,
     page_view_counts,
     session_moves,
     session_page_hops,
     session_stops,
-    with_session_neighbours,
 )
 from shoptrail.storage import materialize
 
@@ -160,7 +160,7 @@ def session_paths(actions: DataFrame, length: int = 4) -> DataFrame:
         return f"case {choices} end as step_{step}"
 
     return (
-        with_session_neighbours(session_stops(actions), lookups)
+        ordered_stops(actions, lookups)
         .selectExpr("*", f"explode(sequence(1L, least(repeats, {length}))) as own")
         .selectExpr(
             "session_id",

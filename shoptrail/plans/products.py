@@ -10,7 +10,7 @@ from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.clicks import count_clicks, sum_clicks
 from shoptrail.operators.flow import accumulate_flow
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sessions import session_stops, with_session_neighbours
+from shoptrail.operators.sessions import ordered_stops
 from shoptrail.plans.categories import STAGE_COUNTS, paying_users, stage_counts
 from shoptrail.storage import materialize
 
@@ -55,9 +55,8 @@ def product_browse_rank(actions: DataFrame, damping: float = 0.85, tolerance: fl
     Dead ends jump to every product alike, just as restarts do, so dropping their flow changes only the
     scale of the solution, which is restored at the end.
     """
-    stops = session_stops(filter_product_clicks(actions), ["click_product_id"])
     moves = (
-        with_session_neighbours(stops, {"target": ("click_product_id", 1)}, ["click_product_id"])
+        ordered_stops(filter_product_clicks(actions), {"target": ("click_product_id", 1)}, ["click_product_id"])
         .groupBy(F.expr("click_product_id as source"), "target")
         .agg(F.expr("count(*) as move_count"), F.expr("sum(repeats) as click_count"))
     )

@@ -17,9 +17,9 @@ from shoptrail.operators.sessions import (
     NEXT_STOP,
     join_hop_denominators,
     moves_of_stops,
+    ordered_stops,
     page_hop_counts,
     page_view_counts,
-    session_stops,
     with_session_neighbours,
 )
 from shoptrail.plans.categories import STAGE_COUNTS, category_action_counts, category_order
@@ -112,7 +112,7 @@ def _moves_by_date(actions: DataFrame) -> DataFrame:
     leaves_date = "next_page is not null and next_date is distinct from date"
     enters_date = "last_page is not null and last_date is distinct from date"
     border = f"struct(session_id, second, {leaves_date} as leaves_date)"
-    stops = with_session_neighbours(session_stops(actions, ["date"]), lookups, ["date"]).withColumns(
+    stops = ordered_stops(actions, lookups, ["date"]).withColumns(
         {
             "border": F.expr(f"if({leaves_date} or {enters_date}, {border}, null)"),
             "next_page": F.expr(f"if({leaves_date}, null, next_page)"),
@@ -143,7 +143,12 @@ def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     daily_hops = page_hop_counts(moves.where("to_page is not null"), by=["date"])
     same_date_hops = _per_task(daily_hops, coverage).select("task_no", "from_page", "to_page", "hop_count")
 
-    borders = moves.where("border is not null").selectExpr("border.*", "from_page as page_id", "date").distinct()
+    # Equal actions become one border again, so that the order of the borders has no ties.
+    borders = (
+        moves.where("border is not null")
+        .groupBy("border.session_id", "border.second", F.expr("from_page as page_id"), "date")
+        .agg(F.expr("bool_or(border.leaves_date) as leaves_date"))
+    )
     border_hops = (
         with_session_neighbours(
             _per_task(borders, coverage), {"to_page": ("page_id", 1)}, ["date"], ["task_no", "session_id"]

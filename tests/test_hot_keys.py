@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from shoptrail.operators import sequence
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.plans import ads, fraud, navigation, orders, sessions, sketches
+from shoptrail.queries import all_queries
 from shoptrail.session import default_settings
-from tests.compare import executed_plan, window_spill
+from tests.compare import assert_matches_sql, executed_plan, window_spill
 
 ROWS = 150_000
 LARGEST_WINDOW = 10_000
@@ -46,8 +48,7 @@ def actions(spark):
 @pytest.fixture
 def clicks(spark):
     line = f"concat_ws(' ', (1709251200 + {SECOND}) * 1000, id % 6 = 0, 'city', {OWNER}, 'ad') as line"
-    # Clicks of one millisecond are cut apart every million record ids, so the ids span as many as in a real log.
-    return parse_ad_clicks(spark.range(ROWS).selectExpr("id * 1000 as record_id", line))
+    return parse_ad_clicks(spark.range(ROWS).selectExpr("id as record_id", line))
 
 
 @pytest.fixture(autouse=True)
@@ -69,6 +70,16 @@ def test_no_window_holds_a_hot_key(name, actions, clicks):
     assert result.collect()
 
 
+@pytest.mark.parametrize(
+    "name", ["page_dwell_time", "top_page_paths", "page_conversion_per_task", "area_hopping_users"]
+)
+def test_results_do_not_depend_on_which_keys_count_as_hot(spark, hostile_folder, monkeypatch, name):
+    monkeypatch.setattr(sequence, "_MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(sequence, "_MAX_HOT_KEYS", 40)
+    query = all_queries()[name]
+    assert_matches_sql(query.run(spark, hostile_folder), query.sql, hostile_folder)
+
+
 def test_joining_a_summary_back_splits_the_hot_key(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
