@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.actions import action_kind, session_actions
+from shoptrail.operators.actions import classify_action, session_actions
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.sessions import session_moves
 from shoptrail.storage import materialize
@@ -23,7 +23,9 @@ def _session_habits(actions: DataFrame) -> DataFrame:
         " as (aspect, context, choice)",
         "repeats",
     )
-    kinds = session_actions(actions).select("session_id", F.lit("action"), F.lit(0), action_kind(), F.lit(1))
+    kinds = classify_action(session_actions(actions)).selectExpr(
+        "session_id", "'action' as aspect", "0L as context", "action_kind as choice", "1L as repeats"
+    )
     return (
         moves.where("choice is not null")
         .union(kinds)

@@ -87,7 +87,8 @@ def similar_products(actions: DataFrame, n: int = 5, min_sessions: int = 5, reac
         )
     )
     popular = [row.product_id for row in top_k(products, [F.desc("sessions"), "product_id"], n + 1).collect()]
-    fillers = products.select("product_id", F.explode(F.lit(popular).cast("array<bigint>")), F.lit(0.0))
+    each_popular = F.explode(F.lit(popular).cast("array<bigint>"))
+    fillers = products.select("product_id", each_popular.alias("similar_id"), F.lit(0.0).alias("score"))
     order = [F.desc("score"), "similar_id"]
     shortlist = (
         top_n_per_group(met, ["product_id"], order, n)

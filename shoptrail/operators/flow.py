@@ -35,7 +35,7 @@ def accumulate_flow(
     """
     # A weightless edge from each node to itself carries its total along, so that a step is a single join.
     stays = inflow.selectExpr("node", "node as target", "0d as weight", "true as stays")
-    moves = materialize(stays.union(edges.selectExpr("source", "target", "weight", "false")), "flow")
+    moves = materialize(stays.union(edges.selectExpr("source as node", "target", "weight", "false as stays")), "flow")
     start = state = inflow.selectExpr("node", "double(amount) as arrived", "double(amount) as total")
     terms = 1
     for steps in range(_STEPS_PER_PASS, max_steps + 1, _STEPS_PER_PASS):

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not measured["moved"]:
             break
     leaves = edges.selectExpr("high as node", "low as component")
-    return leaves.union(edges.select("low", "low").distinct())
+    roots = edges.selectExpr("low as node", "low as component").distinct()
+    return leaves.union(roots)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
     reached = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
     for depth in count(1):
         frontier = reached.where(f"depth = {depth - 1}").selectExpr("node as source")
-        offers = links.join(frontier, "source").selectExpr("target", f"{depth}", "source")
+        offers = links.join(frontier, "source").selectExpr("target as node", f"{depth} as depth", "source as via")
         best = reached.union(offers).groupBy("node").agg(F.expr("min(struct(depth, via)) as route"))
         reached, measured = materialize_measured(best.select("node", "route.*"), "routes", top=F.max("depth"))
         if measured["top"] != depth:

@@ -124,6 +124,7 @@ def click_lateness_profile(clicks: DataFrame) -> DataFrame:
     """
     delay = "greatest(unix_millis(arrived_at) - unix_millis(event_time), 1000)"
     whole_seconds = f"({delay} + 999) div 1000"
+    # The next power of two, from the number of binary digits; a logarithm could be off at the boundaries.
     step = F.expr(f"shiftleft(1L, length(bin(2 * ({whole_seconds}) - 1)) - 1) as within_seconds")
     # There are fewer steps than a long has bits, so one window can hold them all.
     so_far = F.sum("click_count").over(Window.orderBy("within_seconds"))

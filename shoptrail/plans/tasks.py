@@ -141,7 +141,7 @@ def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
 
     moves = materialize(_moves_by_date(actions), "daily-moves")
     daily_hops = page_hop_counts(moves.where("to_page is not null"), by=["date"])
-    same_date_hops = _per_task(daily_hops, coverage).select("task_no", "from_page", "to_page", "hop_count")
+    same_date_hops = _per_task(daily_hops, coverage).selectExpr(*wanted.columns, "hop_count as repeats")
 
     # Equal actions become one border again, so that the order of the borders has no ties.
     borders = (

@@ -90,7 +90,7 @@ class TotalsWithCutoff(ClickJob):
         """The ``on_time_clicks`` and ``late_clicks`` per ``day, area, ad_id``."""
         on_time = self.totals.read().selectExpr(*self._KEYS, "click_count as on_time", "0L as late")
         return (
-            on_time.union(self.late_clicks().selectExpr(*self._KEYS, "0L", "1L"))
+            on_time.union(self.late_clicks().selectExpr(*self._KEYS, "0L as on_time", "1L as late"))
             .groupBy(*self._KEYS)
             .agg(F.expr("sum(on_time) as on_time_clicks"), F.expr("sum(late) as late_clicks"))
         )
