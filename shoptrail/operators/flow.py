@@ -53,8 +53,9 @@ def accumulate_flow(
 
 def _step(moves: DataFrame, state: DataFrame) -> DataFrame:
     """Pass on what last ``arrived`` at each node, and add it to the ``total`` where it now arrives."""
+    # Edges compress so well that Spark would broadcast them, though it is the nodes that are few.
     return (
-        moves.join(state, "node")
+        moves.join(state.hint("shuffle_hash"), "node")
         .groupBy(F.expr("target as node"))
         .agg(
             F.expr("sum(weight * arrived) as arrived"),
