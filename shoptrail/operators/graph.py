@@ -1,7 +1,8 @@
 """Graph algorithms as repeated passes of joins and aggregations.
 
 Every pass is written to shared scratch space, which keeps plans short and lets a lost executor cost
-no more than one pass. Only a few convergence figures per pass leave the cluster.
+no more than one pass, and is freed once the next is written. Only a few convergence figures per pass
+leave the cluster.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.aggregates import summarize
-from shoptrail.storage import materialize, materialize_measured
+from shoptrail.storage import materialize, materialize_measured, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,8 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low")
     edges = materialize(ends.distinct(), "components")
     while True:
-        contracted = _small_star(_large_star(edges))
+        previous, contracted = edges, _small_star(_large_star(edges))
         edges, measured = materialize_measured(contracted, "components", moved=F.count_if("moved"))
+        release(previous)
         if not measured["moved"]:
             break
     leaves = edges.selectExpr("high as node", "low as component")
@@ -68,7 +70,9 @@ def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
         frontier = reached.where(f"depth = {depth - 1}").selectExpr("node as source")
         offers = links.join(frontier, "source").selectExpr("target as node", f"{depth} as depth", "source as via")
         best = reached.union(offers).groupBy("node").agg(F.expr("min(struct(depth, via)) as route"))
+        previous = reached
         reached, measured = materialize_measured(best.select("node", "route.*"), "routes", top=F.max("depth"))
+        release(previous)
         if measured["top"] != depth:
             break
     return reached
