@@ -101,21 +101,23 @@ def _is_one_of(rank: Column, kinds: tuple[str, ...]) -> Column:
 
 
 def _find_parts(texts: pa.Array) -> dict[str, pa.Array]:
-    """Each text's parts. Arrow's linear-time matcher picks the texts in which a rule matches at all."""
-    found: list[list[tuple[int, ...]]] = [[] for _ in range(len(texts))]
+    """Each text's parts; where rules find the very same span, the first rule has it.
+
+    Arrow's linear-time matcher picks the texts in which a rule matches at all.
+    """
+    found: list[dict[tuple, tuple]] = [{} for _ in range(len(texts))]
     for rule in _RULES:
-        pattern = re.compile(rule.pattern, re.ASCII)
+        pattern, rank = re.compile(rule.pattern, re.ASCII), KINDS.index(rule.kind)
         part, value = (pattern.groupindex.get(name, 0) for name in ("part", "value"))
         for at in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
             text = texts[at].as_py()
             borders = [border.end() for border in _SCOPE_BORDER.finditer(text)]
-            found[at] += (
-                (match.start(part), KINDS.index(rule.kind), match.end(part), bisect_right(borders, match.start(part)))
-                for match in pattern.finditer(text)
-                if len(match[value]) >= rule.shortest and (rule.kind != "opaque" or _looks_random(match[0]))
-            )
+            for match in pattern.finditer(text):
+                if len(match[value]) >= rule.shortest and (rule.kind != "opaque" or _looks_random(match[0])):
+                    start, end = match.span(part)
+                    found[at].setdefault((start, end), (start, rank, end, bisect_right(borders, start)))
     fields = {"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "scope": pa.int32()}
-    return {"parts": pa.array(found, pa.list_(pa.struct(fields)))}
+    return {"parts": pa.array([list(parts.values()) for parts in found], pa.list_(pa.struct(fields)))}
 
 
 def _looks_random(token: str) -> bool:
