@@ -108,7 +108,7 @@ def with_next(rows: DataFrame, key: str, value: Column) -> DataFrame:
     visits = F.expr(f"if(_key in ({', '.join(f'{head}L' for head in heads)}), array(0, 1), array(0))")
     placed = homed.withColumn("_away", F.explode(visits))
     placed = placed.withColumn("_range", F.expr(f"pmod(_home - _away, {len(heads)})"))
-    in_order = Window.partitionBy("_range").orderBy("_away", "_key", value)
+    in_order = Window.partitionBy("_range").orderBy("_away", "_key", F.isnull(key), value)
     paired = placed.repartitionById(len(heads), "_range").withColumn("next", F.lead(value).over(in_order))
     return paired.where("_away = 0").select(*rows.columns, "next")
 
