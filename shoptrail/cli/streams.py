@@ -12,8 +12,8 @@ from shoptrail.schemas import BLACKLIST, CARRYOVER, USERS, bind_columns
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sources.conditions import Conditions
 from shoptrail.sources.streams import PARQUET, Endpoint
-from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, totals, trend
-from shoptrail.streaming.runner import BATCH_INTERVAL, await_all
+from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, serving, totals, trend
+from shoptrail.streaming.runner import BATCH_INTERVAL, await_end
 
 JOBS = {
     "ingest": ingest.ClickIngest,
@@ -22,6 +22,7 @@ JOBS = {
     "blacklist": bans.ClickBlacklist,
     "blacklist-counters": bans.BlacklistCounters,
     "top-ads-after-bans": bans.TopAdsAfterBans,
+    "serving-store": serving.ServingStore,
     "totals": totals.AdClickTotals,
     "merged-counters": totals.MergedCounters,
     "totals-with-cutoff": totals.TotalsWithCutoff,
@@ -31,6 +32,7 @@ JOBS = {
     "top-ads": rankings.TopAdsPerArea,
     "top-categories": rankings.TopCategories,
     "trend": trend.ClickTrend,
+    "trend-feed": trend.TrendChartFeed,
     "event-time-trend": trend.EventTimeClickTrend,
     "bursts": bursts.ClickBursts,
     "conversions": conversions.ClickConversions,
@@ -45,12 +47,13 @@ _SETTINGS = {
     "action_source": {"required": True, "help": "the folder in which action files arrive"},
     "threshold": {"type": int, "help": "the clicks on one ad in one day that lead to a ban"},
     "enforce": {"action": BooleanOptionalAction, "help": "whether to drop the clicks of banned users"},
+    "strict_order": {"action": BooleanOptionalAction, "help": "whether to stop if a ban's clicks come out of order"},
     "max_lateness": {"help": "ignore clicks later than this, such as '2 days', to bound the state"},
     "n": {"type": int, "help": "the length of the ranking"},
     "window_seconds": {"type": int, "help": "the length of a chart"},
     "slide_seconds": {"type": int, "help": "the time between two charts"},
     "bucket_seconds": {"type": int, "help": "the width of a chart's buckets"},
-    "show_rows": {"type": int, "help": "how many rows of the changed charts to print after each batch"},
+    "show": {"action": BooleanOptionalAction, "help": "whether to print finished charts (default: unless --once)"},
     "grace_seconds": {"type": int, "help": "how long after its end a day closes"},
     "gap_seconds": {"type": int, "help": "the longest pause within a burst"},
     "min_clicks": {"type": int, "help": "the fewest clicks that make a burst"},
@@ -75,7 +78,7 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
         if name in _SETTINGS
     }
     job = JOBS[arguments.job](spark, endpoint(arguments), arguments.folder, **settings)
-    await_all(job.start(None if arguments.once else arguments.interval))
+    await_end(job.start(None if arguments.once else arguments.interval))
 
 
 def _ban(spark: SparkSession, arguments: Namespace) -> None:

@@ -60,6 +60,11 @@ def add_seconds(time: ColumnOrName, seconds: int | Column) -> Column:
 
 def format_epoch_millis(millis: ColumnOrName, pattern: str = TIME_FORMAT, zone: str = "UTC") -> Column:
     """Epoch milliseconds as text in the given zone."""
+    if zone == "UTC" and pattern == DAY_FORMAT:
+        return utc_day(F.timestamp_millis(millis))
+    if zone == "UTC" and pattern == TIME_FORMAT:
+        since_epoch = F.unix_seconds(F.timestamp_millis(millis)).cast("interval second")
+        return (F.expr("timestamp_ntz '1970-01-01'") + since_epoch).cast("string")
     # date_format knows only the session's zone, whereas the JSON formatter takes one as an option.
     time = F.struct(F.timestamp_millis(millis).alias("time"))
     return F.get_json_object(F.to_json(time, {"timestampFormat": pattern, "timeZone": zone}), "$.time")

@@ -39,19 +39,19 @@ def interval_counts(clicks: DataFrame, keys: Sequence[str], seconds: int) -> Dat
     return count_clicks(clicks, *keys, checked_at.alias("checked_at"))
 
 
-def first_offences(counts: DataFrame, balances: DataFrame, threshold: int) -> DataFrame:
+def first_offences(counts: DataFrame, threshold: int) -> DataFrame:
     """Per offender, ``banned_at``: the first check that finds one of their counters at the threshold.
 
-    ``counts`` comes from :func:`interval_counts`, and ``balances`` holds the ``click_count`` of the
-    counters before it. No click is dropped before its user's first offence, so that offence can be
-    found from unfiltered counts, for any number of intervals at once. The window holds one row per
-    interval, however many clicks a bot fits into it.
+    ``counts`` comes from :func:`interval_counts`, each row with its counter's ``total`` after all of them.
+    No click is dropped before its user's first offence, so that offence can be found from unfiltered
+    counts, for any number of intervals at once. The window holds one row per interval, however many
+    clicks a bot fits into it.
     """
-    so_far = Window.partitionBy(*USER_COUNTER_KEYS).orderBy(F.asc_nulls_first("checked_at"))
+    backwards = Window.partitionBy(*USER_COUNTER_KEYS).orderBy(-F.unix_seconds("checked_at"))
+    later_clicks = F.sum("click_count").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        counts.unionByName(balances, allowMissingColumns=True)
-        .withColumn("counter", F.sum("click_count").over(so_far))
-        .where(f"counter >= {int(threshold)} and checked_at is not null")
+        counts.withColumn("counter", F.col("total") - F.zeroifnull(later_clicks))
+        .where(f"counter >= {int(threshold)}")
         .groupBy("user_id")
         .agg(F.expr("min(checked_at) as banned_at"))
     )

@@ -11,6 +11,7 @@ from shoptrail.functions.times import floor_time, utc_day
 TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
 """The fields of a line that follow its event time in epoch milliseconds."""
 
+CLICK_FIELDS = ("event_time", "day", *TEXT_FIELDS)
 USER_COUNTER_KEYS = ("day", "ad_id", "user_id")
 PLACE_COUNTER_KEYS = ("day", "area", "city", "ad_id")
 
@@ -36,25 +37,42 @@ def parse_ad_clicks(records: DataFrame) -> DataFrame:
     ``ad_id``. Fields past the fifth are ignored, and other columns pass through.
     """
     carried = [name for name in records.columns if name != "line"]
-    fields = records.where(is_click_line()).selectExpr("*", "split(line, ' ', 6) as fields")
+    return _with_fields(records.where(is_click_line())).select(*carried, *CLICK_FIELDS)
+
+
+def _with_fields(records: DataFrame, line: str = "line") -> DataFrame:
+    fields = records.selectExpr("*", f"split({line}, ' ', 6) as fields")
     # No field of a click is null. Telling Spark so keeps joins from parsing each line again to check.
     clicks = fields.selectExpr(
         "*",
         "timestamp_millis(coalesce(try_cast(get(fields, 0) as bigint), 0)) as event_time",
         *(f"coalesce(get(fields, {position}), '') as {name}" for position, name in enumerate(TEXT_FIELDS, 1)),
     )
-    return clicks.select(*carried, "event_time", utc_day("event_time").alias("day"), *TEXT_FIELDS)
+    return clicks.withColumn("day", utc_day("event_time"))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that are no clicks, each with the first ``reason`` that applies."""
-    reason = (
+def _reason() -> Column:
+    return (
         F.when(~is_not_blank("line"), "empty")
         .when(F.expr("size(split(line, ' ', 5)) < 5"), "short")
         .when(~F.col("line").rlike(_TIME_FIELD), "bad_time")
         .otherwise("empty_field")
     )
-    return records.where(~is_click_line()).withColumn("reason", reason)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that are no clicks, each with the first ``reason`` that applies."""
+    return records.where(~is_click_line()).withColumn("reason", _reason())
+
+
+def sorted_out_records(records: DataFrame) -> DataFrame:
+    """:func:`parse_ad_clicks` and :func:`rejected_records` in one pass.
+
+    A click has a null ``reason`` and ``line``. The click fields of any other record mean nothing.
+    """
+    judged = records.withColumn("reason", F.when(~is_click_line(), _reason()))
+    parsed = _with_fields(judged, "if(reason is null, line, null)")
+    return parsed.select(*judged.columns, *CLICK_FIELDS).withColumn("line", F.expr("if(reason is null, null, line)"))
 
 
 def click_line() -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,18 +31,23 @@ TRAINING_CUTOFF = "2024-03-11"
 FORECAST_DAY = "2024-03-17"
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """The name of a new, empty catalog database in scratch space. A lasting catalog keeps the name afterwards."""
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new, empty catalog database in scratch space, which is dropped with its tables afterwards."""
     name = f"shoptrail_{uuid.uuid4().hex}"
     create_database(spark, name, scratch_folder(spark, "warehouse"))
-    return name
-
-
-def action_database(spark: SparkSession, folder: str) -> str:
-    """The name of a new catalog database through which a folder's action table can be read."""
-    database = scratch_database(spark)
-    attach_table(spark, folder, database, ACTIONS)
-    return database
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+@contextmanager
+def action_database(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A scratch database with a view of a folder's action table. Frames read through it outlast it."""
+    with scratch_database(spark) as database:
+        attach_table(spark, folder, database, ACTIONS)
+        yield database
 
 
 def scratch_reports(spark: SparkSession) -> FolderReports:

@@ -38,14 +38,15 @@ from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, UpsertTable, text_k
 from shoptrail.sinks.reports import JdbcReports
 from shoptrail.sources import streams, tables
 from shoptrail.sources.streams import TEXT, Endpoint
-from shoptrail.storage import scratch_folder
+from shoptrail.storage import materialize, scratch_folder
 from shoptrail.streaming import patterns, runner
 from shoptrail.streaming.ingest import CLICK_SCHEMA
 
 
 def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     """The action table, read by name from a catalog database."""
-    return tables.scan_catalog_table(spark, action_database(spark, folder), ACTIONS)
+    with action_database(spark, folder) as database:
+        return tables.scan_catalog_table(spark, database, ACTIONS)
 
 
 SCAN_CATALOG_TABLE_SQL = "SELECT * FROM user_visit_action"
@@ -53,9 +54,9 @@ SCAN_CATALOG_TABLE_SQL = "SELECT * FROM user_visit_action"
 
 def sink_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """The action table, stored as a catalog table and read back."""
-    database = scratch_database(spark)
-    table_sinks.sink_table_overwrite(tables.read_actions(spark, folder), database, ACTIONS)
-    return tables.scan_catalog_table(spark, database, ACTIONS)
+    with scratch_database(spark) as database:
+        table_sinks.sink_table_overwrite(tables.read_actions(spark, folder), database, ACTIONS)
+        return materialize(tables.scan_catalog_table(spark, database, ACTIONS), "stored-actions")
 
 
 SINK_TABLE_OVERWRITE_SQL = "SELECT * FROM user_visit_action"
@@ -67,7 +68,8 @@ def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     The database is an embedded one that only this process sees, so this check needs a local session.
     """
     destination = JdbcReports(f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true")
-    return report_top_categories(spark, CONDITIONS, action_database(spark, folder), destination, TASK_ID)
+    with action_database(spark, folder) as database:
+        return report_top_categories(spark, CONDITIONS, database, destination, TASK_ID)
 
 
 SINK_JDBC_APPEND_SQL = TOP_CATEGORIES_SQL
@@ -159,7 +161,7 @@ def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    runner.await_all([runner.stream_run(spark, writer, scratch_folder(spark, "checkpoint"), interval=None)])
+    runner.await_end(runner.stream_run(spark, writer, scratch_folder(spark, "checkpoint"), interval=None))
 
 
 def _archive(spark: SparkSession, stream: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from shoptrail.queries import _sql as sql
 from shoptrail.queries._defaults import CONDITIONS, TASK_ID, action_database, scratch_database, scratch_reports
 from shoptrail.schemas import SCHEMAS, TASKS
 from shoptrail.sources.tables import read_actions, read_table
+from shoptrail.storage import materialize
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the action log and its dimensions into a catalog database, and profile the stored columns."""
-    return load_warehouse(spark, folder, scratch_database(spark))
+    with scratch_database(spark) as database:
+        return materialize(load_warehouse(spark, folder, database), "profile")
 
 
 WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
@@ -28,8 +30,8 @@ WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten leading categories by clicks, orders and payments, as appended to their report table."""
-    database = action_database(spark, folder)
-    return reports.report_top_categories(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
+    with action_database(spark, folder) as database:
+        return reports.report_top_categories(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
 
 
 TOP_CATEGORIES_SQL = f"SELECT '{TASK_ID}' AS task_id, * FROM {sql.TOP_CATEGORIES}"
@@ -37,8 +39,8 @@ TOP_CATEGORIES_SQL = f"SELECT '{TASK_ID}' AS task_id, * FROM {sql.TOP_CATEGORIES
 
 def top_sessions_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-clicking sessions of each leading category, as appended to their report table."""
-    database = action_database(spark, folder)
-    return reports.report_top_sessions(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
+    with action_database(spark, folder) as database:
+        return reports.report_top_sessions(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
 
 
 TOP_SESSIONS_PER_CATEGORY_SQL = f"""
@@ -54,7 +56,8 @@ QUALIFY rank_no <= 10"""
 
 def page_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """For each hop of the purchase flow, the share of a page's views that go straight to the next page."""
-    return reports.report_page_conversion(spark, CONDITIONS, action_database(spark, folder))
+    with action_database(spark, folder) as database:
+        return reports.report_page_conversion(spark, CONDITIONS, database)
 
 
 PAGE_CONVERSION_SQL = f"""
@@ -67,7 +70,8 @@ WHERE {sql.IN_FLOW}"""
 
 def page_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
     """How long visitors stay on each page, on average."""
-    return reports.report_page_dwell_time(spark, CONDITIONS, action_database(spark, folder))
+    with action_database(spark, folder) as database:
+        return reports.report_page_dwell_time(spark, CONDITIONS, database)
 
 
 PAGE_DWELL_TIME_SQL = f"""
@@ -77,8 +81,8 @@ FROM {sql.moves(sql.IN_DATES)} WHERE dwell_ms IS NOT NULL GROUP BY page_id"""
 
 def batch_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Store all four reports as one restartable run, and give each one's row count and control total."""
-    database = action_database(spark, folder)
-    return reports.run_all_reports(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
+    with action_database(spark, folder) as database:
+        return reports.run_all_reports(spark, CONDITIONS, database, scratch_reports(spark), TASK_ID)
 
 
 BATCH_REPORT_RUN_SQL = " UNION ALL ".join(

@@ -10,7 +10,7 @@ from shoptrail.schemas import ACTIONS, AD_LOG, CARRYOVER, USERS
 from shoptrail.sources.streams import retained_table
 from shoptrail.sources.tables import read_table
 from shoptrail.storage import scratch_folder
-from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, totals, trend
+from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, serving, totals, trend
 from shoptrail.streaming.runner import StreamJob
 
 
@@ -153,6 +153,21 @@ STREAM_TOP_ADS_PER_AREA_SQL = f"""
 SELECT day, area, {sql.RANKING_JSON} AS top_ads_json FROM {sql.top_ads(sql.CLICKS)} GROUP BY day, area"""
 
 
+def stream_serving_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the blacklist, click counters and area rankings under the names and keys that dashboards read."""
+    return _replay(serving.ServingStore, spark, folder, blacklist=scratch_blacklist(spark, folder))
+
+
+STREAM_SERVING_STORE_SQL = f"""
+SELECT 'blacklist' AS store_name, user_id AS field, NULL::VARCHAR AS value FROM {sql.FINAL_BLACKLIST}
+UNION ALL
+SELECT 'date:ads:user:click', concat_ws('_', day, ad_id, user_id), count(*)::VARCHAR FROM {_CLICKS_UNTIL_BAN} GROUP BY 2
+UNION ALL
+SELECT 'date:area:city:ads', concat_ws('_', day, area, city, ad_id), count(*)::VARCHAR FROM {sql.CLICKS} GROUP BY 2
+UNION ALL
+SELECT 'top3_ads_per_day:' || day, area, top_ads_json FROM ({STREAM_TOP_ADS_PER_AREA_SQL})"""
+
+
 def stream_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ten leading categories current while action files arrive."""
     return _replay(rankings.TopCategories, spark, folder, ACTIONS)
@@ -179,6 +194,18 @@ def stream_click_trend(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_CLICK_TREND_SQL = _trend("arrived_at")
 
 
+def stream_trend_chart_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """On every slide, deliver the last minute's chart as text, once no more clicks can arrive in it."""
+    return _replay(trend.TrendChartFeed, spark, folder)
+
+
+STREAM_TREND_CHART_FEED_SQL = f"""
+SELECT window_end, sum(clicks)::BIGINT AS click_count,
+    string_agg('(' || bucket_start || ',' || clicks || ')', chr(10) ORDER BY bucket_start) AS chart
+FROM ({STREAM_CLICK_TREND_SQL}) AS points(window_end, bucket_start, clicks)
+WHERE window_end <= (SELECT max(arrived_at) FROM {sql.RECORDS}) GROUP BY window_end"""
+
+
 def stream_click_trend_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a last-minute click trend by event time, in which late clicks correct their charts."""
     return _replay(trend.EventTimeClickTrend, spark, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,25 @@ class Blacklist:
     Anyone can ban users by adding a file with a ``user_id`` column. Every read lists the folder anew, so
     a running job sees such additions in its next batch. A member may also have ``banned_at``, the arrival
     time up to which their clicks still count; without it, none that is yet to be read does.
+
+    After ``merge_after`` files, a writer merges all that it has added. It removes them only at its next merge,
+    so that a reader who misses one of them has the merged rows instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, merge_after: int = 32) -> None:
         self._spark = spark
         self.path = path
+        self._merge_after = merge_after
+        self._added: list[storage.OwnPath] = []
+        self._merged: list[storage.OwnPath] = []
+        self._superseded: list[storage.OwnPath] = []
+        self._lock = Lock()
 
     def entries(self) -> DataFrame:
         """The stored rows, among which different writers may have named one user. Enough for an anti join."""
         if not storage.exists(self._spark, self.path):
             return empty_frame(self._spark, _SCHEMA)
-        return self._spark.read.schema(ddl(_SCHEMA)).parquet(self.path)
+        return self._spark.read.schema(ddl(_SCHEMA)).option("ignoreMissingFiles", True).parquet(self.path)
 
     def members(self) -> DataFrame:
         """One row per member: ``user_id``, ``banned_at`` and whether they were ``carried_over``."""
@@ -37,7 +47,19 @@ class Blacklist:
         """Add those of ``users`` who are no members yet. Doing so twice changes nothing."""
         offered = users.withColumns({name: F.lit(None) for name in _SCHEMA if name not in users.columns})
         newcomers = _one_row_per_user(cast_to(offered, _SCHEMA)).join(self.entries(), "user_id", "left_anti")
-        storage.append_files(newcomers, self.path)
+        files = storage.append_files(newcomers, self.path)
+        with self._lock:
+            self._added += files
+            if len(self._added) >= self._merge_after:
+                self._merge_own_files()
+
+    def _merge_own_files(self) -> None:
+        current = self._merged + self._added
+        rows = self._spark.read.schema(ddl(_SCHEMA)).parquet(*(file.path for file in current))
+        merged = storage.append_files(rows.hint("rebalance"), self.path)
+        for file in self._superseded:
+            file.remove()
+        self._added, self._merged, self._superseded = [], merged, current
 
     def carry_over(self, users: DataFrame) -> None:
         """Add the users who were banned before this list was kept."""

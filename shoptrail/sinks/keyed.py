@@ -5,17 +5,20 @@ to a folder of its own, which is never written again once complete, and readers
 an aggregation. The cost of a write follows the batch, not the table.
 
 To keep reads short, every ``fan_in`` folders of one level are also merged into a folder of the next:
-``level-1/3`` stands for batches 48 to 63. Readers prefer the higher level, so a retention rule may expire
-folders that one covers. A table belongs to one stream checkpoint, whose batch ids count up from 0.
+``level-1/3`` stands for batches 48 to 63. Readers prefer the higher level. Once they have had some time to
+finish, the writer removes the covered folders that it wrote itself; those left by an earlier run are for a
+retention rule to expire. A table belongs to one stream checkpoint, whose batch ids count up from 0.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import storage
@@ -24,8 +27,10 @@ from shoptrail.schemas import Schema, cast_to, ddl, empty_frame
 logger = logging.getLogger(__name__)
 
 CLICK_COUNT: Schema = {"click_count": "bigint"}
-_FAN_IN = 16
 _LEVEL = "level-"
+_BUCKET = "_bucket"
+_LOOKUP_RANGES = 64
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 
 
 def text_keys(*names: str) -> Schema:
@@ -33,21 +38,40 @@ def text_keys(*names: str) -> Schema:
     return dict.fromkeys(names, "string")
 
 
-class KeyedTable(ABC):
-    """A table with one row per key. Subclasses say how several rows of a key become one.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged.
 
-    Files are sorted by key. If the first key is ``day``, look-ups skip the row groups of other days.
+    Files are sorted by the key ``period``, such as a day or an hour, and then by a hash of the keys in ``lookup``.
+    A look-up by those keys so reads only the periods that it names, and of these a small page per key and file.
+    A folder that a higher level covers is removed ``grace_batches`` later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema, fan_in: int) -> None:
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
+    lookup: Sequence[str] = ()
+    period: str = "day"
+    fan_in: int = 16
+    grace_batches: int = 120
+
+    def bucket(self) -> Column:
+        """The hash by which rows are sorted within a period."""
+        return F.hash(*self.lookup) if self.lookup else F.lit(0)
+
+
+class KeyedTable(ABC):
+    """A table with one row per key. Subclasses say how several rows of a key become one."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema, layout: Layout) -> None:
+        if layout.fan_in < 2 or layout.grace_batches < 1:
+            raise ValueError("fan_in must be at least 2, and grace_batches at least 1")
         self._spark = spark
         self.path = path
         self.keys = list(keys)
         self.values = list(values)
         self._schema = {**keys, **values}
-        self._fan_in = fan_in
+        self._layout = layout
+        self._axes = [layout.period] * (layout.period in keys) + [_BUCKET] * bool(layout.lookup)
+        self._written: dict[str, storage.OwnPath] = {}
+        self._covered: deque[tuple[int, storage.OwnPath]] = deque()
 
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -72,11 +96,17 @@ class KeyedTable(ABC):
             changes.write.format("noop").mode("append").save()
         else:
             self._store(self._prepare(changes, batch_id), self._folder(0, batch_id))
-        level, finished = 0, batch_id + 1
-        while finished % self._fan_in == 0:
-            parts = [self._folder(level, index) for index in range(finished - self._fan_in, finished)]
-            level, finished = level + 1, finished // self._fan_in
+        self._compact(batch_id)
+
+    def _compact(self, batch_id: int) -> None:
+        level, finished, fan_in = 0, batch_id + 1, self._layout.fan_in
+        while finished % fan_in == 0:
+            parts = [self._folder(level, index) for index in range(finished - fan_in, finished)]
+            level, finished = level + 1, finished // fan_in
             self._store(self._merge(self._load(parts)), self._folder(level, finished - 1))
+            self._covered += ((batch_id, self._written.pop(part)) for part in parts if part in self._written)
+        while self._covered and self._covered[0][0] <= batch_id - self._layout.grace_batches:
+            self._covered.popleft()[1].remove()
 
     def changes(self, batch_id: int) -> DataFrame:
         """What a batch wrote. Unlike the batch's input, this stays the same if the batch is repeated."""
@@ -91,9 +121,7 @@ class KeyedTable(ABC):
         folders, _ = self._batch_folders(before)
         if storage.is_complete(self._spark, self._seed_folder()):
             folders.append(self._seed_folder())
-        rows = self._load(folders)
-        if folders and matching is not None:
-            rows = _limit_to(rows, matching)
+        rows = self._load(folders, matching)
         return self._merge(rows) if len(folders) > 1 else rows
 
     def touched(self, batch_id: int, by: Sequence[str] | None = None) -> DataFrame:
@@ -116,7 +144,7 @@ class KeyedTable(ABC):
         levels = [int(name.removeprefix(_LEVEL)) for name in names if name.startswith(_LEVEL)]
         folders, covered = [], 0
         for level in sorted(levels, reverse=True):
-            span = self._fan_in**level
+            span = self._layout.fan_in**level
             while before is None or covered + span <= before:
                 folder = self._folder(level, covered // span)
                 if not storage.is_complete(self._spark, folder):
@@ -125,21 +153,50 @@ class KeyedTable(ABC):
                 covered += span
         return folders, covered
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         if not folders:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(ddl(self._schema)).parquet(*folders)
+        rows = self._spark.read.schema(ddl({**self._schema, _BUCKET: "int"})).parquet(*folders)
+        if matching is not None:
+            wanted = cast_to(matching, {name: self._schema[name] for name in matching.columns})
+            rows = rows.where(self._around(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
+        return rows.select(*self._schema)
+
+    def _around(self, wanted: DataFrame) -> str:
+        """A condition of a bounded number of ranges that holds for all wanted rows. Only literals let Parquet skip."""
+        known = {*wanted.columns, *[_BUCKET] * set(self._layout.lookup).issubset(wanted.columns)}
+        axes = [axis for axis in self._axes if axis in known]
+        if not axes:
+            return "true"
+        placed = wanted.dropna().withColumn(_BUCKET, self._layout.bucket() if _BUCKET in axes else F.lit(0))
+        extents = placed.groupBy(F.floor(F.col(_BUCKET) / (2**32 // _LOOKUP_RANGES))).agg(
+            *(F.array(F.min(axis), F.max(axis)).alias(axis) for axis in axes)
+        )
+        ranges = (
+            " and ".join(f"{axis} >= {extent[axis][0]!r} and {axis} <= {extent[axis][1]!r}" for axis in axes)
+            for extent in extents.collect()
+        )
+        return " or ".join(ranges) or "false"
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        storage.write_once(rows.sortWithinPartitions(*self.keys), folder)
+        if self._layout.lookup:
+            rows = rows.withColumn(_BUCKET, self._layout.bucket())
+        in_order = rows.sortWithinPartitions(*self._axes, *self.keys)
+        if written := storage.write_once(in_order, folder, _SMALL_PAGES if self._layout.lookup else None):
+            self._written[folder] = written
+
+
+class AppendTable(KeyedTable):
+    """Records that are only ever added, each with a ``record_id`` of its own."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, layout: Layout = Layout()) -> None:
+        super().__init__(spark, path, {"record_id": schema["record_id"]}, schema, layout)
 
-def _limit_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    if "day" in wanted.columns:
-        # Only literal days reach the Parquet reader. The calendar bounds their number.
-        days = [day for (day,) in wanted.select("day").distinct().collect()]
-        rows = rows.where(F.col("day").isin(days))
-    return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(rows.columns)
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _prepare(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        return cast_to(changes, self._schema)
 
 
 class CounterTable(KeyedTable):
@@ -152,9 +209,9 @@ class CounterTable(KeyedTable):
         keys: Schema,
         values: Schema = CLICK_COUNT,
         combine: Mapping[str, str] | None = None,
-        fan_in: int = _FAN_IN,
+        layout: Layout = Layout(),
     ) -> None:
-        super().__init__(spark, path, keys, values, fan_in)
+        super().__init__(spark, path, keys, values, layout)
         self._combine = {**dict.fromkeys(values, "sum"), **(combine or {})}
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -179,9 +236,9 @@ class UpsertTable(KeyedTable):
         keys: Schema,
         values: Schema,
         version: Sequence[str] = (),
-        fan_in: int = _FAN_IN,
+        layout: Layout = Layout(),
     ) -> None:
-        super().__init__(spark, path, keys, {**values, "batch_id": "bigint"}, fan_in)
+        super().__init__(spark, path, keys, {**values, "batch_id": "bigint"}, layout)
         self._version = list(version)
 
     def current(self) -> DataFrame:

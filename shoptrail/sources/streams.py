@@ -54,7 +54,7 @@ def source_click_stream(spark: SparkSession, source: Endpoint) -> DataFrame:
     if source.format == KAFKA:
         return kafka_records(reader.load())
     if source.format == TEXT:
-        return text_records(reader.load())
+        return text_records(reader.option("wholetext", True).load())
     return reader.schema(ddl(SCHEMAS[AD_LOG])).load().select(*SCHEMAS[AD_LOG])
 
 
@@ -67,16 +67,19 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def text_records(lines: DataFrame) -> DataFrame:
-    """Lines of text files as ad-log records that arrived when their file was written.
+def text_records(files: DataFrame) -> DataFrame:
+    """The lines of whole text files as ad-log records that arrived when their file was written.
 
-    Text has no offsets, so equal lines within one file share their ``record_id``.
+    A ``record_id`` is the line's number added to a 63-bit hash of the file's path. It so rises within a file,
+    tells equal lines apart, and is the same on a replay. Lines can be numbered only by reading a file whole,
+    so each file must fit in a task's memory.
     """
-    return lines.selectExpr(
-        "xxhash64(_metadata.file_path, value) as record_id",
+    lines = files.selectExpr(
+        "shiftright(xxhash64(_metadata.file_path), 1) as first_id",
         "_metadata.file_modification_time as arrived_at",
-        "value as line",
+        r"posexplode(regexp_extract_all(value, r'(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)')) as (number, line)",
     )
+    return lines.selectExpr("first_id + number as record_id", "arrived_at", "line")
 
 
 def source_action_stream(spark: SparkSession, source: Endpoint) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,7 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 # The scratch folder that `materialize` made for each of its tables; `release` removes no other.
-_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
+_watchers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("watchers", default=())
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,11 +48,46 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as Parquet unless an earlier attempt finished, so that a retry changes nothing."""
-    if not is_complete(rows.sparkSession, path):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite")
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What :func:`write_note` stored at ``path``, if anything."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readUTF()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text without running a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeUTF(text)
+
+
+class OwnPath:
+    """A file or folder that this module has made in this run, and that whoever asked for it may thus remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path = path
+
+    def remove(self) -> None:
+        """Delete it for good."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def write_once(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> OwnPath | None:
+    """Write ``rows`` as Parquet unless an earlier attempt finished, so that a retry changes nothing.
+
+    Returns the folder if this call wrote it.
+    """
+    if is_complete(rows.sparkSession, path):
+        return None
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.options(**(options or {})).parquet(path, mode="overwrite")
+    return OwnPath(rows.sparkSession, path)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -59,8 +96,8 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def append_files(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to a Parquet folder to which other jobs may be adding at the same time.
+def append_files(rows: DataFrame, path: str) -> list[OwnPath]:
+    """Add ``rows`` to a Parquet folder to which other jobs may be adding at the same time; gives the new files.
 
     Spark's own append stages all writers in one subfolder, where they destroy each other's work, and
     leaves an empty file behind when there are no rows. Here each call has a staging folder of its own.
@@ -70,10 +107,12 @@ def append_files(rows: DataFrame, path: str) -> None:
     file_system, own_folder = _locate(spark, staging)
     try:
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(staging)
-        if observation.get["rows"]:
-            for name in list_names(spark, staging):
-                if name.endswith(".parquet"):
-                    _move(spark, f"{staging}/{name}", f"{path}/{name}")
+        if not observation.get["rows"]:
+            return []
+        names = [name for name in list_names(spark, staging) if name.endswith(".parquet")]
+        for name in names:
+            _move(spark, f"{staging}/{name}", f"{path}/{name}")
+        return [OwnPath(spark, f"{path}/{name}") for name in names]
     finally:
         file_system.delete(own_folder, True)
 
@@ -120,7 +159,9 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None =
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.options(**(options or {})).parquet(f"{folder}/rows")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
-    _own_folders[stored] = folder
+    _own_folders[stored] = OwnPath(rows.sparkSession, folder)
+    for tables in _watchers.get():
+        tables.append(stored)
     return stored
 
 
@@ -133,10 +174,19 @@ def materialize_measured(
     return materialize(observed, label, options), observation.get
 
 
+@contextmanager
+def tables_made() -> Iterator[list[DataFrame]]:
+    """A list of the tables that this thread materializes within the block, to be released once they have served."""
+    tables: list[DataFrame] = []
+    token = _watchers.set((*_watchers.get(), tables))
+    try:
+        yield tables
+    finally:
+        _watchers.reset(token)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the scratch space of materialized tables that nothing will read again. Other frames are ignored."""
     for table in tables:
         if folder := _own_folders.pop(table, None):
-            file_system, location = _locate(table.sparkSession, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            folder.remove()

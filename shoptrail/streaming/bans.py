@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+from abc import abstractmethod
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.bans import (
     CHECK_INTERVAL_SECONDS,
@@ -14,14 +17,26 @@ from shoptrail.operators.bans import (
     interval_counts,
     with_listed,
 )
-from shoptrail.operators.clicks import PLACE_COUNTER_KEYS, USER_COUNTER_KEYS
+from shoptrail.operators.clicks import (
+    PLACE_COUNTER_KEYS,
+    USER_COUNTER_KEYS,
+    daily_area_ad_clicks,
+    daily_user_ad_clicks,
+)
 from shoptrail.sinks.blacklist import Blacklist
-from shoptrail.sinks.keyed import CounterTable, text_keys
+from shoptrail.sinks.keyed import CounterTable, Layout, text_keys
 from shoptrail.sources.streams import Endpoint
 from shoptrail.storage import cached
-from shoptrail.streaming.patterns import stream_sliding_window
+from shoptrail.streaming.clock import ArrivalClock
+from shoptrail.streaming.patterns import windowed_counts
 from shoptrail.streaming.rankings import AreaRankings
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.streaming.runner import ClickBatch, ClickJob
+
+logger = logging.getLogger(__name__)
+
+
+class ArrivalOrderError(RuntimeError):
+    """A batch went back in arrival time, and so would have led to a ban before clicks that are counted already."""
 
 
 class ClickBlacklist(ClickJob):
@@ -45,31 +60,31 @@ class ClickBlacklist(ClickJob):
         self.threshold = threshold
         self.max_lateness = max_lateness
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        daily_counts = stream_sliding_window(
-            clicks, "event_time", "1 day", self.handle_batch, keys=["ad_id", "user_id"], max_lateness=self.max_lateness
-        )
-        return {"blacklist": daily_counts}
+    def track(self, clicks: DataFrame) -> DataFrame:
+        return windowed_counts(clicks, "event_time", "1 day", keys=["ad_id", "user_id"], max_lateness=self.max_lateness)
 
-    def handle_batch(self, counters: DataFrame, batch_id: int) -> None:
-        self.blacklist.add(filter_click_threshold(counters, self.threshold))
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.blacklist.add(filter_click_threshold(batch.updates, self.threshold))
 
     def result(self) -> DataFrame:
         """Every member's ``user_id``, and ``newly_listed`` unless they were carried over."""
         return self.blacklist.members().selectExpr("user_id", "not carried_over as newly_listed")
 
 
-class BlacklistCounters(ClickJob):
-    """Keeps readable counters per event day, ad and user, bans at the limit, and stops counting the banned.
+class BanningJob(ClickJob):
+    """A job that bans users at the daily limit, and stores something of the clicks that count until then.
 
     The rule is checked after every five seconds of arrival time, and the interval that reaches the limit
-    still counts in full. Each ban is stored with its interval. So the counters come out the same whether
-    a micro-batch holds a week of intervals or half of one, and also if it is repeated after its bans were
-    stored. Records must be read in the order of their arrival. With ``enforce`` off, offenders are listed
-    but all clicks are counted.
+    still counts in full. Each ban is stored with its interval. So the outcome is the same whether a
+    micro-batch holds a week of intervals or half of one, and also if it is repeated after its bans were
+    stored. The running counts live in Spark's state. With ``enforce`` off, offenders are listed but all
+    clicks are counted.
+
+    Batches should come in the order of arrival. One that goes back in time does no harm unless it could bring
+    a ban forward. Then the job stops before it changes a counter, or just warns if ``strict_order`` is off.
     """
 
-    counter_keys = USER_COUNTER_KEYS
+    click_columns = ("arrived_at", *USER_COUNTER_KEYS)
 
     def __init__(
         self,
@@ -80,38 +95,68 @@ class BlacklistCounters(ClickJob):
         threshold: int = DAILY_CLICK_LIMIT,
         enforce: bool = True,
         check_seconds: int = CHECK_INTERVAL_SECONDS,
+        strict_order: bool = True,
     ) -> None:
         super().__init__(spark, source, folder)
         self.blacklist = blacklist
         self.threshold = threshold
         self.enforce = enforce
         self.check_seconds = check_seconds
-        self.counters = CounterTable(spark, self.path("counters"), text_keys(*self.counter_keys))
-
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        needed = clicks.select("arrived_at", *self.counter_keys)
-        return {"counters": needed.writeStream.foreachBatch(self.handle_batch)}
-
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        with cached(interval_counts(clicks, self.counter_keys, self.check_seconds)) as counts:
-            balances = self.counters.read(counts.select(*USER_COUNTER_KEYS), before=batch_id)
-            self.blacklist.add(first_offences(counts, balances, self.threshold))
-            counted = drop_after_ban(counts, self.blacklist.entries()) if self.enforce else counts
-            self.counters.write(counted, batch_id)
+        self.strict_order = strict_order
+        self._clock = ArrivalClock(spark, self.path("clock"))
+
+    @abstractmethod
+    def store(self, counted: DataFrame, batch: ClickBatch) -> None:
+        """Store a batch, given the ``click_count`` per interval and click columns of the clicks that count."""
+
+    def track(self, clicks: DataFrame) -> DataFrame:
+        return daily_user_ad_clicks(clicks)
+
+    def handle_batch(self, batch: ClickBatch) -> None:
+        at_limit = batch.updates.where(f"click_count >= {int(self.threshold)}")
+        totals = at_limit.selectExpr(*USER_COUNTER_KEYS, "click_count as total")
+        with cached(interval_counts(batch.clicks, self.click_columns[1:], self.check_seconds)) as counts:
+            offending = counts.join(totals, list(USER_COUNTER_KEYS))
+            self._check_order(offending, batch)
+            self.blacklist.add(first_offences(offending, self.threshold))
+            self.store(drop_after_ban(counts, self.blacklist.entries()) if self.enforce else counts, batch)
+
+    def _check_order(self, offending: DataFrame, batch: ClickBatch) -> None:
+        progress = self._clock.advance(batch)
+        if not self.enforce or progress.earliest >= progress.before:
+            return
+        overdue = offending.where(f"unix_seconds(checked_at) <= {progress.before}")
+        if not drop_after_ban(overdue, self.blacklist.entries()).isEmpty():
+            problem = f"batch {batch.id} has clicks of an offender that arrived before those of an earlier batch"
+            if self.strict_order:
+                raise ArrivalOrderError(f"{problem}; replay in order or in one batch, or turn strict_order off")
+            logger.warning("%s, so their ban may come late", problem)
+
+
+class BlacklistCounters(BanningJob):
+    """Keeps readable counters per event day, ad and user, bans at the limit, and stops counting the banned."""
+
+    @cached_property
+    def counters(self) -> CounterTable:
+        """The stored counters."""
+        return CounterTable(self.spark, self.path("counters"), text_keys(*USER_COUNTER_KEYS))
+
+    def store(self, counted: DataFrame, batch: ClickBatch) -> None:
+        self.counters.write(counted, batch.id)
 
     def result(self) -> DataFrame:
         """The ``click_count`` per ``day, ad_id, user_id``, and whether the user is ``listed`` by now."""
         return with_listed(self.counters.read(), self.blacklist.entries())
 
 
-class TopAdsAfterBans(BlacklistCounters):
+class TopAdsAfterBans(BanningJob):
     """Bans, totals and area rankings as one service, so that banned users stop inflating the top ads.
 
-    The counters also carry the place. Totals and rankings derive from what a batch stored in them, so
-    the tables agree after a restart, even if the blacklist has grown meanwhile.
+    The rankings derive from what a batch stored in the totals, so the tables agree after a restart, even if
+    the blacklist has grown meanwhile.
     """
 
-    counter_keys = (*USER_COUNTER_KEYS, "area", "city")
+    click_columns = (*BanningJob.click_columns, "area", "city")
 
     def __init__(
         self,
@@ -121,15 +166,17 @@ class TopAdsAfterBans(BlacklistCounters):
         blacklist: Blacklist,
         threshold: int = DAILY_CLICK_LIMIT,
         n: int = 3,
+        strict_order: bool = True,
     ) -> None:
-        super().__init__(spark, source, folder, blacklist, threshold)
-        self.totals = CounterTable(spark, self.path("totals"), text_keys(*PLACE_COUNTER_KEYS))
+        super().__init__(spark, source, folder, blacklist, threshold, strict_order=strict_order)
+        layout = Layout(["area", "ad_id"])
+        self.totals = CounterTable(spark, self.path("totals"), text_keys(*PLACE_COUNTER_KEYS), layout=layout)
         self.rankings = AreaRankings(spark, self.path("rankings"), n)
 
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        super().handle_batch(clicks, batch_id)
-        self.totals.write(self.counters.changes(batch_id), batch_id)
-        self.rankings.refresh(self.totals, batch_id)
+    def store(self, counted: DataFrame, batch: ClickBatch) -> None:
+        self.totals.write(counted, batch.id)
+        with cached(daily_area_ad_clicks(self.totals.touched(batch.id, ["day", "area", "ad_id"]))) as changed:
+            self.rankings.refresh(changed, batch.id)
 
     def result(self) -> DataFrame:
         """Per ``day`` and ``area``, each leading ``ad_id`` with its ``rank_no`` and ``click_count``."""

@@ -3,51 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import DAY
-from shoptrail.operators.clicks import USER_COUNTER_KEYS
-from shoptrail.operators.sequence import gap_cells, runs_from_cells
-from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
+from shoptrail.functions.times import HOUR
+from shoptrail.operators.sequence import gap_cells, runs_from_cells, slice_number
+from shoptrail.sinks.keyed import CounterTable, Layout, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.streaming.runner import ClickBatch, ClickJob
 
-_DAY_MS = DAY * 1000
+_HOUR_MS = HOUR * 1000
+_OWNER = {"hour": "bigint", **text_keys("ad_id", "user_id")}
 
 
 class ClickBursts(ClickJob):
     """Keeps the bursts of at least ``min_clicks`` clicks without a pause of more than ``gap_seconds``.
 
     Spark's session windows need a watermark, and drop what comes later. Here a click is never too late:
-    clicks are kept as mergeable summaries, from which each batch derives anew the runs of the days, ads and
-    users that it touched. Runs are stored by day, so a batch reads no other days. The few that go on past
-    midnight are joined when the result is read.
+    clicks are kept as mergeable summaries, from which each batch derives anew the runs of the hours, ads and
+    users that it touched. Runs are stored by hour, so a batch reads no other hours. The few that go on past
+    the end of an hour are joined when the result is read.
     """
 
+    click_columns = ("event_time", "ad_id", "user_id")
+
     def __init__(
         self, spark: SparkSession, source: Endpoint, folder: str, gap_seconds: int = 30, min_clicks: int = 10
     ) -> None:
         super().__init__(spark, source, folder)
         self.gap_ms = gap_seconds * 1000
         self.min_clicks = min_clicks
-        owner = text_keys(*USER_COUNTER_KEYS)
         start, extent = {"first_time": "bigint"}, {"last_time": "bigint", "row_count": "bigint"}
-        bounds = {"first_time": "min", "last_time": "max"}
-        self.cells = CounterTable(spark, self.path("cells"), owner | {"cell": "bigint"}, start | extent, bounds)
-        self.runs = UpsertTable(spark, self.path("runs"), owner | start, extent)
-
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = clicks.selectExpr(*USER_COUNTER_KEYS, "unix_millis(event_time) as millis")
-        return {"runs": timed.writeStream.foreachBatch(self.handle_batch)}
+        bounds, layout = {"first_time": "min", "last_time": "max"}, Layout(["ad_id", "user_id"], "hour")
+        cell = _OWNER | {"cell": "bigint"}
+        self.cells = CounterTable(spark, self.path("cells"), cell, start | extent, bounds, layout)
+        self.runs = UpsertTable(spark, self.path("runs"), _OWNER | start, extent, layout=layout)
 
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        self.cells.write(gap_cells(clicks, USER_COUNTER_KEYS, "millis", self.gap_ms), batch_id)
-        near_midnight = f"least(first_time % {_DAY_MS}, {_DAY_MS} - last_time % {_DAY_MS}) <= {self.gap_ms}"
-        runs = runs_from_cells(self.cells.touched(batch_id, USER_COUNTER_KEYS), USER_COUNTER_KEYS, self.gap_ms)
-        runs = runs.where(f"row_count >= {self.min_clicks} or {near_midnight}")
+    def handle_batch(self, batch: ClickBatch) -> None:
+        owner = list(_OWNER)
+        timed = batch.clicks.selectExpr("*", "unix_millis(event_time) as millis")
+        timed = timed.withColumn("hour", slice_number("millis", _HOUR_MS))
+        self.cells.write(gap_cells(timed, owner, "millis", self.gap_ms), batch.id)
+        may_go_on = f"least(first_time % {_HOUR_MS}, {_HOUR_MS} - last_time % {_HOUR_MS}) <= {self.gap_ms}"
+        runs = runs_from_cells(self.cells.touched(batch.id, owner), owner, self.gap_ms)
+        runs = runs.where(f"row_count >= {self.min_clicks} or {may_go_on}")
         # A stored run whose start has moved, or that was joined to an earlier one, is overwritten with nulls.
-        stored = self.runs.read(self.cells.changes(batch_id).select(*USER_COUNTER_KEYS), before=batch_id)
-        self.runs.write(runs.join(stored.select(*self.runs.keys), self.runs.keys, "full"), batch_id)
+        stored = self.runs.read(self.cells.changes(batch.id).select(*owner), before=batch.id)
+        self.runs.write(runs.join(stored.select(*self.runs.keys), self.runs.keys, "full"), batch.id)
 
     def result(self) -> DataFrame:
         """One row per burst, ended or not: ``user_id, ad_id, started_at, ended_at, click_count``."""

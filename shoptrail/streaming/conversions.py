@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import MINUTE, utc_date, utc_day
+from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.operators.actions import is_order, timed_actions
-from shoptrail.operators.sequence import asof_join
-from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
+from shoptrail.operators.sequence import asof_join, slice_number
+from shoptrail.sinks.keyed import CounterTable, Layout, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint, source_action_stream
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.storage import cached
+from shoptrail.streaming.runner import ClickBatch, ClickJob
 
-_USER_DAY = ("day", "user_id")
+_HOUR_MS = HOUR * 1000
 
 
 class ClickConversions(ClickJob):
@@ -24,6 +24,8 @@ class ClickConversions(ClickJob):
     batch counts anew for the clicks that it can have affected, in one sorted pass.
     """
 
+    click_columns = ("record_id", "event_time", "user_id", "ad_id")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -35,38 +37,36 @@ class ClickConversions(ClickJob):
         super().__init__(spark, source, folder)
         self.action_source = action_source
         self.within_ms = within_seconds * 1000
-        moment = {**text_keys(*_USER_DAY), "millis": "bigint"}
-        self.orders = CounterTable(spark, self.path("orders"), moment, {"order_count": "bigint"})
-        self.clicks = UpsertTable(spark, self.path("clicks"), {**moment, "record_id": "bigint"}, text_keys("ad_id"))
+        moment, layout = {"hour": "bigint", "user_id": "string", "millis": "bigint"}, Layout(["user_id"], "hour")
+        click = {**moment, "record_id": "bigint"}
+        self.orders = CounterTable(spark, self.path("orders"), moment, {"order_count": "bigint"}, layout=layout)
+        self.clicks = UpsertTable(spark, self.path("clicks"), click, text_keys("ad_id"), layout=layout)
         conversion = {"clicked_at": "timestamp", "order_count": "bigint", "first_order_at": "timestamp"}
         self.conversions = UpsertTable(
             spark, self.path("conversions"), {"record_id": "bigint"}, {**text_keys("user_id", "ad_id"), **conversion}
         )
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
+    def track(self, clicks: DataFrame) -> DataFrame:
         actions = source_action_stream(self.spark, self.action_source)
-        orders = timed_actions(actions.where(is_order())).selectExpr(
+        return timed_actions(actions.where(is_order())).selectExpr(
             "string(user_id) as user_id", "second * 1000 as millis", "1 as order_count"
         )
-        events = (
-            clicks.selectExpr("user_id", "unix_millis(event_time) as millis", "record_id", "ad_id")
-            .unionByName(orders, allowMissingColumns=True)
-            .withColumn("day", utc_day(F.timestamp_millis("millis")))
-        )
-        return {"conversions": events.writeStream.foreachBatch(self.handle_batch)}
 
-    def handle_batch(self, events: DataFrame, batch_id: int) -> None:
-        self.orders.write(events.where("order_count is not null"), batch_id)
-        self.clicks.write(events.where("order_count is null"), batch_id)
-        self.conversions.write(self._changed_conversions(batch_id), batch_id)
-
-    def _changed_conversions(self, batch_id: int) -> DataFrame:
+    def handle_batch(self, batch: ClickBatch) -> None:
         """Match a batch's clicks, and the earlier clicks that its orders may follow, with all orders so far."""
-        before_new_orders = _user_days(self.orders.changes(batch_id), -self.within_ms, 0)
-        affected = self.clicks.changes(batch_id).union(self.clicks.read(before_new_orders, before=batch_id))
-        orders = self.orders.read(_user_days(affected, 0, self.within_ms), before=batch_id + 1).drop("day")
-        clicks = affected.join(_user_days(orders, -self.within_ms, 0), list(_USER_DAY), "left_semi")
+        hour = slice_number("millis", _HOUR_MS)
+        new_clicks = batch.clicks.withColumn("millis", F.unix_millis("event_time"))
+        self.orders.write(batch.updates.withColumn("hour", hour), batch.id)
+        self.clicks.write(new_clicks.withColumn("hour", hour), batch.id)
+
+        before_new_orders = _user_hours(self.orders.changes(batch.id), -self.within_ms, 0)
+        affected = self.clicks.changes(batch.id).union(self.clicks.read(before_new_orders, before=batch.id))
+        with cached(affected):
+            orders = self.orders.read(_user_hours(affected, 0, self.within_ms), before=batch.id + 1).drop("hour")
+            self.conversions.write(self._matches(affected, orders), batch.id)
 
+    def _matches(self, affected: DataFrame, orders: DataFrame) -> DataFrame:
+        clicks = affected.join(_user_hours(orders, -self.within_ms, 0), ["hour", "user_id"], "left_semi")
         moment = ["user_id", "millis"]
         followed = asof_join(
             clicks.select(*moment).distinct(),
@@ -86,7 +86,7 @@ class ClickConversions(ClickJob):
         return self.conversions.current()
 
 
-def _user_days(events: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
-    """Each event's user with every day that overlaps the given offsets from its time."""
-    first, last = (utc_date(F.expr(f"timestamp_millis(millis + {offset})")) for offset in (from_ms, to_ms))
-    return events.select(F.explode(F.sequence(first, last).cast("array<string>")).alias("day"), "user_id").distinct()
+def _user_hours(events: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+    """Each event's user with every hour that overlaps the given offsets from its time."""
+    first, last = (slice_number(f"(millis + {offset})", _HOUR_MS) for offset in (from_ms, to_ms))
+    return events.select(F.explode(F.sequence(first, last)).alias("hour"), "user_id").distinct()

@@ -6,31 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail import storage
 from shoptrail.functions.times import floor_time
 from shoptrail.operators.bans import CHECK_INTERVAL_SECONDS
-from shoptrail.operators.clicks import TEXT_FIELDS, line_event_millis
+from shoptrail.operators.clicks import TEXT_FIELDS, line_event_millis, sorted_out_records
+from shoptrail.schemas import Schema, ddl, empty_frame
 from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint, source_click_stream
-from shoptrail.streaming.runner import ClickJob, StreamJob
+from shoptrail.streaming.runner import REJECT_SCHEMA, ClickBatch, ClickJob, StreamJob
 
 _RECORD = {"record_id": "bigint", "arrived_at": "timestamp", "event_time": "timestamp"}
 CLICK_SCHEMA = {**_RECORD, **text_keys("day", *TEXT_FIELDS)}
 
 
-class ClickIngest(ClickJob):
-    """Stores every click, typed, in a table partitioned by event day."""
+class ClickIngest(StreamJob):
+    """Stores every click, typed and partitioned by event day, and every other record in a quarantine.
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"clicks": self._append_to("clicks", clicks).partitionBy("day")}
+    The two are partitions of one Parquet sink, whose commit log makes each record appear exactly once.
+    """
+
+    def writer(self) -> DataStreamWriter:
+        records = sorted_out_records(source_click_stream(self.spark, self.source)).withColumns(
+            {"kind": F.expr("if(reason is null, 'clicks', 'quarantine')"), "day": F.expr("nvl2(reason, null, day)")}
+        )
+        return records.writeStream.format("parquet").option("path", self.path("records")).partitionBy("kind", "day")
 
     def result(self) -> DataFrame:
         """The stored clicks, each with its record's id and arrival time."""
-        return self._appended("clicks", CLICK_SCHEMA)
+        return self._stored("clicks", CLICK_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """The records set aside so far, each with its ``reason``."""
+        return self._stored("quarantine", REJECT_SCHEMA)
+
+    def _stored(self, kind: str, schema: Schema) -> DataFrame:
+        if not storage.exists(self.spark, self.path("records")):
+            return empty_frame(self.spark, schema)
+        records = self.spark.read.schema(ddl(schema | text_keys("kind", "day"))).parquet(self.path("records"))
+        return records.where(F.col("kind") == kind).select(*schema)
 
 
 class LatestClicks(ClickJob):
     """Keeps each user's most recently received click, in whatever order the records are read."""
 
+    click_columns = (*_RECORD, *TEXT_FIELDS)
+
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str) -> None:
         super().__init__(spark, source, folder)
         click = {**_RECORD, **text_keys("area", "city", "ad_id")}
@@ -38,8 +58,8 @@ class LatestClicks(ClickJob):
             spark, self.path("latest_clicks"), text_keys("user_id"), click, version=["arrived_at", "record_id"]
         )
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"latest_clicks": clicks.writeStream.foreachBatch(self.latest.write)}
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.latest.write(batch.clicks, batch.id)
 
     def result(self) -> DataFrame:
         """Per ``user_id``, the record, times, place and ad of their last click."""
@@ -69,9 +89,8 @@ class FeedHealth(StreamJob):
             combine={"max_delay_ms": "max"},
         )
 
-    def outputs(self) -> dict[str, DataStreamWriter]:
-        records = source_click_stream(self.spark, self.source)
-        return {"feed_health": records.writeStream.foreachBatch(self.handle_batch)}
+    def writer(self) -> DataStreamWriter:
+        return source_click_stream(self.spark, self.source).writeStream.foreachBatch(self.handle_batch)
 
     def handle_batch(self, records: DataFrame, batch_id: int) -> None:
         figures = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import HOUR, utc_day
+from shoptrail.functions.times import HOUR
 from shoptrail.operators.sequence import slice_number
 from shoptrail.operators.sessions import (
     NEXT_STOP,
@@ -22,7 +22,7 @@ from shoptrail.operators.sessions import (
     with_session_neighbours,
 )
 from shoptrail.plans.navigation import PURCHASE_FLOW
-from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
+from shoptrail.sinks.keyed import CounterTable, Layout, UpsertTable
 from shoptrail.sources.streams import Endpoint, source_action_stream
 from shoptrail.streaming.runner import StreamJob
 
@@ -44,27 +44,28 @@ class PageConversion(StreamJob):
     ) -> None:
         super().__init__(spark, source, folder)
         self.flow = list(flow)
-        stop_keys = {**text_keys("day", "session_id"), **dict.fromkeys(("hour", *SESSION_ORDER), "bigint")}
-        self.stops = CounterTable(spark, self.path("stops"), stop_keys, {"repeats": "bigint"})
+        stop_keys = {"session_id": "string", **dict.fromkeys(("hour", *SESSION_ORDER), "bigint")}
+        by_hour = Layout(["session_id"], "hour")
+        self.stops = CounterTable(spark, self.path("stops"), stop_keys, {"repeats": "bigint"}, layout=by_hour)
         self.hours = CounterTable(
             spark,
             self.path("hours"),
             {"session_id": "string", "hour": "bigint"},
             {"first_stop": _STOP, "last_stop": _STOP},
             combine={"first_stop": "min", "last_stop": "max"},
+            layout=Layout(["session_id"]),
         )
         self.hops = CounterTable(spark, self.path("hops"), _HOP, {"hop_count": "bigint"})
         self.views = CounterTable(spark, self.path("views"), {"page_id": "bigint"}, {"view_count": "bigint"})
         figures = {"hop_count": "bigint", "view_count": "bigint", "conversion_rate": "double"}
         self.rates = UpsertTable(spark, self.path("rates"), _HOP, figures)
 
-    def outputs(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> DataStreamWriter:
         actions = source_action_stream(self.spark, self.source).select("session_id", "action_time", "page_id")
-        return {"rates": actions.writeStream.foreachBatch(self.handle_batch)}
+        return actions.writeStream.foreachBatch(self.handle_batch)
 
     def handle_batch(self, actions: DataFrame, batch_id: int) -> None:
-        placement = {"day": utc_day(F.timestamp_seconds("second")), "hour": slice_number("second", HOUR)}
-        self.stops.write(session_stops(actions).withColumns(placement), batch_id)
+        self.stops.write(session_stops(actions).withColumn("hour", slice_number("second", HOUR)), batch_id)
         added = self.stops.changes(batch_id)
         stop = F.struct(*SESSION_ORDER)
         self.hours.write(added.withColumns({"first_stop": stop, "last_stop": stop}), batch_id)
@@ -74,7 +75,7 @@ class PageConversion(StreamJob):
 
     def _hop_changes(self, added: DataFrame, batch_id: int) -> DataFrame:
         columns = ["session_id", *SESSION_ORDER, "repeats"]
-        touched = added.select("day", "session_id", "hour")
+        touched = added.select("session_id", "hour")
         other_hours = (
             self.hours.read(touched.select("session_id"), before=batch_id)
             .join(touched.distinct(), ["session_id", "hour"], "left_anti")

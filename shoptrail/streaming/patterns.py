@@ -32,15 +32,14 @@ def stream_running_count(
     return count_clicks(clicks, *keys).writeStream.outputMode("update").foreachBatch(handle)
 
 
-def stream_sliding_window(
+def windowed_counts(
     clicks: DataFrame,
     time: str,
     length: str,
-    handle: BatchHandler,
     slide: str | None = None,
     keys: Sequence[str] = (),
     max_lateness: str | None = None,
-) -> DataStreamWriter:
+) -> DataFrame:
     """A running count per ``window`` of the column ``time`` and per key. Without ``slide`` windows tumble.
 
     By default no click is too late and no window is forgotten. ``max_lateness``, such as ``"2 days"``,
@@ -48,7 +47,15 @@ def stream_sliding_window(
     """
     if max_lateness:
         clicks = clicks.withWatermark(time, max_lateness)
-    return stream_running_count(clicks, [F.window(time, length, slide), *keys], handle)
+    return count_clicks(clicks, F.window(time, length, slide), *keys)
+
+
+def stream_sliding_window(
+    clicks: DataFrame, time: str, length: str, handle: BatchHandler, slide: str, max_lateness: str | None = None
+) -> DataStreamWriter:
+    """Keep :func:`windowed_counts` in Spark's state, and hand on the windows that each batch changed."""
+    counts = windowed_counts(clicks, time, length, slide, max_lateness=max_lateness)
+    return counts.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def stream_dynamic_filter(clicks: DataFrame, blacklist: Blacklist, handle: BatchHandler) -> DataStreamWriter:

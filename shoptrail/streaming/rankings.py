@@ -11,9 +11,9 @@ from shoptrail.operators.clicks import count_clicks
 from shoptrail.operators.ranking import collect_ranking
 from shoptrail.plans.ads import top_ads_per_area
 from shoptrail.plans.categories import STAGE_COUNTS, category_action_counts, rank_categories
-from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
+from shoptrail.sinks.keyed import UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint, source_action_stream
-from shoptrail.streaming.runner import ClickJob, StreamJob
+from shoptrail.streaming.runner import ClickBatch, ClickJob, StreamJob
 
 _BOARD = ("day", "area")
 
@@ -29,9 +29,14 @@ class AreaRankings:
         values = {"ranking": "array<struct<rank_no:int,ad_id:string,click_count:bigint>>", "top_ads_json": "string"}
         self.table = UpsertTable(spark, path, text_keys(*_BOARD), values)
 
-    def refresh(self, totals: CounterTable, batch_id: int) -> None:
-        """Rank anew, from all of their ads, the days and areas whose totals a batch has changed."""
-        leaders = top_ads_per_area(totals.touched(batch_id, _BOARD), self.n)
+    def refresh(self, changed: DataFrame, batch_id: int) -> None:
+        """Rank anew where a batch has raised totals, given each such ``click_count`` per ``day, area, ad_id``.
+
+        Totals only rise, so the new leaders are among the old ones and the ads that have changed.
+        """
+        earlier = self.table.read(changed.select(*_BOARD), before=batch_id).select(*_BOARD, F.inline("ranking"))
+        contenders = changed.unionByName(earlier, allowMissingColumns=True).groupBy(*_BOARD, "ad_id")
+        leaders = top_ads_per_area(contenders.agg(F.expr("max(click_count) as click_count")), self.n)
         rankings = collect_ranking(leaders, _BOARD, ["ad_id", "click_count"])
         as_json = pairs_to_json("ranking", "ad_id", "click_count")
         self.table.write(rankings.withColumn("top_ads_json", as_json), batch_id)
@@ -47,19 +52,20 @@ class AreaRankings:
 
 
 class TopAdsPerArea(ClickJob):
-    """Keeps each area's ``n`` most-clicked ads of each event day as a JSON ranking."""
+    """Keeps each area's ``n`` most-clicked ads of each event day as a JSON ranking.
+
+    The totals of all ads live in Spark's state.
+    """
 
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str, n: int = 3) -> None:
         super().__init__(spark, source, folder)
-        self.totals = CounterTable(spark, self.path("totals"), text_keys(*_BOARD, "ad_id"))
         self.rankings = AreaRankings(spark, self.path("rankings"), n)
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"rankings": clicks.select(*self.totals.keys).writeStream.foreachBatch(self.handle_batch)}
+    def track(self, clicks: DataFrame) -> DataFrame:
+        return count_clicks(clicks, *_BOARD, "ad_id")
 
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        self.totals.write(count_clicks(clicks, *self.totals.keys), batch_id)
-        self.rankings.refresh(self.totals, batch_id)
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.rankings.refresh(batch.updates, batch.id)
 
     def result(self) -> DataFrame:
         """Per ``day`` and ``area``, ``top_ads_json`` such as ``[{"12":41},{"5":30}]``."""
@@ -78,9 +84,9 @@ class TopCategories(StreamJob):
         values = {"category_id": "string", **dict.fromkeys(STAGE_COUNTS, "bigint")}
         self.ranking = UpsertTable(spark, self.path("ranking"), {"rank_no": "int"}, values)
 
-    def outputs(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> DataStreamWriter:
         counts = category_action_counts(source_action_stream(self.spark, self.source))
-        return {"ranking": counts.writeStream.outputMode("complete").foreachBatch(self.handle_batch)}
+        return counts.writeStream.outputMode("complete").foreachBatch(self.handle_batch)
 
     def handle_batch(self, counts: DataFrame, batch_id: int) -> None:
         self.ranking.write(rank_categories(counts, self.n), batch_id)

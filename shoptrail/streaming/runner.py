@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import storage
-from shoptrail.operators.clicks import parse_ad_clicks, rejected_records
-from shoptrail.schemas import AD_LOG, SCHEMAS, Schema, ddl, empty_frame
+from shoptrail.operators.clicks import parse_ad_clicks, sorted_out_records
+from shoptrail.schemas import AD_LOG, SCHEMAS
 from shoptrail.session import default_settings
+from shoptrail.sinks.keyed import AppendTable
 from shoptrail.sources.streams import Endpoint, source_click_stream
 
 BATCH_INTERVAL = "5 seconds"
+REJECT_SCHEMA = {**SCHEMAS[AD_LOG], "reason": "string"}
 
 # Nothing is ever too late, so state can outgrow the heap. These apply unless the session sets its own.
 _STATE_DEFAULTS = {
@@ -24,7 +27,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_POLL_SECONDS = 1
 
 
 def stream_run(
@@ -36,19 +38,16 @@ def stream_run(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to end. If one fails, stop the others and raise its error."""
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a query to end and raise its error, if any. An interrupted wait stops the query."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoints and tables together in one ``folder``.
+    """One streaming query that keeps its checkpoint and tables together in one ``folder``.
 
     A job started on the folder of an earlier run resumes there, and neither loses nor repeats a record.
     What is stored depends on the job's settings, so other settings need another folder.
@@ -60,8 +59,8 @@ class StreamJob(ABC):
         self.folder = str(folder)
 
     @abstractmethod
-    def outputs(self) -> dict[str, DataStreamWriter]:
-        """The job's streams, ready to start, under the names of their checkpoints."""
+    def writer(self) -> DataStreamWriter:
+        """The job's stream, ready to start."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -70,53 +69,71 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Load what the tables hold before the first batch. This runs at every start, so it must be repeatable."""
 
-    def start(self, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
         """Start the job in the background."""
         self.prepare()
-        queries: list[StreamingQuery] = []
-        try:
-            for name, writer in self.outputs().items():
-                queries.append(stream_run(self.spark, writer, self.path(f"checkpoints/{name}"), interval))
-        except BaseException:
-            for query in queries:
-                query.stop()
-            raise
-        return queries
+        return stream_run(self.spark, self.writer(), self.path("checkpoint"), interval)
 
     def catch_up(self) -> DataFrame:
         """Handle everything that the source holds now, stop, and return the :meth:`result`."""
-        await_all(self.start(interval=None))
+        await_end(self.start(interval=None))
         return self.result()
 
     def path(self, name: str) -> str:
         """Where one of the job's tables lies."""
         return f"{self.folder}/{name}"
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """A stream into a Parquet table, whose commit log makes every row appear exactly once."""
-        return rows.writeStream.format("parquet").option("path", self.path(name))
 
-    def _appended(self, name: str, schema: Schema) -> DataFrame:
-        if not storage.exists(self.spark, self.path(name)):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(name)).select(*schema)
+@dataclass(frozen=True)
+class ClickBatch:
+    """A micro-batch: all its ``records``, those that are ``clicks``, and the ``updates`` that the job tracks."""
+
+    id: int
+    records: DataFrame
+    clicks: DataFrame
+    updates: DataFrame | None
 
 
 class ClickJob(StreamJob):
     """A job on the ad log. Records that are no clicks go to a quarantine and never stop it.
 
-    The quarantine is a stream of its own on the same source, which leaves the job free to hold state.
+    Clicks and quarantine share one checkpoint, so every record reaches exactly one of them. A batch is read
+    once, and once more if the job has state. Clicks have only the ``click_columns`` that the job names.
     """
 
+    click_columns: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, source: Endpoint, folder: str) -> None:
+        super().__init__(spark, source, folder)
+        self._rejects = AppendTable(spark, self.path("quarantine"), REJECT_SCHEMA)
+
+    def track(self, clicks: DataFrame) -> DataFrame | None:
+        """The stream of the job's ``updates``, if any: an aggregation held in Spark's state, or a second source."""
+        return None
+
     @abstractmethod
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        """What the job does with the stream of parsed clicks."""
+    def handle_batch(self, batch: ClickBatch) -> None:
+        """Apply a batch to the job's tables. The last batch before a stop may come again."""
 
-    def outputs(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> DataStreamWriter:
         records = source_click_stream(self.spark, self.source)
-        rejects = self._append_to("quarantine", rejected_records(records))
-        return {**self.click_outputs(parse_ad_clicks(records)), "quarantine": rejects}
+        reject = f"if(reason is null, null, struct({', '.join(REJECT_SCHEMA)})) as reject"
+        stream = sorted_out_records(records).selectExpr(*self.click_columns, reject)
+        if not self.click_columns:
+            stream = stream.where("reject is not null")
+        if (tracked := self.track(parse_ad_clicks(records))) is not None:
+            stream = stream.unionByName(tracked.selectExpr("struct(*) as tracked"), allowMissingColumns=True)
+        return stream.writeStream.outputMode("update").foreachBatch(self._dispatch)
+
+    def _dispatch(self, rows: DataFrame, batch_id: int) -> None:
+        records, updates = rows, None
+        if "tracked" in rows.columns:
+            records, updates = rows.where("tracked is null"), rows.where("tracked is not null").select("tracked.*")
+        with storage.cached(rows):
+            self._rejects.write(records.where("reject is not null").select("reject.*"), batch_id)
+            clicks = records.where("reject is null").select(*self.click_columns)
+            self.handle_batch(ClickBatch(batch_id, records, clicks, updates))
 
     def quarantine(self) -> DataFrame:
         """The records set aside so far, each with its ``reason``."""
-        return self._appended("quarantine", {**SCHEMAS[AD_LOG], "reason": "string"})
+        return self._rejects.read()

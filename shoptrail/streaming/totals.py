@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, utc_day
@@ -15,22 +14,24 @@ from shoptrail.operators.clicks import PLACE_COUNTER_KEYS, TEXT_FIELDS, count_cl
 from shoptrail.plans.counters import PLACE_STORE, store_balances
 from shoptrail.plans.sketches import audience_sketch
 from shoptrail.sinks.blacklist import Blacklist
-from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, UpsertTable, text_keys
+from shoptrail.sinks.keyed import CLICK_COUNT, AppendTable, CounterTable, Layout, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint
+from shoptrail.storage import scratch_folder
 from shoptrail.streaming.ingest import CLICK_SCHEMA
-from shoptrail.streaming.patterns import stream_batch_count
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.streaming.runner import ClickBatch, ClickJob
 
 
 class AdClickTotals(ClickJob):
     """Adds each batch's clicks to totals per event day, area, city and ad, however late they are."""
 
+    click_columns = PLACE_COUNTER_KEYS
+
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str) -> None:
         super().__init__(spark, source, folder)
         self.totals = CounterTable(spark, self.path("totals"), text_keys(*PLACE_COUNTER_KEYS))
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": stream_batch_count(clicks, self.totals)}
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.totals.write(count_clicks(batch.clicks, *self.totals.keys), batch.id)
 
     def result(self) -> DataFrame:
         """The ``click_count`` per ``day, area, city, ad_id``."""
@@ -40,6 +41,8 @@ class AdClickTotals(ClickJob):
 class MergedCounters(ClickJob):
     """Takes over a key-value store's place counters, under their text keys, and goes on incrementing them."""
 
+    click_columns = PLACE_COUNTER_KEYS
+
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str, carryover: DataFrame) -> None:
         super().__init__(spark, source, folder)
         self.carryover = carryover
@@ -50,11 +53,11 @@ class MergedCounters(ClickJob):
         balances = store_balances(self.carryover, PLACE_STORE)
         self.counters.seed(balances.selectExpr("counter_key", "balance as opening_balance", "0 as added_clicks"))
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        increments = clicks.select(composite_key(PLACE_COUNTER_KEYS).alias("counter_key")).selectExpr(
+    def handle_batch(self, batch: ClickBatch) -> None:
+        increments = batch.clicks.select(composite_key(PLACE_COUNTER_KEYS).alias("counter_key")).selectExpr(
             "counter_key", "0 as opening_balance", "1 as added_clicks"
         )
-        return {"counters": increments.writeStream.foreachBatch(self.counters.write)}
+        self.counters.write(increments, batch.id)
 
     def result(self) -> DataFrame:
         """Per ``counter_key``, touched or not: ``opening_balance``, ``added_clicks`` and their sum, ``balance``."""
@@ -68,23 +71,23 @@ class TotalsWithCutoff(ClickJob):
     decides the same way, which a watermark would not.
     """
 
+    click_columns = tuple(CLICK_SCHEMA)
     _KEYS = ("day", "area", "ad_id")
 
     def __init__(self, spark: SparkSession, source: Endpoint, folder: str, grace_seconds: int = 10 * MINUTE) -> None:
         super().__init__(spark, source, folder)
         self.grace_seconds = grace_seconds
         self.totals = CounterTable(spark, self.path("totals"), text_keys(*self._KEYS))
+        self._late = AppendTable(spark, self.path("late_clicks"), CLICK_SCHEMA)
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
+    def handle_batch(self, batch: ClickBatch) -> None:
         on_time = F.col("arrived_at") < add_seconds(floor_time("event_time", DAY), DAY + self.grace_seconds)
-        return {
-            "totals": stream_batch_count(clicks.where(on_time), self.totals),
-            "late_clicks": self._append_to("late_clicks", clicks.where(~on_time)),
-        }
+        self.totals.write(count_clicks(batch.clicks.where(on_time), *self._KEYS), batch.id)
+        self._late.write(batch.clicks.where(~on_time), batch.id)
 
     def late_clicks(self) -> DataFrame:
         """The clicks that arrived after their day had closed."""
-        return self._appended("late_clicks", CLICK_SCHEMA)
+        return self._late.read()
 
     def result(self) -> DataFrame:
         """The ``on_time_clicks`` and ``late_clicks`` per ``day, area, ad_id``."""
@@ -118,11 +121,13 @@ class DistinctClickTotals(ClickJob):
         super().__init__(spark, source, folder)
         self.totals = CounterTable(spark, self.path("totals"), text_keys("day", "ad_id"))
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        increments = first_sightings(clicks, ["event_time", *TEXT_FIELDS]).select(
+    def track(self, clicks: DataFrame) -> DataFrame:
+        return first_sightings(clicks, ["event_time", *TEXT_FIELDS]).select(
             utc_day("event_time").alias("day"), "ad_id", F.expr("1 as click_count")
         )
-        return {"totals": increments.writeStream.outputMode("update").foreachBatch(self.totals.write)}
+
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.totals.write(batch.updates, batch.id)
 
     def result(self) -> DataFrame:
         """The ``click_count`` per ``day, ad_id``."""
@@ -133,24 +138,29 @@ class AdAudience(ClickJob):
     """Keeps each ad's clicks by the gender and occupation of the account, leaving out blacklisted users.
 
     The blacklist is read anew in every batch. A join in the stream itself would keep the list of files
-    with which it started, and miss later bans.
+    with which it started, and miss later bans. The accounts are copied at each start into a table in which a
+    batch can look up just its own users.
     """
 
+    click_columns = ("user_id", "ad_id")
+
     def __init__(
         self, spark: SparkSession, source: Endpoint, folder: str, users: DataFrame, blacklist: Blacklist
     ) -> None:
         super().__init__(spark, source, folder)
-        self.accounts = users.selectExpr("string(user_id) as user_id", "gender", "professional")
+        self.users = users
         self.blacklist = blacklist
         self.totals = CounterTable(spark, self.path("totals"), text_keys("ad_id", "gender", "professional"))
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": clicks.select("user_id", "ad_id").writeStream.foreachBatch(self.handle_batch)}
+    def prepare(self) -> None:
+        place, traits = scratch_folder(self.spark, "accounts"), text_keys("gender", "professional")
+        self._accounts = UpsertTable(self.spark, place, text_keys("user_id"), traits, layout=Layout(["user_id"]))
+        self._accounts.seed(self.users)
 
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        allowed = anti_join_blacklist(count_clicks(clicks, "user_id", "ad_id"), self.blacklist.entries())
-        described = allowed.join(self.accounts, "user_id", "left").fillna("unknown", ["gender", "professional"])
-        self.totals.write(described, batch_id)
+    def handle_batch(self, batch: ClickBatch) -> None:
+        allowed = anti_join_blacklist(count_clicks(batch.clicks, "user_id", "ad_id"), self.blacklist.entries())
+        described = allowed.join(self._accounts.read(batch.clicks.select("user_id")), "user_id", "left")
+        self.totals.write(described.fillna("unknown", ["gender", "professional"]), batch.id)
 
     def result(self) -> DataFrame:
         """The ``click_count`` per ``ad_id, gender, professional``; a missing value or account is ``unknown``."""
@@ -165,11 +175,13 @@ class AreaReach(ClickJob):
         keys = {"hour_start": "timestamp", "area": "string"}
         self.reach = UpsertTable(spark, self.path("reach"), keys, {**CLICK_COUNT, "approx_users": "bigint"})
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        reach = clicks.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "area").agg(
+    def track(self, clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "area").agg(
             F.expr("count(*) as click_count"), F.hll_sketch_estimate(audience_sketch()).alias("approx_users")
         )
-        return {"reach": reach.writeStream.outputMode("update").foreachBatch(self.reach.write)}
+
+    def handle_batch(self, batch: ClickBatch) -> None:
+        self.reach.write(batch.updates, batch.id)
 
     def result(self) -> DataFrame:
         """The exact ``click_count`` and the ``approx_users`` per ``hour_start, area``."""

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import add_seconds, floor_time, utc_day
+from shoptrail.functions.times import add_seconds, floor_time, format_epoch_millis, utc_day
 from shoptrail.operators.clicks import count_clicks, sum_clicks
-from shoptrail.sinks.console import sink_console
+from shoptrail.schemas import Schema
+from shoptrail.sinks.console import print_report
 from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, UpsertTable
 from shoptrail.sources.streams import Endpoint
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.streaming.clock import ArrivalClock, Progress
+from shoptrail.streaming.runner import BATCH_INTERVAL, ClickBatch, ClickJob
 
 _POINT = {"window_end": "timestamp", "bucket_start": "timestamp"}
 
@@ -27,48 +31,65 @@ class TrendShape:
     bucket: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.window, self.slide, self.bucket) <= 0 or self.window % self.slide:
-            raise ValueError("the lengths must be positive, and the window a multiple of the slide")
+        if min(self.window, self.slide, self.bucket) <= 0:
+            raise ValueError("the lengths must be positive")
+
+    @property
+    def pane(self) -> int:
+        """The seconds of the longest intervals that no window's start or end cuts through."""
+        return math.gcd(self.window, self.slide)
 
     def panes(self, clicks: DataFrame, clock: str) -> DataFrame:
-        """Clicks per slide of the ``clock`` column and bucket of event time. Windows are sums of panes."""
-        pane = floor_time(clock, self.slide).alias("pane_start")
+        """Clicks per pane of the ``clock`` column and bucket of event time. Windows are sums of panes."""
+        pane = floor_time(clock, self.pane).alias("pane_start")
         return count_clicks(clicks, pane, floor_time("event_time", self.bucket).alias("bucket_start"))
 
-    def window_end(self) -> Column:
-        """One row for the end of each window that holds ``pane_start``."""
-        return F.window("pane_start", f"{self.window} seconds", f"{self.slide} seconds")["end"].alias("window_end")
+    def with_window_ends(self, panes: DataFrame) -> DataFrame:
+        """Repeat each pane for the ``window_end`` of every window that holds it."""
+        ahead = F.expr(f"explode(sequence({self.slide}, {self.window + self.slide - 1}, {self.slide}))")
+        end = add_seconds(floor_time("pane_start", self.slide), F.col("ahead"))
+        ends = panes.withColumn("ahead", ahead).withColumn("window_end", end).drop("ahead")
+        return ends.where(F.col("window_end") <= add_seconds("pane_start", self.window))
+
+    def panes_of(self, windows: DataFrame) -> DataFrame:
+        """The ``pane_start`` of every pane of the windows."""
+        back = F.expr(f"explode(sequence({self.pane}, {self.window}, {self.pane}))")
+        return windows.withColumn("back", back).select(add_seconds("window_end", -F.col("back")).alias("pane_start"))
 
     def charts(self, panes: DataFrame) -> DataFrame:
         """Clicks per ``window_end`` and ``bucket_start``, each chart within one partition.
 
         It is the panes' counts, not the clicks, that are copied for every window that holds them.
         """
-        spread = panes.select(self.window_end(), "bucket_start", "click_count")
+        spread = self.with_window_ends(panes).select(*_POINT, "click_count")
         return sum_clicks(spread.repartition("window_end"), *_POINT)
 
-    def panes_sharing_a_window(self, panes: DataFrame) -> DataFrame:
-        """The ``pane_start`` of every pane that lies in a window with one of ``panes``."""
-        reach = self.window - self.slide
-        shifts = F.expr(f"explode(sequence(-{reach}, {reach}, {self.slide})) as shift")
-        starts = panes.select("pane_start").distinct().select("pane_start", shifts)
-        return starts.select(add_seconds("pane_start", F.col("shift")).alias("pane_start"))
-
 
 def sort_trend(charts: DataFrame) -> DataFrame:
     """Charts in time order, each with its buckets ascending."""
     return charts.orderBy(*_POINT)
 
 
-class ClickTrend(ClickJob):
-    """Charts the clicks that *arrived* in each window, by buckets of event time.
+def render_charts(charts: DataFrame) -> DataFrame:
+    """Per ``window_end``, its ``click_count`` and its ``chart``: a ``(bucket,count)`` line per bucket, ascending."""
+    line = F.format_string("(%s,%d)", _as_text("bucket_start"), "click_count")
+    lines = F.sort_array(F.collect_list(F.struct("bucket_start", line.alias("line")))).line
+    return charts.groupBy("window_end").agg(
+        F.expr("sum(click_count) as click_count"), F.array_join(lines, "\n").alias("chart")
+    )
+
+
+class TrendJob(ClickJob):
+    """A job that charts the clicks of sliding windows by buckets of event time.
 
-    After every batch, the charts that it changed are written whole to a table, buckets ascending, and
-    their first ``show_rows`` rows to the console.
+    A window is finished once a record has arrived at or after its end. With ``show``, which a live run has by
+    default, the chart of each window with a click is then printed whole.
     """
 
+    click_columns = ("arrived_at", "event_time")
     clock = "arrived_at"
-    chart_values = CLICK_COUNT
+    chart_keys: Schema = _POINT
+    chart_values: Schema = CLICK_COUNT
 
     def __init__(
         self,
@@ -78,38 +99,68 @@ class ClickTrend(ClickJob):
         window_seconds: int = TrendShape.window,
         slide_seconds: int = TrendShape.slide,
         bucket_seconds: int = TrendShape.bucket,
-        show_rows: int = 0,
+        show: bool | None = None,
     ) -> None:
         super().__init__(spark, source, folder)
         self.shape = TrendShape(window_seconds, slide_seconds, bucket_seconds)
-        self.show_rows = show_rows
+        self.show = show
         pane_keys = {"day": "string", "pane_start": "timestamp", "bucket_start": "timestamp"}
         self.panes = CounterTable(spark, self.path("panes"), pane_keys)
-        self.charts = UpsertTable(spark, self.path("charts"), _POINT, self.chart_values)
+        self.charts = UpsertTable(spark, self.path("charts"), self.chart_keys, self.chart_values)
+        self._arrivals = ArrivalClock(spark, self.path("clock"))
+        self._is_live = False
+
+    @abstractmethod
+    def chart_changes(self, batch_id: int, progress: Progress) -> DataFrame:
+        """What a batch writes to the table of charts, once its panes are stored."""
+
+    def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
+        self._is_live = interval is not None
+        return super().start(interval)
+
+    def handle_batch(self, batch: ClickBatch) -> None:
+        progress = self._arrivals.advance(batch)
+        self.panes.write(_with_day(self.shape.panes(batch.clicks, self.clock)), batch.id)
+        self.charts.write(self.chart_changes(batch.id, progress), batch.id)
+        if self._is_live if self.show is None else self.show:
+            headed = F.format_string("Clicks until %s\n%s", _as_text("window_end"), "chart")
+            print_report(self.finished_charts(batch.id, progress).orderBy("window_end"), headed)
+
+    def finished_charts(self, batch_id: int, progress: Progress) -> DataFrame:
+        """The rendered charts of the windows that a batch has finished."""
+        oldest = F.timestamp_seconds(F.lit(progress.before - self.shape.window))
+        is_recent = (F.col("day") >= utc_day(oldest)) & (F.col("pane_start") > oldest)
+        charts = self.shape.charts(self.panes.read(before=batch_id + 1).where(is_recent))
+        return render_charts(charts.where(F.unix_seconds("window_end").between(progress.before + 1, progress.after)))
+
+    def result(self) -> DataFrame:
+        """The table of charts."""
+        return self.charts.current()
+
 
-    def click_outputs(self, clicks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"charts": clicks.select("arrived_at", "event_time").writeStream.foreachBatch(self.handle_batch)}
+class TrendChartFeed(TrendJob):
+    """Delivers the chart of each finished window of arrivals once, as text; it never changes afterwards."""
 
-    def handle_batch(self, clicks: DataFrame, batch_id: int) -> None:
-        self.panes.write(_with_day(self.shape.panes(clicks, self.clock)), batch_id)
-        self.charts.write(self.changed_charts(batch_id), batch_id)
-        if self.show_rows:
-            sink_console(sort_trend(self.charts.changes(batch_id)), self.show_rows)
+    chart_keys = {"window_end": "timestamp"}
+    chart_values = {**CLICK_COUNT, "chart": "string"}
 
-    def changed_charts(self, batch_id: int) -> DataFrame:
+    def chart_changes(self, batch_id: int, progress: Progress) -> DataFrame:
+        return self.finished_charts(batch_id, progress)
+
+
+class ClickTrend(TrendJob):
+    """Charts the clicks that *arrived* in each window, finished or not, as a row per window and bucket."""
+
+    def chart_changes(self, batch_id: int, progress: Progress) -> DataFrame:
         """The whole chart of every window to which a batch added clicks."""
         added = self.panes.changes(batch_id)
         if batch_id == 0:
             # There are no earlier panes to look up, which spares a large first batch two joins.
             return self.shape.charts(added)
-        nearby = self.panes.read(_with_day(self.shape.panes_sharing_a_window(added)), before=batch_id + 1)
-        changed = added.select(self.shape.window_end()).distinct()
+        changed = self.shape.with_window_ends(added).select("window_end").distinct()
+        nearby = self.panes.read(_with_day(self.shape.panes_of(changed)), before=batch_id + 1)
         return self.shape.charts(nearby).join(changed, "window_end", "left_semi")
 
-    def result(self) -> DataFrame:
-        """All charts together, a row per ``window_end`` and ``bucket_start`` with a click."""
-        return self.charts.current()
-
 
 class EventTimeClickTrend(ClickTrend):
     """Charts the clicks that *happened* in each window, with the window's total. Late clicks correct it."""
@@ -117,10 +168,14 @@ class EventTimeClickTrend(ClickTrend):
     clock = "event_time"
     chart_values = {**CLICK_COUNT, "window_clicks": "bigint"}
 
-    def changed_charts(self, batch_id: int) -> DataFrame:
+    def chart_changes(self, batch_id: int, progress: Progress) -> DataFrame:
         total = F.sum("click_count").over(Window.partitionBy("window_end"))
-        return super().changed_charts(batch_id).withColumn("window_clicks", total)
+        return super().chart_changes(batch_id, progress).withColumn("window_clicks", total)
 
 
 def _with_day(panes: DataFrame) -> DataFrame:
     return panes.withColumn("day", utc_day("pane_start"))
+
+
+def _as_text(time: str) -> Column:
+    return format_epoch_millis(F.unix_millis(time))

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shoptrail.sinks.blacklist import Blacklist
-from shoptrail.sinks.keyed import CounterTable, UpsertTable, text_keys
+from shoptrail.sinks.keyed import CounterTable, Layout, UpsertTable, text_keys
 from shoptrail.sinks.reports import FolderReports, JdbcReports, resolve_task_id, with_task_id
 from tests.builders import table_of
 from tests.compare import assert_rows
@@ -18,7 +18,7 @@ COUNTS = ("day", "ad_id", "click_count")
 
 @pytest.fixture
 def counters(spark, tmp_path):
-    return CounterTable(spark, str(tmp_path / "counters"), text_keys("day", "ad_id"), fan_in=2)
+    return CounterTable(spark, str(tmp_path / "counters"), text_keys("day", "ad_id"), layout=Layout(fan_in=2))
 
 
 def test_an_absent_table_is_empty(counters):
@@ -37,6 +37,30 @@ def test_counters_add_up_through_merged_levels(spark, tmp_path, counters):
     assert folders == {"seed", "level-2/0", "level-0/4"}
 
 
+def test_covered_folders_go_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    def new_run():
+        return CounterTable(spark, str(tmp_path), text_keys("day", "ad_id"), layout=Layout(fan_in=2, grace_batches=1))
+
+    click = table_of(spark, [("mon", "a", 1)], COUNTS)
+    new_run().write(click, 0)
+    counters = new_run()
+    for batch in range(1, 19):
+        counters.write(click, batch)
+        assert_rows(counters.read(before=batch), [("mon", "a", batch)])
+    assert_rows(new_run().read(), [("mon", "a", 19)])
+    folders = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("level-*/*")}
+    assert folders == {"level-0/0", "level-4/0", "level-1/8", "level-0/18"}
+
+
+def test_a_lookup_by_hashed_keys_finds_exactly_the_wanted_rows(spark, tmp_path):
+    counters = CounterTable(spark, str(tmp_path), text_keys("day", "ad_id"), layout=Layout(["ad_id"]))
+    rows = [(day, str(ad), 1) for day in ("mon", "o'day", "tue") for ad in range(2000)]
+    counters.write(table_of(spark, rows, COUNTS), 0)
+    for wanted in (rows[2500:2501], rows[::7]):
+        assert_rows(counters.read(table_of(spark, wanted, COUNTS).drop("click_count")), wanted)
+    assert counters.read(table_of(spark, [("tue",)], ("day",))).count() == 2000
+
+
 def test_a_repeated_batch_or_seed_changes_nothing(spark, counters):
     for amount in (1, 50):
         counters.seed(table_of(spark, [("mon", "a", amount)], COUNTS))
@@ -59,7 +83,7 @@ def test_a_gap_in_the_batches_is_refused(spark, counters):
 
 @pytest.mark.parametrize(("version", "winner"), [((), 1), (("stamp",), 5)])
 def test_upserts_go_by_version_and_then_by_batch(spark, tmp_path, version, winner):
-    table = UpsertTable(spark, str(tmp_path), text_keys("key"), {"stamp": "bigint"}, version, fan_in=2)
+    table = UpsertTable(spark, str(tmp_path), text_keys("key"), {"stamp": "bigint"}, version, layout=Layout(fan_in=2))
     for batch, rows in enumerate([[("a", 5), ("b", 1)], [("a", 3)], [("a", 1)]]):
         table.write(table_of(spark, rows, ("key", "stamp")), batch)
     assert_rows(table.current(), [("a", winner), ("b", 1)])
@@ -75,6 +99,16 @@ def test_blacklist_stores_each_member_once_and_no_empty_files(spark, tmp_path):
     assert len([path for path in (tmp_path / "list").iterdir() if not path.name.startswith(".")]) == 2
 
 
+def test_a_blacklist_writer_merges_its_own_files_and_leaves_the_others(spark, tmp_path):
+    Blacklist(spark, str(tmp_path)).add(table_of(spark, [("x",)], ("user_id",)))
+    foreign = set(tmp_path.glob("*.parquet"))
+    blacklist = Blacklist(spark, str(tmp_path), merge_after=2)
+    for user in "abcdefghij":
+        blacklist.add(table_of(spark, [(user,)], ("user_id",)))
+    assert foreign < set(tmp_path.glob("*.parquet")) and len(list(tmp_path.glob("*.parquet"))) == 5
+    assert_rows(blacklist.members().select("user_id"), "abcdefghijx")
+
+
 def test_several_writers_can_add_to_one_blacklist_at_once(spark, tmp_path):
     blacklist = Blacklist(spark, str(tmp_path))
     with ThreadPoolExecutor(4) as pool:

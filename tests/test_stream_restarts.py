@@ -13,13 +13,13 @@ from shoptrail.queries.curation import AD_CLICK_REJECTS_SQL
 from shoptrail.schemas import ACTIONS, AD_LOG, CARRYOVER, USERS
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sources.tables import read_blacklist, read_table
-from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, totals, trend
-from shoptrail.streaming.runner import ClickJob
+from shoptrail.streaming import bans, bursts, conversions, ingest, page_flow, rankings, serving, totals, trend
 from tests.builders import Inbox, write_tables
 from tests.compare import assert_matches_sql
 from tests.hostile import hostile_tables
 
 DELIVERIES = 4
+ON_ACTIONS = page_flow.PageConversion, rankings.TopCategories
 
 # The sketches count exactly as long as audiences are as small as here.
 EXACT_AREA_REACH_SQL = f"""
@@ -30,11 +30,13 @@ FROM ({stated.STREAM_INGEST_AD_CLICKS_SQL}) GROUP BY ALL"""
 EXPECTED = {
     page_flow.PageConversion: stated.STREAM_PAGE_CONVERSION_SQL,
     conversions.ClickConversions: stated.STREAM_CLICK_CONVERSIONS_SQL,
+    serving.ServingStore: stated.STREAM_SERVING_STORE_SQL,
     bans.TopAdsAfterBans: stated.STREAM_TOP_ADS_AFTER_BANS_SQL,
     bans.BlacklistCounters: stated.STREAM_BLACKLIST_COUNTERS_SQL,
     bans.ClickBlacklist: stated.STREAM_CLICK_BLACKLIST_SQL,
     bursts.ClickBursts: stated.STREAM_CLICK_BURSTS_SQL,
     trend.ClickTrend: stated.STREAM_CLICK_TREND_SQL,
+    trend.TrendChartFeed: stated.STREAM_TREND_CHART_FEED_SQL,
     trend.EventTimeClickTrend: stated.STREAM_CLICK_TREND_EVENT_TIME_SQL,
     rankings.TopAdsPerArea: stated.STREAM_TOP_ADS_PER_AREA_SQL,
     rankings.TopCategories: stated.STREAM_TOP_CATEGORIES_SQL,
@@ -60,11 +62,12 @@ class Crashes:
         self._failed: set[str] = set()
 
     def wrap(self, write):
-        def write_then_fail(rows, path):
-            write(rows, path)
+        def write_then_fail(rows, path, *options):
+            written = write(rows, path, *options)
             if path.startswith(tuple(self.armed)) and path not in self._failed:
                 self._failed.add(path)
                 raise OSError(self.MESSAGE)
+            return written
 
         return write_then_fail
 
@@ -74,17 +77,17 @@ def _parts(rows: list[dict]) -> list[list[dict]]:
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-def _forget_last_commits(job_folder: Path) -> None:
-    """Leave the checkpoints as a crash between a batch's output and its commit would."""
-    for commits in job_folder.glob("checkpoints/*/commits"):
-        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+def _forget_last_commit(job_folder: Path) -> None:
+    """Leave the checkpoint as a crash between a batch's output and its commit would."""
+    commits = job_folder / "checkpoint/commits"
+    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def _job_factory(spark, job, folder: str, home: Path, clicks: Inbox, actions: Inbox):
     settings = {}
-    if issubclass(job, (bans.ClickBlacklist, bans.BlacklistCounters, totals.AdAudience)):
+    if issubclass(job, (bans.ClickBlacklist, bans.BanningJob, totals.AdAudience)):
         settings["blacklist"] = Blacklist(spark, str(home / "blacklist"))
         settings["blacklist"].carry_over(read_blacklist(spark, folder))
     if job is totals.AdAudience:
@@ -93,7 +96,7 @@ def _job_factory(spark, job, folder: str, home: Path, clicks: Inbox, actions: In
         settings["carryover"] = read_table(spark, folder, CARRYOVER)
     if job is conversions.ClickConversions:
         settings["action_source"] = actions.source()
-    source = clicks.source() if issubclass(job, (ClickJob, ingest.FeedHealth)) else actions.source()
+    source = actions.source() if job in ON_ACTIONS else clicks.source()
     return lambda: job(spark, source, home / "job", **settings)
 
 
@@ -118,7 +121,7 @@ def outcomes(spark, tmp_path_factory, start_cases):
         home = root / job.__name__
         clicks, actions = Inbox(home / "clicks"), Inbox.for_actions(home / "actions")
         ad_log = tables[AD_LOG]
-        if issubclass(job, bans.BlacklistCounters):
+        if issubclass(job, (bans.BanningJob, trend.TrendChartFeed)):
             ad_log = sorted(ad_log, key=lambda record: record["arrived_at"])
         pending = zip(_parts(ad_log), _parts(tables[ACTIONS]))
 
@@ -135,12 +138,12 @@ def outcomes(spark, tmp_path_factory, start_cases):
         _run_through_crashes(new_job)
         crashes.armed.remove(f"{home}/")
 
-        _forget_last_commits(home / "job")
+        _forget_last_commit(home / "job")
         deliver()
         deliver()
         finished = new_job()
         assert_matches_sql(finished.catch_up(), EXPECTED[job], folder)
-        if isinstance(finished, ClickJob):
+        if job not in (*ON_ACTIONS, ingest.FeedHealth):
             assert_matches_sql(finished.quarantine(), AD_CLICK_REJECTS_SQL, folder)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans import categories, navigation
 from shoptrail.schemas import BLACKLIST, USERS
@@ -13,10 +14,12 @@ from shoptrail.sources.streams import TEXT, Endpoint
 from shoptrail.streaming.bans import BlacklistCounters, ClickBlacklist, TopAdsAfterBans
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversions import ClickConversions
+from shoptrail.streaming.ingest import ClickIngest, LatestClicks
 from shoptrail.streaming.page_flow import PageConversion
 from shoptrail.streaming.rankings import TopAdsPerArea
+from shoptrail.streaming.serving import ServingStore
 from shoptrail.streaming.totals import AdAudience, AdClickTotals
-from shoptrail.streaming.trend import ClickTrend
+from shoptrail.streaming.trend import ClickTrend, TrendChartFeed
 from tests.builders import Inbox, action, at, frame, line, records
 from tests.compare import assert_rows
 
@@ -109,7 +112,7 @@ def test_blacklist_grows_batch_by_batch(spark, tmp_path, inbox, blacklist):
         inbox.deliver(batch_records(number))
         job = ClickBlacklist(spark, inbox.source(), tmp_path / "job", blacklist, threshold=3)
         assert_rows(job.catch_up(), [(user, True) for user in banned])
-    assert list((tmp_path / "job/checkpoints").rglob("*.changelog")), "the state should be in RocksDB"
+    assert list((tmp_path / "job/checkpoint").rglob("*.changelog")), "the state should be in RocksDB"
 
 
 def test_blacklist_can_give_up_on_very_late_clicks(spark, tmp_path, inbox, blacklist):
@@ -131,7 +134,7 @@ def test_running_jobs_see_bans_made_from_outside(spark, tmp_path, inbox, blackli
     outsider = Inbox(tmp_path / "blacklist", BLACKLIST)
     counters = BlacklistCounters(spark, inbox.source(), tmp_path / "counters", blacklist)
     audience = AdAudience(spark, inbox.source(), tmp_path / "audience", frame(spark, [], USERS), blacklist)
-    queries = [*counters.start("100 milliseconds"), *audience.start("100 milliseconds")]
+    queries = [counters.start("100 milliseconds"), audience.start("100 milliseconds")]
     try:
         for second in (0, 10):
             inbox.deliver(records([(second, line(second, "pest")), (second, line(second, "guest"))]))
@@ -155,6 +158,74 @@ def test_totals_from_text_files(spark, tmp_path):
     assert_rows(job.quarantine().select("line", "reason"), [("oops", "short")])
 
 
+@pytest.fixture
+def text_source(tmp_path):
+    (tmp_path / "lines").mkdir()
+    return Endpoint.files(tmp_path / "lines", TEXT)
+
+
+def test_equal_lines_of_a_text_file_stay_apart_after_later_batches(spark, tmp_path, text_source):
+    orders = Inbox.for_actions(tmp_path / "actions")
+    orders.deliver([action(None, 5, order_category_ids="1")])
+    for name, lines in (("first", [line(0)] * 3), ("second", [line(0, "stranger")])):
+        (tmp_path / "lines" / name).write_text("\n".join(lines) + "\n")
+        assert ClickConversions(spark, text_source, tmp_path / "job", orders.source()).catch_up().count() == 3
+
+
+def test_every_line_of_a_text_file_has_its_own_id_and_the_last_wins(spark, tmp_path, text_source):
+    for name in ("first", "second"):
+        (tmp_path / "lines" / name).write_text("\r\n".join([line(0), "", *(line(0, ad=ad) for ad in range(10))]))
+    ingest = ClickIngest(spark, text_source, tmp_path / "ingest")
+    assert ingest.catch_up().select("record_id").distinct().count() == 22
+    assert_rows(ingest.quarantine().select("line", "reason"), [("", "empty")] * 2)
+    assert LatestClicks(spark, text_source, tmp_path / "latest").catch_up().first().ad_id == "9"
+
+
+def test_a_batch_that_would_bring_a_ban_forward_stops_the_job(spark, tmp_path, inbox, blacklist):
+    def job(**settings):
+        return BlacklistCounters(spark, inbox.source(), tmp_path / "job", blacklist, threshold=3, **settings)
+
+    inbox.deliver(records([(60, line(60, "bot"))] * 3))
+    inbox.deliver(records([(0, line(0, "guest"))] * 2))
+    assert_rows(job().catch_up().select("user_id", "click_count"), [("bot", 3), ("guest", 2)])
+    inbox.deliver(records([(0, line(0, "bot"))] * 3))
+    with pytest.raises(StreamingQueryException, match="arrived before those of an earlier batch"):
+        job().catch_up()
+    assert_rows(job().result().select("user_id", "click_count"), [("bot", 3), ("guest", 2)])
+    assert_rows(job(strict_order=False).catch_up().select("user_id", "click_count"), [("bot", 6), ("guest", 2)])
+
+
+def test_fields_that_coincide_add_up_in_a_store_but_ban_nobody(spark, tmp_path, inbox, blacklist):
+    inbox.deliver(records([(0, line(0, "b_c", "a")), (0, line(0, "c", "a_b")), *[(0, line(0, "bot", "a"))] * 2]))
+    inbox.deliver(records([(5, line(5, "bot", "a"))]))
+    assert_rows(
+        ServingStore(spark, inbox.source(), tmp_path / "job", blacklist, threshold=2).catch_up(),
+        [
+            ("blacklist", "bot", None),
+            ("date:ads:user:click", "2024-03-01_a_b_c", "2"),
+            ("date:ads:user:click", "2024-03-01_a_bot", "2"),
+            ("date:area:city:ads", "2024-03-01_north_alby_a", "4"),
+            ("date:area:city:ads", "2024-03-01_north_alby_a_b", "1"),
+            ("top3_ads_per_day:2024-03-01", "north", '[{"a":4},{"a_b":1}]'),
+        ],
+    )
+
+
+def test_a_live_feed_prints_finished_windows_that_are_no_multiple_of_the_slide(spark, tmp_path, inbox, capsys):
+    inbox.deliver(records([(14, line(14)), (15, line(3))]))
+    inbox.deliver(records([(75, "oops")]))
+    job = TrendChartFeed(spark, inbox.source(), tmp_path / "job", window_seconds=60, slide_seconds=25)
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    early, late = "(2024-03-01 10:00:00,1)", "(2024-03-01 10:00:10,1)"
+    charts = [(at(25), 2, f"{early}\n{late}"), (at(50), 2, f"{early}\n{late}"), (at(75), 1, early)]
+    assert_rows(job.result(), charts)
+    assert capsys.readouterr().out == "".join(f"Clicks until {end}\n{chart}\n" for end, _, chart in charts)
+
+
 def test_top_ads_sum_the_cities_and_rewrite_only_changed_areas(spark, tmp_path, full_inbox):
     job = TopAdsPerArea(spark, full_inbox.source(), tmp_path / "job")
     assert_rows(job.catch_up().drop("day"), [("north", '[{"1":5},{"2":1},{"3":1}]'), ("south", '[{"2":2}]')])
@@ -169,11 +240,16 @@ def test_an_ad_that_is_overtaken_leaves_the_ranking(spark, tmp_path, inbox, blac
 
 
 def test_trend_charts_arrivals_by_event_time(spark, tmp_path, full_inbox, capsys):
-    charts = ClickTrend(spark, full_inbox.source(), tmp_path / "job", show_rows=100).catch_up().collect()
+    charts = ClickTrend(spark, full_inbox.source(), tmp_path / "job", show=True).catch_up().collect()
     assert_rows([row[1:] for row in charts if row.window_end == at(30)], [(at(0), 5), (at(10), 3), (at(20), 2)])
     assert_rows([row[1:] for row in charts if row.window_end == at(80)], [(at(0), 1), (at(20), 2)])
-    last_shown = [text for text in capsys.readouterr().out.split("window_end")[-1].splitlines() if "2024" in text]
-    assert last_shown and last_shown == sorted(last_shown)
+    assert capsys.readouterr().out.splitlines() == [
+        "Clicks until 2024-03-01 10:00:10",
+        "(2024-03-01 10:00:00,4)",
+        "Clicks until 2024-03-01 10:00:20",
+        "(2024-03-01 10:00:00,4)",
+        "(2024-03-01 10:00:10,3)",
+    ]
 
 
 def test_a_late_click_joins_two_bursts(spark, tmp_path, inbox):
