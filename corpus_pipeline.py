@@ -16,7 +16,7 @@ from shoptrail.llm.mixing import mix_sources, take_pieces
 from shoptrail.llm.near_duplicates import find_near_duplicates
 from shoptrail.llm.queries import SHARDS, STANDARD_MIX, read_benchmark, read_documents
 from shoptrail.llm.sharding import shard_documents
-from shoptrail.storage import release
+from shoptrail.storage import release, tables_made
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,6 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir), name)
-        release(previous)
+        with tables_made() as intermediates:
+            kept = stage(spark, docs, sf_dir)
+        previous, docs = docs, store(kept, name)
+        release(previous, *intermediates)
     return docs
