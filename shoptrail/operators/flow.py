@@ -1,112 +1,132 @@
 """Linear flow equations on a graph, such as those of PageRank and of a Markov chain's absorption chances.
 
-A step is one join and one aggregation. Every few steps the state is written to shared scratch space, and
-three figures from that write tell whether the solution is accurate enough.
+The method is a Krylov iteration, the s-step generalised conjugate residual method (Chronopoulos, 1991). A pass
+pushes what is still unbalanced a few steps along the edges, each step one join and one aggregation. It then
+corrects the solution by the mix of these steps, and those of all earlier passes, that leaves the least imbalance.
+So a cycle that hardly leaks, such as a crawler's endless loop, takes only as many steps as it is long.
+
+The edges are partitioned once, and only the nodes' state moves. The only figures that leave the cluster are the
+inner products of the steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.storage import materialize, materialize_measured
+from shoptrail.session import shuffle_partitions
+from shoptrail.storage import cached, materialize_measured, release
 
-_STEPS_PER_PASS = 5
-_MAX_TWO_STEP_PATHS = 1_000_000_000
+_STEPS_PER_PASS = 6
+# The most steps that flow is taken to stay in the graph on average. Doubles could not resolve a much slower leak.
+_LONGEST_STAY = 1e8
+# Mixes of steps that nearly cancel out are mostly rounding error.
+_SMALLEST_EIGENVALUE = 1e-11
 
 
 class NoConvergenceError(RuntimeError):
     """An iteration used up its steps before it reached the accuracy that was asked for."""
 
 
-def accumulate_flow(
-    edges: DataFrame, inflow: DataFrame, tolerance: float, patience: int = 100, max_steps: int = 5000
-) -> DataFrame:
+def accumulate_flow(edges: DataFrame, inflow: DataFrame, tolerance: float, max_steps: int = 5000) -> DataFrame:
     """Solve ``total[target] = amount[target] + sum(weight * total[source])`` for every node.
 
     ``edges`` is ``source, target, weight`` and ``inflow`` is ``node, amount`` with a row for every node.
     Nothing may be negative, and flow must leak out of every cycle. Each node's ``total`` is within the
     relative ``tolerance`` of the exact solution, and exactly 0 where no flow arrives.
 
-    The inflow is pushed along the edges step by step. Usually, long before it has drained away, it shrinks at
-    nearly the same rate everywhere, and what remains is then added as a geometric series. A cycle that hardly
-    leaks, such as a crawler's endless loop, can defeat that. So after ``patience`` steps each further pass
-    doubles the length of a step, provided that the graph has few enough paths for it.
+    An imbalance spreads like inflow. One of a given share of each ``amount`` thus causes that share of error,
+    and one of a share of each ``total`` causes it once for every step that the flow stays.
     """
-    # A weightless edge from each node to itself carries its total along, so that a step is a single join.
+    # A weightless edge from each node to itself carries its state along, so that a step is a single join.
     stays = inflow.selectExpr("node", "node as target", "0d as weight", "true as stays")
-    moves = materialize(stays.union(edges.selectExpr("source as node", "target", "weight", "false as stays")), "flow")
-    start = state = inflow.selectExpr("node", "double(amount) as arrived", "double(amount) as total")
-    terms = 1
-    for steps in range(_STEPS_PER_PASS, max_steps + 1, _STEPS_PER_PASS):
-        state, measured = _run_pass(moves, state)
-        terms += _STEPS_PER_PASS
-        factor, error = _remainder(terms, **measured)
-        if error <= tolerance:
-            return state.select("node", (F.col("total") + F.col("arrived") * factor).alias("total"))
-        if steps >= patience and _two_step_paths(moves) <= _MAX_TWO_STEP_PATHS:
-            # The solution stays the same if the inflow takes in its first step and the edges span two.
-            start = state = materialize(_step(moves, start).selectExpr("node", "total as arrived", "total"), "flow")
-            moves, terms = materialize(_two_step_moves(moves), "flow"), 1
+    moves = stays.union(edges.selectExpr("source as node", "target", "weight", "false as stays"))
+    none = "cast(array() as array<double>)"
+    state = stored = inflow.selectExpr(
+        "node", "double(amount) as amount", "double(amount) as total", f"{none} as directions", f"{none} as effects"
+    )
+    allowance = f"{tolerance / 2!r}d * (amount + abs(total) / {_LONGEST_STAY!r}d)"
+    with cached(moves.repartition(shuffle_partitions(edges.sparkSession), "node")) as moves:
+        for _ in range(0, max_steps + 1, _STEPS_PER_PASS):
+            previous = stored
+            unsettled = F.expr(f"count_if(abs(walk[0]) > {allowance})")
+            stored, measured = materialize_measured(_walk(moves, state, allowance), "flow", unsettled=unsettled)
+            release(previous)
+            if not measured["unsettled"]:
+                return stored.select("node", "total")
+            state = _corrected(stored)
     raise NoConvergenceError(f"the flow has not settled after {max_steps} steps")
 
 
-def _step(moves: DataFrame, state: DataFrame) -> DataFrame:
-    """Pass on what last ``arrived`` at each node, and add it to the ``total`` where it now arrives."""
+def _walk(moves: DataFrame, state: DataFrame, allowance: str) -> DataFrame:
+    """Add the array ``walk``: each node's imbalance, and what arrives there after each step of it."""
+    arrived = _step(moves, state.select("node", "amount", "total"), "arrived")
+    balance = arrived.selectExpr("*", "amount + arrived - total as gap")
+    # Rounding noise at settled nodes would drown out the imbalance of nodes with far smaller totals.
+    walks = balance.selectExpr("node", f"if(abs(gap) > {allowance} / 64, gap, 0) as step_0")
+    for step in range(1, _STEPS_PER_PASS + 1):
+        walks = _step(moves, walks, f"step_{step}")
+    return state.join(walks.select("node", F.array(walks.columns[1:]).alias("walk")).hint("shuffle_hash"), "node")
+
+
+def _step(moves: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Pass the last column of ``nodes`` along the edges, and add what arrives at each node as a further one."""
+    carried = (F.expr(f"sum({column}) filter (where stays) as {column}") for column in nodes.columns[1:])
     # Edges compress so well that Spark would broadcast them, though it is the nodes that are few.
     return (
-        moves.join(state.hint("shuffle_hash"), "node")
+        moves.join(nodes.hint("shuffle_hash"), "node")
         .groupBy(F.expr("target as node"))
-        .agg(
-            F.expr("sum(weight * arrived) as arrived"),
-            F.expr("sum(if(stays, total, weight * arrived)) as total"),
-            F.expr("sum(if(stays, arrived, 0)) as arrived_before"),
-        )
+        .agg(*carried, F.expr(f"sum(weight * {nodes.columns[-1]}) as {name}"))
     )
 
 
-def _run_pass(moves: DataFrame, state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Take a few steps, store the state, and measure the last step for :func:`_remainder`."""
-    for _ in range(_STEPS_PER_PASS):
-        state = _step(moves, state)
-    rate = "if(arrived > 0 and arrived_before = 0, double('infinity'), try_divide(arrived, arrived_before))"
-    return materialize_measured(
-        state,
-        "flow",
-        slowest=F.expr(f"coalesce(max({rate}), 0)"),
-        fastest=F.expr(f"coalesce(min({rate}), 0)"),
-        growth=F.expr("coalesce(max(try_divide(arrived, total)), 0)"),
-    )
+def _corrected(walked: DataFrame) -> DataFrame:
+    """Improve each ``total`` by least squares, and keep the walk's steps for later passes.
 
-
-def _remainder(terms: int, slowest: float, fastest: float, growth: float) -> tuple[float, float]:
-    """The flow still to come, as a multiple of the last step, and a bound on the relative error of that.
-
-    Weights are not negative, so later steps shrink at rates between the extremes of the last one. Where the
-    flow pulses around a cycle those say nothing, but the remainder is never more than ``growth``, the last
-    step's largest share of a total, times the number of terms summed.
+    Adding one of the ``directions`` to the totals takes the matching one of the ``effects`` off the imbalance.
+    New steps are mixed so that all effects stay orthonormal, which makes the best correction a projection.
     """
-    estimates = [(0.0, terms * growth)]
-    if slowest < 1:
-        least, most = fastest / (1 - fastest), slowest / (1 - slowest)
-        estimates.append(((least + most) / 2, growth * (most - least) / 2))
-    return min(estimates, key=lambda estimate: estimate[1])
+    steps = _STEPS_PER_PASS
+    extended = walked.withColumns(
+        {
+            "directions": F.expr(f"directions || slice(walk, 1, {steps})"),
+            "effects": F.expr(f"effects || transform(sequence(1, {steps}), step -> walk[step - 1] - walk[step])"),
+        }
+    )
+    partners = [*(f"(walk[{step}] - walk[{step + 1}])" for step in range(steps)), "walk[0]"]
+    sums = (F.expr(f"sum(effect * {partner})") for partner in partners)
+    by_effect = extended.selectExpr("walk", "posexplode(effects) as (number, effect)").groupBy("number").agg(*sums)
+    products = np.array(sorted(by_effect.collect()))[:, 1:]
+
+    basis = _orthonormal_mixes(products[:-steps, :-1], products[-steps:, :-1])
+    correction = basis @ (basis.T @ products[:, -1])
+    old, new = len(basis) - steps, basis.T[len(basis) - steps :]
+    return extended.select(
+        "node",
+        "amount",
+        (F.col("total") + _mixed("directions", correction[None])[0]).alias("total"),
+        *(F.concat(F.slice(name, 1, old), _mixed(name, new)).alias(name) for name in ("directions", "effects")),
+    )
 
 
-def _two_step_paths(moves: DataFrame) -> float:
-    """How many rows the join in :func:`_two_step_moves` would give."""
-    ends = moves.where("not stays").selectExpr("stack(2, node, true, target, false) as (node, leaves)")
-    through = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(not leaves) as paths"))
-    return through.selectExpr("coalesce(sum(paths), 0)").first()[0]
+def _orthonormal_mixes(with_old: np.ndarray, among_new: np.ndarray) -> np.ndarray:
+    """From the new effects' inner products, a column for each old effect and each orthonormal mix beyond them."""
+    lengths = np.sqrt(np.where(among_new.diagonal() > 0, among_new.diagonal(), 1))
+    eigenvalues, vectors = np.linalg.eigh((among_new - with_old.T @ with_old) / np.outer(lengths, lengths))
+    usable = eigenvalues > _SMALLEST_EIGENVALUE
+    mixes = vectors[:, usable] / np.sqrt(eigenvalues[usable]) / lengths[:, None]
+    old = len(with_old)
+    return np.hstack([np.eye(old + len(among_new), old), np.vstack([-with_old @ mixes, mixes])])
 
 
-def _two_step_moves(moves: DataFrame) -> DataFrame:
-    """The edges that do in one step what ``moves`` do in two."""
-    edges = moves.where("weight > 0")
-    return (
-        edges.selectExpr("node", "target as via", "weight as first_weight")
-        .join(edges.selectExpr("node as via", "target", "weight"), "via")
-        .groupBy("node", "target")
-        .agg(F.expr("sum(first_weight * weight) as weight"), F.expr("false as stays"))
-        .union(moves.where("stays"))
+def _mixed(array: str, mixes: np.ndarray) -> Column:
+    """For each row of ``mixes``, the sum of the array's entries in those proportions."""
+    return F.transform(
+        F.from_json(F.lit(json.dumps(mixes.tolist())), "array<array<double>>"),
+        lambda mix: F.aggregate(
+            F.zip_with(mix, array, lambda share, entry: share * entry), F.lit(0.0), lambda total, term: total + term
+        ),
     )
