@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import id_list
 from shoptrail.operators.actions import is_order
+from shoptrail.operators.aggregates import summarize
 from shoptrail.schemas import empty_frame
 from shoptrail.session import shuffle_partitions
 from shoptrail.storage import materialize, materialize_measured
@@ -46,11 +48,53 @@ def item_links(baskets: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of items that connect the same groups as :func:`frequent_pairs` does, but are fewer.
 
     A basket with enough copies links all its items by itself, so each of them is paired with the first only.
+    Every other link is sought from its cheaper side, as Chiba and Nishizeki (1985) do for cycles. An item that
+    is in more baskets than a basket has items is paired with those items. Otherwise the basket is intersected
+    with the item's smaller baskets, and these intersections are the same problem with one basket less to share.
+    Large baskets that overlap so end as stars too.
     """
-    merged = _merge_copies(baskets).rows
-    stars = merged.where(f"copies >= {min_baskets}").selectExpr("items[0] as first_item", "items")
-    pairs = _frequent_pairs(merged.where(f"copies < {min_baskets}"), min_baskets)
-    return pairs.select("item_a", "item_b").union(stars.selectExpr("first_item", "explode(items)"))
+    members = _merge_copies(baskets).rows.selectExpr(
+        "cast(array() as array<bigint>) as inside",
+        f"{int(min_baskets)}L as needed",
+        "basket.id as basket",
+        "copies",
+        "explode(items) as item",
+    )
+    links = [_stars(members.where("copies >= needed"))]
+    for _ in range(min_baskets - 1):
+        ranked = materialize(_with_degrees(members.where("copies < needed")), "basket-members")
+        others = ranked.selectExpr("inside", "basket", "struct(degree, item) as other")
+        pairs = (
+            ranked.where("degree > size")
+            .join(others, ["inside", "basket"])
+            .where("other < struct(degree, item)")
+            .groupBy("inside", "needed", "item", F.col("other.item").alias("other"))
+            .agg(F.expr("sum(copies) as shared"))
+            .where("shared >= needed")
+            .selectExpr("least(item, other) as item_a", "greatest(item, other) as item_b")
+        )
+        smaller = ranked.selectExpr("inside", "item", "struct(size, basket, copies) as other")
+        members = (
+            ranked.where("degree <= size")
+            .join(smaller, ["inside", "item"])
+            .where("other < struct(size, basket, copies)")
+            .selectExpr("inside || array(basket) as inside", "needed - copies as needed", "other.*", "item")
+            .drop("size")
+        )
+        links += pairs, _stars(members.where("copies >= needed"))
+    return reduce(DataFrame.union, links)
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    firsts = summarize(members, ["inside", "basket"], F.expr("min(item) as item_a"))
+    return members.join(firsts, ["inside", "basket"]).where("item != item_a").selectExpr("item_a", "item as item_b")
+
+
+def _with_degrees(members: DataFrame) -> DataFrame:
+    """The members whose item is in enough baskets, with their number, ``degree``, and the basket's ``size``."""
+    items = summarize(members, ["inside", "item"], F.expr("count(*) as degree"), F.expr("sum(copies) as baskets"))
+    frequent = members.join(items, ["inside", "item"]).where("baskets >= needed").drop("baskets")
+    return frequent.join(summarize(frequent, ["inside", "basket"], F.expr("count(*) as size")), ["inside", "basket"])
 
 
 def _merge_copies(baskets: DataFrame) -> Mined:

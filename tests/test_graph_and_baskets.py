@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from shoptrail.operators import flow, graph
@@ -49,12 +50,23 @@ def test_flow_that_hardly_leaks_needs_few_steps(spark):
     assert totals(spark, [(1, 1, 0.999999)], {1: 1.0}, max_steps=10) == pytest.approx({1: 1e6}, rel=1e-3)
 
 
-def test_an_endless_loop_beside_a_quick_one_is_solved_by_longer_steps(spark):
+def test_an_endless_loop_beside_a_quick_one_needs_few_steps(spark):
     edges = [(1, 2, 1.0), (2, 1, 0.999), (3, 3, 0.5)]
-    found = totals(spark, edges, {1: 1.0, 2: 0.0, 3: 1.0}, patience=5, max_steps=100)
+    found = totals(spark, edges, {1: 1.0, 2: 0.0, 3: 1.0}, max_steps=10)
     assert found == pytest.approx({1: 1000, 2: 1000, 3: 2}, rel=1e-3)
 
 
+def test_a_long_endless_loop_in_a_large_graph_matches_the_exact_solution(spark):
+    chance, size, loop = random.Random(3), 1000, 20
+    edges = [(chance.randrange(size), page, 0.15) for page in range(loop, size) for _ in range(5)]
+    edges += [((page + 1) % loop, page, 1.0 - 1e-6 * (page == 0)) for page in range(loop)] + [(size - 1, 0, 1e-6)]
+    system, inflow = np.eye(size), np.eye(size)[-1]
+    for source, target, weight in edges:
+        system[target, source] -= weight
+    found = totals(spark, edges, dict(enumerate(inflow.tolist())), max_steps=200)
+    assert found == pytest.approx(dict(enumerate(np.linalg.solve(system, inflow))), rel=1e-3, abs=0)
+
+
 def test_a_trickle_at_the_end_of_a_chain_is_as_accurate_as_the_rest(spark):
     edges = [(node, node + 1, 0.01) for node in range(12)]
     inflow = {node: float(node == 0) for node in range(13)}
@@ -92,7 +104,36 @@ def test_a_repeated_giant_basket_is_linked_without_its_pairs(spark):
     catalogue = sorted(map(str, range(50_000)))
     baskets = [catalogue, catalogue, ["7", "x"], ["7", "x", "y"]]
     links = item_links(table_of(spark, [(basket,) for basket in baskets], ("items",)))
-    assert_rows(links, [("7", "x"), *(("0", item) for item in catalogue)])
+    assert_rows(links, [("7", "x"), *(("0", item) for item in catalogue[1:])])
+
+
+@pytest.mark.parametrize("min_baskets", [2, 3])
+def test_giant_baskets_that_differ_by_one_item_give_a_linear_number_of_links(spark, min_baskets):
+    catalogue = sorted(map(str, range(50_000)))
+    baskets = [([*catalogue, f"extra {number}"],) for number in range(min_baskets)]
+    assert_rows(item_links(table_of(spark, baskets, ("items",)), min_baskets), [("0", item) for item in catalogue[1:]])
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
+def test_links_connect_the_same_items_as_all_frequent_pairs(spark, min_baskets):
+    chance = random.Random(min_baskets)
+    baskets = [
+        sorted(f"{shelf}-{item}" for item in chance.sample(range(9), chance.choice([1, 2, 2, 3, 6])))
+        for shelf in range(60)
+        for _ in range(chance.randint(2, 10))
+    ]
+    baskets += baskets[::9]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+
+    def families(links) -> set[frozenset]:
+        family = {}
+        for a, b in links:
+            merged = family.get(a, frozenset([a])) | family.get(b, frozenset([b]))
+            family |= dict.fromkeys(merged, merged)
+        return {members for members in family.values() if len(members) > 1}
+
+    found = item_links(table_of(spark, [(basket,) for basket in baskets], ("items",)), min_baskets).collect()
+    assert families(found) == families(pair for pair, count in counts.items() if count >= min_baskets)
 
 
 def test_a_set_exactly_at_the_share_is_frequent(spark):
