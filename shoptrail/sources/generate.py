@@ -24,9 +24,9 @@ _ACTION_WEIGHTS = {SEARCH: 20, CLICK: 60, ORDER: 6, PAY: 4}
 _QUIT_CHANCE = 0.1
 
 _KEYWORD_WEIGHTS = {"tent": 5, "kettle": 3, "guitar strings": 2, "雨伞": 3, "台灯": 2}
-_OCCUPATION_WEIGHTS = {"student": 4, "engineer": 3, "manager": 2, "teacher": 1}
+_OCCUPATION_WEIGHTS = {"nurse": 1, "baker": 1, "electrician": 1, "librarian": 1, "farmer": 1, "retired": 1}
 _GENDER_WEIGHTS = {"F": 49, "M": 49, "X": 2}
-_SELLER_WEIGHTS = {"own stock": 7, "marketplace": 3}
+_SELLER_WEIGHTS = {"manufacturer": 1, "wholesaler": 1, "importer": 1, "second-hand dealer": 1}
 _AREAS = 7
 _LONGEST_LIST = 5
 _LONGEST_DELAY_MS = 2000
