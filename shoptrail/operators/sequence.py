@@ -19,20 +19,6 @@ from shoptrail.storage import materialize
 # In units of the time column. Narrower slices would only send more rows across their borders.
 _MIN_SLICE_WIDTH = 3600
 
-_MIN_HOT_ROWS = 500
-_MAX_HOT_KEYS = 50_000
-
-
-def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Divide all rows into those of ordinary keys, which a plain window can take, and those of hot keys.
-
-    The hot keys are the largest ones, up to a fixed number, which bounds their broadcast. An ordinary key is
-    thus either small, or smaller than each of so many others that it cannot hold up a stage.
-    """
-    sizes = rows.where(f"{key} is not null").groupBy(key).count().where(f"count >= {_MIN_HOT_ROWS}")
-    hot = F.broadcast(sizes.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))
-    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
-
 
 def slice_number(time: str, width: int) -> Column:
     """The number of the slice of ``width`` units in which an integer time lies."""

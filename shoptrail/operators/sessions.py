@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.actions import session_actions
-from shoptrail.operators.sequence import slice_number, split_hot_keys, with_neighbours
+from shoptrail.operators.sequence import slice_number, with_neighbours
 
 SESSION_ORDER = ("second", "page_id")
 NEXT_STOP = {"next_page": ("page_id", 1), "next_second": ("second", 1)}
@@ -43,17 +43,8 @@ def with_session_neighbours(
 def ordered_stops(
     actions: DataFrame, lookups: Mapping[str, tuple[str, int]], details: Sequence[str] = ()
 ) -> DataFrame:
-    """The stops of all sessions with values of nearby stops; see :func:`with_session_neighbours`.
-
-    Collapsing and slicing cost a second shuffle, so only hot sessions go through them. The others go straight
-    into a plain window, each action a stop of its own.
-    """
-    ordinary, hot = split_hot_keys(actions, "session_id")
-    order = [*SESSION_ORDER, *details]
-    singles = session_actions(ordinary).selectExpr("session_id", *order, "1L as repeats")
-    return with_neighbours(singles, ["session_id"], order, [], lookups).union(
-        with_session_neighbours(session_stops(hot, details), lookups, details)
-    )
+    """The stops of all sessions with values of nearby stops; see :func:`with_session_neighbours`."""
+    return with_session_neighbours(session_stops(actions, details), lookups, details)
 
 
 def moves_of_stops(stops: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from shoptrail.operators.bans import DAILY_CLICK_LIMIT, anti_join_blacklist, fil
 from shoptrail.operators.clicks import USER_COUNTER_KEYS, count_clicks, daily_user_ad_clicks
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequence import slice_number, split_hot_keys, with_neighbours
+from shoptrail.operators.sequence import slice_number, with_neighbours
 from shoptrail.plans.counters import USER_STORE, store_balances
 from shoptrail.storage import materialize, materialize_measured
 
@@ -110,10 +110,8 @@ def area_hopping_users(clicks: DataFrame, blacklist: DataFrame, within_seconds:
     ]
     order, lookups = ["millis", "record_id"], {"previous_area": ("area", -1), "previous_millis": ("millis", -1)}
     jumped = f"area != previous_area and millis - previous_millis <= {int(within_seconds) * 1000}"
-    ordinary, hot = split_hot_keys(trail, "user_id")
     users = (
-        with_neighbours(ordinary, ["user_id"], order, [], lookups)
-        .union(with_neighbours(hot, ["user_id"], order, slices, lookups))
+        with_neighbours(trail, ["user_id"], order, slices, lookups)
         .groupBy("user_id")
         .agg(
             F.expr(f"count_if({jumped}) as jump_count"),

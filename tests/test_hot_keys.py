@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from shoptrail.operators import sequence
+from shoptrail.models.recommendations import recommend_products
 from shoptrail.operators.aggregates import with_share
+from shoptrail.operators.bans import anti_join_blacklist
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.plans import ads, fraud, navigation, orders, sessions, sketches
-from shoptrail.queries import all_queries
+from shoptrail.schemas import BLACKLIST, CARRYOVER, PRODUCTS
 from shoptrail.session import default_settings
-from tests.compare import assert_matches_sql, executed_plan, window_spill
+from tests.builders import frame
+from tests.compare import executed_plan, window_spill
+from tests.events import largest_shuffle_read
 
 ROWS = 150_000
 LARGEST_WINDOW = 10_000
@@ -35,6 +38,7 @@ ANALYSES = {
 @pytest.fixture
 def actions(spark):
     return spark.range(ROWS).selectExpr(
+        "'2024-03-01' as date",
         f"{OWNER} as user_id",
         f"string({OWNER}) as session_id",
         "if(id % 3 = 1, 9L, id div 3 % 2) as page_id",
@@ -70,16 +74,6 @@ def test_no_window_holds_a_hot_key(name, actions, clicks):
     assert result.collect()
 
 
-@pytest.mark.parametrize(
-    "name", ["page_dwell_time", "top_page_paths", "page_conversion_per_task", "area_hopping_users"]
-)
-def test_results_do_not_depend_on_which_keys_count_as_hot(spark, hostile_folder, monkeypatch, name):
-    monkeypatch.setattr(sequence, "_MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(sequence, "_MAX_HOT_KEYS", 40)
-    query = all_queries()[name]
-    assert_matches_sql(query.run(spark, hostile_folder), query.sql, hostile_folder)
-
-
 def test_joining_a_summary_back_splits_the_hot_key(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -93,6 +87,54 @@ def test_joining_a_summary_back_splits_the_hot_key(spark):
     assert "skew=true" in executed_plan(total)
 
 
+def listed(rows):
+    return frame(rows.sparkSession, [{"user_id": "pest"}], BLACKLIST)
+
+
+ROW_JOINS = {
+    "unbanned clicks": lambda actions, clicks: anti_join_blacklist(clicks, listed(clicks)),
+    "product lines": lambda actions, clicks: orders.purchase_product_lines(
+        actions, frame(actions.sparkSession, [{"product_id": 0}], PRODUCTS)
+    ),
+    "without robots": lambda actions, clicks: sessions.without_robots(actions, min_actions=1),
+    "ban evidence": lambda actions, clicks: fraud.blacklist_audit(
+        clicks, blacklist=listed(clicks), carryover=frame(clicks.sparkSession, [], CARRYOVER)
+    ),
+    "recommendations": lambda actions, clicks: recommend_products(
+        actions.withColumn("click_category_id", actions.page_id), "2025-01-01"
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ROW_JOINS)
+def test_a_join_of_single_rows_splits_the_hot_key_without_a_broadcast(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) as owner")
+    actions = rows.selectExpr(
+        "owner as user_id",
+        "string(owner) as session_id",
+        "id % 7 as page_id",
+        "string(timestamp_ntz '2024-03-01' + make_dt_interval(0, 0, 0, id)) as action_time",
+        "-1L as click_category_id",
+        "id as click_product_id",
+        *(f"string(owner) as {stage}_{kind}_ids" for stage in ("order", "pay") for kind in ("category", "product")),
+    )
+    line = "concat_ws(' ', 1709251200000 + id, 'area', 'city', owner, 'ad') as line"
+    clicks = parse_ad_clicks(rows.selectExpr("id as record_id", "timestamp_seconds(id) as arrived_at", line))
+    if name == "recommendations":
+        actions = actions.where("user_id < 100")
+
+    def compute() -> None:
+        ROW_JOINS[name](actions, clicks).write.format("noop").mode("append").save()
+
+    assert 0 < largest_shuffle_read(session, tmp_path / "events", compute) < 20_000
+
+
 def test_hot_keys_are_counted_exactly(actions):
     found = sorted(navigation.page_dwell_time(actions).collect())
     assert found == [(0, 50_000, 60_000), (1, 24_999 + 20_000, 60_000), (9, 49_999, 0)]

@@ -39,9 +39,8 @@ def test_per_group_rankings_are_cut_before_the_shuffle(spark, actions, sample_fo
         assert re.search(r"WindowGroupLimit .*, Partial", final_plan(ranking))
 
 
-def test_hot_sessions_are_found_once_and_ordered_in_slices_from_one_shuffle(actions):
+def test_sessions_are_ordered_in_slices_from_one_scan(actions):
     plan = final_plan(navigation.page_dwell_time(actions))
     scans = [re.findall(r"(\w+):", columns) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)]
-    assert sorted(scans) == [["session_id"], *[["session_id", "page_id", "action_time"]] * 2]
-    assert re.search(r"ReusedExchange .*BroadcastExchange", plan)
+    assert scans == [["date", "session_id", "page_id", "action_time"]]
     assert re.search(r"ReusedExchange .*hashpartitioning\(session_id#\d+, _slice", plan)
