@@ -63,6 +63,11 @@ def filter_date_range(actions: DataFrame, start: str | None = None, end: str | N
     return actions
 
 
+def filter_filed_between(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Like :func:`filter_date_range`, but rows without a date go even if both bounds are open."""
+    return filter_date_range(actions.where("date is not null"), start, end)
+
+
 def filter_clicks(actions: DataFrame) -> DataFrame:
     """Keep the clicks."""
     return actions.where(is_click())

@@ -14,6 +14,7 @@ from shoptrail.operators.actions import (
     dated_actions,
     filter_clicks,
     filter_date_range,
+    filter_filed_between,
     stage_mentions,
 )
 from shoptrail.operators.clicks import count_clicks, sum_clicks
@@ -76,9 +77,9 @@ def top_sessions_per_category(
 ) -> DataFrame:
     """The most-clicking sessions in each leading category.
 
-    Pass the stored result of :func:`top_categories` as ``leaders`` to save its scan.
+    Rows without a date never count. Pass a stored :func:`top_categories` of the others as ``leaders`` to save a scan.
     """
-    actions = filter_date_range(actions, start, end)
+    actions = filter_filed_between(actions, start, end)
     if leaders is None:
         leaders = top_categories(actions, n=n_categories)
     counts = category_session_clicks(semi_join_top_categories(filter_clicks(actions), leaders, n_categories))

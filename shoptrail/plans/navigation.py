@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import composite_key
 from shoptrail.functions.times import HOUR
-from shoptrail.operators.actions import filter_date_range, session_actions
+from shoptrail.operators.actions import filter_filed_between, session_actions
 from shoptrail.operators.aggregates import truncated_mean
 from shoptrail.operators.flow import accumulate_flow
 from shoptrail.operators.graph import shortest_routes
@@ -41,7 +41,7 @@ def page_conversion(
     Actions are paired before other pages are filtered out, so a detour is no hop. Views include the
     actions that end a session or have no place in one.
     """
-    actions = filter_date_range(actions, start, end)
+    actions = filter_filed_between(actions, start, end)
     return conversion_from_moves(session_moves(actions), actions, flow)
 
 
@@ -53,7 +53,7 @@ def conversion_from_moves(moves: DataFrame, actions: DataFrame, flow: Sequence[i
 
 def page_dwell_time(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per page, the mean of the milliseconds until the session's next action, rounded down."""
-    return dwell_time_from_moves(session_moves(filter_date_range(actions, start, end)))
+    return dwell_time_from_moves(session_moves(filter_filed_between(actions, start, end)))
 
 
 def dwell_time_from_moves(moves: DataFrame) -> DataFrame:

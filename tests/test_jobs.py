@@ -26,23 +26,30 @@ VISIT = [action("s", 0, 1, click_category_id=5), action("s", 3, 2), action("t",
 
 @pytest.fixture
 def database(spark, tmp_path):
-    return action_database(spark, write_tables(tmp_path / "input", {ACTIONS: VISIT}))
+    with action_database(spark, write_tables(tmp_path / "input", {ACTIONS: VISIT})) as name:
+        yield name
+
+
+@pytest.fixture
+def name(spark):
+    with scratch_database(spark) as name:
+        yield name
+    assert not spark.catalog.databaseExists(name)
 
 
 def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_loading_the_warehouse_replaces_its_tables_and_changes_no_row(spark, tmp_path, hostile_folder, capsys):
-    name = scratch_database(spark)
+def test_loading_the_warehouse_replaces_its_tables_and_changes_no_row(spark, tmp_path, hostile_folder, name, capsys):
     load_warehouse(spark, write_tables(tmp_path, {ACTIONS: VISIT}), name)
     assert "2024-03-01 10:00:03" in capsys.readouterr().out
     load_warehouse(spark, hostile_folder, name, preview_rows=0)
     assert_rows(scan_catalog_table(spark, name, ACTIONS), read_actions(spark, hostile_folder))
 
 
-def test_a_missing_column_stops_the_load_before_any_table_is_touched(spark, tmp_path):
-    folder, name = write_tables(tmp_path, {}), scratch_database(spark)
+def test_a_missing_column_stops_the_load_before_any_table_is_touched(spark, tmp_path, name):
+    folder = write_tables(tmp_path, {})
     pq.write_table(arrow_table(CITIES, []).drop_columns("area"), table_path(folder, CITIES))
     with pytest.raises(MissingColumnsError, match="area"):
         load_warehouse(spark, folder, name)
@@ -92,6 +99,23 @@ def test_page_reports_are_printed(spark, database, capsys):
     assert capsys.readouterr().out.splitlines() == ["1-2 hops=1 rate=0.5", "page 1 mean=3000 ms"]
 
 
+def test_without_bounds_only_the_category_ranking_counts_rows_that_have_no_date(spark, tmp_path):
+    undated = [action("u", second, second + 1, date=None, click_category_id=10 + second // 3) for second in range(30)]
+    conditions, destination = '{"targetPageFlow": "1,2"}', FolderReports(str(tmp_path / "reports"))
+    with action_database(spark, write_tables(tmp_path / "input", {ACTIONS: VISIT + undated})) as database:
+        summary = reports.run_all_reports(spark, conditions, database, destination)
+        sessions = reports.report_top_sessions(spark, conditions, database, destination)
+        assert_rows(reports.report_page_conversion(spark, conditions, database), [(1, 2, 1, 2, 0.5)])
+        assert_rows(reports.report_page_dwell_time(spark, conditions, database), [(1, 1, 3000)])
+    assert_rows(sessions.drop("task_id"), [("5", "s", 1, 1), ("5", "t", 2, 1)])
+    assert {row.report_name: row[2:] for row in summary.collect()} == {
+        "top_categories": (10, 30),
+        "top_sessions_per_category": (2, 2),
+        "page_conversion": (1, 1),
+        "page_dwell_time": (1, 3000),
+    }
+
+
 def test_a_stopped_run_is_finished_under_its_task_id(spark, tmp_path, database):
     folder = tmp_path / "reports"
     destination = FolderReports(str(folder))
