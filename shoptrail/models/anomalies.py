@@ -11,8 +11,6 @@ from shoptrail.operators.sessions import session_moves
 from shoptrail.storage import materialize
 
 _ASPECTS = ("path", "pace", "action")
-# In the picture of what is ordinary, no session weighs more than this many actions.
-_MAX_SESSION_WEIGHT = 50
 
 
 def _session_habits(actions: DataFrame) -> DataFrame:
@@ -40,7 +38,8 @@ def unusual_session_scores(actions: DataFrame) -> DataFrame:
     Three aspects are judged: which page follows which, how long the pauses are, and the kinds of action.
     For each, the session's total surprise (negative log chance) is set against that of an ordinary session
     with as many actions, in standard deviations. A positive figure means rare choices, a negative one
-    choices too uniform to be natural. ``score`` is the length of the vector of the three figures.
+    choices too uniform to be natural. ``score`` is the length of the vector of the three figures. In the
+    picture of what is ordinary every session weighs the same, so a crawler does not set the norm.
     """
     habits = materialize(_session_habits(actions), "session-habits")
     situation = Window.partitionBy("aspect", "context")
@@ -51,7 +50,7 @@ def unusual_session_scores(actions: DataFrame) -> DataFrame:
     ordinary = (
         with_share(habits, ["session_id", "aspect"], "times", "share")
         .groupBy("aspect", "context", "choice")
-        .agg(F.expr(f"sum(least(times, share * {_MAX_SESSION_WEIGHT})) as weight"))
+        .agg(F.expr("sum(share) as weight"))
         .withColumn("chance", F.col("weight") / F.sum("weight").over(situation))
         .withColumn("surprise", F.expr("-ln(chance)"))
         .withColumn("excess", F.col("surprise") - expected("surprise"))

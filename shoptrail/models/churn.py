@@ -11,15 +11,12 @@ from shoptrail.operators.actions import timed_actions
 from shoptrail.operators.sequence import slice_number
 from shoptrail.storage import materialize
 
-# Features look back a fixed number of days, so that they mean the same when learning and when scoring.
-_HISTORY_DAYS = 28
+# All history counts, fading with its age, so that features mean about the same when learning and when scoring.
 _FEATURES = {
-    "days_away": f"ln(least(min(if(age > 0, age, null)), {_HISTORY_DAYS}))",
-    "days_known": f"ln(least(max(age), {_HISTORY_DAYS}))",
-    "active_days_in_week": "log1p(count_if(age between 1 and 7))",
-    "active_days_in_fortnight": "log1p(count_if(age between 1 and 14))",
-    "active_days": f"log1p(count_if(age between 1 and {_HISTORY_DAYS}))",
-    "activity": f"log1p(sum(if(age between 1 and {_HISTORY_DAYS}, action_count, 0)))",
+    "days_away": "ln(min(if(age > 0, age, null)))",
+    "days_known": "ln(max(age))",
+    **{f"active_days_{days}": f"log1p(sum(if(age > 0, exp(-age / {days}), 0)))" for days in (4, 10, 25)},
+    "activity": "log1p(sum(if(age > 0, action_count * exp(-age / 25), 0)))",
 }
 
 

@@ -12,48 +12,47 @@ from shoptrail.storage import materialize_measured
 _HOURS_PER_DAY = 24
 
 
-def forecast_area_clicks(clicks: DataFrame, day: str, history_days: int = 7) -> DataFrame:
+def forecast_area_clicks(clicks: DataFrame, day: str) -> DataFrame:
     """Forecast each area's clicks for the hours of ``day``, beside the ``actual_clicks`` as far as known.
 
     Only clicks that had both happened and arrived before the day are used. An hour's forecast is the median
-    of that hour of the day over the last ``history_days``, for all areas together, split by each area's
-    share of those days. Pooling steadies small areas, and the median ignores bots and short campaigns.
+    of that hour of the day over all days that the log covers, for all areas together, split by each area's
+    share of the clicks. Pooling steadies small areas, and the median ignores bots and short campaigns.
+    The log covers the days on which something arrived, from its first hour on. An hour of the day that it has
+    not covered yet gets the mean of the others.
     """
-    start = day_start_second(day)
-    first_hour = start // HOUR
-    is_recent = f"hour between {first_hour - history_days * _HOURS_PER_DAY} and {first_hour - 1}"
-    hourly = (
-        clicks.groupBy("area", slice_number("unix_seconds(event_time)", HOUR).alias("hour"))
-        .agg(
-            F.expr("count(*) as actual_clicks"),
-            F.expr(f"count_if(unix_seconds(greatest(event_time, arrived_at)) < {start}) as known_clicks"),
-        )
-        .withColumn("recent_clicks", F.expr(f"if({is_recent}, known_clicks, 0)"))
+    first_hour = day_start_second(day) // HOUR
+    hours = (slice_number(f"unix_seconds({time})", HOUR) for time in ("event_time", "arrived_at"))
+    counts = clicks.groupBy(*hours, "area").count().toDF("hour", "arrival_hour", "area", "clicks")
+    counts, measured = materialize_measured(
+        counts.selectExpr("*", f"greatest(hour, arrival_hour) < {first_hour} as is_known"),
+        "hourly-clicks",
+        known=F.expr("coalesce(sum(if(is_known, clicks, null)), 1)"),
+        opening=F.expr("coalesce(min(if(is_known, arrival_hour, null)), 0)"),
     )
-    hourly, measured = materialize_measured(hourly, "hourly-clicks", recent=F.expr("greatest(sum(recent_clicks), 1)"))
+    known = counts.where("is_known")
 
-    # Days without clicks in an hour have no row. Counting from the top makes them zeros at the bottom.
-    median = f"get(sort_array(collect_list(clicks), false), {history_days // 2})"
+    midnights = known.selectExpr(f"arrival_hour - pmod(arrival_hour, {_HOURS_PER_DAY}) as midnight").distinct()
     typical = (
-        hourly.where(is_recent)
-        .groupBy("hour")
-        .agg(F.expr("sum(recent_clicks) as clicks"))
+        midnights.selectExpr(f"explode(sequence(midnight, midnight + {_HOURS_PER_DAY - 1})) as hour")
+        .where(f"hour >= {measured['opening']}")
+        .join(known.groupBy("hour").agg(F.expr("sum(clicks) as clicks")), "hour", "left")
         .groupBy(F.expr(f"{first_hour} + pmod(hour, {_HOURS_PER_DAY}) as hour"))
-        .agg(F.expr(f"{median} as typical_clicks"))
+        .agg(F.expr("median(coalesce(clicks, 0)) as typical_clicks"))
     )
+    typical, overall = materialize_measured(typical, "typical-day", mean=F.expr("coalesce(avg(typical_clicks), 0)"))
     slots = (
-        hourly.where("known_clicks > 0")
-        .groupBy("area")
-        .agg(F.expr(f"sum(recent_clicks) / {measured['recent']} as share"))
+        known.groupBy("area")
+        .agg(F.expr(f"sum(clicks) / {measured['known']} as share"))
         .selectExpr("*", f"explode(sequence({first_hour}L, {first_hour + _HOURS_PER_DAY - 1})) as hour")
     )
     return (
         slots.join(typical, "hour", "left")
-        .join(hourly, ["area", "hour"], "left")
+        .join(counts.groupBy("area", "hour").agg(F.expr("sum(clicks) as clicks")), ["area", "hour"], "left")
         .selectExpr(
             "area",
             f"timestamp_seconds(hour * {HOUR}) as hour_start",
-            "coalesce(actual_clicks, 0) as actual_clicks",
-            "share * coalesce(typical_clicks, 0) as predicted_clicks",
+            "coalesce(clicks, 0) as actual_clicks",
+            f"share * coalesce(typical_clicks, {overall['mean']!r}d) as predicted_clicks",
         )
     )

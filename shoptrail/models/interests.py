@@ -3,56 +3,72 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptrail.operators.actions import filter_clicks
+from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.clicks import count_clicks
+from shoptrail.operators.sequence import with_position
 from shoptrail.schemas import empty_frame
-from shoptrail.storage import materialize
+from shoptrail.session import shuffle_partitions
+from shoptrail.storage import materialize, materialize_measured, release
 
 _RESULT = {"user_id": "bigint", "click_count": "bigint", "cluster_no": "int", "distance": "double"}
 _MAX_ITERATIONS = 30
-# Profiles and cluster centres are dense vectors with an entry per category.
-_MAX_CATEGORIES = 10_000
 
 
 def interest_clusters(actions: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Cluster users with k-means by their profile: the share of their clicks in each category.
 
     ``distance`` is the Euclidean distance from a user's profile to the mean profile of their cluster.
+    Profiles are sparse, so the work follows the clicks and not users times categories.
     """
     counts = materialize(count_clicks(filter_clicks(actions), "user_id", "click_category_id"), "interests")
-    found = counts.select("click_category_id").distinct().take(_MAX_CATEGORIES + 1)
-    if len(found) > _MAX_CATEGORIES:
-        raise ValueError(f"cannot cluster profiles over more than {_MAX_CATEGORIES} categories")
-    if not found:
+    band = F.pmod(F.hash("click_category_id"), F.lit(shuffle_partitions(actions.sparkSession)))
+    categories = with_position(counts.select("click_category_id").distinct(), [], band, ["click_category_id"], "place")
+    categories, measured = materialize_measured(categories, "categories", size=F.count("*"))
+    if not measured["size"]:
         return empty_frame(actions.sparkSession, _RESULT)
 
-    categories = ", ".join(f"{category}L" for (category,) in sorted(found))
     profiles = (
-        counts.groupBy("user_id")
+        counts.join(categories, "click_category_id")
+        .groupBy("user_id")
         .agg(
             F.expr("sum(click_count) as total"),
-            F.expr("map_from_entries(collect_list(struct(click_category_id, click_count))) as clicks"),
+            F.expr("sort_array(collect_list(struct(int(place - 1) as axis, click_count))) as clicks"),
         )
         .selectExpr(
             "user_id",
             "total as click_count",
-            f"transform(array({categories}), category -> coalesce(clicks[category], 0) / total) as profile",
+            "transform(clicks, each -> struct(each.axis as axis, each.click_count / total as share)) as profile",
         )
     )
-    profiles = materialize(profiles, "profiles").withColumn("features", array_to_vector(F.col("profile")))
+    profiles = materialize(profiles.withColumn("features", _sparse_vector(measured["size"])), "profiles")
+    release(counts, categories)
     model = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="cluster_no").fit(profiles)
-    assigned = model.transform(profiles)
-    # The model's centres lag one assignment behind, so the means are taken anew: one row per cluster.
-    means = assigned.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = "zip_with(profile, mean, (own, typical) -> (own - typical) * (own - typical))"
-    return assigned.join(F.broadcast(means), "cluster_no").selectExpr(
-        "user_id",
-        "click_count",
-        "cluster_no",
-        f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square)) as distance",
+    return _with_distances(model.transform(profiles))
+
+
+def _sparse_vector(size: int) -> Column:
+    """``profile`` as a vector. SQL has no constructor for sparse ones, but can parse their stored form."""
+    stored_form = f"array(struct(0 as type, {size} as size, profile.axis as indices, profile.share as `values`))"
+    return F.from_json(F.to_json(F.expr(stored_form)), ArrayType(VectorUDT()))[0]
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """The model's centres lag one assignment behind, so the means are taken anew."""
+    entries = materialize(assigned.select("user_id", "click_count", "cluster_no", F.inline("profile")), "shares")
+    sums = entries.groupBy("cluster_no", "axis").agg(F.expr("sum(share) as shares"))
+    # A user's shares add up to 1, so a cluster's add up to its users.
+    means = materialize(with_share(sums, ["cluster_no"], "shares", "mean"), "cluster-means")
+    # The axes on which a user has no share add the rest of the mean's squared length. Decimals subtract exactly.
+    square = "cast(mean * mean as decimal(31, 30))"
+    lengths = means.groupBy("cluster_no").agg(F.expr(f"sum({square}) as length"))
+    return (
+        entries.join(means.join(F.broadcast(lengths), "cluster_no"), ["cluster_no", "axis"])
+        .groupBy("user_id", "click_count", "cluster_no")
+        .agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + double(max(length) - sum({square}))) as distance"))
     )

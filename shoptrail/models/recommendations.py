@@ -18,6 +18,8 @@ _WHOLE_SHOP = NO_ID
 _SHOP_INTEREST = 2
 # Equally popular products are spread over this many tasks while they are numbered.
 _TIE_BANDS = 64
+# A crawler has seen most of the catalogue, so candidates are dealt out to the tasks in stretches of a shelf.
+_SLOTS_PER_ROW = 1024
 
 
 def recommend_products(actions: DataFrame, cutoff_day: str, n: int = 10) -> DataFrame:
@@ -50,8 +52,11 @@ def recommend_products(actions: DataFrame, cutoff_day: str, n: int = 10) -> Data
             "user_id",
             "shelf",
             f"if(shelf = {_WHOLE_SHOP}, {_SHOP_INTEREST}, seen_count) as interest",
-            f"explode(sequence(1L, seen_count + {int(n)})) as slot",
+            f"seen_count + {int(n)} as last_slot",
+            f"explode(sequence(1L, seen_count + {int(n)}, {_SLOTS_PER_ROW})) as first_slot",
         )
+        .repartition("user_id", "first_slot")
+        .selectExpr("*", f"explode(sequence(first_slot, least(first_slot + {_SLOTS_PER_ROW - 1}, last_slot))) as slot")
         .join(shelves, ["shelf", "slot"])
         .groupBy("user_id", "product_id")
         .agg(F.expr("max(interest * share) as score"))

@@ -14,6 +14,7 @@ from shoptrail.models.anomalies import unusual_session_scores
 from shoptrail.models.churn import churn_scores
 from shoptrail.models.forecast import forecast_area_clicks
 from shoptrail.models.fraud import fraud_scores
+from shoptrail.models.interests import interest_clusters
 from shoptrail.models.payment import session_payment_scores
 from shoptrail.models.search import predict_search_categories
 from shoptrail.queries import _sql as sql
@@ -174,6 +175,13 @@ def test_interest_clusters(spark, folder, large_folder):
         assert (own**2).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_interest_clusters_over_twenty_thousand_categories(spark):
+    category = "if(id % 4 = 0, 100 + id div 4, id div 400 % 2) as click_category_id"
+    found = interest_clusters(spark.range(80_000).selectExpr("id div 400 as user_id", category), clusters=2).collect()
+    assert len(found) == 200 and len({(row.user_id % 2, row.cluster_no) for row in found}) == 2
+    assert max(row.distance for row in found) < 0.03
+
+
 def test_search_category_model(spark, folder, large_folder):
     labelled = f"""
     WITH placed AS {sql.SESSION_ACTIONS}
@@ -224,10 +232,21 @@ def test_forecast_beats_a_flat_one(spark, large_folder):
     assert error < sum(abs(flat[row.area] - row.actual_clicks) for row in found)
 
 
+@pytest.mark.parametrize("days", [1, 3])
+def test_forecast_beats_a_flat_one_on_a_short_log(spark, large_folder, days):
+    day = f"timestamp '{FORECAST_DAY} 00:00:00Z'"
+    clicks = read_ad_clicks(spark, large_folder).where(f"arrived_at >= {day} - interval {24 * days} hours")
+    known = dict(clicks.where(f"greatest(event_time, arrived_at) < {day}").groupBy("area").count().collect())
+    found = forecast_area_clicks(clicks, FORECAST_DAY).collect()
+    error = sum(abs(row.predicted_clicks - row.actual_clicks) for row in found)
+    for hours in (24 * days, 144):
+        assert error < sum(abs(known[row.area] / hours - row.actual_clicks) for row in found)
+
+
 def test_forecast_ignores_clicks_that_arrive_on_its_day(spark, hostile_folder):
     clicks = read_ad_clicks(spark, hostile_folder)
     known = clicks.where("arrived_at < timestamp '2024-03-03 00:00:00Z'")
-    assert_rows(*(forecast_area_clicks(rows, "2024-03-03", 1).drop("actual_clicks") for rows in (clicks, known)))
+    assert_rows(*(forecast_area_clicks(rows, "2024-03-03").drop("actual_clicks") for rows in (clicks, known)))
 
 
 def test_a_slow_scraper_is_among_the_most_unusual_sessions(spark, sample_folder):
