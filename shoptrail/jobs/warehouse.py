@@ -19,12 +19,12 @@ WAREHOUSE_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 def load_warehouse(spark: SparkSession, folder: str, database: str, preview_rows: int = 100) -> DataFrame:
     """Replace the warehouse tables with a folder's, show their first rows, and profile what was stored.
 
-    All inputs are checked for their columns before any table is dropped. Actions are sorted by ``date``
-    within their files, so that date filters skip row groups. Partitioning by it would lose data: a
-    partitioned table cannot tell an empty date from a null one.
+    All inputs are checked for their columns before any table is dropped. Actions are clustered by ``date``,
+    so that date filters skip whole files, and a busy date is spread over several. Partitioning by it would
+    lose data: a partitioned table cannot tell an empty date from a null one.
     """
     inputs = {table: read_table(spark, folder, table) for table in WAREHOUSE_TABLES}
-    inputs[ACTIONS] = inputs[ACTIONS].sortWithinPartitions("date")
+    inputs[ACTIONS] = inputs[ACTIONS].orderBy("date", "action_time", "session_id")
     create_database(spark, database)
     profiles = []
     for table, rows in inputs.items():

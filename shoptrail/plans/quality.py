@@ -74,19 +74,17 @@ def action_quality_report(
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column, the table's rows, the column's nulls and its exact distinct values.
-
-    Each column is read and counted on its own, which in a columnar table adds up to one scan.
-    """
-    profiles = (
-        table.groupBy(F.col(name).alias("value"))
-        .count()
-        .select(
-            F.lit(name).alias("column_name"),
+    """Per column, the table's rows, the column's nulls and its exact distinct values, from one scan."""
+    cells = table.select(*(F.col(name).cast("string") for name in table.columns))
+    counts = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    # An empty table still has its columns.
+    names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    return (
+        counts.unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
             F.expr("coalesce(sum(count), 0) as row_count"),
             F.expr("coalesce(sum(count) filter (where value is null), 0) as null_count"),
             F.expr("count(value) as distinct_count"),
         )
-        for name in table.columns
     )
-    return reduce(DataFrame.union, profiles)

@@ -17,6 +17,8 @@ from shoptrail.storage import materialize_measured
 _SKETCH_BITS = 13
 _CATEGORIES_PER_BLOCK = 16
 _MERGE_LANES = 256
+# Spark's frequent-items sketch tracks at most a million items.
+_SMALLEST_HOT_SHARE = 1.25e-5
 
 
 def _merge_lane() -> Column:
@@ -63,6 +65,8 @@ def approx_hot_products(actions: DataFrame, share: float = 0.001) -> DataFrame:
     Each task keeps a frequent-items sketch whose size depends on ``share`` and not on the catalogue.
     Estimates are off by at most a quarter of the share, so the cut lies at three quarters of it.
     """
+    if not _SMALLEST_HOT_SHARE <= share <= 1:
+        raise ValueError(f"the share must lie between {_SMALLEST_HOT_SHARE} and 1; count exactly below that")
     # A sketch that tracks t items errs by at most 3.5 / (t / 0.75) of the total.
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     return (

@@ -127,7 +127,7 @@ def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
 
     Sessions are put in order once. Neighbours filed under the same date are a hop for every task that
     covers the date. Only where the date changes does it depend on the task who follows whom, so only the
-    stops on either side of such a change are put in order again, per task.
+    stops on either side of such a change are put in order again, once for all tasks with the same dates.
     """
     wanted = (
         _read_tasks(tasks)
@@ -149,12 +149,17 @@ def page_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
         .groupBy("border.session_id", "border.second", F.expr("from_page as page_id"), "date")
         .agg(F.expr("bool_or(border.leaves_date) as leaves_date"))
     )
+    periods = coverage.groupBy("task_no").agg(F.expr("struct(min(date), max(date), count(*)) as period"))
+    period_dates = materialize(coverage.join(periods, "task_no").select("period", "date").distinct(), "period-dates")
     border_hops = (
         with_session_neighbours(
-            _per_task(borders, coverage), {"to_page": ("page_id", 1)}, ["date"], ["task_no", "session_id"]
+            _per_task(borders, period_dates), {"to_page": ("page_id", 1)}, ["date"], ["period", "session_id"]
         )
         .where("leaves_date")
-        .selectExpr("task_no", "page_id as from_page", "to_page", "1L as repeats")
+        .groupBy("period", F.expr("page_id as from_page"), "to_page")
+        .agg(F.expr("count(*) as repeats"))
+        .join(wanted.join(periods, "task_no"), ["period", "from_page", "to_page"])
+        .select(*wanted.columns, "repeats")
     )
 
     hop_counts = page_hop_counts(border_hops.union(same_date_hops), by=["task_no"])
