@@ -41,7 +41,7 @@ def test_a_table_that_is_a_folder_of_files_can_be_replayed(spark, tmp_path):
     log.repartition(3).write.parquet(table_path(tmp_path / "my tables", AD_LOG))
     stored = ClickIngest(spark, retained_table(spark, tmp_path / "my tables", AD_LOG), tmp_path / "job").catch_up()
     assert_rows(stored, parse_ad_clicks(log))
-    assert len(list((tmp_path / "job/clicks").glob("day=*"))) == 6
+    assert len(list((tmp_path / "job/records/kind=clicks").glob("day=*"))) == 6
 
 
 def test_replaying_a_missing_table_is_an_error(spark, tmp_path):
