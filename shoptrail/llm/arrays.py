@@ -54,6 +54,30 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sorted_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in ascending order, and every hash's place among them.
+
+    Sorting values is ten times as fast as sorting indices. So each index rides in the low bits of its hash, and
+    a second sort, which is linear on nearly sorted input, mends the few places where those bits mattered.
+    """
+    if not hashes.size:
+        return hashes, np.empty(0, np.int64)
+    index_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes - hashes.min()
+    packed <<= 64 - max(1, int(packed.max()).bit_length())
+    packed &= ~index_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, index_bits, out=packed).view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes.take(order)
+    heads, places = run_heads(ascending), np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(heads) - 1
+    return ascending.compress(heads), places
+
+
 def tally(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each list's distinct values in ascending order, how often they occur in it, and their bounds."""
     values = values.copy()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.llm.arrays import bounds_of, chunk_slices, text_sizes
+from shoptrail.llm.arrays import bounds_of, chunk_slices, sorted_distinct, text_sizes
 from shoptrail.llm.frames import store
 from shoptrail.session import shuffle_partitions
 from shoptrail.storage import release
@@ -79,8 +79,8 @@ class CountedCorpus:
         def over_block(packed: pa.Table, replies: pa.Table) -> pa.Table:
             ((_, block),) = _unpack(packed.to_batches())
             ngrams = parse(block)
-            distinct = np.unique(ngrams.hashes, return_inverse=True)[1]
-            return visit(block, ngrams, _totals_of(replies, len(ngrams.amounts))[distinct].T)
+            _, places = sorted_distinct(ngrams.hashes)
+            return visit(block, ngrams, _totals_of(replies, len(ngrams.amounts)).take(places, axis=1))
 
         return self._blocks.groupBy("sender").cogroup(self._replies.groupBy("sender")).applyInArrow(over_block, schema)
 
@@ -112,10 +112,9 @@ def _answer(requests: DataFrame, senders: int, segments: int, fan_in: int) -> Da
 
 
 def _add_up(hashes: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, a row of sums for each, and every hash's place among them."""
-    distinct, places = np.unique(hashes, return_inverse=True)
-    sums = np.stack([np.bincount(places, amount, len(distinct)).astype(np.uint64) for amount in amounts], axis=1)
-    return distinct, sums, places
+    """The distinct hashes in ascending order, their sums by counter, and every hash's place among them."""
+    distinct, places = sorted_distinct(hashes)
+    return distinct, np.array([np.bincount(places, amount, len(distinct)) for amount in amounts], np.int64), places
 
 
 def _cut(hashes: np.ndarray, counts: np.ndarray, sender: int, segments: int) -> pa.Table:
@@ -127,7 +126,7 @@ def _cut(hashes: np.ndarray, counts: np.ndarray, sender: int, segments: int) ->
         last_of_segment = np.uint64((((segment + 1) << 64) - 1) // segments)
         end = int(np.searchsorted(hashes, last_of_segment, side="right"))
         gaps = np.diff(hashes[start:end], prepend=np.uint64(0))
-        encoded = {"gaps": _encode(gaps), "counts": _encode(counts[start:end])}
+        encoded = {"gaps": _encode(gaps), "counts": _encode(counts[:, start:end])}
         requests.append({"segment": segment, "sender": sender, **encoded})
         start = end
     schema = pa.schema({"segment": pa.int64(), "sender": pa.int64(), "gaps": pa.binary(), "counts": pa.binary()})
@@ -136,34 +135,37 @@ def _cut(hashes: np.ndarray, counts: np.ndarray, sender: int, segments: int) ->
 
 def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """:func:`_add_up` over some requests, with the places apart for each."""
-    hashes = [np.cumsum(_decode(gaps.as_py())) for gaps in requests["gaps"]]
+    hashes = [np.cumsum(_decode(gaps), dtype=np.uint64) for gaps in requests["gaps"]]
     bounds = bounds_of(np.array([len(each) for each in hashes]))
-    counts = np.concatenate([_decode(each.as_py()) for each in requests["counts"]]).reshape(bounds[-1], -1)
-    distinct, sums, places = _add_up(np.concatenate(hashes), counts.T)
+    counts = [_decode(each).reshape(-1, len(asked)) for each, asked in zip(requests["counts"], hashes)]
+    distinct, sums, places = _add_up(np.concatenate(hashes), np.hstack(counts))
     return distinct, sums, np.split(places, bounds[1:-1])
 
 
 def _reply(requests: pa.Table, answers: pa.Table | None) -> pa.Table:
     """Reply with the requests' own sums, or with the ``answers`` that a relay got for them."""
     _, sums, places = _merge(requests)
-    totals = sums if answers is None else _totals_of(answers, sums.shape[1])
-    replies = pa.array([_encode(totals[asked]) for asked in places], pa.binary())
+    totals = sums if answers is None else _totals_of(answers, len(sums))
+    replies = pa.array([_encode(totals.take(asked, axis=1)) for asked in places], pa.binary())
     return requests.select(["segment", "sender"]).append_column("totals", replies)
 
 
 def _totals_of(replies: pa.Table, counters: int) -> np.ndarray:
-    """A row of totals for each hash that one sender asked about."""
-    parts = [_decode(totals.as_py()) for totals in replies.sort_by("segment")["totals"]] if len(replies) else []
-    return np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64).reshape(-1, counters)
+    """For each counter, the totals of all hashes that one sender asked about."""
+    parts = [_decode(totals).reshape(counters, -1) for totals in replies.sort_by("segment")["totals"]]
+    return np.hstack([np.empty((counters, 0), np.int64), *parts], dtype=np.int64)
 
 
 def _encode(integers: np.ndarray) -> bytes:
-    """Compress 64-bit integers, with bytes of equal significance together so that leading zeros cost nothing."""
-    return zstandard.compress(integers.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress non-negative integers: their width in bytes, and then the bytes of equal significance together."""
+    narrow = integers.ravel().astype(np.min_scalar_type(integers.max()))
+    planes = np.ascontiguousarray(narrow.view(np.uint8).reshape(-1, narrow.itemsize).T)
+    return bytes([narrow.itemsize]) + zstandard.compress(planes, 1)
 
 
-def _decode(encoded: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(encoded), np.uint8).reshape(8, -1).T.ravel().view(np.uint64)
+def _decode(encoded: pa.BinaryScalar) -> np.ndarray:
+    width, planes = encoded.as_buffer()[0], zstandard.decompress(encoded.as_buffer()[1:])
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(width, -1), axis=1).view(f"<u{width}").ravel()
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
