@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,24 +43,33 @@ class CountedCorpus:
     """Documents in stored blocks, and the corpus-wide totals of the n-grams that ``parse`` finds in each block.
 
     ``rows`` has a non-null ``text`` and any other columns. No task holds more than about one block's n-grams.
+    Each of several ``passes`` counts an equal part of the hash space, which divides the shuffle files on disk.
     """
 
     def __init__(
-        self, rows: DataFrame, parse: Callable[[pa.Table], Ngrams], block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN
+        self,
+        rows: DataFrame,
+        parse: Callable[[pa.Table], Ngrams],
+        block_bytes: int = BLOCK_BYTES,
+        fan_in: int = FAN_IN,
+        passes: int = 1,
     ) -> None:
         packed = rows.mapInArrow(lambda batches: _pack(batches, block_bytes), "documents long, payload binary")
         self._parse = parse
         self._blocks = store(packed.withColumn("sender", F.monotonically_increasing_id()), "blocks")
         blocks, self.documents = self._blocks.agg(F.count("*"), F.zeroifnull(F.sum("documents"))).first()
-        segments = min(fan_in, max(blocks, shuffle_partitions(rows.sparkSession)))
+        segments = passes * -(-min(fan_in, max(blocks, shuffle_partitions(rows.sparkSession))) // passes)
 
-        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def request(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            low, high = _last_hash(number - 1, passes) + 1, _last_hash(number, passes)
             for sender, block in _unpack(batches):
                 ngrams = parse(block)
-                yield from _cut(*_add_up(ngrams.hashes, ngrams.amounts)[:2], sender, segments).to_batches()
+                due = np.flatnonzero((ngrams.hashes >= low) & (ngrams.hashes <= high))
+                hashes, counts, _ = _add_up(ngrams.hashes.take(due), ngrams.amounts.take(due, axis=1))
+                yield from _cut(hashes, counts, sender, segments).to_batches()
 
-        requests = self._blocks.mapInArrow(request, _REQUESTS)
-        self._replies = store(_answer(requests, blocks, segments, fan_in), "block-totals")
+        requests = (self._blocks.mapInArrow(partial(request, number), _REQUESTS) for number in range(passes))
+        self._replies = [store(_answer(each, blocks, segments, fan_in), "block-totals") for each in requests]
 
     def map(self, visit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``visit`` gives for the documents of each block."""
@@ -82,11 +92,12 @@ class CountedCorpus:
             _, places = sorted_distinct(ngrams.hashes)
             return visit(block, ngrams, _totals_of(replies, len(ngrams.amounts)).take(places, axis=1))
 
-        return self._blocks.groupBy("sender").cogroup(self._replies.groupBy("sender")).applyInArrow(over_block, schema)
+        replies = reduce(DataFrame.union, self._replies)
+        return self._blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(over_block, schema)
 
     def release(self) -> None:
         """Free the stored blocks and totals."""
-        release(self._blocks, self._replies)
+        release(self._blocks, *self._replies)
 
 
 def _answer(requests: DataFrame, senders: int, segments: int, fan_in: int) -> DataFrame:
@@ -117,14 +128,18 @@ def _add_up(hashes: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, np.array([np.bincount(places, amount, len(distinct)) for amount in amounts], np.int64), places
 
 
+def _last_hash(part: int, parts: int) -> int:
+    """Where one of some equal parts of the hash space ends."""
+    return (((part + 1) << 64) - 1) // parts
+
+
 def _cut(hashes: np.ndarray, counts: np.ndarray, sender: int, segments: int) -> pa.Table:
     """One request for each segment in which some of the ascending ``hashes`` lie."""
     requests = []
     start = 0
     while start < len(hashes):
         segment = int(hashes[start]) * segments >> 64
-        last_of_segment = np.uint64((((segment + 1) << 64) - 1) // segments)
-        end = int(np.searchsorted(hashes, last_of_segment, side="right"))
+        end = int(np.searchsorted(hashes, np.uint64(_last_hash(segment, segments)), side="right"))
         gaps = np.diff(hashes[start:end], prepend=np.uint64(0))
         encoded = {"gaps": _encode(gaps), "counts": _encode(counts[:, start:end])}
         requests.append({"segment": segment, "sender": sender, **encoded})

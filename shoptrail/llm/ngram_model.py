@@ -70,7 +70,7 @@ def score_documents(
     # The text travels once: among the other columns stands only whether there was any.
     others = F.struct("*").withField("text", F.isnotnull("text"))
     rows = docs.select(others.alias("others"), whole_text().alias("text"), part.alias("part"))
-    corpus = CountedCorpus(rows, lambda block: _tokenize(block, order), block_bytes)
+    corpus = CountedCorpus(rows, lambda block: _tokenize(block, order), block_bytes, passes=max(1, order - 1))
 
     retained, trained = _training_totals(corpus)
     events = _deleted_events(corpus, order, retained)
