@@ -63,8 +63,8 @@ def mix_sources(
     * ``taken``: the words in all its pieces, at most ``max_epochs`` times its size.
 
     Null is a source like any other. One without words or without a positive weight gives nothing; if the
-    others cannot fill the budget, they give all they may. The result depends on the seed and the rows, but not
-    on their order or partitioning. Repeated rows are documents of their own.
+    others cannot fill the budget, they give all they may. Repeated rows are documents of their own. The
+    result does not depend on order or partitioning, except that rows of one id, source and size may swap places.
     """
     words = F.zeroifnull(word_count() if size is None else size).cast("long")
     numbered = number_rows(docs, "mixing", size=words, source=F.col("source"), draw=F.xxhash64("doc_id", F.lit(seed)))

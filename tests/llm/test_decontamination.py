@@ -47,7 +47,7 @@ def brute_force(texts, items, width):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([1, 2, 2**20]), max_size=150), st.lists(st.sampled_from([1, 2]), min_size=1, max_size=4))
+@given(st.lists(st.sampled_from([1, 2, 2**20]), max_size=150), st.lists(st.integers(1, 2), min_size=1, max_size=4))
 def test_the_index_finds_what_a_scan_finds(symbols, phrase):
     closed = [*symbols, 0]
     assert suffix_array(np.array(closed)).tolist() == sorted(range(len(closed)), key=lambda start: closed[start:])
@@ -68,7 +68,8 @@ def test_results_do_not_depend_on_shards_or_benchmark_blocks(spark, shard_bytes,
     texts = [babble(60) for _ in range(60)] + ["a " * 500, "b b", "b b"]
     items = [(item_id, babble(7) + "é a") for item_id in (1, 2, 10, 10, 33, None)]
     items += [(4, "a a a a a"), (4, "a a a a a"), (5, "b b b b"), (6, None), (7, "...")]
-    result = find_contamination(texts_frame(spark, texts), spark.createDataFrame(items, ITEMS), 4, shard_bytes, block_bytes)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    result = find_contamination(texts_frame(spark, texts), benchmark, 4, shard_bytes, block_bytes)
     for row, expected in zip(by_id(result), brute_force(texts, items, 4), strict=True):
         spans = [(span.start, span.end) for span in row.spans]
         assert (row.n_words, row.n_hit, row.item_ids, spans) == expected

@@ -38,7 +38,8 @@ def test_each_bit_follows_the_weighted_votes(spark):
 def test_all_fingerprints_within_the_radius_are_found(spark, radius, blocks):
     rng = random.Random(radius)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    marks = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(300)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(300)]
+    marks = [rng.choice(centres) ^ flipped for flipped in flips]
     signed = {mark: int.from_bytes(mark.to_bytes(8, "big"), "big", signed=True) for mark in marks}
     rows = spark.createDataFrame([(signed[mark],) for mark in marks] + [(None,)], "fingerprint long")
     expected = [(signed[a], sorted(signed[b] for b in signed if 0 < (a ^ b).bit_count() <= radius)) for a in signed]

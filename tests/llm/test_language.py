@@ -46,7 +46,8 @@ def test_scores_match_a_word_by_word_backoff(spark, model):
     gains = defaultdict(dict)
     for lang, n, feature, gain in model.collect():
         gains[n, feature][lang] = gain
-    texts = [prose(3, seed, lang) for lang in SYLLABLES for seed in range(50, 56)] + ["JA, que—на! zzz", "øq ñq", "中文"]
+    texts = [prose(3, seed, lang) for lang in SYLLABLES for seed in range(50, 56)]
+    texts += ["JA, que—на! zzz", "øq ñq", "中文"]
 
     for text, row in zip(texts, by_id(identify_language(texts_frame(spark, texts), model))):
         tokens, scores, scored = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(sorted(SYLLABLES), 0.0), 0

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from shoptrail.llm import queries
+from shoptrail.llm.frames import store
 from shoptrail.llm.mixing import apportion, fixed_weights, mix_sources, take_pieces
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import collect_odd, empty_frame, odd_frame
@@ -40,28 +41,26 @@ def test_seats_are_those_of_handing_them_out_one_by_one(spark, seed, seats):
     parties = [(key, float(rng.choice([1, 1, 3, 5, 40])), rng.choice([0, 2, 9, 60])) for key in range(14)]
     claims = [(-Fraction(weight) / (2 * seat + 1), key) for key, weight, limit in parties for seat in range(limit)]
     won = Counter(key for _, key in sorted(claims)[:seats])
-    frame = spark.createDataFrame(parties, "key int, weight double, limit long").coalesce(1).cache()
+    frame = store(spark.createDataFrame(parties, "key int, weight double, limit long").coalesce(1), "parties")
     assert_rows(apportion(frame, seats), [(*party, won[party[0]]) for party in parties])
 
 
 def test_the_mix_has_its_weights_in_every_shard_and_uses_words_evenly(spark):
     rng = random.Random(4)
     sources = ["hot"] * 200 + ["rare"] * 20 + [None] * 60 + ["unwanted"] * 10
-    rows = [(at, " ".join(f"{at}.{word}" for word in range(rng.randint(0, 60))), name) for at, name in enumerate(sources)]
+    texts = (" ".join(f"{at}.{word}" for word in range(rng.randint(0, 60))) for at in range(len(sources)))
+    rows = list(zip(range(len(sources)), texts, sources))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    settings = {"weighting": fixed_weights({"hot": 1, "rare": 1, None: 1}), "max_epochs": 3, "block_words": 8, "shards": 7}
+    weighting = fixed_weights({"hot": 1, "rare": 1, None: 1})
+    settings = {"weighting": weighting, "max_epochs": 3, "block_words": 8, "shards": 7}
     mixed = mix_sources(docs, **settings)
 
     uses, quotas = Counter(), defaultdict(Counter)
     for piece in take_pieces(mixed).collect():
         uses.update(piece.text.split())
         quotas[piece.source][piece.shard] += len(piece.text.split())
-    assert {name: {uses[word] for row in rows if row[2] == name for word in row[1].split()} for name in set(sources)} == {
-        "hot": {0, 1},
-        None: {1, 2},
-        "rare": {2, 3},
-        "unwanted": {0},
-    }
+    epochs = {name: {uses[word] for row in rows if row[2] == name for word in row[1].split()} for name in set(sources)}
+    assert epochs == {"hot": {0, 1}, None: {1, 2}, "rare": {2, 3}, "unwanted": {0}}
     assert abs(quotas["hot"].total() - quotas[None].total()) <= 8
     for quota in quotas.values():
         assert all(quota[shard] % 8 == 0 and abs(quota[shard] - quota.total() / 7) < 8 for shard in range(7))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
+from shoptrail.llm.frames import store
 from shoptrail.llm.ngram_model import fit_weights, score_documents
 from tests.llm.corpora import by_id, collect_odd, empty_frame, odd_frame, texts_frame
 
@@ -30,7 +31,8 @@ class PlainModel:
         self.vocabulary = [ngram[0] for ngram in self.ngrams if len(ngram) == 1]
 
     def ngrams_of(self, text: str | None) -> list[tuple]:
-        tokens = ["start"] * (self.order - 1) + re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) + ["end"]
+        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+        tokens = ["start"] * (self.order - 1) + words + ["end"]
         return [tuple(tokens[at : at + self.order]) for at in range(len(tokens) - self.order + 1)]
 
     def base(self, text: str | None) -> tuple:
@@ -60,7 +62,8 @@ def test_scores_are_those_of_a_proper_distribution_over_plain_counts(spark, orde
     plain, rows = PlainModel(texts[:300], order), by_id(scored)
     for text, row in zip(texts, rows, strict=True):
         assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == plain.base(text)
-        assert row.score == pytest.approx(sum(math.log10(plain.chance(each, weights)) for each in plain.ngrams_of(text)))
+        chances = (plain.chance(ngram, weights) for ngram in plain.ngrams_of(text))
+        assert row.score == pytest.approx(sum(map(math.log10, chances)))
     for ngram in plain.ngrams_of("w1 w3 w5 unseen w1 w1"):
         outcomes = [*plain.vocabulary, "unknown"]
         assert sum(plain.chance((*ngram[:-1], token), weights) for token in outcomes) == pytest.approx(1)
@@ -71,9 +74,9 @@ def test_scores_are_those_of_a_proper_distribution_over_plain_counts(spark, orde
 def test_expectation_maximisation_recovers_each_buckets_mixture(spark):
     estimates = np.array([[1 / 3, 0.8, 0.0], [1 / 3, 0.2, 0.9], [1 / 3, 0.0, 0.1]])
     mixtures = {129: [0.2, 0.7, 0.1], 133: [0.1, 0.2, 0.7]}
-    events = [(bucket, *row, round(1e6 * np.dot(row, mix))) for bucket, mix in mixtures.items() for row in estimates.tolist()]
-    frame = spark.createDataFrame(events, "bucket int, p0 double, p1 double, p2 double, tokens long").coalesce(1).cache()
-    weights = fit_weights(frame, 2, 1e-5)
+    events = [(at, *row, round(1e6 * np.dot(row, mix))) for at, mix in mixtures.items() for row in estimates.tolist()]
+    frame = spark.createDataFrame(events, "bucket int, p0 double, p1 double, p2 double, tokens long")
+    weights = fit_weights(store(frame.coalesce(1), "events"), 2, 1e-5)
     assert weights[[129, 130, 133, 150]] == pytest.approx(np.array([mixtures[129]] * 2 + [mixtures[133]] * 2), abs=0.02)
 
 

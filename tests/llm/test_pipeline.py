@@ -23,7 +23,8 @@ ODD_OUTCOMES = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     texts = {number: prose(200, number, ("north", "south")[number % 2]) for number in range(90)}
-    texts |= {100: texts[0], 102: edited(texts[2], 1, 0), 104: f"{prose(80, 'leak')} {QUESTION}", 106: "1 2 3", 108: None}
+    texts |= {100: texts[0], 102: edited(texts[2], 1, 0), 104: f"{prose(80, 'leak')} {QUESTION}"}
+    texts |= {106: "1 2 3", 108: None}
     rows = [(at, text, ("north", "south")[at % 2], f"s{at % 3}", len(text or "")) for at, text in texts.items()]
     rows.append((110, "未知的文字 没有标签", None, "s0", 10))
     path = tmp_path_factory.mktemp("corpus")
