@@ -6,6 +6,8 @@ columns of ``documents``; any other column of the input is left behind. An empty
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from shoptrail.llm.language import identify_language, train_language_model
 from shoptrail.llm.mixing import mix_sources, take_pieces
 from shoptrail.llm.near_duplicates import find_near_duplicates
 from shoptrail.llm.queries import SHARDS, STANDARD_MIX, read_benchmark, read_documents
-from shoptrail.llm.sharding import shard_documents
+from shoptrail.llm.sharding import shard_documents, write_shards
+from shoptrail.session import build_session
 from shoptrail.storage import release, tables_made
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -80,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(kept, name)
         release(previous, *intermediates)
     return docs
+
+
+def main() -> None:
+    """Turn a folder's documents into shards of training data."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), arguments.input), arguments.output, SHARDS)
+
+
+if __name__ == "__main__":
+    main()
