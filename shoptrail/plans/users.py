@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import id_list
 from shoptrail.functions.times import is_real_time, utc_second
-from shoptrail.operators.actions import dated_actions, is_payment
+from shoptrail.operators.actions import dated_actions, is_payment, timed_actions
+from shoptrail.operators.aggregates import weighted_percentiles
 from shoptrail.operators.bans import with_listed
+from shoptrail.storage import materialize
 
 _ROLLING_DAYS = 7
+_SCORED_MEASURES = {"recency": "last_second", "frequency": "payment_count", "volume": "item_count"}
 
 
 def daily_active_users(actions: DataFrame) -> DataFrame:
@@ -89,3 +93,27 @@ def user_activity_profile(
         "coalesce(ad_click_count, 0) as ad_click_count",
         "listed",
     )
+
+
+def buyer_value_scores(actions: DataFrame, grades: int = 5) -> DataFrame:
+    """Grade each paying user from 1 up on their latest payment, their payments and the items paid for.
+
+    A score rises by one for each full ``1 / grades`` of all buyers who lie strictly below, so equal values score
+    alike. Only the values at which the scores step are sought, in a histogram; the buyers are never sorted.
+    """
+    buyers = timed_actions(actions.where(is_payment())).groupBy("user_id").agg(
+        F.expr("max(second) as last_second"),
+        F.expr("count(*) as payment_count"),
+        F.sum(F.size(id_list("pay_product_ids"))).alias("item_count"),
+    )
+    buyers = materialize(buyers, "buyers")
+    values = buyers.unpivot("user_id", None, "measure", "value").withColumn("buyers", F.lit(1))
+    shares = {f"step_{grade}": grade / grades for grade in range(1, grades)}
+    found = weighted_percentiles(values, ["measure"], "value", "buyers", shares).collect()
+    steps = {row.measure: [row[name] for name in shares] for row in found}
+    scores = (
+        sum(((F.col(measure) > step).cast("int") for step in steps.get(measure, [])), F.lit(1)).alias(f"{name}_score")
+        for name, measure in _SCORED_MEASURES.items()
+    )
+    last_paid_at = F.expr("timestamp_seconds(last_second) as last_paid_at")
+    return buyers.select("user_id", last_paid_at, "payment_count", "item_count", *scores)

@@ -65,3 +65,19 @@ SELECT shop.*, main_city_id,
     (SELECT count(*) FROM {sql.CLICKS} AS clicks WHERE clicks.user_id = shop.user_id::VARCHAR) AS ad_click_count,
     shop.user_id::VARCHAR IN (SELECT user_id FROM ad_blacklist) AS listed
 FROM shop LEFT JOIN cities USING (user_id)"""
+
+
+def buyer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paying user's scores from 1 to 5 for how recently, how often and how much they buy."""
+    return users.buyer_value_scores(read_actions(spark, folder))
+
+
+BUYER_VALUE_SCORES_SQL = f"""
+SELECT *,
+    (1 + 5 * (rank() OVER (ORDER BY last_paid_at) - 1) // count(*) OVER ())::INT AS recency_score,
+    (1 + 5 * (rank() OVER (ORDER BY payment_count) - 1) // count(*) OVER ())::INT AS frequency_score,
+    (1 + 5 * (rank() OVER (ORDER BY item_count) - 1) // count(*) OVER ())::INT AS volume_score
+FROM (
+    SELECT user_id, max(ts) AS last_paid_at, count(*) AS payment_count,
+        sum(len({sql.entries("pay_product_ids")}))::BIGINT AS item_count
+    FROM {sql.ACTIONS} WHERE kind = 'pay' AND ts IS NOT NULL GROUP BY user_id)"""

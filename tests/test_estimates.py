@@ -155,3 +155,10 @@ def test_flow_completion_chance(spark, any_folder):
     assert [row[:2] for row in found] == sorted(views.items())
     assert [row.completion_chance for row in found] == pytest.approx(exact, rel=1e-3)
     assert [row.completion_chance == 0 for row in found] == list(abs(exact) < 1e-12)
+
+
+def test_hot_products_take_shares_down_to_the_sketchs_limit(spark):
+    clicks = spark.range(3, numPartitions=1).selectExpr("1L as click_category_id", "7L as click_product_id")
+    assert sketches.approx_hot_products(clicks, 1.25e-5).collect() == [(7, 3, 3)]
+    with pytest.raises(ValueError, match="share"):
+        sketches.approx_hot_products(clicks, 1e-5)

@@ -54,6 +54,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, kept = spark.read.parquet(str(tmp_path / "given")), storage.materialize(spark.range(3), "test")
+    with storage.tables_made() as tables:
+        files = storage.materialize(given, "test").inputFiles()
+    storage.release(given, *tables, *tables)
+    assert files and not any(storage.exists(spark, path) for path in files)
+    assert given.count() == kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
