@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bounds_of, chunk_slices, owners_of, ranges, text_sizes, with_text_results
-from shoptrail.llm.frames import indices, store, whole_text
+from shoptrail.llm.frames import store, whole_text
 from shoptrail.llm.words import LETTERS, Words, character_starts, hash_spans, hash_texts, split_words
 from shoptrail.storage import release
 
@@ -65,13 +65,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_ngrams(words: DataFrame, longest: int) -> DataFrame:
     """Character n-gram counts from word counts. A blank marks each end of a word, but is no n-gram itself."""
+    # A pattern takes one pass, whereas each substring would walk a very long word from its start.
+    ngrams = " || ".join(f"regexp_extract_all(marked, '(?=(.{{{n}}})).')" for n in range(1, longest + 1))
     return (
-        words.select("lang", "uses", F.expr("concat(' ', word, ' ') as marked"))
-        .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-        .withColumn("start", F.explode(indices(F.length("marked") - F.col("n") + 1)))
-        .selectExpr("lang", "n", "substring(marked, start + 1, n) as feature", "uses")
+        words.selectExpr("lang", "uses", "concat(' ', word, ' ') as marked")
+        .selectExpr("lang", "uses", f"explode({ngrams}) as feature")
         .where("feature != ' '")
-        .groupBy("lang", "n", "feature")
+        .groupBy("lang", F.length("feature").alias("n"), "feature")
         .agg(F.sum("uses").alias("uses"))
     )
 
