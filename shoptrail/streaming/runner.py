@@ -19,8 +19,11 @@ from shoptrail.sources.streams import Endpoint, source_click_stream
 BATCH_INTERVAL = "5 seconds"
 REJECT_SCHEMA = {**SCHEMAS[AD_LOG], "reason": "string"}
 
-# Nothing is ever too late, so state can outgrow the heap. These apply unless the session sets its own.
-_STATE_DEFAULTS = {
+# These apply unless the session sets its own.
+_STREAM_DEFAULTS = {
+    # A batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Nothing is ever too late, so state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,7 +37,7 @@ def stream_run(
 ) -> StreamingQuery:
     """Start a stream in batches of ``interval``; with None it handles what is there and then stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, _STATE_DEFAULTS):
+    with default_settings(spark, _STREAM_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
