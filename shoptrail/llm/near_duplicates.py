@@ -9,7 +9,8 @@
 
 A bucket is never expanded into its pairs. Its members are first compared with one leader, which connects nearly
 all true copies in linear time. Only members that still lie outside the main cluster are then compared with the
-others, in tiles of bounded size. The clusters are the same as if every candidate pair had been verified.
+others, in tiles of bounded size. The clusters are the same as if every candidate pair had been verified. The
+price is that a large family whose members lie just below the threshold takes quadratically many tiles.
 """
 
 from __future__ import annotations
