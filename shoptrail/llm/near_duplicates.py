@@ -1,9 +1,10 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
 1. Equal texts become one node, so a flood of copies is signed once and does not devalue its own shingles.
-2. A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + n))``, where ``n`` of all ``N`` distinct
-   texts have it. Each text is signed by improved consistent weighted sampling (Ioffe, 2010), and the signature
-   is cut into bands. Texts that agree in a band share a bucket and are candidates.
+2. A shingle that a text uses ``k`` times weighs ``1 + ln(k)`` times its :func:`relative_idf` over all distinct
+   texts. The logarithm keeps one phrase, repeated over and over, from outweighing the rest of a text. Each text
+   is signed by improved consistent weighted sampling (Ioffe, 2010), and the signature is cut into bands. Texts
+   that agree in a band share a bucket and are candidates.
 3. Candidates are verified by their exact weighted Jaccard similarity, and the clusters are the connected
    components of the verified links.
 
@@ -37,6 +38,7 @@ _PROFILES = (
 # Sums of weights are rounded, and a similarity exactly at the threshold must still count.
 _ROUNDING = 1e-9
 _SHINGLES_IN_CACHE = 1 << 14
+_FREQUENCY_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,27 @@ def _shingle(block: pa.Table, width: int) -> _Shingles:
     return _Shingles(hashes, np.ones((1, len(hashes)), bool), uses, bounds)
 
 
+def relative_idf(frequencies: np.ndarray, bounds: np.ndarray, corpus_size: int, core_share: float) -> np.ndarray:
+    """The IDF of each text's shingles as a part, at most 1, of the mean IDF of that text's core.
+
+    The IDF is ``1 + ln((1 + N) / (1 + n))``, where ``n`` of all ``N`` texts have the shingle. The core is the
+    commonest ``core_share`` of a text's shingles, which is what a near copy keeps of its original. With the bare
+    IDF, every further copy would devalue the original and leave each copy's edits their full weight, so that the
+    largest families would be the ones to escape. Here an edit never weighs more than an average shingle of the
+    core, while boilerplate, which is commoner than that, still counts less.
+    """
+
+    def idf(holders: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + corpus_size) / (1 + holders))
+
+    text = owners_of(bounds)
+    rarest_first = np.sort(text << _FREQUENCY_BITS | frequencies) & (1 << _FREQUENCY_BITS) - 1
+    core_sizes = np.ceil(core_share * np.diff(bounds) - _ROUNDING).clip(1)
+    in_core = np.arange(len(text)) >= (bounds[1:] - core_sizes)[text]
+    core_idf = np.bincount(text[in_core], idf(rarest_first[in_core]), len(core_sizes)) / core_sizes
+    return np.minimum(idf(frequencies) / core_idf[text], 1)
+
+
 def _profile(
     block: pa.Table, found: _Shingles, frequencies: np.ndarray, corpus_size: int, settings: Settings
 ) -> pa.Table:
@@ -128,7 +151,7 @@ def _profile(
     A text's similarity to any other is at most the share of its weight on such shingles. So a text whose share
     is below the threshold provably has no partner, and the remaining shingles matter only by their sum.
     """
-    weights = found.uses * (1 + np.log((1 + corpus_size) / (1 + frequencies)))
+    weights = (1 + np.log(found.uses)) * relative_idf(frequencies, found.bounds, corpus_size, settings.threshold)
     text, is_shared = owners_of(found.bounds), frequencies > 1
     total, shared = (np.bincount(text, amounts, len(block)) for amounts in (weights, weights * is_shared))
     eligible = (total > 0) & (shared >= (settings.threshold - _ROUNDING) * total)

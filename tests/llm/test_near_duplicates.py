@@ -25,11 +25,16 @@ def exact_similarities(texts: list[str]) -> dict[tuple[int, int], float]:
         for shingle in counts[place]:
             holders[shingle].append(place)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + len(places))) for shingle, places in holders.items()}
-    totals = {place: sum(uses * idf[shingle] for shingle, uses in own.items()) for place, own in counts.items()}
+    weights = {}
+    for place, own in counts.items():
+        core = sorted(idf[shingle] for shingle in own)[: len(own) - len(own) // 5]
+        mean = sum(core) / max(1, len(core))
+        weights[place] = {shingle: (1 + math.log(uses)) * min(1, idf[shingle] / mean) for shingle, uses in own.items()}
+    totals = {place: sum(own.values()) for place, own in weights.items()}
     overlaps = Counter()
     for shingle, places in holders.items():
         for a, b in combinations(places, 2):
-            overlaps[a, b] += min(counts[a][shingle], counts[b][shingle]) * idf[shingle]
+            overlaps[a, b] += min(weights[a][shingle], weights[b][shingle])
     return {(a, b): overlap / (totals[a] + totals[b] - overlap) for (a, b), overlap in overlaps.items()}
 
 
@@ -73,6 +78,15 @@ def test_a_large_family_takes_a_linear_number_of_exactly_verified_links(spark):
     assert all(link.similarity == pytest.approx(exact[min(link[:2]), max(link[:2])]) for link in links)
 
 
+def test_a_flood_of_near_copies_is_one_cluster_and_neither_boilerplate_nor_a_chant_decides(spark):
+    original, footer = prose(200, "flood"), prose(40, "footer")
+    texts = [original, *(edited(original, 3, seed) for seed in range(199))]
+    texts += [f"{prose(100, seed)} {footer}" for seed in range(400)] + [prose(100, 0)]
+    texts += [prose(30, f"chant {seed}") + " buy now" * 300 for seed in range(2)]
+    rows = by_id(find_near_duplicates(texts_frame(spark, texts)))
+    assert [row.cluster_id for row in rows] == [0] * 200 + list(range(200, 600)) + [200, 601, 602]
+
+
 def test_the_sample_corpus_has_the_clusters_of_all_pairs(spark, sample_folder):
     texts = [row.text for row in by_id(queries.read_documents(spark, sample_folder))]
     assert_exact_clusters(by_id(queries.near_duplicate_clusters(spark, sample_folder)), texts)
