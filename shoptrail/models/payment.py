@@ -11,18 +11,20 @@ from shoptrail.functions.times import MINUTE, day_start_second
 from shoptrail.models.classifier import fit_chance
 from shoptrail.operators.actions import CLICK, ORDER, PAY, SEARCH, classify_action, is_payment, session_actions
 from shoptrail.operators.sequence import slice_number
+from shoptrail.operators.sessions import session_stops
 from shoptrail.plans.navigation import PURCHASE_FLOW
 from shoptrail.storage import materialize
 
 
 def _opening_features(flow: Sequence[int]) -> dict[str, str]:
-    """SQL aggregates over the opening actions of a session, by name."""
+    """SQL aggregates over the opening stops of a session, by name."""
     last_order, last_payment = (f"max(if(action_kind = '{kind}', second - start, -1))" for kind in (ORDER, PAY))
+    kinds = SEARCH, CLICK, ORDER, PAY
     return {
-        "activity": "ln(count(*))",
+        "activity": "ln(sum(repeats))",
         "last_active": "max(second - start)",
         "has_unpaid_order": f"{last_order} > {last_payment}",
-        **{f"{kind}_activity": f"log1p(count_if(action_kind = '{kind}'))" for kind in (SEARCH, CLICK, ORDER, PAY)},
+        **{f"{kind}_activity": f"log1p(sum(if(action_kind = '{kind}', repeats, 0)))" for kind in kinds},
         **{f"saw_step_{step}": f"bool_or(page_id = {int(page)})" for step, page in enumerate(flow, 1)},
     }
 
@@ -36,10 +38,10 @@ def session_payment_scores(
     chance of that, predicted from those seconds alone.
     """
     cutoff = day_start_second(cutoff_day)
-    placed = session_actions(actions)
     opening_end = f"min(second) + {opening_seconds}"
     sessions = (
-        placed.withColumn("paid_at", F.when(is_payment(), F.col("second")))
+        session_actions(actions)
+        .withColumn("paid_at", F.when(is_payment(), F.col("second")))
         .groupBy("session_id")
         .agg(
             F.expr("min(second) as start"),
@@ -48,11 +50,11 @@ def session_payment_scores(
         )
     )
 
-    # Joining on a slice of time as well keeps the later rows of a long session away from its start.
+    # Stops merge a flood of copies, and joining on a slice of time keeps a long session's later ones from its start.
     width = opening_seconds + 1
     first_slice = slice_number("start", width)
     opening = (
-        classify_action(placed)
+        session_stops(classify_action(actions), ["action_kind"])
         .withColumn("slice", slice_number("second", width))
         .join(sessions.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))), ["session_id", "slice"])
         .where(f"second <= start + {opening_seconds} and (start >= {cutoff} or second < {cutoff})")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.models.payment import session_payment_scores
 from shoptrail.models.recommendations import recommend_products
 from shoptrail.operators.aggregates import with_share
 from shoptrail.operators.bans import anti_join_blacklist
@@ -91,7 +93,19 @@ def listed(rows):
     return frame(rows.sparkSession, [{"user_id": "pest"}], BLACKLIST)
 
 
+def at_one_moment(actions):
+    """The actions with all of a user's in the same second, and every seventh a payment."""
+    moment = F.expr("string(timestamp_ntz '2024-03-01' + make_dt_interval(0, 0, 0, user_id))")
+    return actions.withColumns({"action_time": moment, "order_category_ids": F.expr("if(page_id = 0, null, '1')")})
+
+
 ROW_JOINS = {
+    "paid orders": lambda actions, clicks: orders.order_payment_matching(
+        at_one_moment(actions).withColumn("session_id", F.expr("md5(string(click_product_id))"))
+    ),
+    "session openings": lambda actions, clicks: session_payment_scores(
+        at_one_moment(actions).withColumn("search_keyword", F.lit("")), "2024-03-01"
+    ),
     "unbanned clicks": lambda actions, clicks: anti_join_blacklist(clicks, listed(clicks)),
     "product lines": lambda actions, clicks: orders.purchase_product_lines(
         actions, frame(actions.sparkSession, [{"product_id": 0}], PRODUCTS)
