@@ -18,6 +18,7 @@ from shoptrail.cli.arguments import (
 )
 from shoptrail.jobs import curation, reports
 from shoptrail.jobs.daily_counts import DailyCategoryCounts
+from shoptrail.jobs.erasure import erase_users
 from shoptrail.jobs.publishing import publish_clicks
 from shoptrail.jobs.warehouse import load_warehouse
 from shoptrail.queries import all_queries
@@ -86,6 +87,11 @@ def _merge_daily_counts(spark: SparkSession, arguments: Namespace) -> None:
     DailyCategoryCounts(spark, arguments.output).merge(read_actions(spark, arguments.input), arguments.delivery)
 
 
+def _erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the logs, blacklist and counters anew without the rows of some users."""
+    sink_console(erase_users(spark, arguments.input, spark.read.parquet(arguments.users), arguments.output))
+
+
 def _publish(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the valid clicks of users who are not blacklisted."""
     publish_clicks(spark, arguments.input, endpoint(arguments))
@@ -137,6 +143,11 @@ def add_commands(commands) -> None:
     parser.add_argument("--output", required=True, help="the folder of the table and its ledger")
     parser.add_argument("--delivery", required=True, help="the delivery's id; a repeated id counts once")
 
+    parser = add_command(commands, "erase", _erase)
+    add_input(parser)
+    parser.add_argument("--users", required=True, help="a Parquet table with the user_id of everyone to erase")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run to finish it")
+
     parser = add_command(commands, "publish", _publish)
     add_input(parser)
     add_endpoint(parser, TEXT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs import curation
 from shoptrail.jobs.daily_counts import DailyCategoryCounts
+from shoptrail.jobs.erasure import closed_accounts, erase_users
 from shoptrail.jobs.publishing import publish_clicks
 from shoptrail.operators.clicks import rejected_records
 from shoptrail.plans import quality
@@ -133,3 +134,25 @@ UNION ALL
 SELECT store_name, counter_key, parts[1], NULL, NULL, parts[2] AS ad_id, array_to_string(parts[3:], '_') AS user_id,
     balance
 FROM split WHERE store_name = 'date:ads:user:click' AND ad_id <> '' AND user_id <> ''"""
+
+
+def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the logs, blacklist and counters anew without the users who have no account, and count what went."""
+    users = closed_accounts(read_actions(spark, folder), read_table(spark, folder, USERS))
+    return erase_users(spark, folder, users, scratch_folder(spark, "erasure"))
+
+
+ERASE_CLOSED_ACCOUNTS_SQL = r"""
+WITH closed AS (SELECT user_id::VARCHAR FROM user_visit_action EXCEPT SELECT user_id::VARCHAR FROM user_info),
+owned AS (
+    SELECT 'user_visit_action' AS table_name, user_id::VARCHAR AS owner FROM user_visit_action
+    UNION ALL SELECT 'ads_log', regexp_extract_all(line, '[^\x00-\x20]+')[4] FROM ads_log
+    UNION ALL SELECT 'ad_blacklist', user_id FROM ad_blacklist
+    UNION ALL SELECT 'ad_counter_carryover',
+        CASE WHEN store_name = 'date:ads:user:click' THEN array_to_string(string_split(counter_key, '_')[3:], '_') END
+    FROM ad_counter_carryover),
+marked AS (SELECT *, (owner IN (FROM closed)) IS TRUE AS erased FROM owned)
+SELECT table_name, count(erased) AS rows_before, count(*) FILTER (erased) AS erased_rows,
+    count(DISTINCT owner) FILTER (erased) AS erased_users, count(*) FILTER (NOT erased) AS rows_after
+FROM unnest(['user_visit_action', 'ads_log', 'ad_blacklist', 'ad_counter_carryover']) AS stored(table_name)
+LEFT JOIN marked USING (table_name) GROUP BY ALL"""

@@ -96,6 +96,20 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_if_absent(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as a Parquet folder that gets its name only when it is complete. An existing one is kept."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        return
+    file_system, location = _locate(spark, path)
+    staging = f"{file_system.makeQualified(location).getParent()}/_staging-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(staging)
+        _move(spark, staging, path)
+    finally:
+        OwnPath(spark, staging).remove()
+
+
 def append_files(rows: DataFrame, path: str) -> list[OwnPath]:
     """Add ``rows`` to a Parquet folder to which other jobs may be adding at the same time; gives the new files.
 
