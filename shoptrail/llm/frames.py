@@ -13,6 +13,7 @@ from shoptrail.storage import materialize
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Small row groups keep a reader's memory low and let one writer's file be split among several readers.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+_SAMPLES_PER_RANGE = 64
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -70,7 +71,7 @@ def count_at_most(value: str, borders: Sequence[int]) -> Column:
     return F.expr(search(0, len(borders)))
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+def running_totals(rows: DataFrame, order: Sequence[str | Column], **amounts: Column) -> DataFrame:
     """Add, under each name of ``amounts``, that amount's sum over all earlier rows in the total ``order``.
 
     The rows are cut into ranges of about equal length, and each range is summed by a task of its own.
@@ -95,24 +96,49 @@ def running_totals(rows: DataFrame, order: Sequence[str], **amounts: Column) ->
 def with_next(rows: DataFrame, key: str, value: Column) -> DataFrame:
     """Add ``next``: the ``value`` of the row with the next integer ``key``, and after the last that of the first.
 
-    Null keys come last, and ties go by value. The rows are shuffled once, into ranges of keys. Each range's
-    smallest key also visits the range before it, and only those keys, one per shuffle partition, are collected.
+    Null keys come last, and ties go by value. The rows are shuffled into ranges of about equal length, and each
+    range's first row also visits the range before it. Only the rows of the keys at which ranges begin are
+    numbered beforehand. A hot key is among these, and so begins as many ranges as it can fill.
     """
-    width = shuffle_partitions(rows.sparkSession)
     keyed = rows.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)))
-    quantiles = keyed.select("_key").approxQuantile("_key", [step / width for step in range(width)], 0.1 / width)
-    ranges = keyed.groupBy(count_at_most("_key", sorted(set(quantiles))).alias("_range"))
-    heads = sorted(head for _, head in ranges.agg(F.min("_key")).collect()) or [0]
-
-    homed = keyed.withColumn("_home", count_at_most("_key", heads[1:]))
-    visits = F.expr(f"if(_key in ({', '.join(f'{head}L' for head in heads)}), array(0, 1), array(0))")
-    placed = homed.withColumn("_away", F.explode(visits))
-    placed = placed.withColumn("_range", F.expr(f"pmod(_home - _away, {len(heads)})"))
-    in_order = Window.partitionBy("_range").orderBy("_away", "_key", F.isnull(key), value)
-    paired = placed.repartitionById(len(heads), "_range").withColumn("next", F.lead(value).over(in_order))
+    order = "_key", F.isnull(key), value
+    length, borders = _range_borders(keyed.select("_key"))
+    on_border = _is_among("_key", borders)
+    bordering = store(keyed.where(on_border).withColumn("_row", F.monotonically_increasing_id()), "range-borders")
+
+    head_keys, head_places, place = [], [], 0
+    for border, count in sorted(bordering.groupBy("_key").count().collect()) or [(0, 1)]:
+        starts = range(place, place + count, length)
+        head_keys += [border] * len(starts)
+        head_places += starts
+        place += count
+
+    numbered = running_totals(bordering, [*order, "_row"], _place=F.lit(1))
+    visits = F.when(_is_among("_place", head_places), F.lit([0, 1])).otherwise(F.lit([0]))
+    opening = numbered.select(*keyed.columns, count_at_most("_place", head_places[1:]), F.explode(visits))
+    inner = keyed.where(~on_border).withColumns({"_home": count_at_most("_key", head_keys[1:]), "_away": F.lit(0)})
+    placed = inner.union(opening).withColumn("_range", F.expr(f"pmod(_home - _away, {len(head_keys)})"))
+    in_order = Window.partitionBy("_range").orderBy("_away", *order)
+    paired = placed.repartitionById(len(head_keys), "_range").withColumn("next", F.lead(value).over(in_order))
     return paired.where("_away = 0").select(*rows.columns, "next")
 
 
+def _range_borders(keys: DataFrame) -> tuple[int, list[int]]:
+    """The rows in a range, one per shuffle partition, and the ``_key`` at which each range begins.
+
+    The keys come from a sample of a fixed size per range. They decide how the work is spread, not its result.
+    """
+    total, smallest = keys.agg(F.count("*"), F.zeroifnull(F.min("_key"))).first()
+    length = total // shuffle_partitions(keys.sparkSession) + 1
+    step = min(length, _SAMPLES_PER_RANGE)
+    sample = sorted(key for (key,) in keys.sample(step / length, seed=0).collect())
+    return length, sorted({smallest, *sample[step::step]})
+
+
+def _is_among(value: str, integers: Sequence[int]) -> Column:
+    return F.expr(f"{value} in ({', '.join(f'{integer}L' for integer in integers)})")
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join of ``rows`` with a ``summary`` of one row per key, spreading each key over many tasks.
 

@@ -77,6 +77,17 @@ def test_the_next_row_follows_in_a_ring(spark, keys):
     assert_rows(paired, [(*row, after[1]) for row, after in zip(ring, ring[1:] + ring[:1])])
 
 
+@pytest.mark.parametrize("hot_key, variants", [(None, 1000), (2**62 + 1, 1), (150, 3)])
+def test_the_rows_of_one_key_find_their_next_in_several_tasks(spark, hot_key, variants):
+    rows = [(key, f"single {key}") for key in range(300)] + [(hot_key, f"hot {at % variants}") for at in range(2700)]
+    ring = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    paired = frames.with_next(spark.createDataFrame(rows, "key long, value string"), "key", F.col("value"))
+    found = paired.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(*row, after[1]) for row, after in zip(ring, ring[1:] + ring[:1])]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert max(Counter(row.task for row in found).values()) < 1100
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
