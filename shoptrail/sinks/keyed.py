@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import storage
+from shoptrail.operators.aggregates import summarize
 from shoptrail.schemas import Schema, cast_to, ddl, empty_frame
 
 logger = logging.getLogger(__name__)
@@ -159,7 +160,8 @@ class KeyedTable(ABC):
         rows = self._spark.read.schema(ddl({**self._schema, _BUCKET: "int"})).parquet(*folders)
         if matching is not None:
             wanted = cast_to(matching, {name: self._schema[name] for name in matching.columns})
-            rows = rows.where(self._around(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
+            distinct = summarize(wanted, wanted.columns, F.count("*"))
+            rows = rows.where(self._around(wanted)).join(distinct, wanted.columns, "left_semi")
         return rows.select(*self._schema)
 
     def _around(self, wanted: DataFrame) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.operators.actions import is_order, timed_actions
+from shoptrail.operators.aggregates import salted_join
 from shoptrail.operators.sequence import asof_join, slice_number
 from shoptrail.sinks.keyed import CounterTable, Layout, UpsertTable, text_keys
 from shoptrail.sources.streams import Endpoint, source_action_stream
@@ -66,10 +67,11 @@ class ClickConversions(ClickJob):
             self.conversions.write(self._matches(affected, orders), batch.id)
 
     def _matches(self, affected: DataFrame, orders: DataFrame) -> DataFrame:
-        clicks = affected.join(_user_hours(orders, -self.within_ms, 0), ["hour", "user_id"], "left_semi")
         moment = ["user_id", "millis"]
+        clicked = affected.select("hour", *moment).distinct()
+        before_orders = _user_hours(orders, -self.within_ms, 0).distinct()
         followed = asof_join(
-            clicks.select(*moment).distinct(),
+            clicked.join(before_orders, ["hour", "user_id"], "left_semi").drop("hour"),
             orders,
             ["user_id"],
             "millis",
@@ -77,7 +79,7 @@ class ClickConversions(ClickJob):
             forward=True,
             total="order_count",
         )
-        return clicks.join(followed.where("match is not null"), moment).selectExpr(
+        return salted_join(affected, followed.where("match is not null"), moment, "record_id").selectExpr(
             "*", "timestamp_millis(millis) as clicked_at", "timestamp_millis(match.millis) as first_order_at"
         )
 
@@ -89,4 +91,4 @@ class ClickConversions(ClickJob):
 def _user_hours(events: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Each event's user with every hour that overlaps the given offsets from its time."""
     first, last = (slice_number(f"(millis + {offset})", _HOUR_MS) for offset in (from_ms, to_ms))
-    return events.select(F.explode(F.sequence(first, last)).alias("hour"), "user_id").distinct()
+    return events.select(F.explode(F.sequence(first, last)).alias("hour"), "user_id")

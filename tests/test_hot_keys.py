@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.models.payment import session_payment_scores
 from shoptrail.models.recommendations import recommend_products
-from shoptrail.operators.aggregates import with_share
+from shoptrail.operators.aggregates import salted_join, with_share
 from shoptrail.operators.bans import anti_join_blacklist
 from shoptrail.operators.clicks import parse_ad_clicks
 from shoptrail.plans import ads, fraud, navigation, orders, sessions, sketches
 from shoptrail.schemas import BLACKLIST, CARRYOVER, PRODUCTS
 from shoptrail.session import default_settings
-from tests.builders import frame
+from shoptrail.streaming.conversions import ClickConversions
+from tests.builders import Inbox, action, frame, line, records
 from tests.compare import executed_plan, window_spill
 from tests.events import largest_shuffle_read
 
@@ -53,8 +54,8 @@ def actions(spark):
 
 @pytest.fixture
 def clicks(spark):
-    line = f"concat_ws(' ', (1709251200 + {SECOND}) * 1000, id % 6 = 0, 'city', {OWNER}, 'ad') as line"
-    return parse_ad_clicks(spark.range(ROWS).selectExpr("id as record_id", line))
+    text = f"concat_ws(' ', (1709251200 + {SECOND}) * 1000, id % 6 = 0, 'city', {OWNER}, 'ad') as line"
+    return parse_ad_clicks(spark.range(ROWS).selectExpr("id as record_id", text))
 
 
 @pytest.fixture(autouse=True)
@@ -89,6 +90,16 @@ def test_joining_a_summary_back_splits_the_hot_key(spark):
     assert "skew=true" in executed_plan(total)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(1000).selectExpr("id", "if(id < 900, 0, id) as key")
+    joined = salted_join(rows, session.range(1000).selectExpr("id as key", "-id as value"), ["key"], "id")
+    loads = [row["count"] for row in joined.where("value = -key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1000 and max(loads) < 800
+
+
 def listed(rows):
     return frame(rows.sparkSession, [{"user_id": "pest"}], BLACKLIST)
 
@@ -120,14 +131,20 @@ ROW_JOINS = {
 }
 
 
-@pytest.mark.parametrize("name", ROW_JOINS)
-def test_a_join_of_single_rows_splits_the_hot_key_without_a_broadcast(spark, tmp_path, name):
+@pytest.fixture
+def session(spark):
+    """A session that joins small tables as if they were large."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+@pytest.mark.parametrize("name", ROW_JOINS)
+def test_a_join_of_single_rows_splits_the_hot_key_without_a_broadcast(session, tmp_path, name):
     rows = session.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) as owner")
     actions = rows.selectExpr(
         "owner as user_id",
@@ -138,8 +155,8 @@ def test_a_join_of_single_rows_splits_the_hot_key_without_a_broadcast(spark, tmp
         "id as click_product_id",
         *(f"string(owner) as {stage}_{kind}_ids" for stage in ("order", "pay") for kind in ("category", "product")),
     )
-    line = "concat_ws(' ', 1709251200000 + id, 'area', 'city', owner, 'ad') as line"
-    clicks = parse_ad_clicks(rows.selectExpr("id as record_id", "timestamp_seconds(id) as arrived_at", line))
+    text = "concat_ws(' ', 1709251200000 + id, 'area', 'city', owner, 'ad') as line"
+    clicks = parse_ad_clicks(rows.selectExpr("id as record_id", "timestamp_seconds(id) as arrived_at", text))
     if name == "recommendations":
         actions = actions.where("user_id < 100")
 
@@ -149,6 +166,20 @@ def test_a_join_of_single_rows_splits_the_hot_key_without_a_broadcast(spark, tmp
     assert 0 < largest_shuffle_read(session, tmp_path / "events", compute) < 20_000
 
 
+@pytest.mark.parametrize("earlier_batches", [0, 4])
+def test_a_stream_matches_a_bots_clicks_with_its_order_in_several_tasks(session, tmp_path, earlier_batches):
+    clicks, actions = Inbox(tmp_path / "clicks"), Inbox.for_actions(tmp_path / "actions")
+    job = ClickConversions(session, clicks.source(), tmp_path / "job", actions.source())
+    log, files = records([(0, line(0, 0 if at % 10 else at, at)) for at in range(40_000)]), max(1, earlier_batches)
+    for file in range(files):
+        clicks.deliver(log[file::files])
+    if earlier_batches:
+        job.catch_up()
+    actions.deliver([action(str(user), 1, user_id=user, order_category_ids="1") for user in range(0, 40_000, 10)])
+    assert 0 < largest_shuffle_read(session, tmp_path / "events", job.catch_up) < 20_000
+    assert job.result().count() == 40_000
+
+
 def test_hot_keys_are_counted_exactly(actions):
     found = sorted(navigation.page_dwell_time(actions).collect())
     assert found == [(0, 50_000, 60_000), (1, 24_999 + 20_000, 60_000), (9, 49_999, 0)]
