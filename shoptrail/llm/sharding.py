@@ -8,12 +8,16 @@ grid, with the hopeful assumption that a shard can end anywhere between the two.
 be feasible, so if all cuts fall on known borders they are optimal. Otherwise the cells around the other cuts
 are divided, by one aggregation, and the search is repeated. Each division brings a bounded number of rows per
 shard to the planner, and the depth of the grid grows with the logarithm of the corpus.
+
+Greedy cuts leave all the spare room in the last shard. They are then moved back, within the same capacity, so
+that the shards share it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +47,7 @@ def assign_shards(rows: DataFrame, size: Column, group: Column, order: Column, s
     Rows are ordered by ``group`` and then ``order``, nulls first and ties as they come. Shards are contiguous
     in that order, never divide a group, and minimise the largest sum of ``size``; a null or smaller size
     counts as 1. A group larger than the capacity gets a shard to itself, so that one huge group does not
-    unbalance the others. The last shards stay empty if there are too few groups to lower the capacity further.
+    unbalance the others. The last shards stay empty if there are too few groups to fill them.
     """
     numbered = number_rows(rows, "sharding", size=F.greatest(size.cast("long"), F.lit(1)), group=group, order=order)
     line = running_totals(numbered.drop("input"), ["group", "order", "row"], offset=F.col("size"), place=F.lit(1))
@@ -89,7 +93,7 @@ def minimax_cuts(borders: DataFrame, shards: int) -> list[int]:
         homes = ((bisect_right(firsts, cut) - 1, cut) for cut in cuts)
         doubtful = [home for home, cut in homes if cut not in (cells[home].first, cells[home].last)]
         if not doubtful:
-            return cuts
+            return _share_room(cuts, sorted({*firsts, *(cell.last for cell in cells)}), capacity, shards)
         around = {cell for home in doubtful for cell in cells[max(0, home - _NEIGHBOURS) : home + _NEIGHBOURS + 1]}
         divided = {cell for cell in around if cell.borders > 2}
         cells = sorted([*(set(cells) - divided), *_outline(borders, _finer_bits(divided))])
@@ -111,6 +115,28 @@ def _fill(cells: Sequence[_Cell], firsts: Sequence[int], capacity: int, shards:
     return cuts
 
 
+def _share_room(greedy: Sequence[int], known: Sequence[int], capacity: int, shards: int) -> list[int]:
+    """From the last shard back, start each at the ``known`` border that comes nearest to its fair share.
+
+    A shard starts no later than its ``greedy`` form, so all before it still fits, and no earlier than the
+    ``capacity`` allows. Where very uneven groups would make the smallest shard smaller still, the greedy cuts stay.
+    """
+    oversized = [(end, size) for end, size in zip(greedy, _sizes(greedy)) if size > capacity]
+    cuts = [*greedy, *[greedy[-1]] * (min(shards, len(known)) - len(greedy))]
+    for shard in range(len(cuts) - 1, 0, -1):
+        end = cuts[shard]
+        apart = [size for border, size in oversized if border <= end]
+        fair_start = end - (end - sum(apart)) / max(1, shard + 1 - len(apart))
+        latest = min(bisect_left(known, cuts[shard - 1]), bisect_left(known, end) - 1)
+        earliest = min(latest, max(bisect_left(known, end - capacity), shard - 1))
+        cuts[shard - 1] = min(known[earliest : latest + 1], key=lambda start: abs(start - fair_start))
+    return max(cuts, list(greedy), key=lambda ends: (len(ends), min(_sizes(ends))))
+
+
+def _sizes(cuts: Sequence[int]) -> list[int]:
+    return [end - start for start, end in pairwise([0, *cuts])]
+
+
 def _finer_bits(cells: set[_Cell]) -> Column:
     """The width of the next finer grid for a border inside one of ``cells``; null for any other."""
     cases = []

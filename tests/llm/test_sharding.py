@@ -63,6 +63,11 @@ def test_a_huge_group_leaves_the_other_shards_balanced(spark):
     assert loads(spark, [10] * 20 + [5000] + [10] * 20, 5) == [100, 100, 5000, 100, 100]
 
 
+@pytest.mark.parametrize("groups, expected", [(21, [40, 40, 40, 40, 50]), (6, [10, 10, 10, 10, 20]), (2, [10, 10])])
+def test_the_shards_share_the_room_that_the_capacity_leaves(spark, groups, expected):
+    assert sorted(loads(spark, [10] * groups, 5)) == expected
+
+
 def test_written_shards_give_the_corpus_back_in_slot_order(spark, tmp_path):
     texts = [prose(seed % 40, seed) for seed in range(100)] + ["copy"] * 50
     write_shards(shard_documents(texts_frame(spark, texts), 5), str(tmp_path / "shards"), 5)
@@ -78,7 +83,7 @@ def test_the_sample_corpus_fills_forty_shards_evenly(spark, sample_folder):
     rows = result.join(queries.read_documents(spark, sample_folder), "doc_id").collect()
     assert_well_formed(rows)
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(40)]
-    assert min(sizes) > 0 and max(sizes) < 1.15 * sum(sizes) / 40
+    assert 0.7 * sum(sizes) / 40 < min(sizes) and max(sizes) < 1.15 * sum(sizes) / 40
     assert all(row.text_crc32 == zlib.crc32(row.text.encode()) for row in rows)
     assert "Python" not in executed_plan(result)
 
