@@ -17,7 +17,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.frames import indices, number_rows, restore_rows, running_totals, salted_join, store
+from shoptrail.llm.frames import indices, number_rows, restore_rows, running_totals, store
+from shoptrail.operators.aggregates import salted_join
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BEFORE_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bounds_of, chunk_slices, from_lists, mix, owners_of, ranges, tally, to_lists
 from shoptrail.llm.corpus_counts import CountedCorpus, Ngrams
-from shoptrail.llm.frames import number_rows, restore_rows, salted_join, store, text_digest, tiles, whole_text
+from shoptrail.llm.frames import number_rows, restore_rows, store, text_digest, tiles, whole_text
 from shoptrail.llm.words import ALPHANUMERIC, extend, shingles, split_words
+from shoptrail.operators.aggregates import salted_join
 from shoptrail.operators.graph import connected_components
 from shoptrail.storage import release
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import fingerprints
 from shoptrail.llm.credentials import STRONG_KINDS, scan_secrets
 from shoptrail.llm.decontamination import find_contamination
-from shoptrail.llm.frames import salted_join, store, text_digest, whole_text, with_next
+from shoptrail.llm.frames import store, text_digest, whole_text, with_next
 from shoptrail.llm.language import identify_language, train_language_model
 from shoptrail.llm.licenses import scan_licenses, train_license_model
 from shoptrail.llm.line_dedup import dedup_lines
@@ -16,6 +16,7 @@ from shoptrail.llm.mixing import mix_sources, repeating_weights, word_count
 from shoptrail.llm.near_duplicates import find_near_duplicates
 from shoptrail.llm.ngram_model import score_documents
 from shoptrail.llm.sharding import assign_shards, stored_size
+from shoptrail.operators.aggregates import salted_join
 from shoptrail.sources.tables import table_path
 
 SHARDS = 40

@@ -88,16 +88,6 @@ def test_the_rows_of_one_key_find_their_next_in_several_tasks(spark, hot_key, va
     assert max(Counter(row.task for row in found).values()) < 1100
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(1000).selectExpr("id", "if(id < 900, 0, id) as key")
-    joined = frames.salted_join(rows, session.range(1000).selectExpr("id as key", "-id as value"), ["key"], "id")
-    loads = [row["count"] for row in joined.where("value = -key").groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == 1000 and max(loads) < 800
-
-
 def test_every_probe_meets_every_target_once_in_small_tiles(spark):
     rows = [("hot", member, 1, member % 3 == 0, member % 5 > 0) for member in range(150)] + [("lone", 0, 1, True, True)]
     frame = spark.createDataFrame(rows, "key string, member long, load long, is_probe boolean, is_target boolean")
