@@ -19,7 +19,7 @@ from shoptrail.llm.near_duplicates import find_near_duplicates
 from shoptrail.llm.queries import SHARDS, STANDARD_MIX, read_benchmark, read_documents
 from shoptrail.llm.sharding import shard_documents, write_shards
 from shoptrail.session import build_session
-from shoptrail.storage import release, tables_made
+from shoptrail.storage import exists, release, tables_made, write_if_absent
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -85,13 +85,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in the shared folder ``work``, under the stage's name.
+
+    A later call goes on after the last stage that finished, so another input needs another folder.
+    """
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not exists(spark, f"{work}/{name}"):
+            with tables_made() as intermediates:
+                write_if_absent(stage(spark, docs, sf_dir), f"{work}/{name}")
+            release(*intermediates)
+        docs = spark.read.parquet(f"{work}/{name}")
+    return docs
+
+
 def main() -> None:
     """Turn a folder's documents into shards of training data."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, so that a stopped run can go on")
     arguments = parser.parse_args()
-    write_shards(run(build_session("corpus-pipeline"), arguments.input), arguments.output, SHARDS)
+    spark = build_session("corpus-pipeline")
+    assigned = run_resumably(spark, arguments.input, arguments.work) if arguments.work else run(spark, arguments.input)
+    write_shards(assigned, arguments.output, SHARDS)
 
 
 if __name__ == "__main__":

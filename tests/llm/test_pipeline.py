@@ -46,6 +46,19 @@ def test_every_stage_takes_effect(spark, folder):
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def run_with(**conditions: str):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+
+    failing = "assert_true(doc_id < 0, 'stop made up for the test') is null"
+    with pytest.raises(Exception, match="made up for the test"):
+        run_with(first="doc_id < 6", second=failing)
+    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+    assert sorted(row.doc_id for row in run_with(first=failing, second="doc_id > 2").collect()) == [3, 4, 5]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_an_empty_corpus(spark, folder, name):
     stage = dict(corpus_pipeline.STAGES)[name]
