@@ -81,13 +81,22 @@ class OwnPath:
 def write_once(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> OwnPath | None:
     """Write ``rows`` as Parquet unless an earlier attempt finished, so that a retry changes nothing.
 
-    Returns the folder if this call wrote it.
+    Returns the folder if this call wrote it. Whatever else lies at ``path`` is not this run's to remove, and is
+    kept beside it under a name that starts with ``_unfinished``, which readers ignore.
     """
-    if is_complete(rows.sparkSession, path):
+    spark = rows.sparkSession
+    if is_complete(spark, path):
         return None
+    if exists(spark, path):
+        _move(spark, path, _hidden_sibling(spark, path, "unfinished"))
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.options(**(options or {})).parquet(path, mode="overwrite")
-    return OwnPath(rows.sparkSession, path)
+    writer.options(**(options or {})).parquet(path)
+    return OwnPath(spark, path)
+
+
+def _hidden_sibling(spark: SparkSession, path: str, label: str) -> str:
+    file_system, location = _locate(spark, path)
+    return f"{file_system.makeQualified(location).getParent()}/_{label}-{uuid.uuid4().hex}"
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
@@ -101,8 +110,7 @@ def write_if_absent(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     if exists(spark, path):
         return
-    file_system, location = _locate(spark, path)
-    staging = f"{file_system.makeQualified(location).getParent()}/_staging-{uuid.uuid4().hex}"
+    staging = _hidden_sibling(spark, path, "staging")
     try:
         rows.write.parquet(staging)
         _move(spark, staging, path)

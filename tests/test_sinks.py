@@ -74,6 +74,7 @@ def test_an_unfinished_write_is_invisible_and_done_again(spark, tmp_path, counte
     assert_rows(counters.read(), [])
     counters.write(table_of(spark, [("mon", "a", 2)], COUNTS), 0)
     assert_rows(counters.read(), [("mon", "a", 2)])
+    assert list(tmp_path.glob("counters/level-0/_unfinished-*/*.parquet"))
 
 
 def test_a_gap_in_the_batches_is_refused(spark, counters):
