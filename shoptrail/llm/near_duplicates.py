@@ -10,8 +10,10 @@
 
 A bucket is never expanded into its pairs. Its members are first compared with one leader, which connects nearly
 all true copies in linear time. Only members that still lie outside the main cluster are then compared with the
-others, in tiles of bounded size. The clusters are the same as if every candidate pair had been verified. The
-price is that a large family whose members lie just below the threshold takes quadratically many tiles.
+others, in tiles of bounded size. Texts with so much content of their own that no two of them can match, such as
+filled-in forms, are not tiled with each other. The clusters are the same as if every candidate pair had been
+verified. The price is that a large family just below the threshold takes quadratically many tiles if its members'
+differences all recur in other texts.
 """
 
 from __future__ import annotations
@@ -99,16 +101,17 @@ def similar_links(texts: DataFrame, settings: Settings) -> DataFrame:
     profiles = store(profiles, "profiles")
     corpus.release()
 
-    circles = store(_circles(profiles), "circles")
-    with_leader = circles.selectExpr("*", "node as label", "node = leader as is_probe", "node != leader as is_target")
+    circles = store(_circles(profiles, settings.threshold), "circles")
+    with_leader = circles.selectExpr(
+        "*", "node as label", "0 as pairing", "node = leader as is_probe", "node != leader as is_target"
+    )
     star = store(_verify(with_leader, profiles, settings), "leader-links")
 
     followers = _with_labels(circles.where("node != leader"), connected_components(star.select("node", "other")))
     followers = store(followers, "followers")
     sizes = followers.groupBy("leader", "label").count()
     main = sizes.groupBy("leader").agg(F.expr("max(struct(count, label)).label as main"))
-    strays = salted_join(followers, main, ["leader"], "node")
-    strays = store(strays.selectExpr("*", "label != main as is_probe", "true as is_target"), "strays")
+    strays = store(_stray_pairings(salted_join(followers, main, ["leader"], "node")), "strays")
     rest = store(_verify(strays, profiles, settings), "stray-links")
     release(profiles, circles, followers, strays)
     return star.unionByName(rest)
@@ -211,23 +214,38 @@ def _uniforms(bits: np.ndarray, count: int) -> list[np.ndarray]:
     return [(field.astype(np.float32) + 0.5) * 2.0**-21 for field in fields]
 
 
-def _circles(profiles: DataFrame) -> DataFrame:
+def _circles(profiles: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` with the ``leader`` of each bucket that it shares.
 
     The leader is the member with the least content of its own, most likely the original. It tends to lead in
     many bands, so that a member is compared once for all of them.
+
+    Texts that have the shares ``a`` and ``b`` of their weight in common with any other are at most
+    ``1 / (1 / a + 1 / b - 1)`` alike. A text ``is_individual`` if two with its share would miss the threshold.
     """
     entries = profiles.select("node", "load", F.expr("shared / total as share"), F.explode("buckets").alias("bucket"))
     leader = F.expr("max(struct(share, node)).node as leader")
     leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("members"))
-    led = salted_join(entries.drop("share"), leaders.where("members > 1"), ["bucket"], "node")
-    return led.select("leader", "node", "load").distinct()
+    marked = entries.withColumn("is_individual", F.expr("share / (2 - share)") < threshold - 2 * _ROUNDING)
+    led = salted_join(marked.drop("share"), leaders.where("members > 1"), ["bucket"], "node")
+    return led.select("leader", "node", "load", "is_individual").distinct()
+
+
+def _stray_pairings(followers: DataFrame) -> DataFrame:
+    """Roles in which each text outside the ``main`` cluster meets all others, unless both are individual."""
+    with_all = "struct(0 as pairing, label != main and not is_individual as is_probe, true as is_target)"
+    with_main = (
+        "struct(1 as pairing, label != main and is_individual as is_probe,"
+        " label = main and not is_individual as is_target)"
+    )
+    return followers.selectExpr("*", f"inline(array({with_all}, {with_main}))").where("is_probe or is_target")
 
 
 def _verify(members: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
     """Link each circle's probes with the similar candidates among its targets that have another ``label``."""
-    tiled = tiles(members, ["leader"], "node", settings.tile_shingles).join(profiles.drop("load"), "node")
-    return tiled.groupBy("leader", "tile").applyInArrow(
+    circle = ["leader", "pairing"]
+    tiled = tiles(members, circle, "node", settings.tile_shingles).join(profiles.drop("load"), "node")
+    return tiled.groupBy(*circle, "tile").applyInArrow(
         lambda tile: _link_tile(tile, settings.threshold - _ROUNDING), "node long, other long, similarity double"
     )
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import near_duplicates, queries
 from shoptrail.llm.arrays import mix
+from shoptrail.llm.frames import tiles
 from shoptrail.llm.near_duplicates import Settings, find_near_duplicates, similar_links, weighted_samples
 from tests.llm.corpora import by_id, collect_odd, edited, empty_frame, odd_frame, prose, texts_frame, words
 
@@ -78,6 +79,32 @@ def test_a_large_family_takes_a_linear_number_of_exactly_verified_links(spark):
     assert all(link.similarity == pytest.approx(exact[min(link[:2]), max(link[:2])]) for link in links)
 
 
+def test_filled_in_forms_below_the_threshold_take_linear_work_and_keep_their_own_copies(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiled = tiles(*arguments)
+        loaded.append(tiled.count())
+        return tiled
+
+    loaded, template = [], list(enumerate(words(200, "form")))
+    monkeypatch.setattr(near_duplicates, "tiles", counted_tiles)
+    texts = [" ".join(f"x{form}x{at}" if at % 30 == 20 else word for at, word in template) for form in range(120)]
+    texts.append(f"{texts[7]} signed")
+    rows = by_id(find_near_duplicates(texts_frame(spark, texts), Settings(tile_shingles=1000)))
+    assert_exact_clusters(rows, texts)
+    assert [row.cluster_id for row in rows] == [*range(120), 7]
+    assert sum(loaded) < 15 * len(texts)
+
+
+def test_a_stray_meets_every_other_member_unless_both_are_individual(spark):
+    members = [(node, *kind, 0) for node, kind in enumerate(product(range(3), (False, True)))]
+    followers = spark.createDataFrame(members, "node long, label long, is_individual boolean, main long")
+    roles = near_duplicates._stray_pairings(followers).collect()
+    met = {(a.node, b.node) for a, b in product(roles, roles) if a.pairing == b.pairing and a.is_probe and b.is_target}
+    for a, b in combinations(followers.collect(), 2):
+        if a.label != b.label:
+            assert bool(met & {(a.node, b.node), (b.node, a.node)}) != (a.is_individual and b.is_individual)
+
+
 def test_a_flood_of_near_copies_is_one_cluster_and_neither_boilerplate_nor_a_chant_decides(spark):
     original, footer = prose(200, "flood"), prose(40, "footer")
     texts = [original, *(edited(original, 3, seed) for seed in range(199))]
