@@ -147,11 +147,11 @@ def tiles(rows: DataFrame, keys: Sequence[str], member: str, capacity: int) -> D
     Probes and targets are each hashed into slices of about ``capacity``, and a ``tile`` is a pair of slices.
     In the result the flags give a row's roles in that tile. An ordinary key fits one tile; a lone row gets none.
     """
-    slices = rows.groupBy(*keys).agg(
-        F.count("*").alias("_members"),
-        F.ceil(F.expr("sum(load) filter (where is_probe)") / capacity).alias("_probes"),
-        F.ceil(F.expr("sum(load) filter (where is_target)") / capacity).alias("_targets"),
+    needed = (
+        F.expr(f"least(count_if(is_{role}), ceil(sum(load) filter (where is_{role}) / {capacity})) as _{role}s")
+        for role in ("probe", "target")
     )
+    slices = rows.groupBy(*keys).agg(F.count("*").alias("_members"), *needed)
     slices = slices.where("_members > 1 and _probes > 0 and _targets > 0")
     placed = salted_join(rows, slices, keys, member).withColumns(
         {

@@ -18,7 +18,7 @@ differences all recur in other texts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,8 @@ _PROFILES = (
 _ROUNDING = 1e-9
 _SHINGLES_IN_CACHE = 1 << 14
 _FREQUENCY_BITS = 40
+# Against a leader, a further tile costs only one more copy of the leader, so a family is spread more finely.
+_LEADER_TILE_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,8 @@ def similar_links(texts: DataFrame, settings: Settings) -> DataFrame:
     with_leader = circles.selectExpr(
         "*", "node as label", "0 as pairing", "node = leader as is_probe", "node != leader as is_target"
     )
-    star = store(_verify(with_leader, profiles, settings), "leader-links")
+    finer = replace(settings, tile_shingles=max(1, settings.tile_shingles // _LEADER_TILE_PARTS))
+    star = store(_verify(with_leader, profiles, finer), "leader-links")
 
     followers = _with_labels(circles.where("node != leader"), connected_components(star.select("node", "other")))
     followers = store(followers, "followers")
