@@ -63,7 +63,10 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread
 
     A summary row is repeated only for the salts that its key's rows really have, so a rare key costs one
     extra row and a hot key one per shuffle partition. ``rows`` is read twice.
+
+    No side is broadcast. Each grows with ``rows``, and the planner takes exploded rows to be as few as those
+    they came from, so it would gather millions of them on the driver.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    repeated = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    repeated = salted.select(*keys, "_salt").distinct().join(summary.hint("merge"), list(keys))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")

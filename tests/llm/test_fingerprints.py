@@ -13,7 +13,7 @@ import pytest
 from shoptrail.llm import queries
 from shoptrail.llm.fingerprints import hamming_neighbours, simhash, table_masks
 from shoptrail.llm.words import ALPHANUMERIC, shingles, split_words
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 from tests.llm.corpora import by_id, empty_frame, odd_frame, odd_rows, prose, texts_frame
 
 
@@ -46,6 +46,13 @@ def test_all_fingerprints_within_the_radius_are_found(spark, radius, blocks):
     assert_rows(hamming_neighbours(rows, radius, blocks, tile_size=8), expected)
 
 
+def test_the_permuted_tables_do_not_pass_through_the_driver(spark):
+    marks = spark.range(2000).selectExpr("xxhash64(id div 2) ^ (id % 2) as fingerprint")
+    found = hamming_neighbours(marks)
+    assert_rows(found.collect(), [(mark, [mark ^ 1]) for (mark,) in marks.collect()])
+    assert "BroadcastExchange" not in executed_plan(found)
+
+
 def test_too_few_blocks_for_the_radius_are_refused():
     with pytest.raises(ValueError):
         table_masks(4, 4)
