@@ -11,13 +11,16 @@ from shoptrail.plans.orders import purchase_product_lines
 from shoptrail.plans.quality import conform_actions, unusable_actions
 from shoptrail.plans.sessions import session_summary
 from shoptrail.plans.sketches import daily_ad_audiences
+from shoptrail.session import tasks_sized_for
 from shoptrail.sinks.tables import replace_table
 
 
 def store_conformed_actions(actions: DataFrame, output: str) -> DataFrame:
     """Write usable rows to ``actions``, by day, and the others to ``action_quarantine``; return the former."""
     replace_table(unusable_actions(actions), f"{output}/action_quarantine")
-    return replace_table(conform_actions(actions), f"{output}/actions", partition_by="action_date")
+    # Each task sorts all its rows by day before it writes them.
+    with tasks_sized_for(actions):
+        return replace_table(conform_actions(actions), f"{output}/actions", partition_by="action_date")
 
 
 def store_purchase_lines(actions: DataFrame, products: DataFrame, output: str) -> DataFrame:

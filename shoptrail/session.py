@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_TASK = 500_000
 
 SESSION_DEFAULTS = {
     # Results do not depend on the session's zone; it only decides how timestamps are displayed.
@@ -66,3 +68,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured width of a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Count ``rows``, and let the scans and shuffles that run within the block have a task per half a million.
+
+    Spark sizes a scan's tasks by compressed bytes, which can be a twentieth of what the rows take in a sort or
+    a hash table. A Parquet row group is never divided, and what the session sets itself is left alone.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, int(usual))),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, shuffle_partitions(spark))),
+    }
+    with default_settings(spark, settings):
+        yield
