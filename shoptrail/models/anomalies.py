@@ -5,30 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.actions import classify_action, session_actions
-from shoptrail.operators.aggregates import with_share
+from shoptrail.operators.actions import CLICK, ORDER, OTHER, PAY, SEARCH, classify_action, session_actions
+from shoptrail.operators.aggregates import with_shares
 from shoptrail.operators.sessions import session_moves
+from shoptrail.session import tasks_sized_for
 from shoptrail.storage import materialize
 
 _ASPECTS = ("path", "pace", "action")
+_KINDS = (CLICK, ORDER, PAY, SEARCH, OTHER)
+_TABLE_OPTIONS = {"compression": "zstd"}
 
 
-def _session_habits(actions: DataFrame) -> DataFrame:
-    """How many ``times`` each session made each ``choice`` in each ``context``, for every aspect."""
-    moves = session_moves(actions).selectExpr(
+def _paced_moves(actions: DataFrame) -> DataFrame:
+    """The moves within each session, with their ``pace`` and how many times they count for path and for pace.
+
+    A session's id is most of a row. The moves stay next to each other, as the ordering leaves them, so that the
+    id compresses away in files and shuffles. Grouping them by choice would scatter them, and merge few.
+    """
+    moves = session_moves(actions).where("dwell_ms is not null")
+    return moves.selectExpr(
         "session_id",
-        "stack(2, 'path', from_page, string(to_page), 'pace', 0L, string(floor(log2(1 + dwell_ms / 1000))))"
-        " as (aspect, context, choice)",
-        "repeats",
-    )
-    kinds = classify_action(session_actions(actions)).selectExpr(
-        "session_id", "'action' as aspect", "0L as context", "action_kind as choice", "1L as repeats"
+        "from_page",
+        "to_page",
+        "floor(log2(1 + dwell_ms / 1000)) as pace",
+        "if(to_page is null, 0, repeats) as path_times",
+        "repeats as pace_times",
     )
+
+
+def _move_habits(moves: DataFrame, measure: str) -> DataFrame:
+    """Each move as a ``choice`` of path and one of pace, each with its ``context`` and its ``measure``."""
+    return moves.selectExpr(
+        "session_id",
+        f"stack(2, 'path', from_page, string(to_page), path_{measure}, 'pace', 0L, string(pace), pace_{measure})"
+        f" as (aspect, context, choice, {measure})",
+    ).where("choice is not null")
+
+
+def _kind_habits(actions: DataFrame) -> DataFrame:
+    """How many ``times`` each session made each ``choice`` of a kind of action, and what ``share`` of all that is."""
+    counts = (F.count_if(F.col("action_kind") == kind).alias(kind) for kind in _KINDS)
     return (
-        moves.where("choice is not null")
-        .union(kinds)
-        .groupBy("session_id", "aspect", "context", "choice")
-        .agg(F.expr("sum(repeats) as times"))
+        classify_action(session_actions(actions))
+        .groupBy("session_id")
+        .agg(F.expr("count(*) as total"), *counts)
+        .unpivot(["session_id", "total"], None, "choice", "times")
+        .where("times > 0")
+        .selectExpr("session_id", "'action' as aspect", "0L as context", "choice", "times", "times / total as share")
     )
 
 
@@ -41,14 +64,19 @@ def unusual_session_scores(actions: DataFrame) -> DataFrame:
     choices too uniform to be natural. ``score`` is the length of the vector of the three figures. In the
     picture of what is ordinary every session weighs the same, so a crawler does not set the norm.
     """
-    habits = materialize(_session_habits(actions), "session-habits")
+    with tasks_sized_for(actions):
+        moves = materialize(_paced_moves(actions), "session-moves", _TABLE_OPTIONS)
+        kinds = materialize(_kind_habits(actions), "session-kinds", _TABLE_OPTIONS)
+    habits = _move_habits(moves, "times").unionByName(kinds.drop("share"))
+    weighed = with_shares(moves, ["session_id"], {"path_share": "path_times", "pace_share": "pace_times"})
     situation = Window.partitionBy("aspect", "context")
 
     def expected(value: str) -> Column:
         return F.sum(F.expr(f"chance * {value}")).over(situation)
 
     ordinary = (
-        with_share(habits, ["session_id", "aspect"], "times", "share")
+        _move_habits(weighed, "share")
+        .unionByName(kinds.drop("times"))
         .groupBy("aspect", "context", "choice")
         .agg(F.expr("sum(share) as weight"))
         .withColumn("chance", F.col("weight") / F.sum("weight").over(situation))

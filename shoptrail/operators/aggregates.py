@@ -38,8 +38,14 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's share of its key's total ``value``. Unlike a window, this can split a hot key."""
-    totals = summarize(rows, keys, F.sum(value).alias("_total"))
-    return rows.join(totals, list(keys)).select(*rows.columns, F.try_divide(value, "_total").alias(name))
+    return with_shares(rows, keys, {name: value})
+
+
+def with_shares(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """:func:`with_share` for several columns in one join. ``values`` maps each new column to its source."""
+    totals = summarize(rows, keys, *(F.sum(value).alias(f"_total_{name}") for name, value in values.items()))
+    shares = (F.try_divide(value, f"_total_{name}").alias(name) for name, value in values.items())
+    return rows.join(totals, list(keys)).select(*rows.columns, *shares)
 
 
 def weighted_percentiles(
