@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import id_list, is_not_blank
 from shoptrail.functions.times import is_real_time, utc_date
 from shoptrail.operators.actions import NO_ID, action_kind, is_click, session_actions
+from shoptrail.session import tasks_sized_for
 
 _ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
@@ -48,7 +49,7 @@ def _rows_without_parent(keys: DataFrame, parents: DataFrame, name: str) -> Data
 def action_quality_report(
     actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
-    """For each rule of the action log, the rows that break it. A row can break several."""
+    """For each rule of the action log, the rows that break it, counted by this call. A row can break several."""
     real_time = is_real_time("action_time")
     texts = ("order_category_ids", "pay_category_ids", "search_keyword")
     kinds = sum((is_not_blank(name).cast("int") for name in texts), is_click().cast("int"))
@@ -69,7 +70,10 @@ def action_quality_report(
     ]
     results = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), one_row_results)
     totals = results.selectExpr(*(f"coalesce(sum({name}), 0) as {name}" for name in results.columns))
-    checks = totals.unpivot("total_rows", None, "check_name", "failed_rows")
+    # Few rows are repeats, so a task's hash table holds nearly all the rows that it gets.
+    with tasks_sized_for(actions):
+        counts = [F.lit(count).cast("long").alias(name) for name, count in totals.first().asDict().items()]
+    checks = actions.sparkSession.range(1).select(counts).unpivot("total_rows", None, "check_name", "failed_rows")
     return checks.select("check_name", "failed_rows", "total_rows")
 
 

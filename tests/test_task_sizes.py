@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.jobs.curation import store_conformed_actions
-from shoptrail.schemas import ACTIONS
-from tests.builders import action, arrow_table
+from shoptrail.plans.quality import action_quality_report
+from shoptrail.schemas import ACTIONS, CITIES, PRODUCTS, USERS
+from tests.builders import action, arrow_table, frame
 from tests.events import task_metrics
 
 FILES, ROWS_PER_FILE = 6, 100_000
@@ -45,3 +46,13 @@ def test_conformed_actions_are_sorted_by_day_in_bounded_tasks(spark, tmp_path, a
         assert store_conformed_actions(actions, str(tmp_path / "output")).count() == FILES * ROWS_PER_FILE
 
     assert most_rows_held(spark, tmp_path / "events", work) <= LARGEST_TASK
+
+
+def test_repeated_rows_are_counted_in_bounded_tasks(spark, tmp_path, actions):
+    dimensions = [frame(actions.sparkSession, [], table) for table in (USERS, PRODUCTS, CITIES)]
+
+    def work():
+        report = action_quality_report(actions, *dimensions).collect()
+        assert ("repeated_row", FILES - 1, FILES * ROWS_PER_FILE) in report
+
+    assert most_rows_held(spark, tmp_path / "events", work) <= LARGEST_TASK
