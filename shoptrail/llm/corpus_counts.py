@@ -14,6 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from shoptrail.storage import release
 BLOCK_BYTES = 4 << 20
 FAN_IN = 8192
 
+_BLOCKS = "documents long, apart boolean, payload binary"
 _REQUESTS = "segment long, sender long, gaps binary, counts binary"
 _REPLIES = "segment long, sender long, totals binary"
 
@@ -44,6 +46,7 @@ class CountedCorpus:
 
     ``rows`` has a non-null ``text`` and any other columns. No task holds more than about one block's n-grams.
     Each of several ``passes`` counts an equal part of the hash space, which divides the shuffle files on disk.
+    ``apart`` may name a non-null flag. Flagged documents get blocks of their own, and so can be visited alone.
     """
 
     def __init__(
@@ -53,10 +56,14 @@ class CountedCorpus:
         block_bytes: int = BLOCK_BYTES,
         fan_in: int = FAN_IN,
         passes: int = 1,
+        apart: str | None = None,
     ) -> None:
-        packed = rows.mapInArrow(lambda batches: _pack(batches, block_bytes), "documents long, payload binary")
+        packed = rows.mapInArrow(lambda batches: _pack(batches, block_bytes, apart), _BLOCKS)
+        numbered = packed.withColumn("number", F.monotonically_increasing_id())
+        # Blocks that are set apart are negative senders, by which their replies can be told too.
+        senders = numbered.selectExpr("documents", "payload", "if(apart, -1 - number, number) as sender")
         self._parse = parse
-        self._blocks = store(packed.withColumn("sender", F.monotonically_increasing_id()), "blocks")
+        self._blocks = store(senders, "blocks")
         blocks, self.documents = self._blocks.agg(F.count("*"), F.zeroifnull(F.sum("documents"))).first()
         segments = passes * -(-min(fan_in, max(blocks, shuffle_partitions(rows.sparkSession))) // passes)
 
@@ -81,9 +88,15 @@ class CountedCorpus:
         return self._blocks.mapInArrow(over_blocks, schema)
 
     def map_with_totals(
-        self, visit: Callable[[pa.Table, Ngrams, np.ndarray], pa.Table], schema: StructType | str
+        self,
+        visit: Callable[[pa.Table, Ngrams, np.ndarray], pa.Table],
+        schema: StructType | str,
+        only_apart: bool = False,
     ) -> DataFrame:
-        """Like :meth:`map`; ``visit`` also gets the block's n-grams and their totals, shaped like ``amounts``."""
+        """Like :meth:`map`; ``visit`` also gets the block's n-grams and their totals, shaped like ``amounts``.
+
+        With ``only_apart``, other blocks are neither shuffled nor visited. The totals are still those of all.
+        """
         parse = self._parse
 
         def over_block(packed: pa.Table, replies: pa.Table) -> pa.Table:
@@ -92,8 +105,10 @@ class CountedCorpus:
             _, places = sorted_distinct(ngrams.hashes)
             return visit(block, ngrams, _totals_of(replies, len(ngrams.amounts)).take(places, axis=1))
 
-        replies = reduce(DataFrame.union, self._replies)
-        return self._blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(over_block, schema)
+        blocks, replies = self._blocks, reduce(DataFrame.union, self._replies)
+        if only_apart:
+            blocks, replies = blocks.where("sender < 0"), replies.where("sender < 0")
+        return blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(over_block, schema)
 
     def release(self) -> None:
         """Free the stored blocks and totals."""
@@ -183,22 +198,35 @@ def _decode(encoded: pa.BinaryScalar) -> np.ndarray:
     return np.stack(np.frombuffer(planes, np.uint8).reshape(width, -1), axis=1).view(f"<u{width}").ravel()
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn a task's rows into blocks, each a compressed Arrow table."""
+def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int, apart: str | None) -> Iterator[pa.RecordBatch]:
+    """Turn a task's rows into blocks, each a compressed Arrow table of rows that agree in the flag ``apart``."""
 
-    def packed(block: pa.Table) -> pa.RecordBatch:
+    def packed(block: pa.Table, flag: bool) -> pa.RecordBatch:
         payload = pa.BufferOutputStream()
         with pa.ipc.new_stream(payload, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(block.combine_chunks())
-        return pa.record_batch({"documents": [len(block)], "payload": [payload.getvalue().to_pybytes()]})
+        fields = {"documents": len(block), "apart": flag, "payload": payload.getvalue().to_pybytes()}
+        return pa.RecordBatch.from_pylist([fields])
 
-    rest = []
+    rest: dict[bool, pa.Table] = {}
     for batch in batches:
-        rows = pa.concat_tables([*rest, pa.table(batch)])
-        *full, last = chunk_slices(text_sizes(rows["text"]), block_bytes)
-        yield from (packed(rows[part]) for part in full)
-        rest = [rows[last]]
-    yield from map(packed, rest)
+        for flag, piece in _by_flag(pa.table(batch), apart, block_bytes):
+            rows = pa.concat_tables([rest[flag], piece]) if flag in rest else piece
+            *full, last = chunk_slices(text_sizes(rows["text"]), block_bytes)
+            yield from (packed(rows[part], flag) for part in full)
+            rest[flag] = rows[last]
+    yield from (packed(rows, flag) for flag, rows in rest.items())
+
+
+def _by_flag(rows: pa.Table, column: str | None, piece_bytes: int) -> Iterator[tuple[bool, pa.Table]]:
+    """The rows in pieces that agree in a flag, if one is named. Filtering copies, so it takes few rows at a time."""
+    if column is None:
+        yield False, rows
+        return
+    for part in chunk_slices(text_sizes(rows["text"]), piece_bytes):
+        flags = rows[column][part]
+        for flag in flags.unique():
+            yield flag.as_py(), rows[part].filter(pc.equal(flags, flag))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:

@@ -25,6 +25,7 @@ from shoptrail.storage import release
 _UNUSED, _RETAINED, _DELETED = -1, 0, 1
 _END_OF_TEXT = 0
 _BUCKETS_PER_LENGTH = 64
+_EVENTS_PER_TASK = 400_000
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
@@ -70,10 +71,12 @@ def score_documents(
     # The text travels once: among the other columns stands only whether there was any.
     others = F.struct("*").withField("text", F.isnotnull("text"))
     rows = docs.select(others.alias("others"), whole_text().alias("text"), part.alias("part"))
-    corpus = CountedCorpus(rows, lambda block: _tokenize(block, order), block_bytes, passes=max(1, order - 1))
+    rows = rows.withColumn("deleted", F.col("part") == _DELETED)
+    passes = max(1, order - 1)
+    corpus = CountedCorpus(rows, lambda block: _tokenize(block, order), block_bytes, passes=passes, apart="deleted")
 
     retained, trained = _training_totals(corpus)
-    events = _deleted_events(corpus, order, retained)
+    events = _deleted_events(corpus, order, retained, trained.tokens - retained.tokens)
     weights = fit_weights(events, order, tolerance)
     release(events)
 
@@ -146,17 +149,21 @@ def _estimate(counts: np.ndarray, bounds: np.ndarray, totals: _Totals) -> tuple[
     return buckets, np.vstack([uniform, counts / np.maximum(contexts, 1)])
 
 
-def _deleted_events(corpus: CountedCorpus, order: int, retained: _Totals) -> DataFrame:
+def _deleted_events(corpus: CountedCorpus, order: int, retained: _Totals, deleted_tokens: int) -> DataFrame:
     """How many deleted ``tokens`` have each ``bucket`` and estimates ``p0, p1, ...`` under the retained counts."""
     names = [f"p{length}" for length in range(order + 1)]
 
     def describe(block: pa.Table, tokens: _Tokens, totals: np.ndarray) -> pa.Table:
         buckets, estimates = _estimate(totals[_RETAINED].reshape(order, -1), tokens.bounds, retained)
-        deleted = tokens.amounts[_DELETED, : len(buckets)]
-        return pa.table({"bucket": buckets[deleted].astype(np.int32), **dict(zip(names, estimates[:, deleted]))})
-
-    events = corpus.map_with_totals(describe, ", ".join(["bucket int", *(f"{name} double" for name in names)]))
-    return store(events.groupBy("bucket", *names).agg(F.count("*").alias("tokens")), "deleted-events")
+        events = pa.table({"bucket": buckets.astype(np.int32), **dict(zip(names, estimates))})
+        counts = events.group_by(events.column_names, use_threads=False).aggregate([([], "count_all")])
+        return counts.rename_columns({"count_all": "tokens"})
+
+    schema = ", ".join(["bucket int", *(f"{name} double" for name in names), "tokens long"])
+    events = corpus.map_with_totals(describe, schema, only_apart=True)
+    # Blocks count their own events. Merging them only after the shuffle bounds what one task has to hold.
+    spread = events.repartition(deleted_tokens // _EVENTS_PER_TASK + 1, "bucket", *names)
+    return store(spread.groupBy("bucket", *names).agg(F.sum("tokens").alias("tokens")), "deleted-events")
 
 
 def fit_weights(events: DataFrame, order: int, tolerance: float) -> np.ndarray:

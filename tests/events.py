@@ -42,6 +42,12 @@ def rows_read(spark: SparkSession, folder: Path, work: Callable[[], object]) ->
     return sum(task["Input Metrics"]["Records Read"] for tasks in stages.values() for task in tasks)
 
 
+def shuffled(spark: SparkSession, folder: Path, work: Callable[[], object], unit: str = "Records") -> int:
+    """How many ``Records`` or ``Bytes`` the work wrote to shuffles."""
+    stages = task_metrics(spark, folder, work)
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for tasks in stages.values() for task in tasks)
+
+
 def largest_shuffle_read(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
     """The most rows that one task of the work got from a shuffle."""
     stages = task_metrics(spark, folder, work)

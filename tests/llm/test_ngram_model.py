@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import queries
 from shoptrail.llm.frames import store
 from shoptrail.llm.ngram_model import fit_weights, score_documents
+from tests.events import shuffled
 from tests.llm.corpora import by_id, collect_odd, empty_frame, odd_frame, texts_frame
 
 
@@ -96,6 +97,25 @@ def test_odd_rows(spark):
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
+@pytest.mark.parametrize("deleted_one_in", [1, 2])
+def test_odd_rows_keep_their_scores_when_they_are_among_the_deleted(spark, deleted_one_in):
+    docs = odd_frame(spark, "deleted", "apart")
+    scored, weights = score_documents(docs, F.col("doc_id") != 7, deleted_one_in=deleted_one_in, block_bytes=1000)
+    rows = collect_odd(scored)
+    plain = PlainModel([row.text for row in rows if row.doc_id not in (7, None)], 3)
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == plain.base(row.text)
+        chances = (plain.chance(ngram, weights) for ngram in plain.ngrams_of(row.text))
+        assert row.score == pytest.approx(sum(map(math.log10, chances)))
+
+
+def test_learning_the_weights_does_not_shuffle_the_texts_that_are_not_deleted(spark, tmp_path):
+    # One long made-up word makes a text far heavier than its n-grams.
+    texts = [f"{chatter(seed)} {random.Random(seed).randbytes(10_000).hex()}" for seed in range(400)]
+    docs = texts_frame(spark, texts)
+    assert 0 < shuffled(spark, tmp_path / "events", lambda: score_documents(docs, F.lit(True)), "Bytes") < 400 * 3_000
+
+
 def test_empty_tables(spark):
     assert score_documents(empty_frame(spark), F.lit(True))[0].collect() == []
     assert score_documents(texts_frame(spark, ["a b"]), F.lit(False))[0].first() == (0, "a b", 3, 0, 0, 0.0, 0.0, 1.0)
