stream_click_conversions: choose the clicks near an order once, then match only those

Symptom: Inputs of 5,988,751 rows led to 8,074,928 rows read and 271 MB of shuffle.
Evidence: Each batch read its clicks back from the table it had just written, ran the look-up of orders twice, and sent all clicks into five shuffles although under 1% lay near an order.
Fix: Take the batch's own rows from the batch, look up only earlier ones, and keep the orders and the clicks near them for the matching; a salted join chooses those clicks, so a bot's stay spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1242 -> 787 s, shuffle 3.24 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.32 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 338 -> 268 MB; at 6 GB of input CPU 5566 -> 2655 s, shuffle 20.33 -> 8.61 GB, spill 2.50 -> 3.52 GB, read 43.95 -> 39.27 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1238 -> 863 s, shuffle 3.24 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.30 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 340 -> 268 MB.

@@ -15,6 +15,8 @@ from shoptrail.storage import cached
 from shoptrail.streaming.runner import ClickBatch, ClickJob
 
 _HOUR_MS = HOUR * 1000
+_MOMENT = ("user_id", "millis")
+_CLICK = (*_MOMENT, "record_id", "ad_id")
 
 
 class ClickConversions(ClickJob):
@@ -56,30 +58,38 @@ class ClickConversions(ClickJob):
     def handle_batch(self, batch: ClickBatch) -> None:
         """Match a batch's clicks, and the earlier clicks that its orders may follow, with all orders so far."""
         hour = slice_number("millis", _HOUR_MS)
-        new_clicks = batch.clicks.withColumn("millis", F.unix_millis("event_time"))
-        self.orders.write(batch.updates.withColumn("hour", hour), batch.id)
-        self.clicks.write(new_clicks.withColumn("hour", hour), batch.id)
+        new_orders = batch.updates.withColumn("hour", hour)
+        new_clicks = batch.clicks.withColumn("millis", F.unix_millis("event_time")).withColumn("hour", hour)
+        self.orders.write(new_orders, batch.id)
+        self.clicks.write(new_clicks, batch.id)
 
+        # The batch's own rows are at hand, so only those of earlier batches are looked up.
         before_new_orders = _user_hours(self.orders.changes(batch.id), -self.within_ms, 0)
-        affected = self.clicks.changes(batch.id).union(self.clicks.read(before_new_orders, before=batch.id))
-        with cached(affected):
-            orders = self.orders.read(_user_hours(affected, 0, self.within_ms), before=batch.id + 1).drop("hour")
-            self.conversions.write(self._matches(affected, orders), batch.id)
+        earlier_clicks = self.clicks.read(before_new_orders, before=batch.id).select(*_CLICK)
+        with cached(self._orders_in_reach(new_clicks, new_orders, batch.id)) as orders:
+            affected = self._near_orders(new_clicks, orders).select(*_CLICK).union(earlier_clicks)
+            with cached(affected):
+                # Matching reads them in three stages at once, each of which would start to fill an empty cache.
+                affected.count()
+                self.conversions.write(self._matches(affected, orders), batch.id)
+
+    def _orders_in_reach(self, new_clicks: DataFrame, new_orders: DataFrame, batch_id: int) -> DataFrame:
+        """Per user and time, the new orders and all earlier ones that can follow a click that the batch affects."""
+        after_new_clicks = _user_hours(new_clicks, 0, self.within_ms)
+        # Earlier clicks are looked up by whole hours, so they may lie up to an hour after a new order.
+        after_earlier_clicks = _user_hours(new_orders, -self.within_ms, _HOUR_MS + self.within_ms)
+        earlier = self.orders.read(after_new_clicks.union(after_earlier_clicks), before=batch_id)
+        return earlier.unionByName(new_orders).groupBy(*_MOMENT).agg(F.expr("sum(order_count) as order_count"))
+
+    def _near_orders(self, clicks: DataFrame, orders: DataFrame) -> DataFrame:
+        """The clicks of those hours from which an order of their user is in reach."""
+        before_orders = _user_hours(orders, -self.within_ms, 0).distinct()
+        return salted_join(clicks, before_orders, ["hour", "user_id"], "record_id")
 
     def _matches(self, affected: DataFrame, orders: DataFrame) -> DataFrame:
-        moment = ["user_id", "millis"]
-        clicked = affected.select("hour", *moment).distinct()
-        before_orders = _user_hours(orders, -self.within_ms, 0).distinct()
-        followed = asof_join(
-            clicked.join(before_orders, ["hour", "user_id"], "left_semi").drop("hour"),
-            orders,
-            ["user_id"],
-            "millis",
-            self.within_ms,
-            forward=True,
-            total="order_count",
-        )
-        return salted_join(affected, followed.where("match is not null"), moment, "record_id").selectExpr(
+        clicked = affected.select(*_MOMENT).distinct()
+        followed = asof_join(clicked, orders, ["user_id"], "millis", self.within_ms, forward=True, total="order_count")
+        return salted_join(affected, followed.where("match is not null"), _MOMENT, "record_id").selectExpr(
             "*", "timestamp_millis(millis) as clicked_at", "timestamp_millis(match.millis) as first_order_at"
         )
 

@@ -17,7 +17,7 @@ from shoptrail.streaming.rankings import TopAdsPerArea
 from shoptrail.streaming.serving import ServingStore
 from shoptrail.streaming.totals import AdAudience
 from tests.builders import Inbox, action, line, records, write_tables
-from tests.events import rows_read
+from tests.events import rows_read, shuffled
 
 JOBS = BlacklistCounters, TopAdsPerArea, TopAdsAfterBans, ServingStore, AdAudience, ClickBursts, ClickConversions
 
@@ -52,3 +52,14 @@ def rows_read_for_one_record(spark, home: Path, job, history: int) -> int:
 def test_a_tenfold_history_does_not_raise_what_one_record_costs(spark, tmp_path, job):
     short, long = (rows_read_for_one_record(spark, tmp_path / str(size), job, size) for size in (3_000, 30_000))
     assert 0 < long <= 1.5 * short
+
+
+# The salted join that drops such a click shuffles it once and its key twice.
+@pytest.mark.parametrize("cost, per_click", [(rows_read, 1), (shuffled, 3)], ids=["read", "shuffled"])
+def test_a_click_that_is_near_no_order_is_read_once_and_dropped_by_the_first_join(spark, tmp_path, cost, per_click):
+    clicks, actions = Inbox(tmp_path / "clicks"), Inbox.for_actions(tmp_path / "actions")
+    clicks.deliver(records([(0, line(0, user)) for user in range(5_000)]))
+    actions.deliver([action(None, 1, user_id=user, order_category_ids="1") for user in range(10)])
+    job = ClickConversions(spark, clicks.source(), tmp_path / "job", actions.source())
+    assert 0 < cost(spark, tmp_path / "events", job.catch_up) < 5_000 * per_click + 1_000
+    assert job.result().count() == 10

@@ -286,3 +286,23 @@ def test_clicks_and_orders_match_across_midnight_whichever_comes_first(spark, tm
     assert_rows(job.catch_up(), [(1, "1", "1", at(clicked), 1, at(clicked + 1800))])
     orders.deliver([action(None, MIDNIGHT, order_category_ids="1")] * 2)
     assert_rows(job.catch_up(), [(1, "1", "1", at(clicked), 3, at(MIDNIGHT))])
+
+
+def test_a_late_order_before_a_click_leaves_it_all_the_orders_that_follow_it(spark, tmp_path, inbox):
+    orders = Inbox.for_actions(tmp_path / "actions")
+    inbox.deliver(records([(0, line(3590))]))
+    orders.deliver([action(None, second, order_category_ids="1") for second in (3595, 5390)])
+    orders.deliver([action(None, 0, order_category_ids="1")])
+    job = ClickConversions(spark, inbox.source(), tmp_path / "job", orders.source())
+    assert_rows(job.catch_up(), [(1, "1", "1", at(3590), 2, at(3595))])
+
+
+def test_conversions_count_repeated_rows_and_pass_over_nulls(spark, tmp_path, inbox):
+    orders, order = Inbox.for_actions(tmp_path / "actions"), action(None, 60, order_category_ids="1")
+    # The broken rows are made up for the test.
+    inbox.deliver(records([(0, line(0)), (0, line(0)), (0, None), (0, ""), (0, line(0, "01"))]))
+    orders.deliver([order, order, order | {"user_id": None}, order | {"action_time": None}])
+    orders.deliver([])
+    orders.deliver([order])
+    job = ClickConversions(spark, inbox.source(), tmp_path / "job", orders.source())
+    assert_rows(job.catch_up(), [(record_id, "1", "1", at(0), 3, at(60)) for record_id in (1, 2)])
