@@ -85,6 +85,7 @@ class BanningJob(ClickJob):
     """
 
     click_columns = ("arrived_at", *USER_COUNTER_KEYS)
+    counted_by = USER_COUNTER_KEYS
 
     def __init__(
         self,
@@ -107,7 +108,7 @@ class BanningJob(ClickJob):
 
     @abstractmethod
     def store(self, counted: DataFrame, batch: ClickBatch) -> None:
-        """Store a batch, given the ``click_count`` per interval and click columns of the clicks that count."""
+        """Store a batch, given the ``click_count`` per interval and ``counted_by`` of the clicks that count."""
 
     def track(self, clicks: DataFrame) -> DataFrame:
         return daily_user_ad_clicks(clicks)
@@ -115,10 +116,13 @@ class BanningJob(ClickJob):
     def handle_batch(self, batch: ClickBatch) -> None:
         at_limit = batch.updates.where(f"click_count >= {int(self.threshold)}")
         totals = at_limit.selectExpr(*USER_COUNTER_KEYS, "click_count as total")
-        with cached(interval_counts(batch.clicks, self.click_columns[1:], self.check_seconds)) as counts:
+        with cached(totals), cached(interval_counts(batch.clicks, self.counted_by, self.check_seconds)) as counts:
+            # This also gives Spark the totals' true size. While they are few, it need not shuffle the counts again.
+            has_offenders = totals.count() > 0
             offending = counts.join(totals, list(USER_COUNTER_KEYS))
             self._check_order(offending, batch)
-            self.blacklist.add(first_offences(offending, self.threshold))
+            if has_offenders:
+                self.blacklist.add(first_offences(offending, self.threshold))
             self.store(drop_after_ban(counts, self.blacklist.entries()) if self.enforce else counts, batch)
 
     def _check_order(self, offending: DataFrame, batch: ClickBatch) -> None:
@@ -157,6 +161,7 @@ class TopAdsAfterBans(BanningJob):
     """
 
     click_columns = (*BanningJob.click_columns, "area", "city")
+    counted_by = (*BanningJob.counted_by, "area", "city")
 
     def __init__(
         self,

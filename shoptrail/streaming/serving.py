@@ -47,7 +47,9 @@ class ServingStore(BanningJob):
     def track(self, clicks: DataFrame) -> DataFrame:
         # A stream has only one aggregation in update mode, so that one holds both kinds of count.
         both = clicks.groupingSets([list(USER_COUNTER_KEYS), ["day", "ad_id", "area"]], *USER_COUNTER_KEYS, "area")
-        return both.agg(F.expr("count(*) as click_count"))
+        counts = both.agg(F.expr("count(*) as click_count"))
+        # The state keeps every count, but a batch has no use for those of users below the limit.
+        return counts.where(f"user_id is null or click_count >= {int(self.threshold)}")
 
     def store(self, counted: DataFrame, batch: ClickBatch) -> None:
         self._rankings.refresh(batch.updates.where("user_id is null"), batch.id)

@@ -63,3 +63,12 @@ def test_a_click_that_is_near_no_order_is_read_once_and_dropped_by_the_first_joi
     job = ClickConversions(spark, clicks.source(), tmp_path / "job", actions.source())
     assert 0 < cost(spark, tmp_path / "events", job.catch_up) < 5_000 * per_click + 1_000
     assert job.result().count() == 10
+
+
+def test_the_serving_store_shuffles_a_batchs_intervals_once_to_find_a_few_offenders(spark, tmp_path):
+    clicks, blacklist = Inbox(tmp_path / "clicks"), Blacklist(spark, str(tmp_path / "blacklist"))
+    guests = [(5 * interval, line(0, user)) for user in range(100) for interval in range(50)]
+    clicks.deliver(records(guests + [(0, line(0, "bot"))] * 100))
+    job = ServingStore(spark, clicks.source(), tmp_path / "job", blacklist)
+    assert 0 < shuffled(spark, tmp_path / "events", job.catch_up) < 1.2 * len(guests)
+    assert [member.user_id for member in blacklist.members().collect()] == ["bot"]

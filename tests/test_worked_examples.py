@@ -211,6 +211,25 @@ def test_fields_that_coincide_add_up_in_a_store_but_ban_nobody(spark, tmp_path,
     )
 
 
+def test_a_store_counts_a_users_places_together_and_serves_each_member_once(spark, tmp_path, inbox, blacklist):
+    # The broken rows are made up for the test.
+    blacklist.carry_over(frame(spark, [{"user_id": user} for user in (None, "", "old", "old")], BLACKLIST))
+    inbox.deliver(records([(0, None), (0, ""), (0, line(0, "old")), (0, line(0, "bot"))]))
+    inbox.deliver([])
+    inbox.deliver(records([(5, line(5, "bot", city="boda"))]) * 2 + records([(5, line(5, "bot"))]))
+    inbox.deliver(records([(10, line(10, "bot"))]))
+    assert_rows(
+        ServingStore(spark, inbox.source(), tmp_path / "job", blacklist, threshold=4).catch_up(),
+        [
+            *(("blacklist", user, None) for user in (None, "", "old", "bot")),
+            ("date:ads:user:click", "2024-03-01_1_bot", "4"),
+            ("date:area:city:ads", "2024-03-01_north_alby_1", "4"),
+            ("date:area:city:ads", "2024-03-01_north_boda_1", "2"),
+            ("top3_ads_per_day:2024-03-01", "north", '[{"1":6}]'),
+        ],
+    )
+
+
 def test_a_live_feed_prints_finished_windows_that_are_no_multiple_of_the_slide(spark, tmp_path, inbox, capsys):
     inbox.deliver(records([(14, line(14)), (15, line(3))]))
     inbox.deliver(records([(75, "oops")]))
