@@ -46,12 +46,14 @@ class Layout:
     Files are sorted by the key ``period``, such as a day or an hour, and then by a hash of the keys in ``lookup``.
     A look-up by those keys so reads only the periods that it names, and of these a small page per key and file.
     A folder that a higher level covers is removed ``grace_batches`` later.
+    ``disjoint_seed`` promises that no batch writes a key of the seed, so the seed alone is no reason to merge.
     """
 
     lookup: Sequence[str] = ()
     period: str = "day"
     fan_in: int = 16
     grace_batches: int = 120
+    disjoint_seed: bool = False
 
     def bucket(self) -> Column:
         """The hash by which rows are sorted within a period."""
@@ -121,6 +123,8 @@ class KeyedTable(ABC):
         """
         folders, _ = self._batch_folders(before)
         if storage.is_complete(self._spark, self._seed_folder()):
+            if self._layout.disjoint_seed and len(folders) == 1:
+                return self._load([*folders, self._seed_folder()], matching)
             folders.append(self._seed_folder())
         rows = self._load(folders, matching)
         return self._merge(rows) if len(folders) > 1 else rows

@@ -11,7 +11,7 @@ from shoptrail.functions.text import composite_key
 from shoptrail.operators.clicks import USER_COUNTER_KEYS, daily_city_ad_clicks
 from shoptrail.plans.counters import PLACE_STORE, USER_STORE, CounterStore
 from shoptrail.schemas import empty_frame
-from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, text_keys
+from shoptrail.sinks.keyed import CLICK_COUNT, CounterTable, Layout, text_keys
 from shoptrail.streaming.bans import BanningJob
 from shoptrail.streaming.rankings import AreaRankings
 from shoptrail.streaming.runner import ClickBatch
@@ -35,7 +35,8 @@ class ServingStore(BanningJob):
 
     @cached_property
     def _entries(self) -> CounterTable:
-        return CounterTable(self.spark, self.path("entries"), _KEYS, _VALUES, combine={"ranking": "max"})
+        layout = Layout(disjoint_seed=True)
+        return CounterTable(self.spark, self.path("entries"), _KEYS, _VALUES, combine={"ranking": "max"}, layout=layout)
 
     @cached_property
     def _rankings(self) -> AreaRankings:
@@ -58,9 +59,8 @@ class ServingStore(BanningJob):
             "area as field",
             "struct(batch_id, top_ads_json as json) as ranking",
         )
-        served = self._entries.read(before=batch.id).where(F.col("store_name") == BLACKLIST_STORE)
         changes = self._as_entries(
-            self._members().join(served, list(_KEYS), "left_anti"),
+            self._new_members(batch.id),
             _increments(counted, USER_STORE),
             _increments(daily_city_ad_clicks(batch.clicks), PLACE_STORE),
             rankings,
@@ -70,6 +70,11 @@ class ServingStore(BanningJob):
     def _members(self) -> DataFrame:
         return self.blacklist.entries().selectExpr(f"'{BLACKLIST_STORE}' as store_name", "user_id as field")
 
+    def _new_members(self, batch_id: int) -> DataFrame:
+        """The members not yet served. Null matches null, since a batch must repeat no key of the seed."""
+        served = self._entries.read(before=batch_id).where(F.col("store_name") == BLACKLIST_STORE)
+        return self._members().join(served.selectExpr("field as served"), F.expr("field <=> served"), "left_anti")
+
     def _as_entries(self, *parts: DataFrame) -> DataFrame:
         none = empty_frame(self.spark, _KEYS | _VALUES)
         return reduce(lambda entries, part: entries.unionByName(part, allowMissingColumns=True), parts, none)

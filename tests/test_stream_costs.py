@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptrail.schemas import USERS
+from shoptrail.schemas import BLACKLIST, USERS
 from shoptrail.sinks.blacklist import Blacklist
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.bans import BanningJob, BlacklistCounters, TopAdsAfterBans
@@ -16,7 +16,8 @@ from shoptrail.streaming.page_flow import PageConversion
 from shoptrail.streaming.rankings import TopAdsPerArea
 from shoptrail.streaming.serving import ServingStore
 from shoptrail.streaming.totals import AdAudience
-from tests.builders import Inbox, action, line, records, write_tables
+from tests.builders import Inbox, action, frame, line, records, write_tables
+from tests.compare import assert_rows
 from tests.events import rows_read, shuffled
 
 JOBS = BlacklistCounters, TopAdsPerArea, TopAdsAfterBans, ServingStore, AdAudience, ClickBursts, ClickConversions
@@ -72,3 +73,13 @@ def test_the_serving_store_shuffles_a_batchs_intervals_once_to_find_a_few_offend
     job = ServingStore(spark, clicks.source(), tmp_path / "job", blacklist)
     assert 0 < shuffled(spark, tmp_path / "events", job.catch_up) < 1.2 * len(guests)
     assert [member.user_id for member in blacklist.members().collect()] == ["bot"]
+
+
+def test_a_log_replayed_in_one_batch_is_served_without_merging_its_entries_again(spark, tmp_path):
+    clicks, blacklist = Inbox(tmp_path / "clicks"), Blacklist(spark, str(tmp_path / "blacklist"))
+    # The null, empty and repeated members are made up for the test.
+    blacklist.carry_over(frame(spark, [{"user_id": user} for user in (None, "", "old", "old")], BLACKLIST))
+    clicks.deliver(records([(0, line(0, user)) for user in ("old", "bot")] * 2))
+    served = ServingStore(spark, clicks.source(), tmp_path / "job", blacklist, threshold=2).catch_up()
+    assert_rows(served.where("store_name = 'blacklist'").select("field"), [(None,), ("",), ("old",), ("bot",)])
+    assert shuffled(spark, tmp_path / "events", served.collect) == 0
